@@ -1,0 +1,64 @@
+"""Shortest-path searches as joins, for parts of a network that are too large to copy to a task.
+
+The state is a table with one row per source and reached node. No task ever holds a part, at the price of a few
+shuffles per hop. Results have the same form as those of ``task_searches``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from driftline.runtime import checkpointed, union_all
+
+_STATE = ["source", "id"]
+
+
+def _distances(arcs: DataFrame) -> DataFrame:
+    """``part``, ``source``, ``id`` and ``distance``; only the rows that just improved are followed further."""
+    starts = arcs.where("is_source").selectExpr("part", "src AS source", "src AS id", "0D AS distance").distinct()
+    steps = arcs.selectExpr("src AS id", "dst", "length")
+    known = frontier = starts
+    while not frontier.isEmpty():
+        offers = frontier.join(steps, "id").selectExpr("part", "source", "dst AS id", "distance + length AS offer")
+        merged = checkpointed(
+            known.unionByName(offers, allowMissingColumns=True)
+            .groupBy("part", *_STATE)
+            .agg(
+                F.expr("least(min(distance), min(offer)) AS distance"),
+                F.expr("min(offer) < coalesce(min(distance), double('inf')) AS improved"),
+            )
+        )
+        known, frontier = merged.drop("improved"), merged.where("improved").drop("improved")
+    return known
+
+
+def _carried(start: DataFrame, routes: DataFrame, tail: str, head: str) -> DataFrame:
+    """Push each state's ``amount`` along ``routes`` to their ends, and sum what arrives at every state."""
+    steps = routes.selectExpr("source", f"{tail} AS id", f"{head} AS next")
+    wave, waves = start, []
+    while not waves or not wave.isEmpty():
+        arrived = wave.join(steps, _STATE).groupBy("source", F.col("next").alias("id"))
+        wave = checkpointed(arrived.agg(F.sum("amount").alias("amount")))
+        waves.append(wave)
+    return union_all(waves).groupBy(_STATE).agg(F.sum("amount").alias("amount"))
+
+
+def dependencies(arcs: DataFrame, by_distance: bool) -> DataFrame:
+    """Rows of ``id`` and ``dependency`` that add up to each node's share of the shortest paths from the sources."""
+    reached = _distances(arcs).drop("part")
+    tails = reached.selectExpr("source", "id AS src", "distance AS before")
+    heads = reached.selectExpr("source", "id AS dst", "distance AS after")
+    candidates = tails.join(arcs.select("src", "dst", "length"), "src").join(heads, ["source", "dst"])
+    routes = checkpointed(candidates.where("before + length = after AND before < after").select("source", "src", "dst"))
+
+    starts = reached.where("source = id").selectExpr(*_STATE, "1D AS amount")
+    counted = _carried(starts, routes, "src", "dst").join(reached, _STATE)
+    paths = checkpointed(counted.selectExpr(*_STATE, f"amount * {'distance' if by_distance else 1} AS scaled_paths"))
+    onward = _carried(paths.selectExpr(*_STATE, "1 / scaled_paths AS amount"), routes, "dst", "src")
+    return paths.join(onward, _STATE).selectExpr("id", "scaled_paths * amount AS dependency")
+
+
+def hop_counts(arcs: DataFrame) -> DataFrame:
+    """Rows of ``part``, ``hops`` and ``pairs`` that count the (source, node) pairs so far apart."""
+    return _distances(arcs).groupBy("part", F.expr("bigint(distance) AS hops")).agg(F.count("*").alias("pairs"))
