@@ -21,9 +21,9 @@ def utc_date(name: str) -> Column:
     return F.date_from_unix_date(day.cast("int"))
 
 
-def month_number(day: Column | str) -> Column:
+def month_number(name: str) -> Column:
     """A date's month as a number like 202303, or 0 without a date; stored tables are divided by it."""
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+    return F.expr(f"coalesce(year({name}) * 100 + month({name}), 0)")
 
 
 def parse_date(text: Column) -> Column:

@@ -32,8 +32,8 @@ def bounded_sample(
     share: float = SAMPLE_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """A stable sample of which at most ``limit`` rows per group stay, chosen uniformly by their draws."""
-    drawn = rows.withColumn("draw", stable_draw(key, seed)).where(F.col("draw") < share)
+    """A stable sample of the distinct keys, of which at most ``limit`` per group stay, chosen uniformly."""
+    drawn = stable_sample(rows, key, share, seed).dropDuplicates(list(key)).withColumn("draw", stable_draw(key, seed))
     order = ["draw", *key]
     kept = first_per_group(drawn, groups, order, limit) if groups else drawn.orderBy(*order).limit(limit)
     return kept.drop("draw")

@@ -122,3 +122,13 @@ TABLES = {
         river_id=LongType(), river_name=StringType(), shore_id=LongType(), **_doubles(*POSITION, "discharge")
     ),
 }
+
+
+def ddl(schema: StructType) -> str:
+    """A schema as text, to be extended by further columns."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+
+
+def double_columns(*names: str) -> str:
+    """Schema text for columns of doubles."""
+    return ", ".join(f"{name} double" for name in names)

@@ -11,7 +11,7 @@ from driftline.functions.parsing import evaluated_once
 from driftline.functions.times import parse_date
 from driftline.runtime import staged
 from driftline.schemas import CSV_READINGS, FILE_NAMES, READING_NUMBERS
-from driftline.sources.tables import required_input
+from driftline.sources.tables import read_table, required_input
 
 FIELD_COUNT = len(CSV_READINGS)
 REJECTIONS = ("field_count", "bad_date", "bad_number")
@@ -31,6 +31,13 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
         return reader.csv(path).toDF(*CSV_READINGS.names)
 
 
+def read_readings(spark: SparkSession, path: str, *, csv: bool = False) -> DataFrame:
+    """Readings from a checked Parquet table, or from CSV files if ``csv`` is set or the path ends in .csv."""
+    if csv or path.lower().endswith(".csv"):
+        return read_readings_csv(spark, path)
+    return read_table(spark, path, CSV_READINGS)
+
+
 def write_readings_csv(readings: DataFrame, path: str) -> None:
     """Write headed CSV files with numbers at full precision, and null or NaN as an empty field."""
     fields = nan_as_null(readings, READING_NUMBERS).select(CSV_READINGS.names)

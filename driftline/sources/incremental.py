@@ -1,14 +1,17 @@
-"""Parquet tables that grow load by load, for streams and incremental jobs.
+"""Parquet tables that are kept up to date load by load, by streams and incremental jobs alike.
 
-Each load is one release labelled with its load id and holds only the rows that it adds or changes. Writing
-costs as much as the load, not the table, and a load that is applied again is recognised by its id.
+A load is one release, labelled with its load id, that holds only the rows it adds or changes. Writing therefore
+costs as much as the load, not the table; all tables of a store advance together or not at all; and a load that is
+applied again, such as a replayed micro-batch, is recognised and skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,76 +19,104 @@ from driftline.functions.times import month_number
 from driftline.runtime import literal_table
 from driftline.sources.releases import MONTH, Output, Release
 
+# Stores a load's rows for the named table and returns them as stored.
+Write = Callable[[str, DataFrame], DataFrame]
+
 _COMPACTED = "compacted"
+_SEED = "seed"
 
 
-class IncrementalTable:
-    """A table that loads are merged into.
+class Table(NamedTuple):
+    """A load's rows replace all stored rows with the same ``key``; without a key they are appended.
 
-    With a ``key``, a load's rows replace all stored rows of the same key; without one they are appended.
-    ``day`` is the date by whose month the files are divided; it must be the same for all rows of a key.
+    A table with an ``obs_date`` is divided by its month, and the date must then be the same for all rows of a key.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: StructType | str,
-        *,
-        key: Sequence[str] = (),
-        day: Column | str | None = None,
-    ):
+    columns: str
+    key: tuple[str, ...] = ()
+
+
+class IncrementalStore(ABC):
+    """Tables under one location. A subclass declares them and says how a load changes them."""
+
+    TABLES: ClassVar[dict[str, Table]]
+
+    # The columns of a load that ``merge`` uses. A stream cannot work them out, and reads only these.
+    INPUT_COLUMNS: ClassVar[tuple[str, ...]] = ("*",)
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.output = Output(spark, root)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.key = list(key)
-        self.day = day
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._live_releases())
+    @abstractmethod
+    def merge(self, load: DataFrame, write: Write) -> None:
+        """Write the rows that ``load`` adds or changes. Reads still see the tables as they were before it."""
+
+    def apply(self, load_id: str, load: DataFrame) -> None:
+        """Merge a load, unless one with this id was merged before."""
+        if load_id in (_COMPACTED, _SEED):
+            raise ValueError(f"The load id {load_id!r} is reserved")
+        if not self.output.find(load_id):
+            self._publish(load_id, lambda write: self.merge(load, write))
 
-    def read_near(self, load: DataFrame, days: int = 0) -> DataFrame:
-        """The current rows of the months within ``days`` of a row of ``load``; other months are not opened."""
+    def read(self, table: str) -> DataFrame:
+        """The current rows of a table."""
+        return self._rows(table, self._live_releases())
+
+    def read_near(self, table: str, dated: DataFrame, days: int = 0) -> DataFrame:
+        """The current rows of the months within ``days`` of an ``obs_date`` in ``dated``; others are not opened."""
         releases = self._live_releases()
         if not releases:
-            return self._current(releases)
-        touched = load.select(self.day).toDF("day").distinct()
-        reach = touched.select(F.explode_outer(F.sequence(F.date_sub("day", days), F.date_add("day", days))))
-        months = [row[0] for row in reach.select(month_number("col")).distinct().collect()]
-        return self._current(releases, months)
-
-    def merge(self, load_id: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` unless this load was stored before, and return what the load stored."""
-        if load_id == _COMPACTED:
-            raise ValueError(f"The load id {_COMPACTED!r} is reserved")
-        release = self.output.find(load_id) or self._publish(load_id, rows)
-        return self._current([release])
+            return self._rows(table, releases)
+        nearby = f"explode_outer(sequence(obs_date - {days}, obs_date + {days})) AS day"
+        months = dated.select("obs_date").distinct().selectExpr(nearby).select(month_number("day")).distinct()
+        return self._rows(table, releases, [month for (month,) in months.collect()])
+
+    def changes(self, table: str, load_id: str) -> DataFrame:
+        """The rows that one load wrote to a table."""
+        release = self.output.find(load_id)
+        return self._rows(table, [release] if release else [])
 
     def compact(self) -> None:
         """Rewrite the current rows as one release, after which reads skip all earlier ones."""
-        self._publish(_COMPACTED, self.read())
+        self._publish(_COMPACTED, lambda write: [write(table, self.read(table)) for table in self.TABLES])
 
-    def _publish(self, label: str, rows: DataFrame) -> Release:
+    def _seed(self, step: Callable[[Write], object]) -> None:
+        """Give the tables their first contents. This happens once, and only before the first load."""
+        releases = self.output.releases()
+        if not releases:
+            self._publish(_SEED, step)
+        elif releases[0].label != _SEED:
+            raise ValueError(f"{self.output.root} has taken loads already and can no longer be seeded")
+
+    def _publish(self, label: str, step: Callable[[Write], object]) -> None:
+        unwritten = dict(self.TABLES)
         with self.output.publish(label) as release:
-            release.write("", rows.select(self.schema.names), by_month_of=self.day)
-        return release
+
+            def write(table: str, rows: DataFrame) -> DataFrame:
+                schema = StructType.fromDDL(unwritten.pop(table).columns)
+                declared = rows.selectExpr(*schema.names).to(schema)
+                return release.write(f"table={table}", declared, by_month="obs_date" in schema.names)
+
+            step(write)
+            for table in list(unwritten):
+                write(table, self._rows(table, []))
 
     def _live_releases(self) -> list[Release]:
         releases = self.output.releases()
         start = max((i for i, release in enumerate(releases) if release.label == _COMPACTED), default=0)
         return releases[start:]
 
-    def _current(self, releases: list[Release], months: list[int] | None = None) -> DataFrame:
+    def _rows(self, table: str, releases: list[Release], months: list[int] | None = None) -> DataFrame:
+        columns, key = self.TABLES[table]
         if not releases:
-            return literal_table(self.spark, [], self.schema)
-        stored = StructType(list(self.schema)).add("release", "string").add(MONTH, "integer")
-        reader = self.spark.read.schema(stored).option("basePath", self.output.root)
-        rows = reader.parquet(*[release.path() for release in releases])
+            return literal_table(self.spark, [], columns)
+        reader = self.spark.read.schema(f"{columns}, release string, {MONTH} int").option("basePath", self.output.root)
+        rows = reader.parquet(*[release.path(f"table={table}") for release in releases])
         if months is not None:
             rows = rows.where(F.col(MONTH).isin(months))
-        if self.key and len(releases) > 1:
-            # A key occurs once per load at most, so no key can be hot here.
-            newest_first = Window.partitionBy(self.key).orderBy(F.substring_index("release", "-", 1).cast("int").desc())
+        if key and len(releases) > 1:
+            # A key has one version per load at most, so none can be hot here.
+            newest_first = Window.partitionBy(*key).orderBy(F.expr("int(substring_index(release, '-', 1))").desc())
             rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return rows.select(self.schema.names)
+        return rows.drop("release", "table", MONTH, "age")

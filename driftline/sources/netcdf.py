@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.geo import signed_longitude
 from driftline.schemas import PIXEL_MEASURES, POSITION
+from driftline.sources.satellite import has_measure
 from driftline.sources.tables import required_input
 
 # Variable names that products use for each column.
@@ -157,7 +158,7 @@ def read_granules(spark: SparkSession, path: str) -> DataFrame:
     with required_input(path):
         files = reader.load(path).select("path", "content")
     decoded = files.mapInPandas(_decode, ", ".join(f"{name} {kind}" for name, kind in _DECODED.items()))
-    return decoded.where(F.coalesce(*PIXEL_MEASURES).isNotNull() | F.col("error").isNotNull()).select(
+    return decoded.where(has_measure() | F.col("error").isNotNull()).select(
         "file_name",
         F.date_from_unix_date(F.col("unix_day").try_cast("int")).alias("obs_date"),
         "latitude",

@@ -11,20 +11,26 @@ that stops half-way is never seen. Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from driftline.errors import ConcurrentWriteError, MissingInputError
 from driftline.functions.times import month_number
+from driftline.runtime import concurrently
+from driftline.sources import files
 
 MONTH = "obs_month"
 
+_SCHEMA_FILE = "_schema.json"
+
 
 @dataclass(frozen=True)
 class Release:
@@ -42,23 +48,30 @@ class Release:
     def label(self) -> str:
         return self.name.partition("-")[2].rpartition("-")[0]
 
-    def path(self, item: str = "") -> str:
+    def path(self, item: str) -> str:
         """Where the release keeps a table, document or model."""
-        return f"{self.root}/release={self.name}/{item}".rstrip("/")
+        return f"{self.root}/release={self.name}/{item}"
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(table))
+    def read(self, table: str) -> DataFrame:
+        """A stored table; one that is divided by month also has ``obs_month``, for filters to skip months by."""
+        schema = json.loads(files.read_text(self.spark, self.path(f"{table}/{_SCHEMA_FILE}")))
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(self.path(table))
 
-    def write(self, table: str, rows: DataFrame, *, by_month_of: Column | str | None = None) -> DataFrame:
-        """Store a table, divided by the month of a date if one is given, and return the stored rows."""
-        if by_month_of is None:
-            rows.write.parquet(self.path(table))
-        else:
+    def write(self, table: str, rows: DataFrame, *, by_month: bool = False) -> DataFrame:
+        """Store a table, on request divided by the month of ``obs_date``, and return the stored rows."""
+        if by_month:
             # Rebalancing gives few files to a small month and many tasks to a large one.
-            by_month = rows.withColumn(MONTH, month_number(by_month_of)).hint("rebalance", MONTH)
-            by_month.write.partitionBy(MONTH).parquet(self.path(table))
-        return self.read(table, rows.schema).drop(MONTH)
+            divided = rows.withColumn(MONTH, month_number("obs_date")).hint("rebalance", MONTH)
+            divided.write.partitionBy(MONTH).parquet(self.path(table))
+        else:
+            rows.write.parquet(self.path(table))
+        # With the schema beside it, even a divided table without any rows can be read.
+        files.create(self.spark, self.path(f"{table}/{_SCHEMA_FILE}"), rows.schema.json())
+        return self.read(table).drop(MONTH)
+
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """Store several tables side by side and return the stored rows of each."""
+        return concurrently(self.spark, *[partial(self.write, name, rows) for name, rows in tables.items()])
 
 
 class Output:
@@ -67,13 +80,11 @@ class Output:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._markers = spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_published")
-        self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._markers = f"{self.root}/_published"
 
     def releases(self) -> list[Release]:
         """The finished releases, oldest first."""
-        markers = self._files.listStatus(self._markers) if self._files.exists(self._markers) else []
-        found = [Release(self.spark, self.root, marker.getPath().getName()) for marker in markers]
+        found = [Release(self.spark, self.root, name) for name in files.names_in(self.spark, self._markers)]
         return sorted(found, key=lambda release: release.number)
 
     def current(self) -> Release:
@@ -98,4 +109,4 @@ class Output:
         yield release
         if self.releases() != earlier:
             raise ConcurrentWriteError(f"Another job published to {self.root} during this run")
-        self._files.create(self._markers.suffix(f"/{release.name}"), False).close()
+        files.create(self.spark, f"{self._markers}/{release.name}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.geo import signed_longitude
@@ -40,10 +40,22 @@ def unpack_tiles(tiles: DataFrame) -> DataFrame:
     return unpacked.withColumn("longitude", signed_longitude("longitude"))
 
 
+def empty_tiles(tiles: DataFrame) -> DataFrame:
+    """The issues that hold no measure at all, with that ``reason``. They still replace older issues."""
+    measured = " OR ".join(
+        f"exists(slice({name}, 1, {PIXELS_PER_SIDE**2}), packed -> packed != {MISSING_MARK})" for name in PIXEL_MEASURES
+    )
+    return tiles.where(f"({measured}) IS NOT TRUE").withColumn("reason", F.lit("no_measures"))
+
+
+def has_measure() -> Column:
+    """Whether a pixel has at least one measure."""
+    return F.coalesce(*PIXEL_MEASURES).isNotNull()
+
+
 def measured_pixels(unpacked: DataFrame) -> DataFrame:
-    """The unpacked pixels that have at least one measure."""
-    measured = unpacked.where(F.coalesce(*PIXEL_MEASURES).isNotNull())
-    return measured.select("tile_id", "pixel_no", "obs_date", *POSITION, *PIXEL_MEASURES)
+    """The unpacked pixels that have a measure."""
+    return unpacked.where(has_measure()).select("tile_id", "pixel_no", "obs_date", *POSITION, *PIXEL_MEASURES)
 
 
 def latest_pixels(tiles: DataFrame) -> DataFrame:
