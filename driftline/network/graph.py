@@ -15,6 +15,7 @@ from driftline.runtime import checkpointed, task_slots, union_all
 LINK_ENDS = ("source_lat", "source_lon", "target_lat", "target_lon")
 
 _DISTANCE = "sqrt(pow(source_lat - target_lat, 2) + pow(source_lon - target_lon, 2)) AS distance"
+_MILLIONTHS = "greatest(rint(round(avg_concentration, 6) * 1e6), 1) AS millionths"
 
 
 @dataclass(frozen=True)
@@ -37,46 +38,62 @@ class NetworkSettings:
 
 @dataclass(frozen=True)
 class Network:
-    """One or more undirected networks as two checkpointed tables.
+    """One or more undirected networks, as one checkpointed table with a row per node.
 
-    ``nodes`` holds the cells with ``network``, ``id``, ``grid_row`` and ``grid_col``. Ids are unique across networks
-    and rise in node order (by ``lat``, then ``lon``); only their order has a meaning. ``links`` holds each link
-    once, with ``network``, ``src`` < ``dst``, both ends' positions, ``weight``, ``distance`` and ``length``.
+    Beside its cell's columns, a node has:
+
+    * ``network`` and ``network_size``, the network that it belongs to and the number of nodes in it;
+    * ``id``, which is unique across networks and rises in node order (by ``lat``, then ``lon``);
+    * ``grid_row`` and ``grid_col``, its position counted in cells;
+    * ``links``, the ``id``, ``lat`` and ``lon`` of each neighbour with the link's ``weight`` and ``length``;
+    * ``degree`` and ``strength``, the number of its links and their summed weight.
+
+    The lists are short whatever the data: in the plane, at most six times as many nodes can pick a node as each picks.
     """
 
     nodes: DataFrame
-    links: DataFrame
     settings: NetworkSettings
 
+    @classmethod
+    def of(cls, linked: DataFrame, settings: NetworkSettings) -> Network:
+        """Store nodes that have their ``links``."""
+        totals = {
+            "degree": F.expr("bigint(size(links))"),
+            "strength": F.expr("aggregate(links.weight, 0D, (total, weight) -> total + weight)"),
+        }
+        return cls(checkpointed(linked.withColumns(totals)), settings)
+
     @property
     def spark(self) -> SparkSession:
         return self.nodes.sparkSession
 
     def arcs(self) -> DataFrame:
-        """Each link in both directions."""
-        ends = {"src": "dst", "source_lat": "target_lat", "source_lon": "target_lon"}
-        swapped = {**ends, **{second: first for first, second in ends.items()}}
-        reverse = self.links.selectExpr(*[f"{swapped.get(name, name)} AS {name}" for name in self.links.columns])
-        return self.links.unionByName(reverse)
-
-    def named_links(self) -> DataFrame:
-        """The links with the names of their ends as ``source`` and ``target``."""
-        size = self.settings.cell_size
-        return self.links.withColumns({end: cell_label(f"{end}_lat", f"{end}_lon", size) for end in ("source", "target")})
-
-    def degrees(self) -> DataFrame:
-        """The nodes with their ``degree`` and ``strength``, the number and the summed weight of their links."""
-        linked = self.arcs().groupBy(F.col("src").alias("id"))
-        totals = linked.agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
-        return self.nodes.join(totals, "id", "left").fillna(0, ["degree", "strength"])
-
-    def restricted_to(self, kept: DataFrame) -> Network:
-        """The nodes whose ``id`` is in ``kept`` and the links among them; no new links are picked."""
-        nodes = checkpointed(self.nodes.join(kept.select("id"), "id", "left_semi"))
-        links = self.links
-        for end in ("src", "dst"):
-            links = links.join(nodes.selectExpr(f"id AS {end}"), end, "left_semi")
-        return Network(nodes, checkpointed(links), self.settings)
+        """Each link in both directions, from ``src`` to ``dst``, with both ends' positions and their ``distance``."""
+        return self.nodes.selectExpr(
+            "network",
+            "id AS src",
+            "lat AS source_lat",
+            "lon AS source_lon",
+            "inline(links) AS (dst, target_lat, target_lon, weight, length)",
+        ).selectExpr("*", _DISTANCE)
+
+    def links(self) -> DataFrame:
+        """Each link once, from its earlier end, with the names of its ends as ``source`` and ``target``."""
+        names = {end: cell_label(f"{end}_lat", f"{end}_lon", self.settings.cell_size) for end in ("source", "target")}
+        return self.arcs().where("src < dst").withColumns(names)
+
+    def without(self, removed: DataFrame) -> Network:
+        """The nodes whose ``id`` is not in ``removed``, with the links among them; no new links are picked."""
+        cut = self.arcs().join(removed.selectExpr("id AS dst"), "dst", "left_semi")
+        lost = cut.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("lost"))
+        kept = self.nodes.join(removed, "id", "left_anti").drop("network_size")
+        remaining = F.expr("filter(links, link -> array_contains(lost, link.id) IS NOT TRUE)")
+        linked = kept.join(_sizes(kept), "network").join(lost, "id", "left").withColumn("links", remaining)
+        return Network.of(linked.drop("lost"), self.settings)
+
+
+def _sizes(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("network").agg(F.expr("count(*) AS network_size"))
 
 
 def _on_grid(cells: DataFrame, size: float) -> DataFrame:
@@ -98,9 +115,8 @@ def _within(seekers: DataFrame, cells: DataFrame, reach: float, carried: list[st
         .selectExpr("*", "explode(sequence(0, 8)) AS step")
         .selectExpr("network", "block_row + step div 3 - 1 AS block_row", "block_col + step % 3 - 1 AS block_col", *own)
     )
-    gap = "(grid_row - other_grid_row) * (grid_row - other_grid_row) + (grid_col - other_grid_col) * (grid_col - other_grid_col)"
-    pairs = around.join(others.hint("shuffle_hash"), ["network", *blocks]).withColumn("squared_gap", F.expr(gap))
-    return pairs.where(F.col("squared_gap") <= reach**2)
+    gap = "pow(grid_row - other_grid_row, 2) + pow(grid_col - other_grid_col, 2) AS squared_gap"
+    return around.join(others, ["network", *blocks]).selectExpr("*", gap).where(f"squared_gap <= {reach**2}D")
 
 
 def proximity_pairs(cells: DataFrame, settings: NetworkSettings) -> DataFrame:
@@ -120,22 +136,22 @@ def _widening_reaches(limit: float) -> Iterator[float]:
 
 
 def _picks(nodes: DataFrame, settings: NetworkSettings) -> DataFrame:
-    """Each node's nearest neighbours as (``id``, ``other_id``); equal distances go in node order.
+    """Each node with itself and its nearest neighbours, as (``id``, ``other_id``); equal distances go in node order.
 
     The search starts close by and widens only for nodes that are still short of neighbours. Those lie in sparse
     areas, so the pairs compared stay proportional to the nodes however many cells the radius spans.
     """
     wanted = settings.neighbours + 1
-    closest_first = Window.partitionBy("id").orderBy("squared_gap", "other_id")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("squared_gap", "other_id"))
     seekers, found = nodes, []
     for reach in _widening_reaches(settings.reach):
-        ranked = _within(seekers, nodes, reach, ["id"]).withColumn("place", F.row_number().over(closest_first))
-        picks = ranked.where(f"place <= {wanted}").select("id", "other_id", "place")
+        picks = _within(seekers, nodes, reach, ["id"]).withColumn("place", place).where(f"place <= {wanted}")
+        lists = picks.groupBy("id", "network", "grid_row", "grid_col").agg(F.expr("collect_list(other_id) AS picked"))
         if reach < settings.reach:
-            picks = checkpointed(picks)
-            seekers = seekers.join(picks.where(f"place = {wanted}"), "id", "left_anti")
-        found.append(picks)
-    return union_all(found).where("id != other_id")
+            lists = checkpointed(lists)
+            seekers, lists = lists.where(f"size(picked) < {wanted}"), lists.where(f"size(picked) = {wanted}")
+        found.append(lists)
+    return union_all(found).selectExpr("id", "explode(picked) AS other_id")
 
 
 def build_network(cells: DataFrame, settings: NetworkSettings = NetworkSettings()) -> Network:
@@ -144,28 +160,16 @@ def build_network(cells: DataFrame, settings: NetworkSettings = NetworkSettings(
     A link weighs the mean concentration of its ends. Its ``length`` for shortest paths is proportional to that, but
     counted in whole millionths of at least one per end, so that sums are exact and equally long paths really tie.
     """
-    in_order = _on_grid(cells, settings.cell_size).repartitionByRange(task_slots(cells.sparkSession), "network", *CELL)
-    nodes = checkpointed(in_order.sortWithinPartitions("network", *CELL).withColumn("id", F.monotonically_increasing_id()))
-    pairs = _picks(nodes, settings).selectExpr("least(id, other_id) AS src", "greatest(id, other_id) AS dst").distinct()
-
-    def end(key: str, name: str) -> DataFrame:
-        return nodes.selectExpr(
-            f"id AS {key}",
-            f"network AS {name}_network",
-            f"lat AS {name}_lat",
-            f"lon AS {name}_lon",
-            f"avg_concentration AS {name}_concentration",
-            f"greatest(rint(round(avg_concentration, 6) * 1e6), 1) AS {name}_millionths",
-        )
-
-    links = pairs.join(end("src", "source"), "src").join(end("dst", "target"), "dst")
-    measured = links.selectExpr(
-        "source_network AS network",
-        "src",
-        "dst",
-        *LINK_ENDS,
-        "(source_concentration + target_concentration) / 2 AS weight",
-        _DISTANCE,
-        "source_millionths + target_millionths AS length",
-    )
-    return Network(nodes, checkpointed(measured), settings)
+    slots, order = task_slots(cells.sparkSession), ["network", *CELL]
+    in_order = _on_grid(cells, settings.cell_size).repartitionByRange(slots, *order).sortWithinPartitions(order)
+    nodes = checkpointed(in_order.selectExpr("*", "monotonically_increasing_id() AS id", _MILLIONTHS))
+
+    both_ways = "inline(array(struct(id, other_id), struct(other_id AS id, id AS other_id)))"
+    others = nodes.selectExpr("id AS other_id", "struct(id, lat, lon, avg_concentration, millionths) AS other")
+    pairs = _picks(nodes, settings).selectExpr(both_ways).repartition(slots, "id").distinct()
+    neighbours = pairs.join(others, "other_id").groupBy("id").agg(F.expr("sort_array(collect_list(other)) AS others"))
+    links = """transform(filter(others, other -> other.id != id), other -> struct(
+        other.id AS id, other.lat AS lat, other.lon AS lon,
+        (avg_concentration + other.avg_concentration) / 2 AS weight, millionths + other.millionths AS length))"""
+    linked = neighbours.join(nodes, "id").join(_sizes(nodes), "network").withColumn("links", F.expr(links))
+    return Network.of(linked.drop("others", "millionths"), settings)

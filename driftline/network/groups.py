@@ -105,7 +105,7 @@ def _contracted(arcs: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _grouped(network: Network, grouping: _Grouping, name: str, tile_cells: int) -> DataFrame:
-    totals = network.links.groupBy("network").agg(F.expr("2 * sum(weight) AS total"))
+    totals = network.nodes.groupBy("network").agg(F.expr("sum(strength) AS total"))
     tiled = network.arcs().withColumns(tile_of("source_lat", "source_lon", tile_cells * network.settings.cell_size))
     arcs = tiled.select(*TILE, "src", "dst", "weight").join(totals, "network")
     members = network.nodes.withColumn(name, F.col("id"))

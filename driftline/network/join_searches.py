@@ -14,6 +14,12 @@ from driftline.runtime import checkpointed, union_all
 _STATE = ["source", "id"]
 
 
+def _arcs(members: DataFrame, parts: DataFrame) -> DataFrame:
+    nodes = members.join(parts, "part", "left_semi")
+    listed = "inline(arrays_zip(links.id, links.length)) AS (dst, length)"
+    return checkpointed(nodes.selectExpr("part", "id AS src", "is_source", listed))
+
+
 def _distances(arcs: DataFrame) -> DataFrame:
     """``part``, ``source``, ``id`` and ``distance``; only the rows that just improved are followed further."""
     starts = arcs.where("is_source").selectExpr("part", "src AS source", "src AS id", "0D AS distance").distinct()
@@ -44,8 +50,9 @@ def _carried(start: DataFrame, routes: DataFrame, tail: str, head: str) -> DataF
     return union_all(waves).groupBy(_STATE).agg(F.sum("amount").alias("amount"))
 
 
-def dependencies(arcs: DataFrame, by_distance: bool) -> DataFrame:
+def dependencies(members: DataFrame, parts: DataFrame, by_distance: bool) -> DataFrame:
     """Rows of ``id`` and ``dependency`` that add up to each node's share of the shortest paths from the sources."""
+    arcs = _arcs(members, parts)
     reached = _distances(arcs).drop("part")
     tails = reached.selectExpr("source", "id AS src", "distance AS before")
     heads = reached.selectExpr("source", "id AS dst", "distance AS after")
@@ -59,6 +66,7 @@ def dependencies(arcs: DataFrame, by_distance: bool) -> DataFrame:
     return paths.join(onward, _STATE).selectExpr("id", "scaled_paths * amount AS dependency")
 
 
-def hop_counts(arcs: DataFrame) -> DataFrame:
+def hop_counts(members: DataFrame, parts: DataFrame) -> DataFrame:
     """Rows of ``part``, ``hops`` and ``pairs`` that count the (source, node) pairs so far apart."""
-    return _distances(arcs).groupBy("part", F.expr("bigint(distance) AS hops")).agg(F.count("*").alias("pairs"))
+    reached = _distances(_arcs(members, parts).withColumn("length", F.lit(1.0)))
+    return reached.groupBy("part", F.expr("bigint(distance) AS hops")).agg(F.count("*").alias("pairs"))

@@ -13,41 +13,39 @@ def density() -> Column:
     return F.expr("if(total_nodes > 1, 2D * total_edges / total_nodes / (total_nodes - 1), 0D)")
 
 
-def degree_centrality(network: Network) -> DataFrame:
-    """The nodes with ``degree``, ``strength`` and ``degree_centrality``, the share of other nodes linked to."""
-    sizes = network.nodes.groupBy("network").agg(F.count("*").alias("size"))
-    centrality = F.expr("if(size > 1, degree / (size - 1), 1D)")
-    return network.degrees().join(sizes, "network").withColumn("degree_centrality", centrality).drop("size")
+def degree_centrality() -> Column:
+    """The share of its network's other nodes that a node is linked to; 1 for the only node."""
+    return F.expr("if(network_size > 1, degree / (network_size - 1), 1D)")
 
 
 def network_shape(network: Network) -> DataFrame:
     """Per network: its size, isolated nodes, greatest degree, mean link distance and density."""
-    nodes = network.degrees().groupBy("network")
-    counts = nodes.agg(
+    spanned = "aggregate(links, 0D, (total, link) -> total + hypot(link.lat - lat, link.lon - lon))"
+    shape = network.nodes.groupBy("network").agg(
         F.expr("count(*) AS total_nodes"),
         F.expr("sum(degree) div 2 AS total_edges"),
         F.expr("count_if(degree = 0) AS isolated_nodes"),
         F.expr("max(degree) AS max_degree"),
+        F.expr(f"try_divide(sum({spanned}), sum(degree)) AS avg_link_distance"),
     )
-    distances = network.links.groupBy("network").agg(F.avg("distance").alias("avg_link_distance"))
-    return counts.join(distances, "network", "left").withColumn("graph_density", density())
+    return shape.withColumn("graph_density", density())
 
 
 def clustering_coefficients(network: Network) -> DataFrame:
     """The nodes with ``triangle_count`` and the weighted ``clustering_coeff`` of Onnela et al. (2005).
 
-    Each triangle is listed once, from its nodes in rising order. Nearest-neighbour links in the plane give no node
-    more than a few times the picked number of neighbours, so the join stays proportional to the links.
+    Each triangle is listed once, from its nodes in rising order. Degrees are bounded, so the join stays
+    proportional to the links.
     """
+    links = network.links()
     first, second, closing = (
-        network.links.selectExpr("network", f"src AS {a}", f"dst AS {b}", f"weight AS {a}{b}")
-        for a, b in ("ab", "bc", "ac")
+        links.selectExpr(f"src AS {a}", f"dst AS {b}", f"weight AS {a}{b}") for a, b in ("ab", "bc", "ac")
     )
-    triangles = first.join(second, ["network", "b"]).join(closing, ["network", "a", "c"])
+    triangles = first.join(second, "b").join(closing, ["a", "c"])
     corners = triangles.selectExpr("explode(array(a, b, c)) AS id", "cbrt(ab) * cbrt(bc) * cbrt(ac) AS intensity")
     per_node = corners.groupBy("id").agg(F.expr("count(*) AS triangle_count"), F.expr("sum(intensity) AS intensity"))
-    heaviest = network.links.groupBy("network").agg(F.max("weight").alias("heaviest"))
-    joined = network.degrees().join(per_node, "id", "left").join(heaviest, "network", "left")
+    heaviest = links.groupBy("network").agg(F.max("weight").alias("heaviest"))
+    joined = network.nodes.join(per_node, "id", "left").join(heaviest, "network", "left")
     return joined.selectExpr(
         *network.nodes.columns,
         "coalesce(triangle_count, 0) AS triangle_count",
@@ -55,21 +53,19 @@ def clustering_coefficients(network: Network) -> DataFrame:
     )
 
 
-def modularity_terms(network: Network, members: DataFrame, label: str) -> DataFrame:
-    """Per network and group, its links and its term of the modularity; ``members`` gives each node's ``label``."""
-    own, other = members.selectExpr("id AS src", label), members.selectExpr("id AS dst", f"{label} AS other")
-    arcs = network.arcs().join(own, "src").join(other, "dst")
-    items = arcs.selectExpr("network", label, f"{label} <=> other AS inside", "weight").unionByName(
-        members.select("network", label), allowMissingColumns=True
-    )
-    # A link inside a group arrives as two arcs, and a node as a row without a link.
+def modularity_terms(members: DataFrame, label: str) -> DataFrame:
+    """Per network and group of nodes with the same ``label``, its links and its term of the modularity."""
+    arcs = members.selectExpr("network", label, "posexplode_outer(links) AS (link_no, link)")
+    ends = arcs.join(members.selectExpr("id", f"{label} AS other"), F.expr("link.id = id"), "left")
+    # A link inside a group arrives as two arcs, and a node without links as one row without an arc.
+    items = ends.selectExpr("*", f"if(link IS NULL, NULL, {label} <=> other) AS inside")
     groups = items.groupBy("network", label).agg(
-        F.expr("count_if(inside IS NULL) AS node_count"),
+        F.expr("count_if(coalesce(link_no, 0) = 0) AS node_count"),
         F.expr("count_if(inside) div 2 AS inside_edges"),
         F.expr("count_if(NOT inside) AS boundary_edges"),
-        F.expr("sum(if(inside, weight, 0)) / 2 AS inside_weight"),
-        F.expr("sum(if(NOT inside, weight, 0)) AS boundary_weight"),
+        F.expr("sum(if(inside, link.weight, 0)) / 2 AS inside_weight"),
+        F.expr("sum(if(NOT inside, link.weight, 0)) AS boundary_weight"),
     )
-    totals = network.links.groupBy("network").agg(F.expr("nullif(sum(weight), 0) AS total"))
+    totals = members.groupBy("network").agg(F.expr("nullif(sum(strength), 0) / 2 AS total"))
     term = F.expr("inside_weight / total - pow((2 * inside_weight + boundary_weight) / (2 * total), 2)")
-    return groups.join(totals, "network", "left").withColumn("modularity_term", term).drop("total")
+    return groups.join(totals, "network").withColumn("modularity_term", term).drop("total")

@@ -12,13 +12,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.grid import block_of
 from driftline.network.graph import Network
-from driftline.network.tiles import TILE_CELLS, arrays, locate, per_tile
+from driftline.network.tiles import TILE_CELLS, arrays, flattened, locate, per_tile
 from driftline.runtime import checkpointed, union_all
 
 DAMPING = 0.85
@@ -26,12 +25,7 @@ CHANGE_PER_NODE = 1e-6
 MAX_ITERATIONS = 100
 
 _ITERATIONS_PER_CHECKPOINT = 6
-
-
-def _shares(network: Network) -> DataFrame:
-    """The arcs of positive weight with the ``share`` of its rank that ``src`` passes to ``dst``."""
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("src"))
-    return network.arcs().where("weight > 0").select("src", "dst", share.alias("share"))
+_SHARES = "transform(links.weight, weight -> coalesce(try_divide(weight, strength), 0))"
 
 
 def converged_pagerank(network: Network, relative_error: float = 1e-3) -> DataFrame:
@@ -44,8 +38,8 @@ def converged_pagerank(network: Network, relative_error: float = 1e-3) -> DataFr
     if relative_error < 1e-12:
         raise ValueError("The relative error must be at least 1e-12")
     # Every node also sends to itself, which carries its earlier values along without a second join.
-    to_self = network.nodes.selectExpr("id AS src", "id AS dst", "0D AS share")
-    routes = checkpointed(_shares(network).unionByName(to_self)).hint("shuffle_hash")
+    outgoing = f"arrays_zip(array_append(links.id, id), array_append({_SHARES}, 0D)) AS routes"
+    routes = checkpointed(network.nodes.selectExpr("id AS src", outgoing)).hint("shuffle_hash")
     received = [
         F.expr(f"1 + {DAMPING}D * sum(share * value) AS pushed"),
         F.expr("sum(if(src = dst, value, 0)) AS value"),
@@ -56,18 +50,15 @@ def converged_pagerank(network: Network, relative_error: float = 1e-3) -> DataFr
     boost, next_boost, residual = 1.0, 1 / (1 - DAMPING**2 / 2), math.inf
     while residual > relative_error:
         for _ in range(_ITERATIONS_PER_CHECKPOINT):
-            state = (
-                state.join(routes, "src")
-                .groupBy("dst")
-                .agg(*received)
-                .selectExpr("dst AS src", f"previous + {boost}D * (pushed - previous) AS value", "value AS previous", "pushed")
-            )
+            sent = state.join(routes, "src").selectExpr("src", "value", "previous", "inline(routes) AS (dst, share)")
+            boosted = f"previous + {boost}D * (pushed - previous) AS value"
+            state = sent.groupBy("dst").agg(*received).selectExpr("dst AS src", boosted, "value AS previous", "pushed")
             boost, next_boost = next_boost, 1 / (1 - DAMPING**2 * next_boost / 4)
         state = checkpointed(state)
         residual = state.agg(F.expr("coalesce(max(abs(pushed - previous)), 0)")).first()[0]
-    solved = network.nodes.select("network", "id").join(state.selectExpr("src AS id", "pushed"), "id")
-    totals = solved.groupBy("network").agg(F.sum("pushed").alias("total"))
-    return solved.join(totals, "network").selectExpr("id", "pushed / total AS pagerank")
+    even_share = f"(1 - {DAMPING}D) / (count(*) - {DAMPING}D * count_if(strength = 0)) AS even_share"
+    scaled = network.nodes.join(network.nodes.groupBy("network").agg(F.expr(even_share)), "network")
+    return scaled.join(state, F.expr("id = src")).selectExpr("id", "pushed * even_share AS pagerank")
 
 
 def _iterate_tile(iterations: int) -> Callable[[pa.Table], pa.Table]:
@@ -76,18 +67,16 @@ def _iterate_tile(iterations: int) -> Callable[[pa.Table], pa.Table]:
     def iterate(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         ids, rank, owned = arrays(tile, "id", "rank", "owned")
-        size, dangling, even_share = (tile[name][0].as_py() for name in ("size", "dangling", "even_share"))
-        heads, present = locate(ids, pc.list_flatten(tile["targets"]).to_numpy())
-        tails = pc.list_parent_indices(tile["targets"]).to_numpy()
-        shares = DAMPING * pc.list_flatten(tile["shares"]).to_numpy() * present
-        history = [rank[owned]]
+        size, dangling, even_share = (tile[name][0].as_py() for name in ("network_size", "dangling", "even_share"))
+        tails, targets, shares = flattened(tile, "targets", "shares")
+        heads, present = locate(ids, targets)
+        passed, history = DAMPING * shares * present, [rank]
         for _ in range(iterations if owned.any() else 0):
             even_share = (1 - DAMPING + DAMPING * dangling * even_share) / size
-            rank = even_share + np.bincount(heads, shares * rank[tails], len(ids))
-            history.append(rank[owned])
-        ranks = pa.FixedSizeListArray.from_arrays(np.column_stack(history).ravel(), len(history))
-        even_shares = np.full(len(ranks), even_share)
-        return pa.table({"id": ids[owned], "ranks": ranks.cast(pa.list_(pa.float64())), "even_share": even_shares})
+            history.append(even_share + np.bincount(heads, passed * history[-1][tails], len(ids)))
+        ranks = pa.FixedSizeListArray.from_arrays(np.array(history).T[owned].ravel(), len(history))
+        own = tile.select(["network", "id"]).filter(owned).append_column("ranks", ranks.cast(pa.list_(pa.float64())))
+        return own.append_column("even_share", pa.array(np.full(len(own), even_share)))
 
     return iterate
 
@@ -114,22 +103,17 @@ def stepwise_pagerank(network: Network, *, tile_cells: int = TILE_CELLS) -> Data
     margin = max(tile_cells // 2, link_cells)
     stride = margin // link_cells
 
-    # The lists are as long as a node's degree, which the geometry bounds.
-    outgoing = _shares(network).groupBy("src").agg(F.expr("collect_list(struct(dst, share)) AS arcs"))
-    nodes = network.nodes.join(outgoing.withColumnRenamed("src", "id"), "id", "left")
-    sizes = nodes.groupBy("network").agg(F.expr("count(*) AS size"), F.expr("count_if(arcs IS NULL) AS dangling"))
-    fixed = nodes.join(sizes, "network").selectExpr(
-        "network", "id", "grid_row", "grid_col", "size", "dangling", "arcs.dst AS targets", "arcs.share AS shares"
-    )
-    moving = fixed.selectExpr("*", "1 / size AS rank", "1 / size AS even_share")
+    dangling = network.nodes.groupBy("network").agg(F.expr("count_if(strength = 0) AS dangling"))
+    fixed = network.nodes.selectExpr(
+        "network", "id", "grid_row", "grid_col", "network_size", "links.id AS targets", f"{_SHARES} AS shares"
+    ).join(dangling, "network")
+    moving = fixed.selectExpr("*", "1 / network_size AS rank", "1 / network_size AS even_share")
+    schema = f"network {dict(fixed.dtypes)['network']}, id long, ranks array<double>, even_share double"
 
     finished = []
     for done in range(0, MAX_ITERATIONS, stride):
         iterations = min(stride, MAX_ITERATIONS - done)
-        iterated = per_tile(
-            _with_margins(moving, margin), _iterate_tile(iterations), "id long, ranks array<double>, even_share double"
-        )
-        history = checkpointed(iterated.join(network.nodes.select("id", "network"), "id"))
+        history = checkpointed(per_tile(_with_margins(moving, margin), _iterate_tile(iterations), schema))
         stops = (
             history.selectExpr("network", "ranks", f"explode(sequence(1, {iterations})) AS step")
             .groupBy("network", "step")
@@ -138,10 +122,11 @@ def stepwise_pagerank(network: Network, *, tile_cells: int = TILE_CELLS) -> Data
             .groupBy("network")
             .agg(F.min("step").alias("stop"))
         )
-        stops = checkpointed(stops)
-        finished.append(history.join(stops, "network").selectExpr("id", "ranks[stop] AS pagerank"))
-        unsettled = history.join(stops, "network", "left_anti")
+        reached = f"ranks[coalesce(stop, {iterations})] AS rank"
+        state = checkpointed(history.join(stops, "network", "left").selectExpr("id", reached, "even_share", "stop"))
+        finished.append(state.where("stop IS NOT NULL").selectExpr("id", "rank AS pagerank"))
+        unsettled = state.where("stop IS NULL").drop("stop")
         if unsettled.isEmpty():
             break
-        moving = fixed.join(unsettled.selectExpr("id", f"ranks[{iterations}] AS rank", "even_share"), "id")
+        moving = fixed.join(unsettled, "id")
     return union_all(finished)

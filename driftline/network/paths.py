@@ -15,53 +15,40 @@ from pyspark.sql import functions as F
 from driftline.functions.grid import block_of
 from driftline.network import join_searches, task_searches
 from driftline.network.graph import Network
-from driftline.network.groups import connected_components, largest_components
+from driftline.network.groups import connected_components
+from driftline.operators.latest import latest_per_key
 from driftline.operators.ranking import with_rank
-from driftline.runtime import checkpointed, union_all
+from driftline.runtime import checkpointed, concurrently, union_all
 
-PIVOTS = 512
+PIVOTS = 256
 
 # A part with at most this many arcs, a few hundred megabytes in a task, is copied; a larger one is searched by joins.
 MAX_TASK_ARCS = 4_000_000
 
+_Search = Callable[[DataFrame, DataFrame], DataFrame]
 
-def _choose_sources(members: DataFrame, pivots: int | None) -> DataFrame:
-    """Mark the nodes to search from, and give each node ``stands_for``: its part's nodes per source."""
+
+def _measure_parts(members: DataFrame, pivots: int | None) -> DataFrame:
+    """Per part: its nodes, arcs and sources, and how many nodes a source ``stands_for``."""
+    sizes = members.groupBy("network", "part").agg(F.expr("count(*) AS node_count"), F.expr("sum(degree) AS arc_count"))
+    with_sources = sizes.withColumn("source_count", F.least("node_count", F.lit(pivots)))
+    return with_sources.selectExpr("*", "node_count / source_count AS stands_for")
+
+
+def _mark_sources(members: DataFrame, pivots: int | None) -> DataFrame:
     if pivots is None:
-        return members.selectExpr("network", "part", "id", "true AS is_source", "1D AS stands_for")
+        return members.withColumn("is_source", F.lit(True))
     # Evenly spaced places along a Z-shaped curve through the grid cover a part better than a random choice.
     curve = [block_of(axis, side) for side in (128, 64, 32, 16, 8, 4) for axis in ("grid_row", "grid_col")]
     placed = with_rank(members, ["part"], [*curve, F.xxhash64("lat", "lon"), "id"], "place", "size")
-    chosen = placed.selectExpr(
-        "network",
-        "part",
-        "id",
-        f"(place * {pivots} + size div 2) % size < {pivots} AS is_source",
-        f"size / least(size, {pivots}) AS stands_for",
-    )
-    return checkpointed(chosen)
-
-
-def _search(
-    arcs: DataFrame,
-    members: DataFrame,
-    in_tasks: Callable[[DataFrame, DataFrame], DataFrame],
-    by_joins: Callable[[DataFrame], DataFrame],
-    max_task_arcs: int,
-) -> DataFrame:
-    """Search every part in the way that its measured size allows."""
-    tails = members.selectExpr("id AS src", "part", "is_source")
-    arcs = checkpointed(arcs.select("src", "dst", "length").join(tails, "src"))
-    sizes = checkpointed(
-        arcs.groupBy("part").agg(
-            F.expr("count(*) AS arc_count"), F.expr("count(DISTINCT if(is_source, src, NULL)) AS source_count")
-        )
-    )
-    too_large = sizes.where(f"arc_count > {max_task_arcs}")
-    found = [in_tasks(arcs, sizes.where(f"arc_count <= {max_task_arcs}"))]
-    if not too_large.isEmpty():
-        found.append(by_joins(checkpointed(arcs.join(too_large, "part", "left_semi"))))
-    return union_all(found)
+    return placed.withColumn("is_source", F.expr(f"(place * {pivots} + size div 2) % size < {pivots}"))
+
+
+def _search(members: DataFrame, parts: DataFrame, in_tasks: _Search, by_joins: _Search, max_arcs: int) -> DataFrame:
+    """Search each of the ``parts`` in the way that its measured size allows."""
+    found = in_tasks(members, parts.where(f"arc_count <= {max_arcs}"))
+    too_large = parts.where(f"arc_count > {max_arcs}")
+    return found if too_large.isEmpty() else found.unionByName(by_joins(members, too_large))
 
 
 def betweenness(network: Network, pivots: int | None = None, *, max_task_arcs: int = MAX_TASK_ARCS) -> DataFrame:
@@ -70,41 +57,43 @@ def betweenness(network: Network, pivots: int | None = None, *, max_task_arcs: i
     Dirtier links are longer. With ``pivots`` the value is estimated, and a path counts for more the further the
     node is from its source (Geisberger et al., 2008), so that a pivot's neighbours are not overrated.
     """
-    sizes = network.nodes.groupBy("network").agg(F.expr("count(*) AS size"), F.expr("min(id) AS first_id"))
     estimated = pivots is not None
     if estimated:
-        parts = connected_components(network).withColumnRenamed("component", "part")
+        members = connected_components(network).withColumnRenamed("component", "part")
     else:
-        parts = network.nodes.join(sizes.selectExpr("network", "first_id AS part"), "network")
-    members = _choose_sources(parts, pivots)
+        members = network.nodes.withColumn("part", F.col("network"))
+    parts = checkpointed(_measure_parts(members, pivots))
     found = _search(
-        network.arcs(),
-        members,
+        _mark_sources(members, pivots),
+        parts,
         partial(task_searches.dependencies, by_distance=estimated),
         partial(join_searches.dependencies, by_distance=estimated),
         max_task_arcs,
     )
-    # Weighted by distance, the two directions of a path together count once instead of twice.
-    totals = found.groupBy("id").agg((F.sum("dependency") * (2 if estimated else 1)).alias("dependency"))
-    share = "try_divide(dependency * stands_for, (size - 1D) * (size - 2D))"
-    joined = members.join(totals, "id", "left").join(sizes, "network")
-    return joined.selectExpr("id", f"least(coalesce({share}, 0), 1) AS betweenness")
+    totals = members.join(found.groupBy("id").agg(F.expr("sum(dependency) AS paths")), "id", "left")
+    if estimated:
+        # Weighted by distance, the two directions of a path together count once instead of twice.
+        totals = totals.join(parts, "part").withColumn("paths", F.expr("2 * paths * stands_for"))
+    share = "try_divide(paths, (network_size - 1D) * (network_size - 2D))"
+    return totals.selectExpr("id", f"least(coalesce({share}, 0), 1) AS betweenness")
+
+
+def _pairs_by_hops(members: DataFrame, parts: DataFrame, pivots: int | None, max_task_arcs: int) -> DataFrame:
+    ranked = parts.withColumn("earliness", -F.col("part"))
+    largest = checkpointed(latest_per_key(ranked, ["network"], ["node_count", "earliness"]))
+    sources = _mark_sources(members, pivots)
+    found = _search(sources, largest, task_searches.hop_counts, join_searches.hop_counts, max_task_arcs)
+    by_hops = found.where("hops > 0").join(largest, "part").groupBy("network", F.expr("int(hops) AS hops"))
+    return by_hops.agg(F.expr("bigint(rint(sum(pairs * stands_for) / 2)) AS pair_count"))
 
 
-def hop_distribution(
-    network: Network, components: DataFrame, pivots: int | None = None, *, max_task_arcs: int = MAX_TASK_ARCS
-) -> DataFrame:
+def hop_distribution(network: Network, pivots: int | None = None, *, max_task_arcs: int = MAX_TASK_ARCS) -> DataFrame:
     """Per network and number of ``hops``, the ``pair_count`` of unordered pairs in its largest component.
 
-    ``components`` is the result of ``connected_components``. With ``pivots`` the counts are estimates.
+    Of equally large components the one with the earliest node counts. With ``pivots`` the counts are estimates.
     """
-    largest = checkpointed(largest_components(components).withColumnRenamed("component", "part"))
-    members = _choose_sources(largest, pivots)
-    unit_arcs = network.arcs().withColumn("length", F.lit(1.0))
-    found = _search(unit_arcs, members, task_searches.hop_counts, join_searches.hop_counts, max_task_arcs)
-    parts = members.where("id = part").select("part", "network", "stands_for")
-    by_hops = found.where("hops > 0").join(parts, "part").groupBy("network", F.expr("int(hops) AS hops"))
-    return by_hops.agg(F.expr("bigint(rint(sum(pairs * stands_for) / 2)) AS pair_count"))
+    members = connected_components(network).withColumnRenamed("component", "part")
+    return _pairs_by_hops(members, _measure_parts(members, pivots), pivots, max_task_arcs)
 
 
 def with_cumulative_share(distribution: DataFrame) -> DataFrame:
@@ -116,41 +105,25 @@ def with_cumulative_share(distribution: DataFrame) -> DataFrame:
 
 def connectivity(network: Network, pivots: int | None = None) -> DataFrame:
     """Per network: its size, how it falls into components, and the average path length of the largest one."""
-    components = connected_components(network)
-    nodes = components.select("network", "id", "component").join(network.degrees().select("id", "degree"), "id")
-    sizes = nodes.groupBy("network", "component").agg(F.expr("count(*) AS nodes"), F.expr("sum(degree) div 2 AS links"))
-    figures = sizes.groupBy("network").agg(
-        F.expr("sum(nodes) AS total_nodes"),
-        F.expr("sum(links) AS total_edges"),
+    members = connected_components(network).withColumnRenamed("component", "part")
+    parts = _measure_parts(members, pivots)
+    figures = parts.groupBy("network").agg(
+        F.expr("sum(node_count) AS total_nodes"),
+        F.expr("sum(arc_count) div 2 AS total_edges"),
         F.expr("count(*) AS component_count"),
-        F.expr("sum(nodes * (nodes - 1) div 2) AS connected_pairs"),
-        F.expr("max(nodes) AS largest_component_nodes"),
-        F.expr("min_by(links, struct(-nodes, component)) AS largest_component_edges"),
+        F.expr("sum(node_count * (node_count - 1) div 2) AS connected_pairs"),
+        F.expr("max(node_count) AS largest_component_nodes"),
+        F.expr("min_by(arc_count, struct(-node_count, part)) div 2 AS largest_component_edges"),
     )
-    distribution = hop_distribution(network, components, pivots).groupBy("network")
+    distribution = _pairs_by_hops(members, parts, pivots, MAX_TASK_ARCS).groupBy("network")
     lengths = distribution.agg(F.expr("sum(hops * double(pair_count)) / sum(pair_count) AS avg_path_length"))
     return figures.join(lengths, "network", "left").fillna(0.0, ["avg_path_length"])
 
 
 def removal_impact(network: Network, removed: DataFrame) -> DataFrame:
-    """The connectivity of a single network in the ``scenario`` 'before' and 'after' taking out some nodes.
-
-    Both versions are laid side by side as two networks, with even and odd ids, and analysed in one go.
-    """
-    versions = {"before": network, "after": network.restricted_to(network.nodes.join(removed, "id", "left_anti"))}
-
-    def side_by_side(table: str, *ids: str) -> DataFrame:
-        return union_all(
-            [
-                getattr(version, table).withColumns(
-                    {"network": F.lit(scenario), **{name: F.col(name) * 2 + parity for name in ids}}
-                )
-                for parity, (scenario, version) in enumerate(versions.items())
-            ]
-        )
-
-    both = Network(
-        checkpointed(side_by_side("nodes", "id")), checkpointed(side_by_side("links", "src", "dst")), network.settings
-    )
-    scenarios = network.spark.range(1).select(F.explode(F.lit(list(versions))).alias("network"))
-    return scenarios.join(connectivity(both), "network", "left").fillna(0).withColumnRenamed("network", "scenario")
+    """The connectivity of a single network in the ``scenario`` 'before' and 'after' taking out some nodes."""
+    figures = concurrently(network.spark, lambda: connectivity(network), lambda: connectivity(network.without(removed)))
+    # Summing gives a row of zeros for a network that has no nodes.
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures[0].columns if name != "network"]
+    scenarios = zip(("before", "after"), figures, strict=True)
+    return union_all([rows.agg(F.lit(scenario).alias("scenario"), *totals) for scenario, rows in scenarios])

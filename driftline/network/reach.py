@@ -8,50 +8,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.network.graph import Network
-from driftline.network.tiles import TILE, TILE_CELLS, arrays, locate, per_tile, tile_of
+from driftline.network.tiles import TILE, TILE_CELLS, arrays, flattened, locate, per_tile, tile_of
 from driftline.runtime import checkpointed
 
 _UNREACHED = 2**31 - 1
 
 
 def _settle_tile(tile: pa.Table) -> pa.Table:
-    """Spread (hops, origin) through a tile, given the arcs into its nodes and what their tails know so far."""
-    src, dst, hops, origin = arrays(tile, "src", "dst", "hops", "origin")
-    ids, heads = np.unique(dst, return_inverse=True)
-    tails, in_tile = locate(ids, src)
+    """Spread (hops, origin) through a tile's nodes. Rows without ``targets`` are offers from other tiles."""
+    tile = tile.sort_by("id")
+    row_ids, hops, origin = arrays(tile, "id", "hops", "origin")
+    is_node = tile["targets"].is_valid().to_numpy()
     origins, origin_no = np.unique(origin, return_inverse=True)
     # One number orders by hops first and by origin second.
     one_hop = len(origins)
-    known = hops.astype(np.int64) * one_hop + origin_no
-    before = np.empty(len(ids), np.int64)
-    before[heads[src == dst]] = known[src == dst]
-
-    best = before.copy()
-    while True:
-        offers = np.where(in_tile, best[tails], known) + one_hop
-        better = offers < best[heads]
-        if not better.any():
-            break
-        np.minimum.at(best, heads[better], offers[better])
-    news = (best < before) & (np.bincount(heads, ~in_tile) > 0)
-    return pa.table({"id": ids, "hops": best // one_hop, "origin": origins[best % one_hop], "news_at_border": news})
-
-
-def hops_from(network: Network, is_origin: Column, *, tile_cells: int = TILE_CELLS) -> DataFrame:
+    known = hops * one_hop + origin_no
+    nodes, ids, best = tile.filter(is_node), row_ids[is_node], known[is_node]
+    np.minimum.at(best, locate(ids, row_ids)[0], known)
+
+    tails, targets = flattened(nodes, "targets")
+    heads, in_tile = locate(ids, targets)
+    while (better := in_tile & (best[tails] + one_hop < best[heads])).any():
+        np.minimum.at(best, heads[better], best[tails[better]] + one_hop)
+    settled = {"hops": best // one_hop, "origin": origins[best % one_hop], "changed": best < known[is_node]}
+    return pa.table({name: settled.get(name, nodes[name]) for name in nodes.column_names})
+
+
+def hops_from(network: Network, is_origin: Column, *, tile_cells: int = 2 * TILE_CELLS) -> DataFrame:
     """The nodes with ``hops``, ``origin_lat`` and ``origin_lon``, all null where no origin can be reached.
 
-    Of origins equally far, the earliest wins. Each pass settles every tile completely, so the number of shuffles
-    follows the tile borders that a path crosses, not its hops.
+    Of origins equally far, the earliest wins. Each pass settles every tile completely and then sends the news
+    across its border, so the number of shuffles follows the borders that a path crosses, not its hops.
     """
-    to_self = network.nodes.selectExpr("network", "id AS src", "id AS dst", "lat AS target_lat", "lon AS target_lon")
-    arcs = network.arcs().select(to_self.columns).unionByName(to_self)
-    tiled = arcs.withColumns(tile_of("target_lat", "target_lon", tile_cells * network.settings.cell_size))
-    state = network.nodes.select("id", F.when(is_origin, 0).otherwise(_UNREACHED).alias("hops"), F.col("id").alias("origin"))
-    while True:
-        informed = tiled.select(*TILE, "src", "dst").join(state.selectExpr("id AS src", "hops", "origin"), "src")
-        state = checkpointed(per_tile(informed, _settle_tile, "id long, hops long, origin long, news_at_border boolean"))
-        if state.where("news_at_border").isEmpty():
-            break
+    side = tile_cells * network.settings.cell_size
+    tiled = network.nodes.withColumns(tile_of("lat", "lon", side))
+    state = tiled.selectExpr(
+        *TILE,
+        "id",
+        "links.id AS targets",
+        "links.lat AS target_lats",
+        "links.lon AS target_lons",
+        f"{_UNREACHED}L AS hops",
+        "id AS origin",
+        "false AS changed",
+    )
+    offers = tiled.where(is_origin).selectExpr(*TILE, "id", "0L AS hops", "id AS origin")
+    while not offers.isEmpty():
+        informed = state.unionByName(offers, allowMissingColumns=True)
+        state = checkpointed(per_tile(informed, _settle_tile, informed.schema))
+        news = state.where("changed").selectExpr(
+            "network",
+            "struct(tile_row, tile_col) AS home",
+            "hops + 1 AS hops",
+            "origin",
+            "inline(arrays_zip(targets, target_lats, target_lons)) AS (id, lat, lon)",
+        )
+        addressed = news.withColumns(tile_of("lat", "lon", side))
+        offers = addressed.where("struct(tile_row, tile_col) != home").select(offers.columns)
     origins = network.nodes.selectExpr("id AS origin", "lat AS origin_lat", "lon AS origin_lon")
     reached = state.where(f"hops < {_UNREACHED}").join(origins, "origin")
     return network.nodes.join(reached.selectExpr("id", "int(hops) AS hops", "origin_lat", "origin_lon"), "id", "left")

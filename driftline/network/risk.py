@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.numbers import rounded
 from driftline.network.cells import CELL, with_node_id
 from driftline.network.graph import LINK_ENDS, Network
 from driftline.network.local_measures import degree_centrality
 from driftline.network.pagerank import converged_pagerank, stepwise_pagerank
 from driftline.network.paths import betweenness
-from driftline.functions.numbers import rounded
 from driftline.operators.ranking import with_rank
 from driftline.runtime import checkpointed, concurrently
 
@@ -68,12 +68,10 @@ def spread_risk(network: Network, pivots: int | None = None) -> DataFrame:
     usual stopping rule grows lax as the ranks get small.
     """
     pagerank = stepwise_pagerank if pivots is None else converged_pagerank
-    connected, influence, corridors = concurrently(
-        network.spark,
-        lambda: checkpointed(degree_centrality(network)),
-        lambda: checkpointed(pagerank(network)),
-        lambda: checkpointed(betweenness(network, pivots)),
+    influence, corridors = concurrently(
+        network.spark, lambda: pagerank(network), lambda: checkpointed(betweenness(network, pivots))
     )
+    connected = network.nodes.drop("links").withColumn("degree_centrality", degree_centrality())
     score = " + ".join(f"{weight}D * {name}" for name, weight in SCORE_WEIGHTS.items())
     measured = connected.join(influence, "id").join(corridors, "id")
     scored = measured.withColumn("spread_risk_score", F.round(F.expr(score), PUBLISHED_DECIMALS["spread_risk_score"]))
@@ -96,7 +94,7 @@ def bridges(risk: DataFrame) -> DataFrame:
 
 def risk_links(network: Network, risk: DataFrame) -> DataFrame:
     """The links as published, with the name, position and tier of both ends."""
-    links = network.named_links()
+    links = network.links()
     for key, end in (("src", "source"), ("dst", "target")):
         links = links.join(risk.selectExpr(f"id AS {key}", f"risk_tier AS {end}_risk"), key)
     columns = ["network", "source", "target", "weight", "distance", *LINK_ENDS, "source_risk", "target_risk"]

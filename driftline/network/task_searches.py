@@ -1,6 +1,6 @@
 """Shortest-path searches for parts of a network that were checked to fit in a task's memory.
 
-Searches from different sources are independent. Spark copies a part's arcs to several tasks, each task searches
+Searches from different sources are independent. Spark copies a part's nodes to several tasks, each task searches
 from its share of the sources with array operations, and Spark adds up the results.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.network.tiles import arrays
+from driftline.network.tiles import arrays, flattened
 from driftline.runtime import task_slots
 
 _ARC_VISITS_PER_TASK = 2_000_000
@@ -22,13 +22,15 @@ _STATES_AT_ONCE = 400_000
 
 
 class _Part(NamedTuple):
-    """A part as one row per node: the offset to each neighbour and the link's length, padded with infinity.
+    """A part's arcs, listed node after node: how far on in ``ids`` each leads, and its length.
 
     Several searches run at once on flat arrays in which *state* ``search * len(ids) + node`` is a node as seen
     from one source.
     """
 
     ids: np.ndarray
+    degrees: np.ndarray
+    arc_ends: np.ndarray
     offsets: np.ndarray
     lengths: np.ndarray
     source_sets: list[np.ndarray]
@@ -36,24 +38,24 @@ class _Part(NamedTuple):
     def starts(self, sources: np.ndarray) -> np.ndarray:
         return np.arange(len(sources)) * len(self.ids) + sources
 
-    def follow(self, states: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The neighbouring states, and how long the way to each is through ``states``."""
+    def follow(self, states: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every arc out of ``states``: its tail's place in them, its head, and the distance through it."""
         nodes = states % len(self.ids)
-        heads = self.offsets.take(nodes, axis=0) + states[:, None]
-        return heads.ravel(), (self.lengths.take(nodes, axis=0) + distance[states, None]).ravel()
-
-
-def _load(arcs: pa.Table) -> _Part:
-    arcs = arcs.sort_by([("src", "ascending"), ("dst", "ascending")])
-    src, dst, length, is_source = arrays(arcs, "src", "dst", "length", "is_source")
-    ids, first, tails = np.unique(src, return_index=True, return_inverse=True)
-    slots = np.arange(len(src)) - first[tails]
-    offsets = np.zeros((len(ids), slots.max() + 1), np.int64)
-    lengths = np.full(offsets.shape, np.inf)
-    offsets[tails, slots], lengths[tails, slots] = np.searchsorted(ids, dst) - tails, length
-    sources = np.flatnonzero(is_source[first])[arcs["batch"][0].as_py() :: arcs["batches"][0].as_py()]
+        degrees = self.degrees[nodes]
+        tails = np.repeat(np.arange(len(states)), degrees)
+        arcs = np.arange(len(tails)) + (self.arc_ends[nodes] - degrees.cumsum())[tails]
+        return tails, states[tails] + self.offsets[arcs], distance[states][tails] + self.lengths[arcs]
+
+
+def _load(batch: pa.Table) -> _Part:
+    nodes = batch.sort_by("id")
+    ids, is_source = arrays(nodes, "id", "is_source")
+    tails, targets, lengths = flattened(nodes, "targets", "lengths")
+    degrees = np.bincount(tails)
+    sources = np.flatnonzero(is_source)[nodes["batch"][0].as_py() :: nodes["batches"][0].as_py()]
     at_once = max(_STATES_AT_ONCE // len(ids), 1)
-    return _Part(ids, offsets, lengths, [sources[i : i + at_once] for i in range(0, len(sources), at_once)])
+    source_sets = [sources[i : i + at_once] for i in range(0, len(sources), at_once)]
+    return _Part(ids, degrees, degrees.cumsum(), np.searchsorted(ids, targets) - tails, lengths, source_sets)
 
 
 def _distinct(states: np.ndarray) -> np.ndarray:
@@ -62,15 +64,15 @@ def _distinct(states: np.ndarray) -> np.ndarray:
 
 
 def _distances(part: _Part, sources: np.ndarray) -> np.ndarray:
-    """Delta-stepping (Meyer and Sanders, 2003): all open states up to a moving horizon are relaxed together."""
+    """Delta-stepping (Meyer and Sanders, 2003): all open states within a link of the nearest go on together."""
     distance = np.full(len(sources) * len(part.ids), np.inf)
     waiting = part.starts(sources)
     distance[waiting] = 0
-    stride, horizon = np.median(part.lengths[:, 0]) / 2, 0
+    stride = np.median(part.lengths)
     while len(waiting):
-        horizon = max(horizon + stride, distance[waiting].min())
-        due = distance[waiting] <= horizon
-        heads, offers = part.follow(waiting[due], distance)
+        reached = distance[waiting]
+        due = reached - reached.min() < stride
+        _, heads, offers = part.follow(waiting[due], distance)
         better = np.flatnonzero(offers < distance[heads])
         np.minimum.at(distance, heads[better], offers[better])
         waiting = _distinct(np.concatenate([waiting[~due], heads[better]]))
@@ -83,33 +85,35 @@ def _dependencies(part: _Part, sources: np.ndarray, by_distance: bool) -> np.nda
     paths, onward = np.zeros(len(distance)), np.zeros(len(distance))
     states, arriving, waves = part.starts(sources), np.ones(len(sources)), []
     while len(states):
-        heads, offers = part.follow(states, distance)
+        tails, heads, offers = part.follow(states, distance)
         shortest = np.flatnonzero(offers == distance[heads])
-        tails, heads = shortest // part.lengths.shape[1], heads[shortest]
-        outward = distance[heads] > distance[states[tails]]
-        tails, heads = tails[outward], heads[outward]
+        shortest = shortest[offers[shortest] > distance[states[tails[shortest]]]]
+        tails, heads = tails[shortest], heads[shortest]
         waves.append((states, tails, heads))
-        states, head_no = np.unique(heads, return_inverse=True)
-        arriving = np.bincount(head_no, arriving[tails])
+        states = _distinct(heads)
+        arriving = np.bincount(np.searchsorted(states, heads), arriving[tails])
         paths[states] += arriving
 
-    scale = np.where(paths > 0, distance if by_distance else 1.0, 0.0)
+    paths *= np.where(paths > 0, distance if by_distance else 1.0, 0.0)
     for states, tails, heads in reversed(waves):
-        onward[states] = np.bincount(tails, 1 / (paths[heads] * scale[heads]) + onward[heads], len(states))
-    return (paths * scale * onward).reshape(len(sources), -1).sum(axis=0)
+        onward[states] = np.bincount(tails, 1 / paths[heads] + onward[heads], len(states))
+    return (paths * onward).reshape(len(sources), -1).sum(axis=0)
 
 
-def _per_batch(arcs: DataFrame, sizes: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    slots = task_slots(arcs.sparkSession)
-    batches = sizes.selectExpr(
+def _per_batch(members: DataFrame, parts: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    slots = task_slots(members.sparkSession)
+    batches = parts.selectExpr(
         "part", f"int(least(ceil(double(source_count) * arc_count / {_ARC_VISITS_PER_TASK}), {slots})) AS batches"
     )
-    copies = arcs.join(batches, "part").selectExpr("*", "explode(sequence(0, batches - 1)) AS batch")
+    linked = members.where("degree > 0").selectExpr(
+        "part", "id", "is_source", "links.id AS targets", "links.length AS lengths"
+    )
+    copies = linked.join(batches, "part").selectExpr("*", "explode(sequence(0, batches - 1)) AS batch")
     placed = copies.withColumn("slot", F.expr(f"(pmod(hash(part), {slots}) + batch) % {slots}"))
     return placed.repartitionById(slots, "slot").groupBy("slot", "part").applyInArrow(work, schema)
 
 
-def dependencies(arcs: DataFrame, sizes: DataFrame, by_distance: bool) -> DataFrame:
+def dependencies(members: DataFrame, parts: DataFrame, by_distance: bool) -> DataFrame:
     """Rows of ``id`` and ``dependency`` that add up to each node's share of the shortest paths from the sources."""
 
     def search(batch: pa.Table) -> pa.Table:
@@ -117,14 +121,15 @@ def dependencies(arcs: DataFrame, sizes: DataFrame, by_distance: bool) -> DataFr
         found = (_dependencies(part, sources, by_distance) for sources in part.source_sets)
         return pa.table({"id": part.ids, "dependency": sum(found, np.zeros(len(part.ids)))})
 
-    return _per_batch(arcs, sizes, search, "id long, dependency double")
+    return _per_batch(members, parts, search, "id long, dependency double")
 
 
-def hop_counts(arcs: DataFrame, sizes: DataFrame) -> DataFrame:
+def hop_counts(members: DataFrame, parts: DataFrame) -> DataFrame:
     """Rows of ``part``, ``hops`` and ``pairs`` that add up to the (source, node) pairs so far apart."""
 
     def search(batch: pa.Table) -> pa.Table:
-        part = _load(batch)
+        weighted = _load(batch)
+        part = weighted._replace(lengths=np.ones(len(weighted.lengths)))
         pairs = np.zeros(len(part.ids), np.int64)
         for sources in part.source_sets:
             distance = _distances(part, sources)
@@ -132,4 +137,4 @@ def hop_counts(arcs: DataFrame, sizes: DataFrame) -> DataFrame:
         hops = np.flatnonzero(pairs)
         return pa.table({"part": pa.repeat(batch["part"][0], len(hops)), "hops": hops, "pairs": pairs[hops]})
 
-    return _per_batch(arcs, sizes, search, "part long, hops long, pairs long")
+    return _per_batch(members, parts, search, "part long, hops long, pairs long")

@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
 from driftline.functions.grid import block_of
 from driftline.runtime import task_slots
@@ -24,7 +26,7 @@ def tile_of(lat: str, lon: str, side: float) -> dict[str, Column]:
     return {"tile_row": block_of(lat, side, side / 2), "tile_col": block_of(lon, side, side / 2)}
 
 
-def per_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def per_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
     """Run ``work`` on the rows of each tile, with the tiles dealt out over all cores."""
     return rows.repartition(task_slots(rows.sparkSession), *TILE).groupBy(*TILE).applyInArrow(work, schema)
 
@@ -34,6 +36,12 @@ def arrays(table: pa.Table, *names: str) -> Sequence[np.ndarray]:
     return [table[name].to_numpy() for name in names]
 
 
+def flattened(table: pa.Table, *names: str) -> Sequence[np.ndarray]:
+    """For list columns of equal lengths: the row number of every element, then the elements of each column."""
+    lists = [table[name].combine_chunks() for name in names]
+    return [pc.list_parent_indices(lists[0]).to_numpy(), *[column.flatten().to_numpy() for column in lists]]
+
+
 def locate(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted id stands among the sorted ``ids``, and whether it is there at all."""
     position = np.searchsorted(ids, wanted).clip(max=len(ids) - 1)

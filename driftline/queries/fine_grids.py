@@ -38,12 +38,12 @@ def cell_proximity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fine_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest-neighbour links of the 0.25-degree cells."""
-    return _network(spark, data_dir).links.select(*LINK_ENDS, "weight", "distance")
+    return _network(spark, data_dir).links().select(*LINK_ENDS, "weight", "distance")
 
 
 def fine_degree_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links each fine cell has, and how heavy they are."""
-    nodes = local_measures.degree_centrality(_network(spark, data_dir))
+    nodes = _network(spark, data_dir).nodes.withColumn("degree_centrality", local_measures.degree_centrality())
     return nodes.select(*CELL, "degree", "strength", "degree_centrality")
 
 
@@ -70,14 +70,14 @@ def largest_component_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of the main connected body of the fine network."""
     network = _network(spark, data_dir)
     body = groups.largest_components(groups.connected_components(network)).selectExpr("id AS src", "component_size")
-    return network.links.join(body, "src").select(*LINK_ENDS, "weight", "distance", "component_size")
+    return network.links().join(body, "src").select(*LINK_ENDS, "weight", "distance", "component_size")
 
 
 def fine_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural pollution communities of fine cells, as candidates for management zones."""
     network = _network(spark, data_dir)
     members = groups.communities(network)
-    terms = local_measures.modularity_terms(network, members, "community")
+    terms = local_measures.modularity_terms(members, "community")
     quality = terms.groupBy("network").agg(F.sum("modularity_term").alias("modularity"))
     described = groups.describe_groups(members, "community").join(quality, "network")
     named = members.join(described, ["network", "community"])
@@ -124,7 +124,7 @@ def network_shape_by_resolution(spark: SparkSession, data_dir: str) -> DataFrame
 def cluster_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the condition clusters serve as communities of the fine network."""
     network = _network(spark, data_dir, with_marks=True)
-    return local_measures.modularity_terms(network, network.nodes, "cluster_label").drop("network")
+    return local_measures.modularity_terms(network.nodes, "cluster_label").drop("network")
 
 
 def hotspot_patches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftline.network import cells, paths, risk
 from driftline.network.graph import Network, build_network
-from driftline.network.groups import communities, connected_components
+from driftline.network.groups import communities
 from driftline.network.pagerank import converged_pagerank
 from driftline.network.results import analyse, with_communities
 from driftline.network.routes import plan_routes
@@ -36,7 +36,7 @@ def zone_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between nearby zones, weighted by concentration."""
-    return _network(spark, data_dir).named_links().select("source", "target", "weight", "distance")
+    return _network(spark, data_dir).links().select("source", "target", "weight", "distance")
 
 
 def zone_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +73,7 @@ def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_hop_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many steps pollution needs between any two zones of the main network."""
-    network = _network(spark, data_dir)
-    return paths.with_cumulative_share(paths.hop_distribution(network, connected_components(network))).drop("network")
+    return paths.with_cumulative_share(paths.hop_distribution(_network(spark, data_dir))).drop("network")
 
 
 def bridge_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,36 +49,29 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     return latest.select(*OBSERVATION_KEY, "report_id", *OBSERVATION_VALUES, "received_at")
 
 
-def _instant(name: str) -> Column:
+def _instant(text: Column) -> Column:
     """ISO 8601 with a zone, or a UTC time written ``yyyy-MM-dd HH:mm`` or ``yyyyMMddHHmm``."""
-    text = F.regexp_replace(name, r"\A(\d{4}-\d\d-\d\d) (\d\d:\d\d)\z", "$1T$2:00Z")
+    text = F.regexp_replace(text, r"\A(\d{4}-\d\d-\d\d) (\d\d:\d\d)\z", "$1T$2:00Z")
     return parse_instant(F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)\z", "$1-$2-$3T$4:$5:00Z"))
 
 
-def _coordinate(name: str, positive: str, negative: str) -> Column:
-    """Signed decimal degrees, or unsigned degrees, with or without minutes, before a hemisphere letter."""
-    text = F.col(name)
-    letter = rf" ?[{positive}{negative}]\z"
-    sign = F.when(text.endswith(negative), -1.0).otherwise(1.0)
-    degrees = F.regexp_extract(text, rf"\A[+-]?{_DEGREES}", 0).try_cast("double")
-    minutes = F.regexp_extract(text, rf"°({_DEGREES})'", 1).try_cast("double")
-    return (
-        F.when(text.rlike(rf"\A[+-]?{_DEGREES}\z"), degrees)
-        .when(text.rlike(rf"\A{_DEGREES}{letter}"), sign * degrees)
-        .when(text.rlike(rf"\A\d++°{_DEGREES}'{letter}") & (minutes < 60), sign * (degrees + minutes / 60))
-    ) + 0.0
+def _with_coordinate(records: DataFrame, name: str, positive: str, negative: str) -> DataFrame:
+    """Read signed decimal degrees, or unsigned degrees, with or without minutes, before a hemisphere letter."""
+    pattern = rf"\A([+-]?{_DEGREES})(?:°({_DEGREES})')?(?: ?([{positive}{negative}]))?\z"
+    text = F.upper(F.trim(f"{name}_text"))
+    parts = {part: F.regexp_extract(text, pattern, i) for i, part in enumerate(("whole", "minutes", "letter"), start=1)}
+    well_formed = """if(letter = '', minutes = '', left(whole, 1) NOT IN ('+', '-'))
+                     AND (minutes = '' OR (try_cast(minutes AS double) < 60 AND NOT contains(whole, '.')))"""
+    degrees = "try_cast(whole AS double) + coalesce(try_cast(minutes AS double), 0) / 60"
+    value = F.expr(f"if({well_formed}, ({degrees}) * if(letter = '{negative}', -1, 1) + 0D, NULL)")
+    return records.withColumns(parts).withColumn(name, evaluated_once(value)).drop(*parts)
 
 
 def standardise_archive(archive: DataFrame) -> DataFrame:
     """Add ``observed_at``, ``latitude`` and ``longitude``, each null if its text is unusable, and ``is_valid``."""
-    texts = {f"{part}_upper": F.upper(F.trim(f"{part}_text")) for part in ("time", *POSITION)}
-    parsed = F.struct(
-        _instant("time_upper").alias("observed_at"),
-        _coordinate("latitude_upper", "N", "S").alias("latitude"),
-        _coordinate("longitude_upper", "E", "W").alias("longitude"),
-    )
-    records = archive.withColumns(texts).withColumn("parsed", evaluated_once(parsed))
-    in_range = records.select(*archive.columns, "parsed.*").withColumns(
+    timed = archive.withColumn("observed_at", evaluated_once(_instant(F.upper(F.trim("time_text")))))
+    located = _with_coordinate(_with_coordinate(timed, "latitude", "N", "S"), "longitude", "E", "W")
+    in_range = located.withColumns(
         {
             "latitude": F.expr("if(latitude BETWEEN -90 AND 90, latitude, NULL)"),
             "longitude": F.when(F.expr("longitude BETWEEN -180 AND 360"), signed_longitude("longitude")),
