@@ -20,7 +20,7 @@ from driftline.sources.csv_files import read_lines, read_readings
 from driftline.sources.exports import export_points, parse_documents, read_export_files
 from driftline.sources.incremental import IncrementalStore
 from driftline.sources.releases import Release
-from driftline.sources.tables import fingerprint, read_table, stream_table
+from driftline.sources.tables import fingerprint, read_known_table, read_table, stream_table
 from driftline.streaming.fusion import FusedObservations, both_feeds
 from driftline.streaming.readings import HotspotAlerts, LandedReadings
 from driftline.streaming.rolling import LiveScores, RollingCurrent
@@ -74,12 +74,8 @@ def _command(*options: str) -> Callable[[Job], Job]:
     return register
 
 
-def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return read_table(spark, path, TABLES[name]).select(TABLES[name].names)
-
-
 def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_export_files(spark, args.input) if args.json else _table(spark, args.input, "export_documents")
+    return read_export_files(spark, args.input) if args.json else read_known_table(spark, args.input, "export_documents")
 
 
 def _points(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,7 +86,7 @@ def _points(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _raw_sources(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     paths = {"buoy_reports": args.reports, "satellite_tiles": args.tiles, "trawl_samples": args.samples}
-    return [_table(spark, path, name) for name, path in paths.items()]
+    return [read_known_table(spark, path, name) for name, path in paths.items()]
 
 
 def _model_settings(args: Namespace) -> ModelSettings:
@@ -103,7 +99,7 @@ def _network_settings(args: Namespace) -> NetworkSettings:
 
 def _loaded(store: IncrementalStore, path: str, name: str) -> IncrementalStore:
     """Apply the files at ``path`` as one load, which is skipped if the same files were applied before."""
-    store.apply(fingerprint(store.spark, path), _table(store.spark, path, name))
+    store.apply(fingerprint(store.spark, path), read_known_table(store.spark, path, name))
     return store
 
 
@@ -190,7 +186,7 @@ def report_figures(spark: SparkSession, args: Namespace) -> Release:
 @_command("input")
 def map_samples(spark: SparkSession, args: Namespace) -> Release:
     """Publish a bounded map sample of each run's scored points."""
-    return dashboards.publish_map_samples(_table(spark, args.input, "scored_points"), args.output)
+    return dashboards.publish_map_samples(read_known_table(spark, args.input, "scored_points"), args.output)
 
 
 @_command("input", "json")
@@ -208,7 +204,7 @@ def export_csv(spark: SparkSession, args: Namespace) -> Release:
 @_command("input")
 def ingest_samples(spark: SparkSession, args: Namespace) -> Release:
     """Load expedition samples from GeoJSON features."""
-    return ingest.ingest_samples(_table(spark, args.input, "trawl_samples"), args.output)
+    return ingest.ingest_samples(read_known_table(spark, args.input, "trawl_samples"), args.output)
 
 
 @_command("input")
@@ -226,7 +222,8 @@ def fuse(spark: SparkSession, args: Namespace) -> Release:
 @_command("reports", "tiles", "samples", "coast", "rivers")
 def training_table(spark: SparkSession, args: Namespace) -> Release:
     """Build readings for the model job from the raw sources."""
-    coast, rivers = _table(spark, args.coast, "coast_points"), _table(spark, args.rivers, "river_mouths")
+    coast = read_known_table(spark, args.coast, "coast_points")
+    rivers = read_known_table(spark, args.rivers, "river_mouths")
     return ingest.build_training_table(*_raw_sources(spark, args), coast, rivers, args.output)
 
 
@@ -234,7 +231,7 @@ def training_table(spark: SparkSession, args: Namespace) -> Release:
 def load_csv(spark: SparkSession, args: Namespace) -> IncrementalStore:
     """Add uploaded CSV files, or a table of their lines, to the typed readings; bad lines are set aside."""
     store = loads.UploadedReadings(spark, args.output)
-    store.load(read_lines(spark, args.input) if args.csv else _table(spark, args.input, "reading_lines"))
+    store.load(read_lines(spark, args.input) if args.csv else read_known_table(spark, args.input, "reading_lines"))
     return store
 
 
@@ -248,7 +245,7 @@ def load_buoys(spark: SparkSession, args: Namespace) -> IncrementalStore:
 def load_buoy_history(spark: SparkSession, args: Namespace) -> IncrementalStore:
     """Merge buoy reports into the history, which starts from the logger archive."""
     store = loads.BuoyHistory(spark, args.output)
-    store.seed(_table(spark, args.archive, "buoy_archive"))
+    store.seed(read_known_table(spark, args.archive, "buoy_archive"))
     return _loaded(store, args.reports, "buoy_reports")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from driftline.functions.numbers import all_finite
 from driftline.models.labels import exact_threshold, exceeds
 from driftline.network.cells import CELL, ZONE_SIZE, usable_points, with_cell
+from driftline.operators.lookup import Lookup
 from driftline.runtime import checkpointed
 from driftline.schemas import CONCENTRATION, POINT_MEASURES
 
@@ -36,7 +37,7 @@ def confusion_counts(points: DataFrame, by: str = "run_id") -> DataFrame:
 
 
 def _cluster_moments(rows: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
-    """Per run: each feature's ``weight_`` (1 / variance) and one entry per cluster with its size, mean and spread."""
+    """Per run and ``cluster``: its size, means and spread, and each feature's ``weight_``, 1 over the run's variance."""
     statistics = ("avg", "var_pop", "min", "max")
     clusters = rows.groupBy(by, "cluster_label").agg(
         F.expr("count(*) AS size"),
@@ -54,12 +55,8 @@ def _cluster_moments(rows: DataFrame, by: str, features: Sequence[str]) -> DataF
         for name in features
     ]
     spread = " + ".join(f"weight_{name} * var_pop_{name}" for name in features)
-    means = ", ".join(f"avg_{name}" for name in features)
-    return (
-        centred.selectExpr("*", *weights)
-        .groupBy(by, *[f"weight_{name}" for name in features])
-        .agg(F.expr(f"collect_list(struct(cluster_label, size, {means}, {spread} AS spread)) AS clusters"))
-    )
+    kept = [f"{figure}_{name}" for figure in ("avg", "weight") for name in features]
+    return centred.selectExpr("*", *weights).selectExpr(by, "cluster_label AS cluster", "size", *kept, f"{spread} AS spread")
 
 
 def silhouettes(points: DataFrame, by: str = "run_id", features: Sequence[str] = POINT_MEASURES) -> DataFrame:
@@ -69,20 +66,23 @@ def silhouettes(points: DataFrame, by: str = "run_id", features: Sequence[str] =
     spread. Rows are therefore compared with one summary per cluster, never with each other.
     """
     rows = points.where(all_finite(*features)).select(by, "cluster_label", *features)
-    to_cluster = " + ".join(["c.spread", *[f"weight_{name} * pow({name} - c.avg_{name}, 2)" for name in features]])
-    to_own = f"if(c.cluster_label = cluster_label, try_divide(({to_cluster}) * c.size, c.size - 1), NULL)"
-    to_other = f"if(c.cluster_label != cluster_label, {to_cluster}, NULL)"
-    distances = rows.join(_cluster_moments(rows, by, features), by).selectExpr(
-        by,
-        "cluster_label",
-        f"array_min(transform(clusters, c -> {to_own})) AS own",
-        f"array_min(transform(clusters, c -> {to_other})) AS other",
+    gaps = [f"weight_{name} * pow({name} - avg_{name}, 2)" for name in features]
+    pairs = Lookup.measured(_cluster_moments(rows, by, features)).join(rows, [by])
+    # A row's distances collapse in the task that joined them; identical rows collapse too, and are counted.
+    distances = (
+        pairs.withColumn("mean", F.expr(" + ".join(["spread", *gaps])))
+        .groupBy(rows.columns)
+        .agg(
+            F.expr("count_if(cluster = cluster_label) AS copies"),
+            F.expr("min(try_divide(mean * size, size - 1)) FILTER (WHERE cluster = cluster_label) AS own"),
+            F.expr("min(mean) FILTER (WHERE cluster != cluster_label) AS other"),
+        )
     )
     score = f"""CASE WHEN other IS NULL THEN NULL
                      WHEN own IS NULL OR greatest(own, other) < {_NOISE} THEN 0
                      ELSE (other - own) / greatest(own, other) END"""
     clusters = distances.groupBy(by, "cluster_label").agg(
-        F.expr("count(*) AS point_count"), F.expr(f"avg({score}) AS cluster_score")
+        F.expr("sum(copies) AS point_count"), F.expr(f"sum(copies * {score}) / sum(copies) AS cluster_score")
     )
     run = Window.partitionBy(by)
     weighted_sum = F.expr("sum(cluster_score * point_count)").over(run)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from driftline.functions.grid import block_of, cell_label
 from driftline.network.cells import CELL, ZONE_SIZE
-from driftline.runtime import checkpointed, task_slots, union_all
+from driftline.operators.lookup import Lookup
+from driftline.runtime import checkpointed, concurrently, task_slots, union_all
 
 LINK_ENDS = ("source_lat", "source_lon", "target_lat", "target_lon")
 
@@ -53,20 +54,29 @@ class Network:
 
     nodes: DataFrame
     settings: NetworkSettings
+    network_count: int
 
     @classmethod
-    def of(cls, linked: DataFrame, settings: NetworkSettings) -> Network:
-        """Store nodes that have their ``links``."""
+    def of(cls, linked: DataFrame, sizes: Lookup, settings: NetworkSettings) -> Network:
+        """Store nodes that have their ``links``, given the ``network_size`` of each network."""
         totals = {
             "degree": F.expr("bigint(size(links))"),
             "strength": F.expr("aggregate(links.weight, 0D, (total, weight) -> total + weight)"),
         }
-        return cls(checkpointed(linked.withColumns(totals)), settings)
+        return cls(checkpointed(sizes.join(linked, ["network"]).withColumns(totals)), settings, sizes.max_rows)
 
     @property
     def spark(self) -> SparkSession:
         return self.nodes.sparkSession
 
+    def attach(self, rows: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
+        """Give ``rows`` the columns of ``figures``, which has at most one row per network."""
+        return Lookup(figures, self.network_count).join(rows, ["network"], how)
+
+    def with_totals(self, rows: DataFrame, *totals: str) -> DataFrame:
+        """Give ``rows`` aggregates, written in SQL, over the nodes of their network."""
+        return self.attach(rows, self.nodes.groupBy("network").agg(*map(F.expr, totals)))
+
     def arcs(self) -> DataFrame:
         """Each link in both directions, from ``src`` to ``dst``, with both ends' positions and their ``distance``."""
         return self.nodes.selectExpr(
@@ -88,12 +98,12 @@ class Network:
         lost = cut.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("lost"))
         kept = self.nodes.join(removed, "id", "left_anti").drop("network_size")
         remaining = F.expr("filter(links, link -> array_contains(lost, link.id) IS NOT TRUE)")
-        linked = kept.join(_sizes(kept), "network").join(lost, "id", "left").withColumn("links", remaining)
-        return Network.of(linked.drop("lost"), self.settings)
+        linked = kept.join(lost, "id", "left").withColumn("links", remaining)
+        return Network.of(linked.drop("lost"), _sizes(kept), self.settings)
 
 
-def _sizes(nodes: DataFrame) -> DataFrame:
-    return nodes.groupBy("network").agg(F.expr("count(*) AS network_size"))
+def _sizes(nodes: DataFrame) -> Lookup:
+    return Lookup.measured(nodes.groupBy("network").agg(F.expr("count(*) AS network_size")))
 
 
 def _on_grid(cells: DataFrame, size: float) -> DataFrame:
@@ -166,10 +176,11 @@ def build_network(cells: DataFrame, settings: NetworkSettings = NetworkSettings(
 
     both_ways = "inline(array(struct(id, other_id), struct(other_id AS id, id AS other_id)))"
     others = nodes.selectExpr("id AS other_id", "struct(id, lat, lon, avg_concentration, millionths) AS other")
-    pairs = _picks(nodes, settings).selectExpr(both_ways).repartition(slots, "id").distinct()
+    picks, sizes = concurrently(cells.sparkSession, lambda: _picks(nodes, settings), lambda: _sizes(nodes))
+    pairs = picks.selectExpr(both_ways).repartition(slots, "id").distinct()
     neighbours = pairs.join(others, "other_id").groupBy("id").agg(F.expr("sort_array(collect_list(other)) AS others"))
     links = """transform(filter(others, other -> other.id != id), other -> struct(
         other.id AS id, other.lat AS lat, other.lon AS lon,
         (avg_concentration + other.avg_concentration) / 2 AS weight, millionths + other.millionths AS length))"""
-    linked = neighbours.join(nodes, "id").join(_sizes(nodes), "network").withColumn("links", F.expr(links))
-    return Network.of(linked.drop("others", "millionths"), settings)
+    linked = neighbours.join(nodes, "id").withColumn("links", F.expr(links))
+    return Network.of(linked.drop("others", "millionths"), sizes, settings)

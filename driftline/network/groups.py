@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from driftline.network.cells import HOT_RATIO
 from driftline.network.graph import Network, NetworkSettings, build_network
 from driftline.network.tiles import TILE, TILE_CELLS, arrays, locate, per_tile, tile_of
+from driftline.operators.lookup import Lookup
 from driftline.runtime import checkpointed
 
 # Odd, so that the widened tiles stay centred on the origin and all end up in tile (0, 0).
@@ -105,9 +107,8 @@ def _contracted(arcs: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _grouped(network: Network, grouping: _Grouping, name: str, tile_cells: int) -> DataFrame:
-    totals = network.nodes.groupBy("network").agg(F.expr("sum(strength) AS total"))
     tiled = network.arcs().withColumns(tile_of("source_lat", "source_lon", tile_cells * network.settings.cell_size))
-    arcs = tiled.select(*TILE, "src", "dst", "weight").join(totals, "network")
+    arcs = network.with_totals(tiled.select(*TILE, "src", "dst", "weight"), "sum(strength) AS total")
     members = network.nodes.withColumn(name, F.col("id"))
     while True:
         leaders = checkpointed(per_tile(arcs, _group_tile(grouping), "id long, leader long, at_border boolean"))
@@ -132,22 +133,25 @@ def communities(network: Network, *, tile_cells: int = TILE_CELLS) -> DataFrame:
     return _grouped(network, _louvain, "community", tile_cells)
 
 
-def describe_groups(members: DataFrame, name: str) -> DataFrame:
-    """Per component or community: ``<name>_lat`` and ``<name>_lon`` of its earliest node, and ``<name>_size``."""
-    return members.groupBy("network", name).agg(
+def with_group_names(members: DataFrame, name: str) -> DataFrame:
+    """Add ``<name>_lat`` and ``<name>_lon`` of the earliest node of each component or community, and ``<name>_size``."""
+    groups = members.groupBy(name).agg(
         F.min_by("lat", "id").alias(f"{name}_lat"),
         F.min_by("lon", "id").alias(f"{name}_lon"),
         F.count("*").alias(f"{name}_size"),
     )
+    return Lookup.measured(groups).join(members, [name])
 
 
-def largest_components(members: DataFrame) -> DataFrame:
-    """The nodes of each network's largest component, with ``component_size``; the earliest wins a tie."""
-    sizes = members.groupBy("network", "component").count()
-    largest = sizes.groupBy("network").agg(
-        F.expr("min_by(component, struct(-count, component)) AS component"), F.expr("max(count) AS component_size")
+def largest_components(network: Network) -> Network:
+    """Each network's largest component as a network of its own; of equally large ones, the earliest."""
+    members = connected_components(network)
+    sizes = members.groupBy("network", "component").count().groupBy("network")
+    largest = sizes.agg(
+        F.expr("min_by(component, struct(-count, component)) AS largest"), F.expr("max(count) AS network_size")
     )
-    return members.join(largest, ["network", "component"])
+    kept = network.attach(members.drop("network_size"), largest).where("component = largest")
+    return replace(network, nodes=checkpointed(kept.drop("component", "largest")))
 
 
 def hotspot_patches(cells: DataFrame, size: float) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.operators.lookup import Lookup
 from driftline.runtime import checkpointed, union_all
 
 _STATE = ["source", "id"]
 
 
-def _arcs(members: DataFrame, parts: DataFrame) -> DataFrame:
-    nodes = members.join(parts, "part", "left_semi")
+def _arcs(members: DataFrame, parts: Lookup) -> DataFrame:
+    nodes = parts.join(members, ["part"], "left_semi")
     listed = "inline(arrays_zip(links.id, links.length)) AS (dst, length)"
     return checkpointed(nodes.selectExpr("part", "id AS src", "is_source", listed))
 
@@ -50,7 +51,7 @@ def _carried(start: DataFrame, routes: DataFrame, tail: str, head: str) -> DataF
     return union_all(waves).groupBy(_STATE).agg(F.sum("amount").alias("amount"))
 
 
-def dependencies(members: DataFrame, parts: DataFrame, by_distance: bool) -> DataFrame:
+def dependencies(members: DataFrame, parts: Lookup, by_distance: bool) -> DataFrame:
     """Rows of ``id`` and ``dependency`` that add up to each node's share of the shortest paths from the sources."""
     arcs = _arcs(members, parts)
     reached = _distances(arcs).drop("part")
@@ -66,7 +67,7 @@ def dependencies(members: DataFrame, parts: DataFrame, by_distance: bool) -> Dat
     return paths.join(onward, _STATE).selectExpr("id", "scaled_paths * amount AS dependency")
 
 
-def hop_counts(members: DataFrame, parts: DataFrame) -> DataFrame:
+def hop_counts(members: DataFrame, parts: Lookup) -> DataFrame:
     """Rows of ``part``, ``hops`` and ``pairs`` that count the (source, node) pairs so far apart."""
     reached = _distances(_arcs(members, parts).withColumn("length", F.lit(1.0)))
     return reached.groupBy("part", F.expr("bigint(distance) AS hops")).agg(F.count("*").alias("pairs"))

@@ -44,8 +44,7 @@ def clustering_coefficients(network: Network) -> DataFrame:
     triangles = first.join(second, "b").join(closing, ["a", "c"])
     corners = triangles.selectExpr("explode(array(a, b, c)) AS id", "cbrt(ab) * cbrt(bc) * cbrt(ac) AS intensity")
     per_node = corners.groupBy("id").agg(F.expr("count(*) AS triangle_count"), F.expr("sum(intensity) AS intensity"))
-    heaviest = links.groupBy("network").agg(F.max("weight").alias("heaviest"))
-    joined = network.nodes.join(per_node, "id", "left").join(heaviest, "network", "left")
+    joined = network.with_totals(network.nodes.join(per_node, "id", "left"), "max(array_max(links.weight)) AS heaviest")
     return joined.selectExpr(
         *network.nodes.columns,
         "coalesce(triangle_count, 0) AS triangle_count",
@@ -53,7 +52,7 @@ def clustering_coefficients(network: Network) -> DataFrame:
     )
 
 
-def modularity_terms(members: DataFrame, label: str) -> DataFrame:
+def modularity_terms(network: Network, members: DataFrame, label: str) -> DataFrame:
     """Per network and group of nodes with the same ``label``, its links and its term of the modularity."""
     arcs = members.selectExpr("network", label, "posexplode_outer(links) AS (link_no, link)")
     ends = arcs.join(members.selectExpr("id", f"{label} AS other"), F.expr("link.id = id"), "left")
@@ -66,6 +65,6 @@ def modularity_terms(members: DataFrame, label: str) -> DataFrame:
         F.expr("sum(if(inside, link.weight, 0)) / 2 AS inside_weight"),
         F.expr("sum(if(NOT inside, link.weight, 0)) AS boundary_weight"),
     )
-    totals = members.groupBy("network").agg(F.expr("nullif(sum(strength), 0) / 2 AS total"))
+    weighed = network.with_totals(groups, "nullif(sum(strength), 0) / 2 AS total")
     term = F.expr("inside_weight / total - pow((2 * inside_weight + boundary_weight) / (2 * total), 2)")
-    return groups.join(totals, "network").withColumn("modularity_term", term).drop("total")
+    return weighed.withColumn("modularity_term", term).drop("total")

@@ -57,7 +57,7 @@ def converged_pagerank(network: Network, relative_error: float = 1e-3) -> DataFr
         state = checkpointed(state)
         residual = state.agg(F.expr("coalesce(max(abs(pushed - previous)), 0)")).first()[0]
     even_share = f"(1 - {DAMPING}D) / (count(*) - {DAMPING}D * count_if(strength = 0)) AS even_share"
-    scaled = network.nodes.join(network.nodes.groupBy("network").agg(F.expr(even_share)), "network")
+    scaled = network.with_totals(network.nodes, even_share)
     return scaled.join(state, F.expr("id = src")).selectExpr("id", "pushed * even_share AS pagerank")
 
 
@@ -71,7 +71,7 @@ def _iterate_tile(iterations: int) -> Callable[[pa.Table], pa.Table]:
         tails, targets, shares = flattened(tile, "targets", "shares")
         heads, present = locate(ids, targets)
         passed, history = DAMPING * shares * present, [rank]
-        for _ in range(iterations if owned.any() else 0):
+        for _ in range(iterations):
             even_share = (1 - DAMPING + DAMPING * dangling * even_share) / size
             history.append(even_share + np.bincount(heads, passed * history[-1][tails], len(ids)))
         ranks = pa.FixedSizeListArray.from_arrays(np.array(history).T[owned].ravel(), len(history))
@@ -103,17 +103,18 @@ def stepwise_pagerank(network: Network, *, tile_cells: int = TILE_CELLS) -> Data
     margin = max(tile_cells // 2, link_cells)
     stride = margin // link_cells
 
-    dangling = network.nodes.groupBy("network").agg(F.expr("count_if(strength = 0) AS dangling"))
-    fixed = network.nodes.selectExpr(
+    nodes = network.nodes.selectExpr(
         "network", "id", "grid_row", "grid_col", "network_size", "links.id AS targets", f"{_SHARES} AS shares"
-    ).join(dangling, "network")
+    )
+    fixed = network.with_totals(nodes, "count_if(strength = 0) AS dangling")
     moving = fixed.selectExpr("*", "1 / network_size AS rank", "1 / network_size AS even_share")
     schema = f"network {dict(fixed.dtypes)['network']}, id long, ranks array<double>, even_share double"
 
     finished = []
     for done in range(0, MAX_ITERATIONS, stride):
         iterations = min(stride, MAX_ITERATIONS - done)
-        history = checkpointed(per_tile(_with_margins(moving, margin), _iterate_tile(iterations), schema))
+        tiles = _with_margins(moving, margin)
+        history = checkpointed(per_tile(tiles, _iterate_tile(iterations), schema, having="owned"))
         stops = (
             history.selectExpr("network", "ranks", f"explode(sequence(1, {iterations})) AS step")
             .groupBy("network", "step")
@@ -123,7 +124,7 @@ def stepwise_pagerank(network: Network, *, tile_cells: int = TILE_CELLS) -> Data
             .agg(F.min("step").alias("stop"))
         )
         reached = f"ranks[coalesce(stop, {iterations})] AS rank"
-        state = checkpointed(history.join(stops, "network", "left").selectExpr("id", reached, "even_share", "stop"))
+        state = checkpointed(network.attach(history, stops, "left").selectExpr("id", reached, "even_share", "stop"))
         finished.append(state.where("stop IS NOT NULL").selectExpr("id", "rank AS pagerank"))
         unsettled = state.where("stop IS NULL").drop("stop")
         if unsettled.isEmpty():

@@ -17,6 +17,7 @@ from driftline.network import join_searches, task_searches
 from driftline.network.graph import Network
 from driftline.network.groups import connected_components
 from driftline.operators.latest import latest_per_key
+from driftline.operators.lookup import Lookup
 from driftline.operators.ranking import with_rank
 from driftline.runtime import checkpointed, concurrently, union_all
 
@@ -25,7 +26,7 @@ PIVOTS = 256
 # A part with at most this many arcs, a few hundred megabytes in a task, is copied; a larger one is searched by joins.
 MAX_TASK_ARCS = 4_000_000
 
-_Search = Callable[[DataFrame, DataFrame], DataFrame]
+_Search = Callable[[DataFrame, Lookup], DataFrame]
 
 
 def _measure_parts(members: DataFrame, pivots: int | None) -> DataFrame:
@@ -45,10 +46,11 @@ def _mark_sources(members: DataFrame, pivots: int | None) -> DataFrame:
 
 
 def _search(members: DataFrame, parts: DataFrame, in_tasks: _Search, by_joins: _Search, max_arcs: int) -> DataFrame:
-    """Search each of the ``parts`` in the way that its measured size allows."""
-    found = in_tasks(members, parts.where(f"arc_count <= {max_arcs}"))
-    too_large = parts.where(f"arc_count > {max_arcs}")
-    return found if too_large.isEmpty() else found.unionByName(by_joins(members, too_large))
+    """Search each of the stored ``parts`` in the way that its measured size allows."""
+    fits = F.col("arc_count") <= max_arcs
+    small, large = parts.agg(F.count_if(fits), F.count_if(~fits)).first()
+    found = in_tasks(members, Lookup(parts.where(fits), small))
+    return found.unionByName(by_joins(members, Lookup(parts.where(~fits), large))) if large else found
 
 
 def betweenness(network: Network, pivots: int | None = None, *, max_task_arcs: int = MAX_TASK_ARCS) -> DataFrame:
@@ -73,7 +75,8 @@ def betweenness(network: Network, pivots: int | None = None, *, max_task_arcs: i
     totals = members.join(found.groupBy("id").agg(F.expr("sum(dependency) AS paths")), "id", "left")
     if estimated:
         # Weighted by distance, the two directions of a path together count once instead of twice.
-        totals = totals.join(parts, "part").withColumn("paths", F.expr("2 * paths * stands_for"))
+        scaled = F.expr("2 * paths * stands_for")
+        totals = Lookup(parts.drop("network"), parts.count()).join(totals, ["part"]).withColumn("paths", scaled)
     share = "try_divide(paths, (network_size - 1D) * (network_size - 2D))"
     return totals.selectExpr("id", f"least(coalesce({share}, 0), 1) AS betweenness")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.network.graph import Network
 from driftline.network.tiles import TILE, TILE_CELLS, arrays, flattened, locate, per_tile, tile_of
+from driftline.operators.lookup import Lookup
 from driftline.runtime import checkpointed
 
 _UNREACHED = 2**31 - 1
@@ -65,6 +66,6 @@ def hops_from(network: Network, is_origin: Column, *, tile_cells: int = 2 * TILE
         )
         addressed = news.withColumns(tile_of("lat", "lon", side))
         offers = addressed.where("struct(tile_row, tile_col) != home").select(offers.columns)
-    origins = network.nodes.selectExpr("id AS origin", "lat AS origin_lat", "lon AS origin_lon")
-    reached = state.where(f"hops < {_UNREACHED}").join(origins, "origin")
+    origins = network.nodes.where(is_origin).selectExpr("id AS origin", "lat AS origin_lat", "lon AS origin_lon")
+    reached = Lookup.measured(origins).join(state.where(f"hops < {_UNREACHED}"), ["origin"])
     return network.nodes.join(reached.selectExpr("id", "int(hops) AS hops", "origin_lat", "origin_lon"), "id", "left")

@@ -78,7 +78,7 @@ def spread_risk(network: Network, pivots: int | None = None) -> DataFrame:
     return with_node_id(with_tiers(scored, risk_order(), "risk_rank", "risk_tier"), network.settings.cell_size)
 
 
-def bridges(risk: DataFrame) -> DataFrame:
+def bridges(network: Network, risk: DataFrame) -> DataFrame:
     """The nodes above both the 80th percentile of betweenness and the median concentration, as published.
 
     The percentiles are taken over rounded figures of grid cells, so they count a bounded number of values.
@@ -88,7 +88,7 @@ def bridges(risk: DataFrame) -> DataFrame:
         F.percentile("betweenness", 0.8).alias("betweenness_cutoff"),
         F.median("avg_concentration").alias("concentration_cutoff"),
     )
-    compared = nodes.join(cutoffs, "network")
+    compared = network.attach(nodes, cutoffs)
     return compared.where("betweenness > betweenness_cutoff AND avg_concentration > concentration_cutoff")
 
 

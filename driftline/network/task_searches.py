@@ -7,6 +7,7 @@ from its share of the sources with array operations, and Spark adds up the resul
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.network.tiles import arrays, flattened
+from driftline.operators.lookup import Lookup
 from driftline.runtime import task_slots
 
 _ARC_VISITS_PER_TASK = 2_000_000
@@ -100,20 +102,21 @@ def _dependencies(part: _Part, sources: np.ndarray, by_distance: bool) -> np.nda
     return (paths * onward).reshape(len(sources), -1).sum(axis=0)
 
 
-def _per_batch(members: DataFrame, parts: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def _per_batch(members: DataFrame, parts: Lookup, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     slots = task_slots(members.sparkSession)
-    batches = parts.selectExpr(
+    batches = parts.table.selectExpr(
         "part", f"int(least(ceil(double(source_count) * arc_count / {_ARC_VISITS_PER_TASK}), {slots})) AS batches"
     )
     linked = members.where("degree > 0").selectExpr(
         "part", "id", "is_source", "links.id AS targets", "links.length AS lengths"
     )
-    copies = linked.join(batches, "part").selectExpr("*", "explode(sequence(0, batches - 1)) AS batch")
+    counted = replace(parts, table=batches).join(linked, ["part"])
+    copies = counted.selectExpr("*", "explode(sequence(0, batches - 1)) AS batch")
     placed = copies.withColumn("slot", F.expr(f"(pmod(hash(part), {slots}) + batch) % {slots}"))
     return placed.repartitionById(slots, "slot").groupBy("slot", "part").applyInArrow(work, schema)
 
 
-def dependencies(members: DataFrame, parts: DataFrame, by_distance: bool) -> DataFrame:
+def dependencies(members: DataFrame, parts: Lookup, by_distance: bool) -> DataFrame:
     """Rows of ``id`` and ``dependency`` that add up to each node's share of the shortest paths from the sources."""
 
     def search(batch: pa.Table) -> pa.Table:
@@ -124,7 +127,7 @@ def dependencies(members: DataFrame, parts: DataFrame, by_distance: bool) -> Dat
     return _per_batch(members, parts, search, "id long, dependency double")
 
 
-def hop_counts(members: DataFrame, parts: DataFrame) -> DataFrame:
+def hop_counts(members: DataFrame, parts: Lookup) -> DataFrame:
     """Rows of ``part``, ``hops`` and ``pairs`` that add up to the (source, node) pairs so far apart."""
 
     def search(batch: pa.Table) -> pa.Table:

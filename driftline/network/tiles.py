@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftline.functions.grid import block_of
@@ -26,9 +27,14 @@ def tile_of(lat: str, lon: str, side: float) -> dict[str, Column]:
     return {"tile_row": block_of(lat, side, side / 2), "tile_col": block_of(lon, side, side / 2)}
 
 
-def per_tile(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
-    """Run ``work`` on the rows of each tile, with the tiles dealt out over all cores."""
-    return rows.repartition(task_slots(rows.sparkSession), *TILE).groupBy(*TILE).applyInArrow(work, schema)
+def per_tile(
+    rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str, *, having: str | None = None
+) -> DataFrame:
+    """Run ``work`` on the rows of each tile, or of those with a row for which the column ``having`` is true."""
+    dealt = rows.repartition(task_slots(rows.sparkSession), *TILE)
+    if having:
+        dealt = dealt.withColumn("wanted", F.bool_or(having).over(Window.partitionBy(*TILE))).where("wanted")
+    return dealt.groupBy(*TILE).applyInArrow(work, schema)
 
 
 def arrays(table: pa.Table, *names: str) -> Sequence[np.ndarray]:

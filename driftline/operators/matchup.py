@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.geo import AXES, chord_of, great_circle_km, unit_vector
 from driftline.functions.times import MICROS_PER_SECOND
+from driftline.operators.lookup import Lookup
 from driftline.runtime import checkpointed, union_all
 
 CROWDED_BOX_EVENTS = 512
@@ -53,7 +54,7 @@ def _promising_parts(searches: DataFrame, events: DataFrame, chord: float, micro
     near = {dim: f"greatest(min_{dim} - probe_{dim}, probe_{dim} - max_{dim}, 0)" for dim in _SPLITS}
     far = {dim: f"greatest(max_{dim} - probe_{dim}, probe_{dim} - min_{dim})" for dim in AXES}
     nearest, farthest = (F.expr("hypot(hypot({x}, {y}), {z})".format(**gaps)) for gaps in (near, far))
-    pairs = searches.join(extents, "box").where(nearest <= chord * (1 + _SAFETY))
+    pairs = Lookup.measured(extents).join(searches, ["box"]).where(nearest <= chord * (1 + _SAFETY))
     proven = (
         pairs.where(farthest <= chord * (1 - _SAFETY))
         .groupBy("probe_id")
@@ -87,13 +88,16 @@ def closest_in_time(
 
     candidates = []
     while True:
-        crowded = checkpointed(boxed.groupBy("box").count().where(F.col("count") > crowded_events))
-        if sides["t"] < 1 or crowded.isEmpty():
-            candidates.append(searches.join(boxed, "box"))
+        sizes = checkpointed(boxed.groupBy("box").count())
+        is_crowded = F.col("count") > crowded_events
+        event_count, crowded_count = sizes.agg(F.expr("coalesce(sum(count), 0)"), F.count_if(is_crowded)).first()
+        if not crowded_count or sides["t"] < 1:
+            candidates.append(Lookup(boxed, event_count).join(searches, ["box"]))
             break
-        candidates.append(searches.join(boxed.join(crowded, "box", "left_anti"), "box"))
+        crowded = Lookup(sizes.where(is_crowded), crowded_count)
+        candidates.append(Lookup(crowded.join(boxed, ["box"], "left_anti"), event_count).join(searches, ["box"]))
         sides = {dim: side / _SPLITS[dim] for dim, side in sides.items()}
-        split = checkpointed(boxed.join(crowded, "box", "left_semi").withColumn("part", _box(sides, "box")))
+        split = checkpointed(crowded.join(boxed, ["box"], "left_semi").withColumn("part", _box(sides, "box")))
         searches = checkpointed(_promising_parts(searches, split, chord, micros))
         boxed = split.drop("box").withColumnRenamed("part", "box")
 

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.geo import AXES, EARTH_RADIUS_KM, TIE_KM, great_circle_km, on_globe, squared_chord, unit_vector
-from driftline.runtime import checkpointed
+from driftline.operators.lookup import Lookup
+from driftline.runtime import checkpointed, task_slots
 
-# Cells are 22.5 degrees wide at first and are split 8 x 8 twice, down to about 0.35 degrees.
+# Cells are 22.5 degrees wide at first and are split 8 x 8 twice, down to about 0.35 degrees. The globe then has
+# 524,288 of them, so a table with one short row per cell can always be broadcast.
 _COARSEST_ROWS = 8
 _SPLIT = 8
 _LEVELS = 3
@@ -43,10 +45,11 @@ def _contenders(pairs: DataFrame, side: float) -> DataFrame:
     cell_radius = math.radians(side) / math.sqrt(2)
     slack = 2 * TIE_KM / EARTH_RADIUS_KM
     can_win = F.expr("(gap - best_gap) / 2") <= cell_radius * F.sqrt(squared_chord("best_", "site_")) + slack
-    return measured.join(best, _CELL).where(can_win).select(*_CELL, "site", *[f"site_{axis}" for axis in AXES])
+    kept = measured.join(F.broadcast(best), _CELL).where(can_win)
+    return kept.select(*_CELL, "site", *[f"site_{axis}" for axis in AXES])
 
 
-def _candidates(finest_cells: DataFrame, sites: DataFrame) -> DataFrame:
+def _candidates(finest_cells: DataFrame, sites: DataFrame) -> Lookup:
     """The sites that each of the finest cells must be compared with."""
     in_rows = sites.withColumn("parent_row", F.expr(f"explode(sequence(0L, {_COARSEST_ROWS - 1}))"))
     inherited = in_rows.withColumn("parent_col", F.expr(f"explode(sequence(0L, {2 * _COARSEST_ROWS - 1}))"))
@@ -61,9 +64,9 @@ def _candidates(finest_cells: DataFrame, sites: DataFrame) -> DataFrame:
                 **unit_vector("centre_", f"(cell_row + 0.5D) * {side}D - 90", f"(cell_col + 0.5D) * {side}D"),
             }
         )
-        kept = checkpointed(_contenders(inherited.join(cells, ["parent_row", "parent_col"]), side))
+        kept = checkpointed(_contenders(inherited.join(F.broadcast(cells), ["parent_row", "parent_col"]), side))
         inherited = kept.withColumnsRenamed({"cell_row": "parent_row", "cell_col": "parent_col"})
-    return kept
+    return Lookup(kept, kept.count())
 
 
 def nearest_site(points: DataFrame, key: Sequence[str], sites: DataFrame, site_id: str, distance: str) -> DataFrame:
@@ -74,15 +77,16 @@ def nearest_site(points: DataFrame, key: Sequence[str], sites: DataFrame, site_i
     two columns are null.
     """
     positions = sites.where(on_globe()).groupBy("latitude", "longitude").agg(F.min(site_id).alias("site"))
-    site_vectors = positions.withColumns(unit_vector("site_")).drop("latitude", "longitude")
+    vectors = positions.withColumns(unit_vector("site_")).drop("latitude", "longitude")
+    site_vectors = vectors.repartition(task_slots(sites.sparkSession), "site")
     located = _with_cell(points, _COARSEST_ROWS * _SPLIT ** (_LEVELS - 1)).withColumns(unit_vector())
     candidates = _candidates(checkpointed(located.select(_CELL).distinct()), site_vectors)
 
     # Both aggregations collapse a point's candidates inside the task that joined them.
     point = [*key, *_CELL, *AXES]
     km = great_circle_km("", "site_")
-    least = located.join(candidates, _CELL, "left").groupBy(point).agg(F.min(km).alias("least_km"))
+    least = candidates.join(located, _CELL, "left").groupBy(point).agg(F.min(km).alias("least_km"))
     tied_site = F.when(km <= F.col("least_km") + TIE_KM, F.col("site"))
-    winners = least.join(candidates, _CELL, "left").groupBy(point)
+    winners = candidates.join(least, _CELL, "left").groupBy(point)
     nearest = winners.agg(F.min(tied_site).alias(site_id), F.min_by(km, tied_site).alias(distance))
     return nearest.select(*key, site_id, distance)

@@ -14,8 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.operators.lookup import Lookup
 from driftline.operators.ranking import running_total
-from driftline.runtime import checkpointed
 
 SKETCH_ACCURACY = 10_000
 
@@ -49,15 +49,13 @@ def interpolated_percentiles(
 ) -> DataFrame:
     """Per group, one column for each entry of ``shares``: the percentile at position ``share * (n - 1)``."""
     values = rows.select(*groups, F.col(name).alias("value")).where("value IS NOT NULL")
-    large = checkpointed(values.groupBy(*groups).count().where(F.col("count") >= SKETCH_ACCURACY))
-    if not large.isEmpty():
-        sketched = values.join(large, list(groups), "left_semi").groupBy(*groups)
-        bands = sketched.agg(_band_edges("value", list(shares.values())).alias("edges"))
-        to_next_band = " ".join(
-            f"WHEN value <= edges[{2 * band + 1}] THEN greatest(value, edges[{2 * band}])" for band in range(len(shares))
-        )
-        moved = F.expr(f"CASE {to_next_band} ELSE coalesce(array_max(edges), value) END")
-        values = values.join(bands, list(groups), "left").withColumn("value", moved)
+    large = Lookup.measured(values.groupBy(*groups).count().where(F.col("count") >= SKETCH_ACCURACY))
+    if large.max_rows:
+        sketched = large.join(values, groups, "left_semi").groupBy(*groups)
+        bands = Lookup(sketched.agg(_band_edges("value", list(shares.values())).alias("edges")), large.max_rows)
+        into_band = [f"WHEN value <= edges[{i + 1}] THEN greatest(value, edges[{i}])" for i in range(0, 2 * len(shares), 2)]
+        moved = F.expr(f"CASE {' '.join(into_band)} ELSE coalesce(array_max(edges), value) END")
+        values = bands.join(values, groups, "left").withColumn("value", moved)
 
     ascending = running_total(values.groupBy(*groups, "value").count(), groups, ["value"], F.col("count"))
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftline.functions.times import MICROS_PER_SECOND, time_slot
+from driftline.operators.lookup import Lookup
+from driftline.runtime import checkpointed
 
 # Further from any date than a window reaches, so that undated rows average only among themselves.
 _UNDATED = -(2**40)
@@ -47,7 +49,7 @@ def with_daily_rolling_mean(
     frame = trailing_days(groups, "day_no", days)
     mean = F.try_divide(F.sum("day_sum").over(frame), F.sum("day_count").over(frame))
     means = daily.select(*groups, "day_no", mean.alias(alias))
-    joined = rows.withColumn("day_no", day_number(date)).join(means, [*groups, "day_no"], "left")
+    joined = Lookup.measured(means).join(rows.withColumn("day_no", day_number(date)), [*groups, "day_no"], "left")
     return joined.select(*rows.columns, alias)
 
 
@@ -71,7 +73,7 @@ def with_instant_rolling_mean(
     span = seconds * MICROS_PER_SECOND
     if slots < 2 or span % slots:
         raise ValueError("The window must divide into two or more equal slots")
-    timed = rows.withColumn("micros", F.unix_micros(instant))
+    timed = checkpointed(rows.withColumn("micros", F.unix_micros(instant)))
     instants = timed.groupBy(*groups, "micros").agg(
         F.coalesce(F.sum(value), F.lit(0.0)).alias("total"), F.count(value).alias("values")
     )
@@ -101,5 +103,5 @@ def with_instant_rolling_mean(
         "ends_values + coalesce(between_values, 0) AS window_count",
         "ends_total + coalesce(between_total, 0) AS window_total",
     )
-    joined = timed.join(windows, [*groups, "micros"], "left")
+    joined = Lookup.measured(windows).join(timed, [*groups, "micros"], "left")
     return joined.select(*rows.columns, "window_count", F.try_divide("window_total", "window_count").alias(alias))

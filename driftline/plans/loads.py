@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.times import utc_date
 from driftline.operators.latest import newer_than_stored
+from driftline.operators.lookup import Lookup
 from driftline.runtime import concurrently, staged, union_all
 from driftline.schemas import CSV_READINGS, PIXEL_MEASURES, POSITION, TABLES, ddl, double_columns
 from driftline.sources import buoys, csv_files, satellite
@@ -39,7 +40,7 @@ class UploadedReadings(IncrementalStore):
         if not files.join(known_files, "file_name", "left_semi").isEmpty():
             line = ["file_name", "line_id"]
             stored = union_all([self.read(table).select(line) for table in ("readings", "quarantine")])
-            load = load.join(stored.join(files, "file_name", "left_semi"), line, "left_anti")
+            load = load.join(Lookup.measured(files).join(stored, ["file_name"], "left_semi"), line, "left_anti")
         classified = staged(csv_files.classify_lines(load))
         concurrently(
             self.spark,

@@ -62,25 +62,24 @@ def fine_clustering_coeff(spark: SparkSession, data_dir: str) -> DataFrame:
 def fine_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of fine cells between which pollution cannot pass."""
     members = groups.connected_components(_network(spark, data_dir))
-    described = members.join(groups.describe_groups(members, "component"), ["network", "component"])
-    return described.select(*CELL, "component_lat", "component_lon", "component_size")
+    named = groups.with_group_names(members, "component")
+    return named.select(*CELL, "component_lat", "component_lon", "component_size")
 
 
 def largest_component_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of the main connected body of the fine network."""
-    network = _network(spark, data_dir)
-    body = groups.largest_components(groups.connected_components(network)).selectExpr("id AS src", "component_size")
-    return network.links().join(body, "src").select(*LINK_ENDS, "weight", "distance", "component_size")
+    body = groups.largest_components(_network(spark, data_dir))
+    links = body.with_totals(body.links(), "count(*) AS component_size")
+    return links.select(*LINK_ENDS, "weight", "distance", "component_size")
 
 
 def fine_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural pollution communities of fine cells, as candidates for management zones."""
     network = _network(spark, data_dir)
     members = groups.communities(network)
-    terms = local_measures.modularity_terms(members, "community")
+    terms = local_measures.modularity_terms(network, members, "community")
     quality = terms.groupBy("network").agg(F.sum("modularity_term").alias("modularity"))
-    described = groups.describe_groups(members, "community").join(quality, "network")
-    named = members.join(described, ["network", "community"])
+    named = network.attach(groups.with_group_names(members, "community"), quality)
     return named.select(*CELL, "community_lat", "community_lon", "community_size", "modularity")
 
 
@@ -124,7 +123,7 @@ def network_shape_by_resolution(spark: SparkSession, data_dir: str) -> DataFrame
 def cluster_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the condition clusters serve as communities of the fine network."""
     network = _network(spark, data_dir, with_marks=True)
-    return local_measures.modularity_terms(network.nodes, "cluster_label").drop("network")
+    return local_measures.modularity_terms(network, network.nodes, "cluster_label").drop("network")
 
 
 def hotspot_patches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def zone_spread_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridge_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that are both corridors and more polluted than most, in risk order."""
-    found = risk.bridges(checkpointed(risk.spread_risk(_network(spark, data_dir))))
+    network = _network(spark, data_dir)
+    found = risk.bridges(network, checkpointed(risk.spread_risk(network)))
     return with_rank(found, ["network"], ["risk_rank"], "bridge_rank", "bridge_count").select(
         "node_id", "bridge_rank", "betweenness", "avg_concentration", "betweenness_cutoff", "concentration_cutoff"
     )
@@ -79,7 +80,7 @@ def zone_hop_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def bridge_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far blocking the bridge zones would break up and slow the network."""
     network = _network(spark, data_dir)
-    blocked = risk.bridges(checkpointed(risk.spread_risk(network))).select("id")
+    blocked = risk.bridges(network, checkpointed(risk.spread_risk(network))).select("id")
     return paths.removal_impact(network, blocked).drop("largest_component_edges")
 
 

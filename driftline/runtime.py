@@ -71,9 +71,9 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a part of a scan with few splits; a large scan is left unshuffled."""
+    """Give every core an equal part of a small scan that much work follows; a large scan is left unshuffled."""
     slots = task_slots(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= slots else scan.repartition(slots)
+    return scan if scan.rdd.getNumPartitions() > 2 * slots else scan.repartition(slots)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 8) -> list[Any]:

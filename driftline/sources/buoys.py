@@ -49,6 +49,11 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     return latest.select(*OBSERVATION_KEY, "report_id", *OBSERVATION_VALUES, "received_at")
 
 
+def _tidied(name: str) -> Column:
+    """The text without padding, and with the letters that the formats use in upper case."""
+    return F.translate(F.trim(name), "tznsew", "TZNSEW")
+
+
 def _instant(text: Column) -> Column:
     """ISO 8601 with a zone, or a UTC time written ``yyyy-MM-dd HH:mm`` or ``yyyyMMddHHmm``."""
     text = F.regexp_replace(text, r"\A(\d{4}-\d\d-\d\d) (\d\d:\d\d)\z", "$1T$2:00Z")
@@ -58,7 +63,7 @@ def _instant(text: Column) -> Column:
 def _with_coordinate(records: DataFrame, name: str, positive: str, negative: str) -> DataFrame:
     """Read signed decimal degrees, or unsigned degrees, with or without minutes, before a hemisphere letter."""
     pattern = rf"\A([+-]?{_DEGREES})(?:°({_DEGREES})')?(?: ?([{positive}{negative}]))?\z"
-    text = F.upper(F.trim(f"{name}_text"))
+    text = _tidied(f"{name}_text")
     parts = {part: F.regexp_extract(text, pattern, i) for i, part in enumerate(("whole", "minutes", "letter"), start=1)}
     well_formed = """if(letter = '', minutes = '', left(whole, 1) NOT IN ('+', '-'))
                      AND (minutes = '' OR (try_cast(minutes AS double) < 60 AND NOT contains(whole, '.')))"""
@@ -69,7 +74,7 @@ def _with_coordinate(records: DataFrame, name: str, positive: str, negative: str
 
 def standardise_archive(archive: DataFrame) -> DataFrame:
     """Add ``observed_at``, ``latitude`` and ``longitude``, each null if its text is unusable, and ``is_valid``."""
-    timed = archive.withColumn("observed_at", evaluated_once(_instant(F.upper(F.trim("time_text")))))
+    timed = archive.withColumn("observed_at", evaluated_once(_instant(_tidied("time_text"))))
     located = _with_coordinate(_with_coordinate(timed, "latitude", "N", "S"), "longitude", "E", "W")
     in_range = located.withColumns(
         {

@@ -125,17 +125,20 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
         "file_name", F.expr("position + 1").alias("field_no"), _stripped(F.col("field")).alias("value")
     )
     value = F.col("value")
-
-    def fits_all(test: Column) -> Column:
-        return F.bool_and(F.when(value != "", test))
-
-    inferred = values.groupBy("file_name", "field_no").agg(
-        F.count_if(value != "").alias("value_count"),
-        F.when(fits_all(value.rlike(r"\A[+-]?\d{1,18}\z")), "bigint")
-        .when(fits_all(value.rlike(rf"\A{_NUMBER}\z")), "double")
-        .when(fits_all(parse_date(value).isNotNull()), "date")
+    narrowest = (
+        F.when(value == "", None)
+        .when(value.rlike(r"\A[+-]?\d{1,18}+\z"), "bigint")
+        .when(value.rlike(rf"\A{_NUMBER}\z"), "double")
+        .when(parse_date(value).isNotNull(), "date")
         .otherwise("string")
-        .alias("inferred_type"),
+    )
+    typed = values.withColumn("type", evaluated_once(narrowest)).groupBy("file_name", "field_no")
+    inferred = typed.agg(
+        F.expr("count(type) AS value_count"),
+        F.expr("""CASE WHEN bool_and(type = 'bigint') THEN 'bigint'
+                       WHEN bool_and(type IN ('bigint', 'double')) THEN 'double'
+                       WHEN bool_and(type = 'date') THEN 'date'
+                       ELSE 'string' END AS inferred_type"""),
     )
     return inferred.withColumn(
         "fits_schema",

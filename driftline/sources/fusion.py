@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.grid import DEGREE_CELL, with_degree_cell
 from driftline.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_date
+from driftline.operators.lookup import Lookup
 from driftline.operators.matchup import closest_in_time
 from driftline.operators.nearest import nearest_site
 from driftline.runtime import checkpointed, concurrently
@@ -51,14 +52,14 @@ def fuse_by_cell_and_day(observations: DataFrame, pixels: DataFrame, samples: Da
 def nearest_coast(points: DataFrame, key: list[str], coast: DataFrame) -> DataFrame:
     """For each point: the nearest shoreline vertex, its shore and ``distance_from_coastline``."""
     nearest = nearest_site(points, key, coast, "coast_point_id", "distance_from_coastline")
-    described = nearest.join(coast.select("coast_point_id", "shore_id"), "coast_point_id", "left")
+    described = Lookup(coast.drop(*POSITION), coast.count()).join(nearest, ["coast_point_id"], "left")
     return described.select(*key, "coast_point_id", "shore_id", "distance_from_coastline")
 
 
 def nearest_river(points: DataFrame, key: list[str], rivers: DataFrame) -> DataFrame:
     """For each point: the nearest river mouth, its name and discharge, and ``distance_from_river_mouth``."""
     nearest = nearest_site(points, key, rivers, "river_id", "distance_from_river_mouth")
-    described = nearest.join(rivers.select("river_id", "river_name", "discharge"), "river_id", "left")
+    described = Lookup(rivers.drop(*POSITION), rivers.count()).join(nearest, ["river_id"], "left")
     return described.select(*key, "river_id", "river_name", "discharge", "distance_from_river_mouth")
 
 
@@ -93,7 +94,8 @@ def match_samples_to_buoys(samples: DataFrame, observations: DataFrame) -> DataF
         max_km=MATCHUP_KM,
         max_seconds=MATCHUP_SECONDS,
     )
-    return probes.join(matches.join(events, "report_id"), "sample_id", "left").selectExpr(
+    described = Lookup(events, events.count()).join(matches, ["report_id"])
+    return probes.join(described, "sample_id", "left").selectExpr(
         "sample_id",
         CONCENTRATION,
         "report_id",

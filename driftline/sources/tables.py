@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftline.errors import MissingInputError, SchemaMismatchError
+from driftline.runtime import spread
 from driftline.schemas import TABLES
 
+# Their texts compress well and are slow to parse, so a file's size says little about the work in it.
+_TEXT_TABLES = ("reading_lines", "buoy_archive", "trawl_samples", "export_documents")
+
 
 @contextmanager
 def required_input(path: str) -> Iterator[None]:
@@ -34,7 +38,16 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the known tables of a data folder."""
     path = table_path(data_dir, name)
     with required_input(path):
-        return spark.read.schema(TABLES[name]).parquet(path)
+        return _as_known(spark.read.schema(TABLES[name]).parquet(path), name)
+
+
+def read_known_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One of the known tables from any location, after checking its columns."""
+    return _as_known(read_table(spark, path, TABLES[name]).select(TABLES[name].names), name)
+
+
+def _as_known(scan: DataFrame, name: str) -> DataFrame:
+    return spread(scan) if name in _TEXT_TABLES else scan
 
 
 def read_table(spark: SparkSession, path: str, required: StructType) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.times import utc_date
 from driftline.operators.latest import latest_per_key, newer_than_stored
+from driftline.operators.lookup import Lookup
 from driftline.runtime import checkpointed
 from driftline.schemas import POSITION, TABLES, ddl, double_columns
 from driftline.sources import buoys, satellite
@@ -65,7 +66,7 @@ class FusedObservations(IncrementalStore):
         pixels = _with_square(satellite.measured_pixels(satellite.unpack_tiles(of_those_days)))
         values = pixels.withColumn("ocean_current_velocity", buoys.current_speed()).select(*_SQUARE, *_PIXEL)
         wanted = values.join(affected.select(_SQUARE).distinct(), _SQUARE, "left_semi")
-        write("fused", affected.join(latest_per_key(wanted, _SQUARE, ["tile_id"]), _SQUARE, "left"))
+        write("fused", Lookup.measured(latest_per_key(wanted, _SQUARE, ["tile_id"])).join(affected, _SQUARE, "left"))
 
     def fused(self) -> DataFrame:
         return self.read("fused").select(*OBSERVATION_KEY, "report_id", "sea_surface_temperature", *_PIXEL)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from driftline.functions.grid import DEGREE_CELL
 from driftline.models.features import CURRENT, ROLLING_CURRENT, ROLLING_DAYS, with_own_features
 from driftline.models.hotspot import SCORE_COLUMNS, HotspotModel
+from driftline.operators.lookup import Lookup
 from driftline.operators.rolling import day_number, trailing_days
 from driftline.runtime import checkpointed
 from driftline.schemas import MEASURES, POSITION, double_columns
@@ -100,7 +101,7 @@ class LiveScores(IncrementalStore):
         revised = _revise_cell_days(self, unseen, write)
         means = revised.select(*DEGREE_CELL, day_number("obs_date").alias("day_no"), ROLLING_CURRENT)
         readings = scored.unionByName(unseen).withColumn("day_no", day_number("obs_date"))
-        write("scores", self.model.score(readings.join(means, [*DEGREE_CELL, "day_no"])))
+        write("scores", self.model.score(Lookup(means, means.count()).join(readings, [*DEGREE_CELL, "day_no"])))
 
     def scores(self) -> DataFrame:
         return self.read("scores").select(*SCORE_COLUMNS)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.grid import cell_centre, cell_label, whole_degree
 from driftline.functions.times import utc_date
+from driftline.operators import lookup
 from driftline.operators.latest import latest_per_key
 from driftline.operators.matchup import closest_in_time
 from driftline.operators.nearest import nearest_site
@@ -45,6 +46,18 @@ def test_latest_row_wins_whole(spark):
     assert [tuple(row) for row in latest_per_key(rows, ["k"], ["at", "id"]).collect()] == [(1, 5, 2, None)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_splits_hot_keys_and_changes_no_row(spark, many_ranges, monkeypatch, how):
+    monkeypatch.setattr(lookup, "BROADCAST_VALUES", 10)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
+    keys = "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN 77 WHEN 2 THEN id % 50 ELSE 3 END AS k"
+    rows, table = spark.range(2400, numPartitions=8).selectExpr(keys), spark.range(40).selectExpr("id % 20 AS k", "id")
+    joined = lookup.Lookup.measured(table).join(rows, ["k"], how)
+    assert_same_rows(records(joined), records(rows.join(table, "k", how)))
+    hot_key = 77 if how == "left_anti" else 3
+    assert len({row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.k == hot_key}) > 2
+
+
 @pytest.fixture
 def many_ranges(spark):
     """Keep Spark from merging small partitions, so that groups really are cut into several ranges."""
