@@ -75,7 +75,9 @@ def _command(*options: str) -> Callable[[Job], Job]:
 
 
 def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_export_files(spark, args.input) if args.json else read_known_table(spark, args.input, "export_documents")
+    if args.json:
+        return read_export_files(spark, args.input)
+    return read_known_table(spark, args.input, "export_documents")
 
 
 def _points(spark: SparkSession, args: Namespace) -> DataFrame:

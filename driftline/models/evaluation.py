@@ -37,7 +37,7 @@ def confusion_counts(points: DataFrame, by: str = "run_id") -> DataFrame:
 
 
 def _cluster_moments(rows: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
-    """Per run and ``cluster``: its size, means and spread, and each feature's ``weight_``, 1 over the run's variance."""
+    """Per run and ``cluster``: its size, means and spread, and each feature's weight, 1 over the run's variance."""
     statistics = ("avg", "var_pop", "min", "max")
     clusters = rows.groupBy(by, "cluster_label").agg(
         F.expr("count(*) AS size"),
@@ -56,7 +56,8 @@ def _cluster_moments(rows: DataFrame, by: str, features: Sequence[str]) -> DataF
     ]
     spread = " + ".join(f"weight_{name} * var_pop_{name}" for name in features)
     kept = [f"{figure}_{name}" for figure in ("avg", "weight") for name in features]
-    return centred.selectExpr("*", *weights).selectExpr(by, "cluster_label AS cluster", "size", *kept, f"{spread} AS spread")
+    weighted = centred.selectExpr("*", *weights)
+    return weighted.selectExpr(by, "cluster_label AS cluster", "size", *kept, f"{spread} AS spread")
 
 
 def silhouettes(points: DataFrame, by: str = "run_id", features: Sequence[str] = POINT_MEASURES) -> DataFrame:

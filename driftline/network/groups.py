@@ -40,7 +40,9 @@ def _connected(tails: np.ndarray, heads: np.ndarray, _: np.ndarray, strength: np
     return root
 
 
-def _move_nodes(neighbours: list[dict[int, float]], strength: np.ndarray, total: float, start: np.ndarray) -> np.ndarray:
+def _move_nodes(
+    neighbours: list[dict[int, float]], strength: np.ndarray, total: float, start: np.ndarray
+) -> np.ndarray:
     """Move single nodes to the neighbouring community that gains most modularity until none gains."""
     community, own = start.tolist(), strength.tolist()
     held = np.bincount(start, strength, len(start)).tolist()
@@ -65,7 +67,9 @@ def _move_nodes(neighbours: list[dict[int, float]], strength: np.ndarray, total:
     return np.unique(community, return_inverse=True)[1]
 
 
-def _louvain(tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, strength: np.ndarray, total: float) -> np.ndarray:
+def _louvain(
+    tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, strength: np.ndarray, total: float
+) -> np.ndarray:
     """The Louvain method (Blondel et al., 2008), refined again on the way back from each coarser level."""
     if not 0 < total < np.inf:
         return _connected(tails, heads, weights, strength, total)
@@ -127,14 +131,14 @@ def connected_components(network: Network, *, tile_cells: int = TILE_CELLS) -> D
 def communities(network: Network, *, tile_cells: int = TILE_CELLS) -> DataFrame:
     """The nodes with ``community``, the id of the earliest node of their Louvain community.
 
-    Tiles judge every merge by the modularity of the whole network. A network without any weight falls back to its
+    Tiles weigh every merge by the modularity of the whole network. A network without any weight falls back to its
     connected components.
     """
     return _grouped(network, _louvain, "community", tile_cells)
 
 
 def with_group_names(members: DataFrame, name: str) -> DataFrame:
-    """Add ``<name>_lat`` and ``<name>_lon`` of the earliest node of each component or community, and ``<name>_size``."""
+    """Add each component's or community's ``<name>_size``, and ``<name>_lat`` and ``<name>_lon`` of its first node."""
     groups = members.groupBy(name).agg(
         F.min_by("lat", "id").alias(f"{name}_lat"),
         F.min_by("lon", "id").alias(f"{name}_lon"),

@@ -8,7 +8,6 @@ every node gets. That share therefore follows from the number of dangling nodes,
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -24,97 +23,69 @@ DAMPING = 0.85
 CHANGE_PER_NODE = 1e-6
 MAX_ITERATIONS = 100
 
-_ITERATIONS_PER_CHECKPOINT = 6
-_SHARES = "transform(links.weight, weight -> coalesce(try_divide(weight, strength), 0))"
+_WARM_UP_ITERATIONS = 70
+_ITERATIONS_PER_CHECKPOINT = 3
+_ROUTES = ("links.id AS targets", "transform(links.weight, w -> coalesce(try_divide(w, strength), 0)) AS shares")
 
 
-def converged_pagerank(network: Network, relative_error: float = 1e-3) -> DataFrame:
-    """``id`` and ``pagerank``, each within ``relative_error`` of the exact solution.
+def _with_margins(nodes: DataFrame, margin: int) -> DataFrame:
+    """Send each node to the four tiles of side ``2 * margin`` that lie within ``margin`` cells; one owns it."""
+    halves = nodes.withColumns({"half_row": block_of("grid_row", margin), "half_col": block_of("grid_col", margin)})
+    return halves.selectExpr("*", "explode(sequence(0, 3)) AS corner").selectExpr(
+        *nodes.columns,
+        "shiftright(half_row, 1) + corner div 2 AS tile_row",
+        "shiftright(half_col, 1) + corner % 2 AS tile_col",
+        "corner = 2 * (half_row & 1) + (half_col & 1) AS owned",
+    )
 
-    Ranks are proportional to the solution of ``x = 1 + DAMPING * inflow(x)``, and the largest residual of that
-    equation bounds the relative error of every node. Chebyshev acceleration, which applies because links are
-    symmetric, needs a third of the iterations of the power method. Each is one join and one aggregation.
-    """
-    if relative_error < 1e-12:
-        raise ValueError("The relative error must be at least 1e-12")
-    # Every node also sends to itself, which carries its earlier values along without a second join.
-    outgoing = f"arrays_zip(array_append(links.id, id), array_append({_SHARES}, 0D)) AS routes"
-    routes = checkpointed(network.nodes.selectExpr("id AS src", outgoing)).hint("shuffle_hash")
-    received = [
-        F.expr(f"1 + {DAMPING}D * sum(share * value) AS pushed"),
-        F.expr("sum(if(src = dst, value, 0)) AS value"),
-        F.expr("sum(if(src = dst, previous, 0)) AS previous"),
-    ]
-    start = 1 / (1 - DAMPING)
-    state = network.nodes.selectExpr("id AS src", f"{start}D AS value", f"{start}D AS previous")
-    boost, next_boost, residual = 1.0, 1 / (1 - DAMPING**2 / 2), math.inf
-    while residual > relative_error:
-        for _ in range(_ITERATIONS_PER_CHECKPOINT):
-            sent = state.join(routes, "src").selectExpr("src", "value", "previous", "inline(routes) AS (dst, share)")
-            boosted = f"previous + {boost}D * (pushed - previous) AS value"
-            state = sent.groupBy("dst").agg(*received).selectExpr("dst AS src", boosted, "value AS previous", "pushed")
-            boost, next_boost = next_boost, 1 / (1 - DAMPING**2 * next_boost / 4)
-        state = checkpointed(state)
-        residual = state.agg(F.expr("coalesce(max(abs(pushed - previous)), 0)")).first()[0]
-    even_share = f"(1 - {DAMPING}D) / (count(*) - {DAMPING}D * count_if(strength = 0)) AS even_share"
-    scaled = network.with_totals(network.nodes, even_share)
-    return scaled.join(state, F.expr("id = src")).selectExpr("id", "pushed * even_share AS pagerank")
 
+def _iterate_in_tiles(nodes: DataFrame, margin: int, iterations: int) -> DataFrame:
+    """Power iterations with a single shuffle; gives each node ``ranks``, its rank before and after each of them.
 
-def _iterate_tile(iterations: int) -> Callable[[pa.Table], pa.Table]:
-    """Power iterations on a tile and its margin, giving the tile's own nodes their rank before and after each."""
+    The nodes bring their ``rank`` and ``even_share``, which becomes ``teleport + recycled * even_share`` in every
+    iteration. Rank travels one link per iteration, so with a margin of k links the first k iterations are exact.
+    """
 
     def iterate(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         ids, rank, owned = arrays(tile, "id", "rank", "owned")
-        size, dangling, even_share = (tile[name][0].as_py() for name in ("network_size", "dangling", "even_share"))
+        teleport, recycled, even_share = (tile[name][0].as_py() for name in ("teleport", "recycled", "even_share"))
         tails, targets, shares = flattened(tile, "targets", "shares")
         heads, present = locate(ids, targets)
+        at_rim = np.bincount(tails, ~present, len(ids)) > 0
         passed, history = DAMPING * shares * present, [rank]
         for _ in range(iterations):
-            even_share = (1 - DAMPING + DAMPING * dangling * even_share) / size
-            history.append(even_share + np.bincount(heads, passed * history[-1][tails], len(ids)))
+            even_share = teleport + recycled * even_share
+            inflow = np.bincount(heads, passed * history[-1][tails], len(ids))
+            history.append(np.where(at_rim, rank, even_share + inflow))
         ranks = pa.FixedSizeListArray.from_arrays(np.array(history).T[owned].ravel(), len(history))
         own = tile.select(["network", "id"]).filter(owned).append_column("ranks", ranks.cast(pa.list_(pa.float64())))
         return own.append_column("even_share", pa.array(np.full(len(own), even_share)))
 
-    return iterate
-
-
-def _with_margins(nodes: DataFrame, margin: int) -> DataFrame:
-    """Send each node to the four tiles of side ``2 * margin`` that lie within ``margin`` cells; one owns it."""
-    halves = nodes.withColumns({"half_row": block_of("grid_row", margin), "half_col": block_of("grid_col", margin)})
-    return halves.selectExpr("*", "explode(sequence(0, 3)) AS corner").selectExpr(
-        *nodes.columns,
-        "shiftright(half_row, 1) + corner div 2 AS tile_row",
-        "shiftright(half_col, 1) + corner % 2 AS tile_col",
-        "corner = 2 * (half_row & 1) + (half_col & 1) AS owned",
-    )
+    needed = ["network", "id", "grid_row", "grid_col", "rank", "even_share", "teleport", "recycled", *_ROUTES]
+    schema = f"network {dict(nodes.dtypes)['network']}, id long, ranks array<double>, even_share double"
+    return per_tile(_with_margins(nodes.selectExpr(*needed), margin), iterate, schema, having="owned")
 
 
 def stepwise_pagerank(network: Network, *, tile_cells: int = TILE_CELLS) -> DataFrame:
     """``id`` and ``pagerank`` as the risk score defines it: plain power iterations from equal ranks.
 
     A network stops at the first iteration that changes its ranks by less than ``CHANGE_PER_NODE`` on average, or at
-    ``MAX_ITERATIONS``. Rank travels one link per iteration, so a tile with a margin of k links gets k iterations
-    exactly right without hearing from the rest. Spark then sums the changes to find where each network stopped.
+    ``MAX_ITERATIONS``. The tiles run as many iterations as they can get exactly right, and Spark then sums the
+    changes to find where each network stopped.
     """
     link_cells = max(math.floor(network.settings.reach), 1)
     margin = max(tile_cells // 2, link_cells)
     stride = margin // link_cells
-
-    nodes = network.nodes.selectExpr(
-        "network", "id", "grid_row", "grid_col", "network_size", "links.id AS targets", f"{_SHARES} AS shares"
+    nodes = network.with_totals(
+        network.nodes, f"(1 - {DAMPING}D) / count(*) AS teleport", f"{DAMPING}D * avg(int(strength = 0)) AS recycled"
     )
-    fixed = network.with_totals(nodes, "count_if(strength = 0) AS dangling")
-    moving = fixed.selectExpr("*", "1 / network_size AS rank", "1 / network_size AS even_share")
-    schema = f"network {dict(fixed.dtypes)['network']}, id long, ranks array<double>, even_share double"
+    moving = nodes.selectExpr("*", "1 / network_size AS rank", "1 / network_size AS even_share")
 
     finished = []
     for done in range(0, MAX_ITERATIONS, stride):
         iterations = min(stride, MAX_ITERATIONS - done)
-        tiles = _with_margins(moving, margin)
-        history = checkpointed(per_tile(tiles, _iterate_tile(iterations), schema, having="owned"))
+        history = checkpointed(_iterate_in_tiles(moving, margin, iterations))
         stops = (
             history.selectExpr("network", "ranks", f"explode(sequence(1, {iterations})) AS step")
             .groupBy("network", "step")
@@ -129,5 +100,43 @@ def stepwise_pagerank(network: Network, *, tile_cells: int = TILE_CELLS) -> Data
         unsettled = state.where("stop IS NULL").drop("stop")
         if unsettled.isEmpty():
             break
-        moving = fixed.join(unsettled, "id")
+        moving = nodes.join(unsettled, "id")
     return union_all(finished)
+
+
+def converged_pagerank(network: Network, relative_error: float = 1e-3, *, tile_cells: int = TILE_CELLS) -> DataFrame:
+    """``id`` and ``pagerank``, each within ``relative_error`` of the exact solution.
+
+    Ranks are proportional to the solution of ``x = 1 + DAMPING * inflow(x)``, and twice the largest residual of that
+    equation bounds the relative error of every rank. The tiles make a first guess. Each further iteration is one
+    join and one aggregation, with Chebyshev acceleration, which applies because links are symmetric.
+    """
+    if relative_error < 1e-10:
+        raise ValueError("The relative error must be at least 1e-10")
+    equal = network.nodes.selectExpr(
+        "*", f"1 / (1 - {DAMPING}D) AS rank", "1D AS even_share", "1D AS teleport", "0D AS recycled"
+    )
+    guess = _iterate_in_tiles(equal, max(tile_cells // 2, 1), _WARM_UP_ITERATIONS)
+    state = guess.selectExpr("id AS src", "element_at(ranks, -1) AS value", "element_at(ranks, -1) AS previous")
+
+    # Every node also sends to itself, which carries its earlier values along without a second join.
+    outgoing = "arrays_zip(array_append(targets, id), array_append(shares, 0D)) AS routes"
+    routes = network.nodes.selectExpr("id", *_ROUTES).selectExpr("id AS src", outgoing).hint("shuffle_hash")
+    received = [
+        F.expr(f"1 + {DAMPING}D * sum(share * value) AS pushed"),
+        F.expr("sum(if(src = dst, value, 0)) AS value"),
+        F.expr("sum(if(src = dst, previous, 0)) AS previous"),
+    ]
+    boost, next_boost, residual, iterations = 1.0, 1 / (1 - DAMPING**2 / 2), math.inf, 1
+    while 2 * residual > relative_error:
+        for _ in range(iterations):
+            sent = state.join(routes, "src").selectExpr("src", "value", "previous", "inline(routes) AS (dst, share)")
+            boosted = f"previous + {boost}D * (pushed - previous) AS value"
+            state = sent.groupBy("dst").agg(*received).selectExpr("dst AS src", boosted, "value AS previous", "pushed")
+            boost, next_boost = next_boost, 1 / (1 - DAMPING**2 * next_boost / 4)
+        state, iterations = checkpointed(state), _ITERATIONS_PER_CHECKPOINT
+        residual = state.agg(F.expr("coalesce(max(abs(pushed - previous)), 0)")).first()[0]
+
+    solved = network.nodes.select("network", "id").join(state, F.expr("id = src"))
+    totals = solved.groupBy("network").agg(F.sum("pushed").alias("total"))
+    return network.attach(solved, totals).selectExpr("id", "pushed / total AS pagerank")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from driftline.network.graph import Network
 from driftline.network.tiles import TILE, TILE_CELLS, arrays, flattened, locate, per_tile, tile_of

@@ -68,7 +68,8 @@ def plan_routes(network: Network, risk: DataFrame, settings: RouteSettings = Rou
         voyages = chosen.selectExpr(
             "start_node", "start", "next.id AS at", "if(next IS NULL, stops, array_append(stops, next)) AS stops"
         )
-    stops = voyages.selectExpr("start_node", "posexplode(stops) AS (stop_no, stop)").select("start_node", "stop_no", "stop.*")
+    listed = voyages.selectExpr("start_node", "posexplode(stops) AS (stop_no, stop)")
+    stops = listed.select("start_node", "stop_no", "stop.*")
     zones = risk.select("id", "network", "node_id", "lat", "lon", "risk_tier", "spread_risk_score")
     return stops.join(zones, "id").select(
         "network", "start_node", "stop_no", *zones.columns[2:], "distance_sailed", "risk_cleared"

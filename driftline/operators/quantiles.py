@@ -53,7 +53,8 @@ def interpolated_percentiles(
     if large.max_rows:
         sketched = large.join(values, groups, "left_semi").groupBy(*groups)
         bands = Lookup(sketched.agg(_band_edges("value", list(shares.values())).alias("edges")), large.max_rows)
-        into_band = [f"WHEN value <= edges[{i + 1}] THEN greatest(value, edges[{i}])" for i in range(0, 2 * len(shares), 2)]
+        lows = range(0, 2 * len(shares), 2)
+        into_band = [f"WHEN value <= edges[{low + 1}] THEN greatest(value, edges[{low}])" for low in lows]
         moved = F.expr(f"CASE {' '.join(into_band)} ELSE coalesce(array_max(edges), value) END")
         values = bands.join(values, groups, "left").withColumn("value", moved)
 

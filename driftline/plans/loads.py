@@ -59,7 +59,7 @@ class BuoyObservations(IncrementalStore):
     }
 
     def merge(self, load: DataFrame, write: Write) -> None:
-        stored = self.read_near("observations", _dated(load))
+        stored = self.read_matching("observations", _dated(load), OBSERVATION_KEY)
         newer = newer_than_stored(_dated(buoys.latest_reports(load)), stored, OBSERVATION_KEY, REPORT_ORDER)
         rejected = buoys.rejected_observations(load).distinct()
         concurrently(self.spark, lambda: write("observations", newer), lambda: write("quarantine", rejected))
@@ -95,7 +95,7 @@ class BuoyHistory(IncrementalStore):
         self._seed(store)
 
     def merge(self, load: DataFrame, write: Write) -> None:
-        stored = self.read_near("history", _dated(load))
+        stored = self.read_matching("history", _dated(load), OBSERVATION_KEY)
         versions = stored.select(*OBSERVATION_KEY, "merge_action", F.struct(*REPORT_ORDER).alias("stored_version"))
         compared = _dated(buoys.latest_reports(load)).join(versions, list(OBSERVATION_KEY), "left")
         newer = compared.where(F.isnull("stored_version") | (F.struct(*REPORT_ORDER) > F.col("stored_version")))
@@ -119,7 +119,7 @@ class SatellitePixels(IncrementalStore):
 
     def merge(self, load: DataFrame, write: Write) -> None:
         # A tile's first pixel is stored even if empty. It stands for the issue, also for one without any measure.
-        issues = self.read_near("pixels", load).where("pixel_no = 0")
+        issues = self.read_matching("pixels", load, satellite.TILE_KEY).where("pixel_no = 0")
         newer = newer_than_stored(satellite.latest_tiles(load), issues, satellite.TILE_KEY, satellite.ISSUE_ORDER)
         write("pixels", satellite.unpack_tiles(newer).where(satellite.has_measure() | (F.col("pixel_no") == 0)))
 

@@ -13,6 +13,7 @@ from driftline.network.risk import TIER_LIMITS, URGENT_TIERS, risk_order
 TIER_COLORS = {"Critical": "#ef4444", "High": "#f97316", "Moderate": "#eab308", "Low": "#22c55e"}
 TIER_MARKER_SIZES = {"Critical": 16, "High": 11, "Moderate": 7, "Low": 4}
 
+CARDS = ("critical_zones", "high_risk_zones", "graph_communities", "bridge_count", "avg_path_length", "graph_density")
 TOP_LIST_LENGTH = 20
 ALERT_LIST_LENGTH = 30
 
@@ -96,6 +97,5 @@ def headline(summary: DataFrame, nodes: DataFrame) -> DataFrame:
         "pagerank AS top_risk_pagerank",
     )
     busiest = nodes.selectExpr("node_id AS top_bridge_node", "betweenness AS top_bridge_betweenness")
-    cards = ["critical_zones", "high_risk_zones", "graph_communities", "bridge_count", "avg_path_length", "graph_density"]
     detailed = summary.join(riskiest, "top_risk_node").join(busiest, "top_bridge_node")
-    return detailed.select(*cards, *riskiest.columns, *busiest.columns)
+    return detailed.select(*CARDS, *riskiest.columns, *busiest.columns)

@@ -34,7 +34,9 @@ def fuse_by_cell_and_day(observations: DataFrame, pixels: DataFrame, samples: Da
         *BUOY_CONDITIONS,
         current_speed().alias("buoy_speed"),
     )
-    from_above = pixels.select("obs_date", *POSITION, "pixel_no", *PIXEL_CONDITIONS, current_speed().alias("pixel_speed"))
+    from_above = pixels.select(
+        "obs_date", *POSITION, "pixel_no", *PIXEL_CONDITIONS, current_speed().alias("pixel_speed")
+    )
     from_nets = samples.select(utc_date("sampled_at").alias("obs_date"), *POSITION, "sample_id", CONCENTRATION)
     stacked = from_buoys.unionByName(from_above, allowMissingColumns=True)
     stacked = stacked.unionByName(from_nets, allowMissingColumns=True)

@@ -8,7 +8,7 @@ applied again, such as a replayed micro-batch, is recognised and skipped.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftline.functions.times import month_number
-from driftline.runtime import literal_table
+from driftline.operators.lookup import Lookup
+from driftline.runtime import checkpointed, literal_table
 from driftline.sources.releases import MONTH, Output, Release
 
 # Stores a load's rows for the named table and returns them as stored.
@@ -63,14 +64,20 @@ class IncrementalStore(ABC):
         """The current rows of a table."""
         return self._rows(table, self._live_releases())
 
-    def read_near(self, table: str, dated: DataFrame, days: int = 0) -> DataFrame:
-        """The current rows of the months within ``days`` of an ``obs_date`` in ``dated``; others are not opened."""
+    def read_matching(self, table: str, load: DataFrame, on: Sequence[str], days: int = 0) -> DataFrame:
+        """The current rows that agree with a row of ``load`` in the columns ``on``.
+
+        Only the months within ``days`` of an ``obs_date`` of the load are opened, and for a load of ordinary size the
+        rows are picked out during the scan, so the table is never shuffled.
+        """
         releases = self._live_releases()
         if not releases:
             return self._rows(table, releases)
+        wanted = checkpointed(load.select(*dict.fromkeys([*on, "obs_date"])).distinct())
         nearby = f"explode_outer(sequence(obs_date - {days}, obs_date + {days})) AS day"
-        months = dated.select("obs_date").distinct().selectExpr(nearby).select(month_number("day")).distinct()
-        return self._rows(table, releases, [month for (month,) in months.collect()])
+        months = wanted.select("obs_date").distinct().selectExpr(nearby).select(month_number("day")).distinct()
+        stored = self._rows(table, releases, [month for (month,) in months.collect()])
+        return Lookup(wanted.select(*on), wanted.count()).join(stored, on, "left_semi")
 
     def changes(self, table: str, load_id: str) -> DataFrame:
         """The rows that one load wrote to a table."""

@@ -52,21 +52,23 @@ class FusedObservations(IncrementalStore):
 
     def merge(self, load: DataFrame, write: Write) -> None:
         reports, tiles = (load.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in ("report", "tile"))
-        dates = load.select(F.coalesce("tile.obs_date", utc_date("report.observed_at")).alias("obs_date"))
-        stored_tiles, stored_reports = self.read_near("tiles", dates), self.read_near("fused", dates).select(_REPORT)
-
+        stored_tiles = self.read_matching("tiles", tiles, TILE_KEY)
         issued = write("tiles", newer_than_stored(satellite.latest_tiles(tiles), stored_tiles, TILE_KEY, ISSUE_ORDER))
+
         latest = _with_square(buoys.latest_reports(reports).withColumn("obs_date", utc_date("observed_at")))
+        stored_reports = self.read_matching("fused", latest, OBSERVATION_KEY)
         reported = newer_than_stored(latest.select(_REPORT), stored_reports, OBSERVATION_KEY, REPORT_ORDER)
-        covered = stored_reports.join(_with_square(satellite.unpack_tiles(issued)), _SQUARE, "left_semi")
+        covered = self.read_matching("fused", _with_square(satellite.unpack_tiles(issued)), _SQUARE).select(_REPORT)
         affected = checkpointed(covered.join(reported, list(OBSERVATION_KEY), "left_anti").unionByName(reported))
+        write("fused", self._pixels_above(affected, issued).join(affected, _SQUARE, "left"))
 
-        current_tiles = stored_tiles.join(issued, list(TILE_KEY), "left_anti").unionByName(issued)
-        of_those_days = current_tiles.join(affected.select("obs_date").distinct(), "obs_date", "left_semi")
-        pixels = _with_square(satellite.measured_pixels(satellite.unpack_tiles(of_those_days)))
+    def _pixels_above(self, observations: DataFrame, issued: DataFrame) -> Lookup:
+        """For the observations' squares, the measured pixel of the greatest tile among the stored and ``issued``."""
+        standing = self.read_matching("tiles", observations, ["obs_date"]).join(issued, list(TILE_KEY), "left_anti")
+        pixels = _with_square(satellite.measured_pixels(satellite.unpack_tiles(standing.unionByName(issued))))
         values = pixels.withColumn("ocean_current_velocity", buoys.current_speed()).select(*_SQUARE, *_PIXEL)
-        wanted = values.join(affected.select(_SQUARE).distinct(), _SQUARE, "left_semi")
-        write("fused", Lookup.measured(latest_per_key(wanted, _SQUARE, ["tile_id"])).join(affected, _SQUARE, "left"))
+        wanted = values.join(observations.select(_SQUARE).distinct(), _SQUARE, "left_semi")
+        return Lookup.measured(latest_per_key(wanted, _SQUARE, ["tile_id"]))
 
     def fused(self) -> DataFrame:
         return self.read("fused").select(*OBSERVATION_KEY, "report_id", "sea_surface_temperature", *_PIXEL)

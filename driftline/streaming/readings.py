@@ -15,9 +15,10 @@ from driftline.sources.incremental import IncrementalStore, Table, Write
 from driftline.sources.releases import Output
 
 
-def unseen_readings(load: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_readings(load: DataFrame, store: IncrementalStore, table: str) -> DataFrame:
     """Each reading of ``load`` once, unless it is stored. Copies share a date, so its month is enough to look in."""
-    return load.dropDuplicates(["reading_id"]).join(stored.select("reading_id"), "reading_id", "left_anti")
+    stored = store.read_matching(table, load, ["reading_id"]).select("reading_id")
+    return load.dropDuplicates(["reading_id"]).join(stored, "reading_id", "left_anti")
 
 
 class LandedReadings(IncrementalStore):
@@ -26,7 +27,7 @@ class LandedReadings(IncrementalStore):
     TABLES = {"readings": Table(f"{ddl(TABLES['sensor_readings'])}, delay_days int")}
 
     def merge(self, load: DataFrame, write: Write) -> None:
-        unseen = nan_as_null(unseen_readings(load, self.read_near("readings", load)), READING_NUMBERS)
+        unseen = nan_as_null(unseen_readings(load, self, "readings"), READING_NUMBERS)
         write("readings", unseen.withColumn("delay_days", F.datediff(utc_date("received_at"), "obs_date")))
 
 
@@ -63,13 +64,13 @@ class HotspotAlerts(IncrementalStore):
     def merge(self, load: DataFrame, write: Write) -> None:
         located = load.where("obs_date IS NOT NULL").where(all_finite(*POSITION, CONCENTRATION))
         hot = with_degree_cell(located.where(exceeds(F.col(CONCENTRATION), self.threshold()) == 1))
-        counted = write("counted", unseen_readings(hot, self.read_near("counted", hot)))
+        counted = write("counted", unseen_readings(hot, self, "counted"))
 
         key = list(self.TABLES["alerts"].key)
         raised = counted.selectExpr(
             *key, "1L AS hotspot_readings", f"{CONCENTRATION} AS peak_concentration", "received_at AS first_received_at"
         )
-        standing = self.read_near("alerts", counted).join(counted.select(key).distinct(), key, "left_semi")
+        standing = self.read_matching("alerts", counted, key)
         cell_days = raised.unionByName(standing).groupBy(key)
         alerts = cell_days.agg(
             F.sum("hotspot_readings").alias("hotspot_readings"),

@@ -31,7 +31,7 @@ def _revise_cell_days(store: IncrementalStore, featured: DataFrame, write: Write
     months of the cells that the load touches are read.
     """
     added = checkpointed(featured.groupBy(*CELL_DAY).agg(F.count("*").alias("gained"), F.sum(CURRENT).alias("day_sum")))
-    nearby = store.read_near("cell_days", added, ROLLING_DAYS).join(added, list(DEGREE_CELL), "left_semi")
+    nearby = store.read_matching("cell_days", added, DEGREE_CELL, ROLLING_DAYS)
     both = nearby.unionByName(added.withColumn("day_count", F.col("gained")), allowMissingColumns=True)
     # One shuffle by cell serves both the sums per day and the window over them.
     by_day = both.repartition(*DEGREE_CELL).groupBy(*CELL_DAY)
@@ -82,7 +82,7 @@ class LiveScores(IncrementalStore):
         "scores": Table(
             f"""reading_id bigint, obs_date date, {double_columns(*DEGREE_CELL, *MEASURES)}, seasonal_index int,
                 {ROLLING_CURRENT} double, cluster_label int, probability double, prediction double""",
-            ("reading_id",),
+            ("reading_id", *DEGREE_CELL),
         ),
     }
 
@@ -96,8 +96,8 @@ class LiveScores(IncrementalStore):
 
     def merge(self, load: DataFrame, write: Write) -> None:
         inputs = ["reading_id", *CELL_DAY, *MEASURES, "seasonal_index"]
-        scored = self.read_near("scores", load, ROLLING_DAYS).select(inputs)
-        unseen = checkpointed(unseen_readings(with_own_features(load).select(inputs), scored))
+        unseen = checkpointed(unseen_readings(with_own_features(load).select(inputs), self, "scores"))
+        scored = self.read_matching("scores", unseen, DEGREE_CELL, ROLLING_DAYS).select(inputs)
         revised = _revise_cell_days(self, unseen, write)
         means = revised.select(*DEGREE_CELL, day_number("obs_date").alias("day_no"), ROLLING_CURRENT)
         readings = scored.unionByName(unseen).withColumn("day_no", day_number("obs_date"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import closing
 from functools import cache
 
 import duckdb
@@ -11,7 +12,7 @@ import pytest
 from driftline.queries.specification import expand
 from driftline.runtime import session_builder
 from driftline.schemas import TABLES
-from tests.support import records
+from tests.support import QueryRunner
 
 
 def pytest_addoption(parser):
@@ -43,7 +44,8 @@ def data_dir(request):
 @pytest.fixture(scope="session")
 def run(spark, data_dir):
     """The rows of a query on the sample data; each query runs once for all tests."""
-    return cache(lambda query: records(query(spark, data_dir)))
+    with closing(QueryRunner(spark, data_dir)) as runner:
+        yield runner
 
 
 @pytest.fixture(scope="session")

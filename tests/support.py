@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import inspect
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +18,37 @@ from driftline.schemas import TABLES
 
 NAN, INF = math.nan, math.inf
 
+
+def queries_of(module):
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return [query for name, query in functions if query.__module__ == module.__name__ and not name.startswith("_")]
+
+
 QUERIES = {
-    name: function
+    query.__name__: query
     for module in (dashboards, fine_grids, ingest, live, models, readings, zones)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+    for query in queries_of(module)
 }
 
 
+class QueryRunner:
+    """Gives the rows of queries on a data folder. Small jobs leave cores idle, so several may be started ahead."""
+
+    def __init__(self, spark, data_dir):
+        self._pool = ThreadPoolExecutor(4)
+        self._submit = cache(lambda query: self._pool.submit(lambda: records(query(spark, data_dir))))
+
+    def start(self, *queries):
+        for query in queries:
+            self._submit(query)
+
+    def __call__(self, query):
+        return self._submit(query).result()
+
+    def close(self):
+        self._pool.shutdown(cancel_futures=True)
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 

@@ -118,7 +118,8 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, job, tmp_pat
     arguments = ("readings-to-risk", "--input", table("sensor_readings"), *SMALL_FOREST)
 
     def finished():
-        return [Output(spark, f"{tmp_path}/{stage}").releases() for stage in ("features", "model", "predictions", "network")]
+        stages = ("features", "model", "predictions", "network")
+        return [Output(spark, f"{tmp_path}/{stage}").releases() for stage in stages]
 
     def write_half_then_stop(release, model, features):
         release.write("predictions", features.limit(1000))

@@ -1,8 +1,10 @@
 """Every query on tables without rows."""
 
+from contextlib import closing
+
 import pytest
 
-from tests.support import QUERIES, data_folder, records
+from tests.support import QUERIES, QueryRunner, data_folder
 
 # The queries that report even on nothing, with the rows that they then give.
 ALWAYS_REPORTED = {
@@ -16,10 +18,12 @@ ALWAYS_REPORTED = {
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return data_folder(tmp_path_factory.mktemp("empty"))
+def run_on_nothing(spark, tmp_path_factory):
+    with closing(QueryRunner(spark, data_folder(tmp_path_factory.mktemp("empty")))) as runner:
+        runner.start(*QUERIES.values())
+        yield runner
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_folder, name):
-    assert len(records(QUERIES[name](spark, empty_folder))) == ALWAYS_REPORTED.get(name, 0)
+def test_query_runs_on_empty_tables(run_on_nothing, name):
+    assert len(run_on_nothing(QUERIES[name])) == ALWAYS_REPORTED.get(name, 0)

@@ -45,7 +45,8 @@ def test_zone_quantile_estimates(run, sql):
 
 def test_coverage_estimates(run, sql):
     expected = sql("""
-        SELECT date_trunc('month', obs_date)::DATE AS month, count(*) AS readings, count(DISTINCT station_id) AS stations,
+        SELECT date_trunc('month', obs_date)::DATE AS month,
+               count(*) AS readings, count(DISTINCT station_id) AS stations,
                list((round_even(latitude * 4, 0), round_even(longitude * 4, 0))) AS cells
         FROM sensor_readings WHERE obs_date IS NOT NULL AND isfinite(latitude + longitude) GROUP BY ALL""")
     months, covered = keyed(run(readings.monthly_coverage_approx), "month_start"), set()
@@ -66,7 +67,8 @@ def test_sample_holds_a_tenth_of_any_group(run, sql):
     for row in distinct:
         for group in ("all", str(row["obs_date"])[:7], row["station_id"], ("ids", row["reading_id"] // 1000)):
             groups[group].append(row["reading_id"] in sample)
-    assert all(abs(sum(kept) - len(kept) / 10) <= 1.5 * len(kept) ** 0.5 for kept in groups.values() if len(kept) >= 500)
+    large = [kept for kept in groups.values() if len(kept) >= 500]
+    assert all(abs(sum(kept) - len(kept) / 10) <= 1.5 * len(kept) ** 0.5 for kept in large)
 
 
 def test_map_samples_list_points_of_their_run(run, sql):

@@ -11,7 +11,12 @@ from driftline.network.paths import betweenness
 from driftline.queries import fine_grids
 from driftline.sources.tables import load_table
 from tests.brute_force import Graph, cell_means, risk_score, tier_of
-from tests.support import assert_same_rows, keyed, records
+from tests.support import assert_same_rows, keyed, queries_of, records
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_queries(run):
+    run.start(*queries_of(fine_grids))
 
 
 @pytest.fixture(scope="module")

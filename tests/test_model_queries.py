@@ -10,7 +10,7 @@ from driftline.models.features import FEATURES
 from driftline.queries import live, models
 from driftline.schemas import CONCENTRATION, POINT_MEASURES
 from tests.brute_force import Graph, cell_means, roc_area, silhouette_scores
-from tests.support import assert_same_rows, column, keyed, matrix
+from tests.support import assert_same_rows, column, keyed, matrix, queries_of
 
 
 def by_id(rows):
@@ -33,6 +33,11 @@ def assert_decided_by_probability(rows):
     assert all(0 <= row["probability"] <= 1 and row["prediction"] == (row["probability"] > 0.5) for row in rows)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def start_queries(run):
+    run.start(live.stream_feed_scoring, *queries_of(models))
+
+
 @pytest.fixture(scope="module")
 def scaled(sql):
     return matrix(by_id(sql("FROM $scaled_features")), *FEATURES)
@@ -185,7 +190,8 @@ def test_readings_to_risk_ranks_zones_over_all_rows(run, sql):
     assert_same_rows(ranked, Graph(cell_means(sql("FROM $filled_readings"))).risk)
     (threshold,) = {row["hotspot_threshold"] for row in rows}
     expected = sql(f"""
-        SELECT printf('%.1f_%.1f', round_even(latitude / 5, 0) * 5 + 0, round_even(longitude / 5, 0) * 5 + 0) AS node_id,
+        SELECT printf('%.1f_%.1f', round_even(latitude / 5, 0) * 5 + 0,
+                                   round_even(longitude / 5, 0) * 5 + 0) AS node_id,
                count(*) AS point_count, avg((microplastic_concentration > '{threshold}')::INTEGER) AS hotspot_ratio
         FROM $filled_readings WHERE microplastic_concentration >= 0 GROUP BY node_id""")
     assert_same_rows(only(rows, *expected[0]), expected)

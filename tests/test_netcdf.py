@@ -52,7 +52,8 @@ def granule(version):
         start += size
     nan = float("nan")
     fixed = struct.pack(">4f", -10.5, 179.5, 180.0, 180.5)
-    steps = struct.pack(">d3h2x3f", 12, 4, -1, -1, 2.5, 1.5, nan) + struct.pack(">d3h2x3f", 744, -1, -1, 0, nan, nan, nan)
+    record = struct.Struct(">d3h2x3f")
+    steps = record.pack(12, 4, -1, -1, 2.5, 1.5, nan) + record.pack(744, -1, -1, 0, nan, nan, nan)
     return header.ljust(header_size, b"\0") + fixed + steps
 
 

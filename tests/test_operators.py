@@ -30,7 +30,8 @@ FEW_EXAMPLES = settings(max_examples=5, deadline=None, derandomize=True, databas
 def test_the_two_grids_treat_halves_differently(spark):
     values = [2.5, -2.5, 7.5, 3.5, 0.5, -0.06, 0.49999999999999994, -179.5, 1e17]
     rows = literal_table(spark, [(value,) for value in values], "x double")
-    found = rows.select(whole_degree("x").alias("a"), cell_centre("x", 5).alias("b")).select("*", cell_label("a", "b", 5))
+    cells = rows.select(whole_degree("x").alias("a"), cell_centre("x", 5).alias("b"))
+    found = cells.select("*", cell_label("a", "b", 5))
     expected = [(half_up(value, 0) + 0.0, float(round(value / 5) * 5)) for value in values]
     assert [tuple(row) for row in found.collect()] == [(a, b, f"{a:.1f}_{b:.1f}") for a, b in expected]
 
@@ -55,7 +56,8 @@ def test_a_large_lookup_splits_hot_keys_and_changes_no_row(spark, many_ranges, m
     joined = lookup.Lookup.measured(table).join(rows, ["k"], how)
     assert_same_rows(records(joined), records(rows.join(table, "k", how)))
     hot_key = 77 if how == "left_anti" else 3
-    assert len({row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.k == hot_key}) > 2
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.k == hot_key}) > 2
 
 
 @pytest.fixture
@@ -69,7 +71,9 @@ def many_ranges(spark):
 def test_rank_equals_a_plain_window_when_a_group_spans_ranges(spark, many_ranges):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id % 40, 0) AS k", "hash(id) % 5 AS score")
     expected = rows.selectExpr(
-        "*", "row_number() OVER (PARTITION BY k ORDER BY score DESC, id) AS place", "count(*) OVER (PARTITION BY k) AS n"
+        "*",
+        "row_number() OVER (PARTITION BY k ORDER BY score DESC, id) AS place",
+        "count(*) OVER (PARTITION BY k) AS n",
     )
     assert_same_rows(records(with_rank(rows, ["k"], [F.desc("score"), "id"], "place", "n")), records(expected))
 
@@ -115,7 +119,8 @@ def test_bounded_sample_caps_each_group_evenly(spark):
 @given(st.lists(st.tuples(st.integers(0, 1), st.none() | st.integers(0, 70), st.floats(-9, 9)), max_size=60))
 def test_daily_rolling_mean(spark, drawn):
     rows = [*drawn, (2, 0, 1.0), (2, 30, 2.0), (2, 30, 2.0), (2, 31, 8.0), (2, None, 64.0)]
-    dated = [(i, k, None if day is None else date(2023, 3, 5) + timedelta(day), v) for i, (k, day, v) in enumerate(rows)]
+    start = date(2023, 3, 5)
+    dated = [(i, k, None if day is None else start + timedelta(day), v) for i, (k, day, v) in enumerate(rows)]
     table = literal_table(spark, dated, "id int, k int, day date, v double")
     found = keyed(records(with_daily_rolling_mean(table, ["k"], "day", "v", 30, "mean")), "id")
     for i, (k, day, _) in enumerate(rows):
@@ -126,7 +131,8 @@ def test_daily_rolling_mean(spark, drawn):
 def test_instant_rolling_mean_includes_both_ends_to_the_microsecond(spark):
     draw, start = random.Random(3), utc("1969-12-31T23:59:30")
     micros = [draw.randrange(0, 200) * 500_000 + draw.choice([0, 0, 1, -1]) for _ in range(400)]
-    rows = [(i, i % 7 // 5, at, draw.choice([None, draw.random()])) for i, at in enumerate(micros)] + [(400, 9, 0, None)]
+    rows = [(i, i % 7 // 5, at, draw.choice([None, draw.random()])) for i, at in enumerate(micros)]
+    rows.append((400, 9, 0, None))
     timed = [(i, k, start + timedelta(microseconds=at), v) for i, k, at, v in rows]
     table = literal_table(spark, timed, "id int, k int, at timestamp, v double")
     found = keyed(records(with_instant_rolling_mean(table, ["k"], "at", "v", 20, "mean", slots=4)), "id")
@@ -139,14 +145,17 @@ def test_instant_rolling_mean_includes_both_ends_to_the_microsecond(spark):
 def test_nearest_site_anywhere_on_the_globe(spark):
     draw = random.Random(5)
     ring = [(40 + 3 * math.sin(i / 20), 179 + 4 * math.cos(i / 20)) for i in range(126)]
-    sites = [(0, 1), (0, -1), (0, 1), (89.9, 720), *ring, *[(draw.uniform(-90, 0), draw.uniform(0, 90)) for _ in range(60)]]
+    scattered = [(draw.uniform(-90, 0), draw.uniform(0, 90)) for _ in range(60)]
+    sites = [(0, 1), (0, -1), (0, 1), (89.9, 720), *ring, *scattered]
     points = [(0, 0), (90, 0), (-90, 17), (40, 179), (40, -180), (-40, -1), *sites[:9]]
     points += [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(300)]
     unusable = [(-1, 91.0, 0.0), (-2, None, 0.0), (-3, 0.0, math.nan), (-4, math.nan, 0.0), (-5, 0.0, math.inf)]
     found = nearest_site(
         literal_table(spark, [(i, *at) for i, at in enumerate(points)], "id int, latitude double, longitude double"),
         ["id"],
-        literal_table(spark, [(i, *at) for i, at in enumerate(sites)] + unusable, "s int, latitude double, longitude double"),
+        literal_table(
+            spark, [(i, *at) for i, at in enumerate(sites)] + unusable, "s int, latitude double, longitude double"
+        ),
         "s",
         "km",
     )
@@ -161,12 +170,17 @@ def test_closest_in_time_near_a_busy_mooring_the_date_line_and_the_pole(spark, c
 
     def around(count, lat, lon, spread):
         return [
-            (draw.randrange(0, 7200, 10), min(lat + draw.uniform(-spread, spread), 90), lon + draw.uniform(-spread, spread))
+            (
+                draw.randrange(0, 7200, 10),
+                min(lat + draw.uniform(-spread, spread), 90),
+                lon + draw.uniform(-spread, spread),
+            )
             for _ in range(count)
         ]
 
     events = around(600, 10, 20, 0.02) + around(30, 0, 180, 1) + around(20, 89.5, 0, 1) + [(0, -50, 0), (0, -60, 0)]
-    probes = around(150, 10, 20, 1) + around(40, 0, -180, 1) + around(20, 89.5, 170, 1) + [(1440, -50, 0), (1441, -60, 0)]
+    probes = around(150, 10, 20, 1) + around(40, 0, -180, 1) + around(20, 89.5, 170, 1)
+    probes += [(1440, -50, 0), (1441, -60, 0)]
 
     def table(rows, key):
         timed = [(i, start + timedelta(minutes=minute), lat, lon) for i, (minute, lat, lon) in enumerate(rows)]

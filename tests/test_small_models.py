@@ -16,7 +16,8 @@ SETTINGS = ModelSettings(forest=ForestSettings(trees=3, depth=3))
 
 
 def reading(i, month=1, **values):
-    return {"reading_id": i, "obs_date": date(2023, month, 1), "salinity": 0.1, "microplastic_concentration": 1.0} | values
+    constant = {"salinity": 0.1, "microplastic_concentration": 1.0}
+    return {"reading_id": i, "obs_date": date(2023, month, 1)} | constant | values
 
 
 def features_of(spark, rows):
@@ -24,7 +25,8 @@ def features_of(spark, rows):
 
 
 def test_a_saved_model_scores_the_same_and_ignores_concentration_and_place(spark, tmp_path):
-    features = features_of(spark, [reading(i, wind_speed=i % 40, microplastic_concentration=i % 40) for i in range(200)])
+    windy = [reading(i, wind_speed=i % 40, microplastic_concentration=i % 40) for i in range(200)]
+    features = features_of(spark, windy)
     model = HotspotModel.fit(features, 29.0, SETTINGS)
     model.save(spark, f"{tmp_path}/model")
     loaded = HotspotModel.load(spark, f"{tmp_path}/model")
@@ -52,7 +54,8 @@ def test_nothing_is_predicted_without_training_rows(spark):
     assert validation.score_time_split(validation.split_by_time(features), SETTINGS).isEmpty()
     one_cell = validation.cross_validate_by_cell(features, folds=2, settings=SETTINGS)
     assert [(row.probability, row.prediction) for row in one_cell.collect()] == [(None, None)] * 2
-    assert [row.probability for row in forecast_next_month(frame(spark, "sensor_readings", late)).collect()] == [None] * 2
+    forecast = forecast_next_month(frame(spark, "sensor_readings", late))
+    assert [row.probability for row in forecast.collect()] == [None] * 2
 
 
 def test_silhouettes_of_degenerate_runs(spark):
@@ -68,4 +71,5 @@ def test_silhouettes_of_degenerate_runs(spark):
     ]
     found = keyed(records(evaluation.silhouettes(frame(spark, "scored_points", points))), "run_id", "cluster_label")
     scores = {key: row["cluster_score"] for key, row in found.items()}
-    assert scores == {(1, 0): None, (2, 0): 0, (2, 1): 0, (2, 2): 0, (3, 0): pytest.approx((8 / 9 + 3 / 4) / 2), (3, 1): 0}
+    apart = pytest.approx((8 / 9 + 3 / 4) / 2)
+    assert scores == {(1, 0): None, (2, 0): 0, (2, 1): 0, (2, 2): 0, (3, 0): apart, (3, 1): 0}

@@ -11,6 +11,7 @@ from driftline.sources import buoys, csv_files, exports, satellite, trawls
 from tests.support import INF, NAN, frame, keyed, records, utc
 
 GOOD_LINE = "2023-02-28,1,2,3,4,5,6,7,8,9,10,11"
+BAD_NUMBERS = ("nan", "-NaN", "Infinity", "1d", "0x1", "1e", ".", "1 1", "١", "1\n")
 LINES = {
     GOOD_LINE: "accepted",
     " 2024-02-29\t, +1. ,-.5,1e3,NaN,,6,7,8,9,10,11\r": "accepted",
@@ -25,7 +26,7 @@ LINES = {
     "2023-02-29,x,2,3,4,5,6,7,8,9,10,11": "bad_date",
     "2023-2-8,1,2,3,4,5,6,7,8,9,10,11": "bad_date",
     "0000-01-01,1,2,3,4,5,6,7,8,9,10,11": "bad_date",
-    **{GOOD_LINE[:-2] + bad: "bad_number" for bad in ("nan", "-NaN", "Infinity", "1d", "0x1", "1e", ".", "1 1", "١", "1\n")},
+    **{GOOD_LINE[:-2] + bad: "bad_number" for bad in BAD_NUMBERS},
 }
 
 
@@ -76,7 +77,8 @@ def standardised(spark, column, texts):
 
 def test_archive_times(spark):
     noon = ["2023-03-08T12:00:00Z", " 2023-03-08t17:30:00+05:30 ", "2023-03-08 12:00", "202303081200"]
-    impossible = ["2023-02-30 12:00", "202303082400", "2023-03-08T12:00:00", "2023-03-08 12:00:00", "no clock", "", None]
+    impossible = ["2023-02-30 12:00", "202303082400", "2023-03-08T12:00:00", "2023-03-08 12:00:00"]
+    impossible += ["no clock", "", None]
     found = standardised(spark, "time_text", noon + impossible)
     assert [found[text]["observed_at"] for text in noon + impossible] == [utc("2023-03-08T12:00")] * 4 + [None] * 7
     assert not any(row["is_valid"] for row in found.values())
@@ -85,7 +87,8 @@ def test_archive_times(spark):
 def test_archive_coordinates(spark):
     expected = dict.fromkeys(["-143.460", "216.540", " 143.46 w ", "143°27.6'W", "216.54E"], pytest.approx(-143.46))
     expected |= {"180": -180, "360": 0, "+.5": 0.5, "0°30' W": -0.5}
-    expected |= dict.fromkeys(["-181", "361", "-10W", "+10E", "10N", "10,5W", "10°60'E", "1.5°3'E", "10°3'", "1  E", "1e1"])
+    expected |= dict.fromkeys(["-181", "361", "-10W", "+10E", "10N", "10,5W"])
+    expected |= dict.fromkeys(["10°60'E", "1.5°3'E", "10°3'", "1  E", "1e1"])
     found = standardised(spark, "longitude_text", expected)
     assert {text: row["longitude"] for text, row in found.items()} == expected
 
@@ -105,7 +108,7 @@ def test_a_rejected_correction_does_not_replace_a_good_report(spark):
 
 
 def test_pixels_of_short_long_and_missing_lists(spark):
-    tile = {"tile_id": 1, "obs_date": date(2023, 1, 1), "south_lat": -2, "west_lon": 358, "produced_at": utc("2023-01-02")}
+    tile = {"tile_id": 1, "obs_date": date(2023, 1, 1), "south_lat": -2, "west_lon": 358}
     lists = {"current_east": [1500, None, -32768], "wave_height": [-32768] * 63 + [20, 30]}
     pixels = satellite.latest_pixels(frame(spark, "satellite_tiles", [tile | lists])).drop("tile_id", "obs_date")
     assert sorted(map(tuple, pixels.collect())) == [
@@ -125,7 +128,7 @@ def test_features_are_rejected_with_a_reason(spark):
         feature("LineString", [[180, -90, "deep"], [999, 999]]): None,
         **dict.fromkeys([None, "", feature()[:-1], feature() + "}", feature() * 2, f"[{feature()}]"], "unreadable"),
         feature().replace('"', "'"): "unreadable",
-        **{feature(coordinates=bad): "bad_geometry" for bad in ([0, 91], ["1", "2"], [True, 1], [1], [[1, 2]], "[1,2]")},
+        **{feature("Point", bad): "bad_geometry" for bad in ([0, 91], ["1", "2"], [True, 1], [1], [[1, 2]], "[1,2]")},
         **{feature(kind, [[1, 2]]): "bad_geometry" for kind in ("MultiPoint", "linestring", None)},
         **{feature(sampled_at=bad): "bad_time" for bad in ("2023-06-31T00:00:00Z", "2023-06-01T00:00:00", 5, None)},
         **{feature(concentration=bad): "bad_concentration" for bad in ("1.5", "NaN", "Infinity", -1, None, [1], True)},
@@ -141,7 +144,8 @@ def test_features_are_rejected_with_a_reason(spark):
 def parsed_exports(spark):
     texts = [
         """ {"metrics": {"rf_accuracy": "0.5", "silhouette_score": 0, "hotspot_threshold": {"a": [1]},
-                         "feature_importances": {"cluster": 0.9, "b": 0.2, "a": 0.2, "Wind_Speed": 0.5, "Wind_Speed": "x",
+                         "feature_importances": {"cluster": 0.9, "b": 0.2, "a": 0.2,
+                                                 "Wind_Speed": 0.5, "Wind_Speed": "x",
                                                  "cluster": 1e-1, "text": "0.7", "none": null}},
              "points": [{"Latitude": 1, "latitude": 2, "Longitude": "3", "cluster": 1.5, "Hotspot": 1},
                         null, 7, {"Latitude": {"deep": [1]}, "Longitude": -4.5, "cluster": 3, "Hotspot": true}]}\n""",
@@ -156,7 +160,8 @@ def parsed_exports(spark):
 
 
 def test_points_keep_their_place_and_lose_only_wrong_values(parsed_exports):
-    points = exports.export_points(parsed_exports).select("point_no", "latitude", "longitude", "cluster_label", "hotspot")
+    kept = ["point_no", "latitude", "longitude", "cluster_label", "hotspot"]
+    points = exports.export_points(parsed_exports).select(kept)
     assert sorted(map(tuple, points.collect())) == [
         (1, 1.0, None, None, 1),
         (2, None, None, None, None),

@@ -5,8 +5,15 @@ import pytest
 from driftline.queries.specification import specified_names
 from tests.support import QUERIES, assert_same_rows
 
+SPECIFIED = [name for name in specified_names() if name in QUERIES]
 
-@pytest.mark.parametrize("name", [name for name in specified_names() if name in QUERIES])
+
+@pytest.fixture(scope="module", autouse=True)
+def start_queries(run):
+    run.start(*[QUERIES[name] for name in SPECIFIED])
+
+
+@pytest.mark.parametrize("name", SPECIFIED)
 def test_query_equals_its_specification(run, sql, name):
     actual, expected = run(QUERIES[name]), sql(f"FROM ${name}")
     assert list(actual[0]) == list(expected[0])

@@ -32,13 +32,17 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
 
 
 def report(report_id, day, received_day, **values):
-    times = {"observed_at": utc("2023-01-30T23:30") + timedelta(day), "received_at": utc("2023-03-01") + timedelta(received_day)}
+    times = {
+        "observed_at": utc("2023-01-30T23:30") + timedelta(day),
+        "received_at": utc("2023-03-01") + timedelta(received_day),
+    }
     return {"report_id": report_id, "buoy_id": 1, "latitude": 1.0, "longitude": 2.0} | times | values
 
 
 def test_buoy_loads_give_the_same_table_in_any_order(spark, tmp_path):
-    first = [report(1, 0, 0, salinity=1.0), report(4, 1, 5, salinity=4.0), report(6, 2, 0), report(7, 3, 0, latitude=99.0)]
-    second = [report(2, 0, 0), report(5, 1, 1, salinity=5.0), report(6, 2, 0), report(7, 3, 0, latitude=99.0)]
+    in_both = [report(6, 2, 0), report(7, 3, 0, latitude=99.0)]
+    first = [report(1, 0, 0, salinity=1.0), report(4, 1, 5, salinity=4.0), *in_both]
+    second = [report(2, 0, 0), report(5, 1, 1, salinity=5.0), *in_both]
     expected = records(buoys.latest_reports(frame(spark, "buoy_reports", first + second)))
     for name, loads in (("forward", (first, second)), ("backward", (second, first))):
         store = BuoyObservations(spark, f"{tmp_path}/{name}")

@@ -57,7 +57,7 @@ def run_with_stops(spark, folder, table, rows, store):
             finish(*arguments)
             raise OSError("stopped for the test")
 
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the"):
             patch.setattr(store, step, finish_then_stop)
             catch_up(stream, store)
     catch_up(stream, store)
@@ -117,7 +117,8 @@ def test_alerts_count_copies_once(spark, tmp_path):
     store.fix_threshold(readings)
     store.fix_threshold(readings.limit(0))
     run_with_stops(spark, tmp_path / "in", "sensor_readings", READINGS, store)
-    hot = readings.dropna(subset=["obs_date", "latitude"]).where(F.col("microplastic_concentration") > store.threshold())
+    located = readings.dropna(subset=["obs_date", "latitude"])
+    hot = located.where(F.col("microplastic_concentration") > store.threshold())
     expected = hot.groupBy(F.round("latitude").alias("grid_lat"), "obs_date").agg(
         F.count_distinct("reading_id").alias("hotspot_readings"),
         F.max("microplastic_concentration").alias("peak_concentration"),

@@ -3,15 +3,21 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 
 from driftline.queries import dashboards, zones
 from tests.brute_force import Graph, cell_means, half_up, name_of
-from tests.support import assert_same_rows, keyed
+from tests.support import assert_same_rows, keyed, queries_of
 
 URGENT = ("Critical", "High")
+NETWORK_JOBS = [query for query in queries_of(dashboards) if "network" in query.__name__]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_queries(run):
+    run.start(*NETWORK_JOBS, *queries_of(zones))
 
 
 @pytest.fixture(scope="module")
@@ -154,8 +160,8 @@ def test_alert_table(run, graph, nodes, communities):
 def test_hop_distribution(run, graph):
     counts = graph.hop_counts
     expected = [
-        {"hops": hops, "pair_count": pairs, "cumulative_share": sum(counts[h] for h in range(hops + 1)) / counts.total()}
-        for hops, pairs in counts.items()
+        {"hops": hops, "pair_count": counts[hops], "cumulative_share": so_far / counts.total()}
+        for hops, so_far in zip(counts, accumulate(counts.values()), strict=True)
     ]
     assert_same_rows(run(zones.zone_hop_distribution), expected)
 
