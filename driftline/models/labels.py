@@ -6,19 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.numbers import zero_filled
-from driftline.operators.quantiles import exact_quantile
+from driftline.operators.quantiles import estimated_quantiles, exact_quantile
 from driftline.schemas import CONCENTRATION
 
 HOTSPOT_QUANTILE = 0.75
 
-# A rank error of at most 0.1%.
-ESTIMATE_ACCURACY = 1_000
-
 
 def estimated_threshold(readings: DataFrame) -> float | None:
     """The hotspot threshold from a one-pass sketch, with missing concentrations as 0; None without readings."""
-    estimate = F.percentile_approx(CONCENTRATION, HOTSPOT_QUANTILE, ESTIMATE_ACCURACY)
-    return zero_filled(readings, [CONCENTRATION]).agg(estimate).first()[0]
+    estimates = estimated_quantiles(zero_filled(readings, [CONCENTRATION]), CONCENTRATION, [HOTSPOT_QUANTILE])
+    return estimates[0] if estimates else None
 
 
 def exact_threshold(readings: DataFrame) -> float | None:

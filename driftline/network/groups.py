@@ -7,9 +7,11 @@ link crosses a tile border.
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict, deque
 from collections.abc import Callable
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,29 +26,55 @@ from driftline.runtime import checkpointed
 
 # Odd, so that the widened tiles stay centred on the origin and all end up in tile (0, 0).
 _TILE_GROWTH = 15
-_SEED = 42
 
-# Groups a tile's nodes given its inner arcs (tails, heads, weights), node strengths and the network's total strength.
-_Grouping = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float], np.ndarray]
+# On few nodes, one unlucky merge costs much modularity. A network that would fill at most this share of a tile is
+# therefore not cut, and a tile of few nodes is solved in several orders.
+_UNCUT_SHARE = 1 / 16
+_FEW_NODES = 100
+_SEEDS = (42, 43, 44, 45)
 
 
-def _connected(tails: np.ndarray, heads: np.ndarray, _: np.ndarray, strength: np.ndarray, __: float) -> np.ndarray:
+class _Patch(NamedTuple):
+    """The arcs among some nodes, the nodes' strengths in the whole network, and that network's total strength."""
+
+    tails: np.ndarray
+    heads: np.ndarray
+    weights: np.ndarray
+    strength: np.ndarray
+    total: float
+
+    def merged(self, labels: np.ndarray) -> _Patch:
+        """The patch in which the nodes with equal labels have become one."""
+        between = labels[self.tails] != labels[self.heads]
+        tails, heads = labels[self.tails[between]], labels[self.heads[between]]
+        return _Patch(tails, heads, self.weights[between], np.bincount(labels, self.strength), self.total)
+
+    def modularity_cost(self) -> float:
+        """What is lost from the greatest possible modularity if each node is a community, times the total strength."""
+        return self.weights.sum() + (self.strength**2).sum() / self.total
+
+
+_Grouping = Callable[[_Patch], np.ndarray]
+
+
+def _connected(patch: _Patch) -> np.ndarray:
     """Components by hooking each root to its smallest neighbouring root and jumping pointers."""
-    root = np.arange(len(strength))
-    while (root[tails] != root[heads]).any():
-        np.minimum.at(root, root[tails], root[heads])
+    root = np.arange(len(patch.strength))
+    while (root[patch.tails] != root[patch.heads]).any():
+        np.minimum.at(root, root[patch.tails], root[patch.heads])
         while (root != root[root]).any():
             root = root[root]
     return root
 
 
-def _move_nodes(
-    neighbours: list[dict[int, float]], strength: np.ndarray, total: float, start: np.ndarray
-) -> np.ndarray:
+def _move_nodes(patch: _Patch, start: np.ndarray, order: random.Random) -> np.ndarray:
     """Move single nodes to the neighbouring community that gains most modularity until none gains."""
-    community, own = start.tolist(), strength.tolist()
-    held = np.bincount(start, strength, len(start)).tolist()
-    queue = deque(np.random.default_rng(_SEED).permutation(len(start)).tolist())
+    neighbours = [defaultdict(float) for _ in start]
+    for tail, head, weight in zip(patch.tails.tolist(), patch.heads.tolist(), patch.weights.tolist(), strict=True):
+        neighbours[tail][head] += weight
+    community, own = start.tolist(), patch.strength.tolist()
+    held = np.bincount(start, patch.strength, len(start)).tolist()
+    queue = deque(order.sample(range(len(start)), len(start)))
     queued = set(queue)
     while queue:
         node = queue.popleft()
@@ -57,7 +85,7 @@ def _move_nodes(
         linked = defaultdict(float, {current: 1e-9 * own[node]})
         for other, weight in neighbours[node].items():
             linked[community[other]] += weight
-        gains = {label: weight - own[node] * held[label] / total for label, weight in linked.items()}
+        gains = {label: weight - own[node] * held[label] / patch.total for label, weight in linked.items()}
         best = community[node] = max(gains, key=gains.get)
         held[best] += own[node]
         if best != current:
@@ -67,21 +95,20 @@ def _move_nodes(
     return np.unique(community, return_inverse=True)[1]
 
 
-def _louvain(
-    tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, strength: np.ndarray, total: float
-) -> np.ndarray:
+def _louvain(patch: _Patch, order: random.Random) -> np.ndarray:
     """The Louvain method (Blondel et al., 2008), refined again on the way back from each coarser level."""
-    if not 0 < total < np.inf:
-        return _connected(tails, heads, weights, strength, total)
-    neighbours = [defaultdict(float) for _ in strength]
-    for tail, head, weight in zip(tails.tolist(), heads.tolist(), weights.tolist(), strict=True):
-        neighbours[tail][head] += weight
-    fine = _move_nodes(neighbours, strength, total, np.arange(len(strength)))
-    if fine.max() + 1 == len(strength):
+    fine = _move_nodes(patch, np.arange(len(patch.strength)), order)
+    if fine.max() + 1 == len(fine):
         return fine
-    between = fine[tails] != fine[heads]
-    coarse = _louvain(fine[tails[between]], fine[heads[between]], weights[between], np.bincount(fine, strength), total)
-    return _move_nodes(neighbours, strength, total, coarse[fine])
+    return _move_nodes(patch, _louvain(patch.merged(fine), order)[fine], order)
+
+
+def _modular(patch: _Patch) -> np.ndarray:
+    if not 0 < patch.total < np.inf:
+        return _connected(patch)
+    seeds = _SEEDS if len(patch.strength) <= _FEW_NODES else _SEEDS[:1]
+    attempts = [_louvain(patch, random.Random(seed)) for seed in seeds]
+    return min(attempts, key=lambda labels: patch.merged(labels).modularity_cost())
 
 
 def _group_tile(grouping: _Grouping) -> Callable[[pa.Table], pa.Table]:
@@ -92,8 +119,8 @@ def _group_tile(grouping: _Grouping) -> Callable[[pa.Table], pa.Table]:
         ids, tails = np.unique(src, return_inverse=True)
         heads, in_tile = locate(ids, dst)
         inner = in_tile & (src != dst)
-        strength = np.bincount(tails, weights)
-        labels = grouping(tails[inner], heads[inner], weights[inner], strength, tile["total"][0].as_py())
+        strength, total = np.bincount(tails, weights), tile["total"][0].as_py()
+        labels = grouping(_Patch(tails[inner], heads[inner], weights[inner], strength, total))
         _, earliest, members = np.unique(labels, return_index=True, return_inverse=True)
         return pa.table({"id": ids, "leader": ids[earliest[members]], "at_border": np.bincount(tails, ~in_tile) > 0})
 
@@ -111,8 +138,11 @@ def _contracted(arcs: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _grouped(network: Network, grouping: _Grouping, name: str, tile_cells: int) -> DataFrame:
-    tiled = network.arcs().withColumns(tile_of("source_lat", "source_lon", tile_cells * network.settings.cell_size))
-    arcs = network.with_totals(tiled.select(*TILE, "src", "dst", "weight"), "sum(strength) AS total")
+    is_cut = f"count(*) > {_UNCUT_SHARE * tile_cells**2} AS is_cut"
+    tiles = tile_of("source_lat", "source_lon", tile_cells * network.settings.cell_size)
+    weighed = network.with_totals(network.arcs(), "sum(strength) AS total", is_cut)
+    tiled = weighed.withColumns({axis: F.when(F.col("is_cut"), tile).otherwise(0) for axis, tile in tiles.items()})
+    arcs = tiled.select(*TILE, "src", "dst", "weight", "total")
     members = network.nodes.withColumn(name, F.col("id"))
     while True:
         leaders = checkpointed(per_tile(arcs, _group_tile(grouping), "id long, leader long, at_border boolean"))
@@ -134,7 +164,7 @@ def communities(network: Network, *, tile_cells: int = TILE_CELLS) -> DataFrame:
     Tiles weigh every merge by the modularity of the whole network. A network without any weight falls back to its
     connected components.
     """
-    return _grouped(network, _louvain, "community", tile_cells)
+    return _grouped(network, _modular, "community", tile_cells)
 
 
 def with_group_names(members: DataFrame, name: str) -> DataFrame:

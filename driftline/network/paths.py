@@ -16,7 +16,6 @@ from driftline.functions.grid import block_of
 from driftline.network import join_searches, task_searches
 from driftline.network.graph import Network
 from driftline.network.groups import connected_components
-from driftline.operators.latest import latest_per_key
 from driftline.operators.lookup import Lookup
 from driftline.operators.ranking import with_rank
 from driftline.runtime import checkpointed, concurrently, union_all
@@ -82,8 +81,8 @@ def betweenness(network: Network, pivots: int | None = None, *, max_task_arcs: i
 
 
 def _pairs_by_hops(members: DataFrame, parts: DataFrame, pivots: int | None, max_task_arcs: int) -> DataFrame:
-    ranked = parts.withColumn("earliness", -F.col("part"))
-    largest = checkpointed(latest_per_key(ranked, ["network"], ["node_count", "earliness"]))
+    chosen = parts.groupBy("network").agg(F.expr("min_by(struct(*), struct(-node_count, part)) AS largest"))
+    largest = checkpointed(chosen.select("largest.*"))
     sources = _mark_sources(members, pivots)
     found = _search(sources, largest, task_searches.hop_counts, join_searches.hop_counts, max_task_arcs)
     by_hops = found.where("hops > 0").join(largest, "part").groupBy("network", F.expr("int(hops) AS hops"))

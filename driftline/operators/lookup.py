@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from driftline.runtime import checkpointed
 
-# A lookup table with at most this many values (rows times columns), about 50 MB in memory, is broadcast.
-BROADCAST_VALUES = 3_000_000
+# A lookup table with at most this many values (rows times columns), about 150 MB in memory, is broadcast.
+BROADCAST_VALUES = 10_000_000
 
 # Beyond that, a key is split into parts of about this many rows.
 ROWS_PER_SALT = 250_000
@@ -33,17 +33,19 @@ class Lookup:
         stored = checkpointed(table)
         return cls(stored, stored.count())
 
-    def join(self, rows: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, key: Sequence[str], how: str = "inner", *, counted_in: str = "") -> DataFrame:
         """``rows.join(table, key, how)`` for inner and left joins, with no key's rows in a single task.
 
         A small table is broadcast, so the rows stay where they are. With a large one, the rows of each hot key are
-        spread over several salts, and only those keys' entries are copied to every salt.
+        spread over several salts, and only those keys' entries are copied to every salt. If the table already
+        knows how many rows have each key, naming that column as ``counted_in`` saves a pass over the rows.
         """
         key = list(key)
         if self.max_rows * len(self.table.columns) <= BROADCAST_VALUES:
             return rows.join(F.broadcast(self.table), key, how)
 
-        hottest = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
+        counts = self.table.selectExpr(*key, f"{counted_in} AS count") if counted_in else rows.groupBy(key).count()
+        hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
         hot = checkpointed(hottest.limit(_SALTED_KEYS).selectExpr(*key, f"ceil(count / {ROWS_PER_SALT}) AS salts"))
 
         def salted(side: DataFrame, salt: str) -> DataFrame:

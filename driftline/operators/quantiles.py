@@ -7,9 +7,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,55 +15,60 @@ from pyspark.sql import functions as F
 from driftline.operators.lookup import Lookup
 from driftline.operators.ranking import running_total
 
-SKETCH_ACCURACY = 10_000
+# Rank errors of the sketches. That of a whole table is merged in a tree and can be fine. A group's is merged by one
+# task from a piece per input split, so it is kept to a few kilobytes.
+TABLE_RANK_ERROR = 0.001
+GROUP_RANK_ERROR = 0.005
 
-# Twice the sketch's rank error, plus one position in any group of SKETCH_ACCURACY rows or more.
-_MARGIN = 3 / SKETCH_ACCURACY
+# Smaller groups are not worth a sketch.
+_SKETCHED_GROUP_ROWS = 10_000
 
 
-def _band_edges(name: str, shares: Sequence[float]) -> Column:
-    edges = [min(max(share + side * _MARGIN, 0.0), 1.0) for share in sorted(shares) for side in (-1, 1)]
-    return F.percentile_approx(name, edges, SKETCH_ACCURACY)
+def estimated_quantiles(rows: DataFrame, name: str, shares: Sequence[float]) -> list[float]:
+    """Values of the column within ``TABLE_RANK_ERROR`` of each share, from one pass; none if it has no values."""
+    return rows.approxQuantile(name, list(shares), TABLE_RANK_ERROR)
+
+
+def group_quantiles(name: str, shares: Sequence[float]) -> Column:
+    """An aggregate that lists values of the group within ``GROUP_RANK_ERROR`` of each share."""
+    return F.percentile_approx(name, list(shares), round(1 / GROUP_RANK_ERROR))
+
+
+def _band_edges(shares: Sequence[float], rank_error: float) -> list[float]:
+    return [min(max(share + side * 2 * rank_error, 0.0), 1.0) for share in sorted(shares) for side in (-1, 1)]
 
 
 def exact_quantile(rows: DataFrame, name: str, share: float) -> float | None:
     """The smallest value with at least ``share`` of the values at or below it; None if there are none."""
-    values = rows.select(F.col(name).alias("value")).where("value IS NOT NULL")
-    count, band = values.agg(F.count("*"), _band_edges("value", [share])).first()
-    if count == 0:
-        return None
-    low, high = band
+    values = rows.select(F.col(name).alias("value")).dropna()
+    low, high = estimated_quantiles(values, "value", _band_edges([share], TABLE_RANK_ERROR)) or (None, None)
     if low == high:
         return low
     clamped = F.least(F.greatest("value", F.lit(low)), F.lit(high)).alias("value")
     tallies = values.groupBy(clamped).count().withColumn("column_name", F.lit(name))
     ascending = running_total(tallies, ["column_name"], ["value"], F.col("count"))
-    position = math.ceil(Fraction(str(share)) * count)
-    return ascending.where(F.col("running_total") >= position).agg(F.min("value")).first()[0]
+    return ascending.where(f"running_total >= {share}BD * group_total").agg(F.min("value")).first()[0]
 
 
 def interpolated_percentiles(
     rows: DataFrame, groups: Sequence[str], name: str, shares: Mapping[str, float]
 ) -> DataFrame:
     """Per group, one column for each entry of ``shares``: the percentile at position ``share * (n - 1)``."""
-    values = rows.select(*groups, F.col(name).alias("value")).where("value IS NOT NULL")
-    large = Lookup.measured(values.groupBy(*groups).count().where(F.col("count") >= SKETCH_ACCURACY))
+    values = rows.select(*groups, F.col(name).alias("value")).dropna(subset="value")
+    large = Lookup.measured(values.groupBy(*groups).count().where(F.col("count") >= _SKETCHED_GROUP_ROWS))
     if large.max_rows:
+        edges = _band_edges(list(shares.values()), GROUP_RANK_ERROR)
         sketched = large.join(values, groups, "left_semi").groupBy(*groups)
-        bands = Lookup(sketched.agg(_band_edges("value", list(shares.values())).alias("edges")), large.max_rows)
-        lows = range(0, 2 * len(shares), 2)
-        into_band = [f"WHEN value <= edges[{low + 1}] THEN greatest(value, edges[{low}])" for low in lows]
+        bands = Lookup.measured(sketched.agg(group_quantiles("value", edges).alias("edges")))
+        into_band = [f"WHEN value <= edges[{i + 1}] THEN greatest(value, edges[{i}])" for i in range(0, len(edges), 2)]
         moved = F.expr(f"CASE {' '.join(into_band)} ELSE coalesce(array_max(edges), value) END")
         values = bands.join(values, groups, "left").withColumn("value", moved)
 
     ascending = running_total(values.groupBy(*groups, "value").count(), groups, ["value"], F.col("count"))
 
     def percentile(share: float) -> Column:
-        position = (F.col("group_total") - 1) * share
-        below, above = (
-            F.min(F.when(F.col("running_total") > index, F.col("value")))
-            for index in (F.floor(position), F.ceil(position))
-        )
-        return below + (above - below) * F.max(position - F.floor(position))
+        position = f"((group_total - 1) * {share}D)"
+        below, above = (f"min(if(running_total > {side}({position}), value, NULL))" for side in ("floor", "ceil"))
+        return F.expr(f"{below} + ({above} - {below}) * max({position} % 1)")
 
     return ascending.groupBy(*groups).agg(*[percentile(share).alias(alias) for alias, share in shares.items()])

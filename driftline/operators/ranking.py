@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftline.runtime import checkpointed
+from driftline.runtime import checkpointed, task_slots
 
 
 def running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weight: Column) -> DataFrame:
@@ -39,8 +39,7 @@ def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | s
 
 def first_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group. Salted parts of a group are cut down first, in separate tasks."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kept = rows.withColumn("salt", F.pmod(F.xxhash64(*order), F.lit(salts)))
+    kept = rows.withColumn("salt", F.pmod(F.xxhash64(*order), F.lit(task_slots(rows.sparkSession))))
     for part in ([*groups, "salt"], groups):
         place = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
         kept = kept.withColumn("place", place).where(F.col("place") <= limit)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.times import MICROS_PER_SECOND, time_slot
 from driftline.operators.lookup import Lookup
-from driftline.runtime import checkpointed
+from driftline.runtime import staged
 
 # Further from any date than a window reaches, so that undated rows average only among themselves.
 _UNDATED = -(2**40)
@@ -48,8 +48,9 @@ def with_daily_rolling_mean(
     )
     frame = trailing_days(groups, "day_no", days)
     mean = F.try_divide(F.sum("day_sum").over(frame), F.sum("day_count").over(frame))
-    means = daily.select(*groups, "day_no", mean.alias(alias))
-    joined = Lookup.measured(means).join(rows.withColumn("day_no", day_number(date)), [*groups, "day_no"], "left")
+    means = Lookup.measured(daily.select(*groups, "day_no", "day_count", mean.alias(alias)))
+    numbered = rows.withColumn("day_no", day_number(date))
+    joined = means.join(numbered, [*groups, "day_no"], "left", counted_in="day_count")
     return joined.select(*rows.columns, alias)
 
 
@@ -73,7 +74,7 @@ def with_instant_rolling_mean(
     span = seconds * MICROS_PER_SECOND
     if slots < 2 or span % slots:
         raise ValueError("The window must divide into two or more equal slots")
-    timed = checkpointed(rows.withColumn("micros", F.unix_micros(instant)))
+    timed = staged(rows.withColumn("micros", F.unix_micros(instant)))
     instants = timed.groupBy(*groups, "micros").agg(
         F.coalesce(F.sum(value), F.lit(0.0)).alias("total"), F.count(value).alias("values")
     )

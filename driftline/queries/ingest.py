@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftline.plans import ingest
 from driftline.plans.loads import BuoyHistory, BuoyObservations, SatellitePixels, UploadedReadings
-from driftline.runtime import checkpointed, scratch_path
+from driftline.runtime import scratch_path, staged
 from driftline.schemas import POSITION
 from driftline.sources import buoys, csv_files, fusion, trawls
 from driftline.sources.releases import MONTH
@@ -105,11 +105,11 @@ def trawl_buoy_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_to_coast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest shoreline vertex of every buoy observation."""
-    positions = checkpointed(_observations(spark, data_dir).select("report_id", *POSITION))
+    positions = staged(_observations(spark, data_dir).select("report_id", *POSITION))
     return fusion.nearest_coast(positions, ["report_id"], load_table(spark, data_dir, "coast_points"))
 
 
 def nearest_river_mouth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest river mouth of every expedition sample, with its discharge."""
-    positions = checkpointed(_samples(spark, data_dir).select("sample_id", *POSITION))
+    positions = staged(_samples(spark, data_dir).select("sample_id", *POSITION))
     return fusion.nearest_river(positions, ["sample_id"], load_table(spark, data_dir, "river_mouths"))

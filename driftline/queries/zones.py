@@ -12,7 +12,7 @@ from driftline.network.pagerank import converged_pagerank
 from driftline.network.results import analyse, with_communities
 from driftline.network.routes import plan_routes
 from driftline.operators.ranking import with_rank
-from driftline.reports import network_views
+from driftline.reports import insights, network_views
 from driftline.runtime import checkpointed, concurrently
 from driftline.sources.tables import load_table
 
@@ -29,6 +29,12 @@ def _published_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.published(risk.spread_risk(_network(spark, data_dir)))
 
 
+def _risk_with_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    network = _network(spark, data_dir)
+    ranked, members = concurrently(spark, lambda: checkpointed(risk.spread_risk(network)), lambda: communities(network))
+    return with_communities(ranked, members)
+
+
 def zone_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored points aggregated into zones, the nodes of the network."""
     return cells.with_node_id(_zones(spark, data_dir), cells.ZONE_SIZE)
@@ -134,6 +140,14 @@ def tier_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty riskiest Critical and High zones, formatted for operators."""
-    network = _network(spark, data_dir)
-    ranked, members = concurrently(spark, lambda: checkpointed(risk.spread_risk(network)), lambda: communities(network))
-    return network_views.alerts(risk.published(with_communities(ranked, members)))
+    return network_views.alerts(risk.published(_risk_with_communities(spark, data_dir)))
+
+
+def zone_community_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The communities of the zone network, described as candidates for management zones."""
+    return insights.community_profiles(_risk_with_communities(spark, data_dir))
+
+
+def underrated_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that are urgent because of their place in the network, not their own concentration."""
+    return insights.underrated_zones(checkpointed(risk.spread_risk(_network(spark, data_dir))))

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from driftline.functions.numbers import all_finite, finite_or_null
 from driftline.models.features import with_own_features
-from driftline.models.labels import ESTIMATE_ACCURACY, HOTSPOT_QUANTILE, exact_threshold, with_hotspot
+from driftline.models.labels import HOTSPOT_QUANTILE, exact_threshold, with_hotspot
 from driftline.network.cells import CELL, FINE_SIZE, ZONE_SIZE, with_cell
-from driftline.operators.quantiles import interpolated_percentiles
+from driftline.operators.quantiles import group_quantiles, interpolated_percentiles
 from driftline.runtime import concurrently
 from driftline.schemas import CONCENTRATION, POSITION, READING_NUMBERS
 
 # 2 ** 15 registers give distinct counts a standard error of 0.6%.
 _SKETCH_BITS = 15
+_SKETCH_SALTS = 256
 
 
 def quality_profile(readings: DataFrame, names: Sequence[str] = READING_NUMBERS) -> DataFrame:
@@ -61,7 +62,7 @@ def seasonal_profile(readings: DataFrame) -> DataFrame:
 def zone_quantiles(readings: DataFrame) -> DataFrame:
     """Per zone, the median and a local hotspot threshold from one mergeable sketch."""
     zones = with_cell(readings.where(all_finite(*POSITION, CONCENTRATION)), ZONE_SIZE).groupBy(*CELL)
-    sketch = F.percentile_approx(CONCENTRATION, [0.5, HOTSPOT_QUANTILE], ESTIMATE_ACCURACY)
+    sketch = group_quantiles(CONCENTRATION, [0.5, HOTSPOT_QUANTILE])
     return zones.agg(
         F.count("*").alias("reading_count"), sketch[0].alias("median_concentration"), sketch[1].alias("local_threshold")
     )
@@ -70,14 +71,21 @@ def zone_quantiles(readings: DataFrame) -> DataFrame:
 def monthly_coverage(readings: DataFrame) -> DataFrame:
     """Per calendar month, estimates of the stations reporting and of the fine cells covered, then and so far.
 
-    The running figure merges the months' sketches, so its window has one row per month.
+    A month's sketches are merged in two steps, so that no task receives one from every input split. The running
+    figure merges the months' sketches, so its window has one row per month.
     """
     located = with_cell(readings.where("obs_date IS NOT NULL").where(all_finite(*POSITION)), FINE_SIZE)
-    months = located.groupBy(F.trunc("obs_date", "month").alias("month_start")).agg(
+    salt = F.expr(f"spark_partition_id() % {_SKETCH_SALTS}")
+    salted = located.withColumns({"month_start": F.trunc("obs_date", "month"), "salt": salt})
+    parts = salted.groupBy("month_start", "salt").agg(
         F.count("*").alias("reading_count"),
         F.hll_sketch_agg("station_id", _SKETCH_BITS).alias("stations"),
         F.hll_sketch_agg(F.xxhash64(*CELL), _SKETCH_BITS).alias("cells"),
     )
+    months = parts.groupBy("month_start").agg(
+        F.sum("reading_count").alias("reading_count"),
+        *[F.hll_union_agg(sketch).alias(sketch) for sketch in ("stations", "cells")],
+    )
     return months.selectExpr(
         "month_start",
         "reading_count",

@@ -16,7 +16,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+    if not system.exists(location):
+        return []
+    # Joined in the JVM, thousands of entries take one call instead of several each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
 def create(spark: SparkSession, path: str, text: str = "") -> None:

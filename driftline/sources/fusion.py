@@ -10,7 +10,7 @@ from driftline.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_da
 from driftline.operators.lookup import Lookup
 from driftline.operators.matchup import closest_in_time
 from driftline.operators.nearest import nearest_site
-from driftline.runtime import checkpointed, concurrently
+from driftline.runtime import checkpointed, concurrently, staged
 from driftline.schemas import CONCENTRATION, CSV_READINGS, POSITION
 from driftline.sources.buoys import current_speed
 
@@ -83,8 +83,8 @@ def match_samples_to_buoys(samples: DataFrame, observations: DataFrame) -> DataF
     """Give each sample the conditions of the buoy observation within 100 km and 24 hours that is closest in time."""
     probes, events = concurrently(
         samples.sparkSession,
-        lambda: checkpointed(samples.select("sample_id", "sampled_at", *POSITION, CONCENTRATION)),
-        lambda: checkpointed(observations.select("report_id", "buoy_id", "observed_at", *POSITION, *BUOY_CONDITIONS)),
+        lambda: staged(samples.select("sample_id", "sampled_at", *POSITION, CONCENTRATION)),
+        lambda: staged(observations.select("report_id", "buoy_id", "observed_at", *POSITION, *BUOY_CONDITIONS)),
     )
     matches = closest_in_time(
         probes,

@@ -2,7 +2,8 @@
 
 A load is one release, labelled with its load id, that holds only the rows it adds or changes. Writing therefore
 costs as much as the load, not the table; all tables of a store advance together or not at all; and a load that is
-applied again, such as a replayed micro-batch, is recognised and skipped.
+applied again, such as a replayed micro-batch, is recognised and skipped. From time to time the latest releases are
+folded into one, so that reads do not slow down as loads add up.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from driftline.sources.releases import MONTH, Output, Release
 # Stores a load's rows for the named table and returns them as stored.
 Write = Callable[[str, DataFrame], DataFrame]
 
-_COMPACTED = "compacted"
+_COMPACTED = "compacted_from_"
 _SEED = "seed"
 
 
@@ -45,6 +46,8 @@ class IncrementalStore(ABC):
     # The columns of a load that ``merge`` uses. A stream cannot work them out, and reads only these.
     INPUT_COLUMNS: ClassVar[tuple[str, ...]] = ("*",)
 
+    LOADS_PER_COMPACTION: ClassVar[int] = 30
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.output = Output(spark, root)
@@ -55,17 +58,20 @@ class IncrementalStore(ABC):
 
     def apply(self, load_id: str, load: DataFrame) -> None:
         """Merge a load, unless one with this id was merged before."""
-        if load_id in (_COMPACTED, _SEED):
+        if load_id == _SEED or load_id.startswith(_COMPACTED):
             raise ValueError(f"The load id {load_id!r} is reserved")
         if not self.output.find(load_id):
             self._publish(load_id, lambda write: self.merge(load, write))
+        loads = [release for release in self._live_releases() if not release.label.startswith(_COMPACTED)]
+        if len(loads) >= self.LOADS_PER_COMPACTION:
+            self.compact(loads[0].number)
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
         return self._rows(table, self._live_releases())
 
     def read_matching(self, table: str, load: DataFrame, on: Sequence[str], days: int = 0) -> DataFrame:
-        """The current rows that agree with a row of ``load`` in the columns ``on``.
+        """The current rows that agree with a row of ``load`` in the columns ``on``, which no load may change for a key.
 
         Only the months within ``days`` of an ``obs_date`` of the load are opened, and for a load of ordinary size the
         rows are picked out during the scan, so the table is never shuffled.
@@ -76,17 +82,24 @@ class IncrementalStore(ABC):
         wanted = checkpointed(load.select(*dict.fromkeys([*on, "obs_date"])).distinct())
         nearby = f"explode_outer(sequence(obs_date - {days}, obs_date + {days})) AS day"
         months = wanted.select("obs_date").distinct().selectExpr(nearby).select(month_number("day")).distinct()
-        stored = self._rows(table, releases, [month for (month,) in months.collect()])
-        return Lookup(wanted.select(*on), wanted.count()).join(stored, on, "left_semi")
+        in_months = F.col(MONTH).isin([month for (month,) in months.collect()])
+        keys = Lookup(wanted.select(*on).distinct(), wanted.count())
+        return self._rows(table, releases, lambda stored: keys.join(stored.where(in_months), on, "left_semi"))
 
     def changes(self, table: str, load_id: str) -> DataFrame:
         """The rows that one load wrote to a table."""
         release = self.output.find(load_id)
         return self._rows(table, [release] if release else [])
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one release, after which reads skip all earlier ones."""
-        self._publish(_COMPACTED, lambda write: [write(table, self.read(table)) for table in self.TABLES])
+    def compact(self, first: int = 1) -> None:
+        """Rewrite the releases from number ``first`` on, by default all, as one that reads use in their place."""
+        folded = [release for release in self._live_releases() if release.number >= first]
+
+        def rewrite(write: Write) -> None:
+            for table in self.TABLES:
+                write(table, self._rows(table, folded))
+
+        self._publish(f"{_COMPACTED}{first}", rewrite)
 
     def _seed(self, step: Callable[[Write], object]) -> None:
         """Give the tables their first contents. This happens once, and only before the first load."""
@@ -110,18 +123,21 @@ class IncrementalStore(ABC):
                 write(table, self._rows(table, []))
 
     def _live_releases(self) -> list[Release]:
-        releases = self.output.releases()
-        start = max((i for i, release in enumerate(releases) if release.label == _COMPACTED), default=0)
-        return releases[start:]
-
-    def _rows(self, table: str, releases: list[Release], months: list[int] | None = None) -> DataFrame:
+        live = []
+        for release in self.output.releases():
+            if release.label.startswith(_COMPACTED):
+                live = [kept for kept in live if kept.number < int(release.label.removeprefix(_COMPACTED))]
+            live.append(release)
+        return live
+
+    def _rows(
+        self, table: str, releases: list[Release], pick: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    ) -> DataFrame:
         columns, key = self.TABLES[table]
         if not releases:
             return literal_table(self.spark, [], columns)
         reader = self.spark.read.schema(f"{columns}, release string, {MONTH} int").option("basePath", self.output.root)
-        rows = reader.parquet(*[release.path(f"table={table}") for release in releases])
-        if months is not None:
-            rows = rows.where(F.col(MONTH).isin(months))
+        rows = pick(reader.parquet(*[release.path(f"table={table}") for release in releases]))
         if key and len(releases) > 1:
             # A key has one version per load at most, so none can be hot here.
             newest_first = Window.partitionBy(*key).orderBy(F.expr("int(substring_index(release, '-', 1))").desc())

@@ -58,7 +58,8 @@ class FusedObservations(IncrementalStore):
         latest = _with_square(buoys.latest_reports(reports).withColumn("obs_date", utc_date("observed_at")))
         stored_reports = self.read_matching("fused", latest, OBSERVATION_KEY)
         reported = newer_than_stored(latest.select(_REPORT), stored_reports, OBSERVATION_KEY, REPORT_ORDER)
-        covered = self.read_matching("fused", _with_square(satellite.unpack_tiles(issued)), _SQUARE).select(_REPORT)
+        of_issued_days = self.read_matching("fused", issued, ["obs_date"]).select(_REPORT)
+        covered = of_issued_days.join(_with_square(satellite.unpack_tiles(issued)), _SQUARE, "left_semi")
         affected = checkpointed(covered.join(reported, list(OBSERVATION_KEY), "left_anti").unionByName(reported))
         write("fused", self._pixels_above(affected, issued).join(affected, _SQUARE, "left"))
 

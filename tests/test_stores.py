@@ -83,7 +83,8 @@ def test_history_survives_a_stopped_merge_and_a_repeated_one(spark, tmp_path, mo
     assert [(row.record_id, row.reason) for row in store.read("quarantine").collect()] == [(3, "bad_time")]
 
 
-def test_a_reissued_tile_replaces_all_stored_pixels(spark, tmp_path):
+def test_a_reissued_tile_replaces_all_stored_pixels_also_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SatellitePixels, "LOADS_PER_COMPACTION", 2)
     store = SatellitePixels(spark, str(tmp_path))
     place = {"obs_date": date(2023, 1, 1), "south_lat": 0, "west_lon": 0, "produced_at": utc("2023-01-02")}
     # The third issue is empty, and the last one to arrive is older than it.
@@ -92,6 +93,7 @@ def test_a_reissued_tile_replaces_all_stored_pixels(spark, tmp_path):
         tile = place | {"tile_id": tile_id, "wave_height": packed}
         store.apply(f"tile{tile_id}", frame(spark, "satellite_tiles", [tile]))
         assert sorted(row.pixel_no for row in store.pixels().collect()) == stored
+    assert all("compacted" in path for path in store.pixels().inputFiles())
 
 
 def test_a_file_that_comes_again_adds_only_its_new_lines(spark, tmp_path):

@@ -8,8 +8,8 @@ from itertools import accumulate, pairwise
 import pytest
 
 from driftline.queries import dashboards, zones
-from tests.brute_force import Graph, cell_means, half_up, name_of
-from tests.support import assert_same_rows, keyed, queries_of
+from tests.brute_force import Graph, cell_means, half_up, name_of, tier_of
+from tests.support import assert_same_rows, column, keyed, queries_of
 
 URGENT = ("Critical", "High")
 NETWORK_JOBS = [query for query in queries_of(dashboards) if "network" in query.__name__]
@@ -157,6 +157,36 @@ def test_alert_table(run, graph, nodes, communities):
     assert_same_rows(run(zones.alert_table), expected)
 
 
+def test_community_profiles(run, sql, nodes, communities):
+    cells, members, expected = keyed(sql("FROM $zone_aggregates"), "node_id"), defaultdict(list), []
+    for name, node in nodes.items():
+        members[communities[name]].append(node | cells[name])
+    for community, rows in members.items():
+        points = sum(row["point_count"] for row in rows)
+        extent = {f"{end.__name__}_{axis}": end(column(rows, axis)) for axis in ("lat", "lon") for end in (min, max)}
+        figures = {
+            "community": community,
+            "riskiest_node": rows[0]["node_id"],
+            "zone_count": len(rows),
+            "critical_zones": sum(row["risk_tier"] == "Critical" for row in rows),
+            "cluster_count": len({row["cluster_label"] for row in rows}),
+            "point_count": points,
+            "avg_concentration": sum(row["avg_concentration"] * row["point_count"] for row in rows) / points,
+        }
+        expected.append(figures | extent)
+    assert_same_rows(run(zones.zone_community_profiles), expected)
+
+
+def test_underrated_zones(run, graph):
+    dirtiest = sorted(graph.risk, key=lambda row: (-half_up(row["avg_concentration"], 6), row["lat"], row["lon"]))
+    ranked = [
+        row | {"concentration_rank": rank, "concentration_tier": tier_of(rank, len(dirtiest))}
+        for rank, row in enumerate(dirtiest, start=1)
+    ]
+    expected = [row for row in ranked if row["risk_tier"] in URGENT and row["concentration_tier"] not in URGENT]
+    assert_same_rows(run(zones.underrated_zones), expected)
+
+
 def test_hop_distribution(run, graph):
     counts = graph.hop_counts
     expected = [
