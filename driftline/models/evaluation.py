@@ -36,54 +36,59 @@ def confusion_counts(points: DataFrame, by: str = "run_id") -> DataFrame:
     )
 
 
-def _cluster_moments(rows: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
-    """Per run and ``cluster``: its size, means and spread, and each feature's weight, 1 over the run's variance."""
-    statistics = ("avg", "var_pop", "min", "max")
-    clusters = rows.groupBy(by, "cluster_label").agg(
-        F.expr("count(*) AS size"),
-        *[F.expr(f"{statistic}({name}) AS {statistic}_{name}") for name in features for statistic in statistics],
-    )
+def _cluster_moments(rows: DataFrame, by: str, features: Sequence[str]) -> Lookup:
+    """Per run, the list of its ``clusters`` with their size, means and spread, and each feature's weight.
+
+    The weight is 1 over the run's variance, so weighting squared differences by it standardises the feature.
+    """
+    statistics = [f"{of}({name}) AS {of}_{name}" for name in features for of in ("avg", "var_pop", "min", "max")]
+    clusters = checkpointed(rows.groupBy(by, "cluster_label").agg(*map(F.expr, ["count(*) AS size", *statistics])))
     # A run's variance is its clusters' own variance plus that between their means, so one scan is enough.
     run = f"OVER (PARTITION BY {by})"
-    centred = clusters.selectExpr(
-        "*", *[f"avg_{name} - sum(size * avg_{name}) {run} / sum(size) {run} AS offset_{name}" for name in features]
-    )
+    offsets = [f"avg_{name} - sum(size * avg_{name}) {run} / sum(size) {run} AS offset_{name}" for name in features]
     weights = [
         f"""if(min(min_{name}) {run} = max(max_{name}) {run}, 0,
                try_divide(sum(size) {run} - 1, sum(size * (var_pop_{name} + pow(offset_{name}, 2))) {run}))
             AS weight_{name}"""
         for name in features
     ]
+    means = ", ".join(f"avg_{name}" for name in features)
     spread = " + ".join(f"weight_{name} * var_pop_{name}" for name in features)
-    kept = [f"{figure}_{name}" for figure in ("avg", "weight") for name in features]
-    weighted = centred.selectExpr("*", *weights)
-    return weighted.selectExpr(by, "cluster_label AS cluster", "size", *kept, f"{spread} AS spread")
+    lists = (
+        clusters.selectExpr("*", *offsets)
+        .selectExpr("*", *weights)
+        .groupBy(by, *[f"weight_{name}" for name in features])
+        .agg(F.expr(f"collect_list(struct(cluster_label, size, {means}, {spread} AS spread)) AS clusters"))
+    )
+    return Lookup(lists, max_rows=clusters.count())
 
 
 def silhouettes(points: DataFrame, by: str = "run_id", features: Sequence[str] = POINT_MEASURES) -> DataFrame:
     """The mean squared-Euclidean silhouette of each cluster and run, on features standardised within the run.
 
     A row's mean squared distance to a cluster is its squared distance to the cluster's mean plus the cluster's
-    spread. Rows are therefore compared with one summary per cluster, never with each other.
+    spread. Rows are therefore compared with one summary per cluster, never with each other, and are not shuffled.
     """
     rows = points.where(all_finite(*features)).select(by, "cluster_label", *features)
-    gaps = [f"weight_{name} * pow({name} - avg_{name}, 2)" for name in features]
-    pairs = Lookup.measured(_cluster_moments(rows, by, features)).join(rows, [by])
-    # A row's distances collapse in the task that joined them; identical rows collapse too, and are counted.
-    distances = (
-        pairs.withColumn("mean", F.expr(" + ".join(["spread", *gaps])))
-        .groupBy(rows.columns)
-        .agg(
-            F.expr("count_if(cluster = cluster_label) AS copies"),
-            F.expr("min(try_divide(mean * size, size - 1)) FILTER (WHERE cluster = cluster_label) AS own"),
-            F.expr("min(mean) FILTER (WHERE cluster != cluster_label) AS other"),
-        )
+
+    def mean_distance(cluster: str) -> str:
+        gaps = [f"weight_{name} * pow({name} - {cluster}.avg_{name}, 2)" for name in features]
+        return f"({cluster}.spread + {' + '.join(gaps)})"
+
+    joined = _cluster_moments(rows, by, features).join(rows, [by])
+    home = "element_at(clusters, int(array_position(clusters.cluster_label, cluster_label))) AS home"
+    to_others = f"transform(clusters, c -> if(c.cluster_label = cluster_label, NULL, {mean_distance('c')}))"
+    distances = joined.selectExpr("*", home).selectExpr(
+        by,
+        "cluster_label",
+        f"try_divide({mean_distance('home')} * home.size, home.size - 1) AS own",
+        f"array_min({to_others}) AS other",
     )
     score = f"""CASE WHEN other IS NULL THEN NULL
                      WHEN own IS NULL OR greatest(own, other) < {_NOISE} THEN 0
                      ELSE (other - own) / greatest(own, other) END"""
     clusters = distances.groupBy(by, "cluster_label").agg(
-        F.expr("sum(copies) AS point_count"), F.expr(f"sum(copies * {score}) / sum(copies) AS cluster_score")
+        F.expr("count(*) AS point_count"), F.expr(f"avg({score}) AS cluster_score")
     )
     run = Window.partitionBy(by)
     weighted_sum = F.expr("sum(cluster_score * point_count)").over(run)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +14,10 @@ from driftline.runtime import checkpointed, concurrently, task_slots, union_all
 
 LINK_ENDS = ("source_lat", "source_lon", "target_lat", "target_lon")
 
+# The neighbour search first looks at least this many cells far, and this many times further at each retry.
+_SHORTEST_REACH = 3
+_WIDENING = 6
+
 _DISTANCE = "sqrt(pow(source_lat - target_lat, 2) + pow(source_lon - target_lon, 2)) AS distance"
 _MILLIONTHS = "greatest(rint(round(avg_concentration, 6) * 1e6), 1) AS millionths"
 
@@ -137,12 +140,9 @@ def proximity_pairs(cells: DataFrame, settings: NetworkSettings) -> DataFrame:
     return ordered.select(*CELL, "other_lat", "other_lon").toDF(*LINK_ENDS).selectExpr("*", _DISTANCE)
 
 
-def _widening_reaches(limit: float) -> Iterator[float]:
-    reach = 3.0
-    while 2 * reach <= limit:
-        yield reach
-        reach *= 3
-    yield limit
+def _widening_reaches(limit: float) -> list[float]:
+    closer = limit / _WIDENING
+    return [*_widening_reaches(closer), limit] if closer >= _SHORTEST_REACH else [limit]
 
 
 def _picks(nodes: DataFrame, settings: NetworkSettings) -> DataFrame:
@@ -155,6 +155,8 @@ def _picks(nodes: DataFrame, settings: NetworkSettings) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("id").orderBy("squared_gap", "other_id"))
     seekers, found = nodes, []
     for reach in _widening_reaches(settings.reach):
+        # Few bytes make many pairs here, so the work is dealt out by hand; the window reuses this partitioning.
+        seekers = seekers.repartition(task_slots(nodes.sparkSession), "id")
         picks = _within(seekers, nodes, reach, ["id"]).withColumn("place", place).where(f"place <= {wanted}")
         lists = picks.groupBy("id", "network", "grid_row", "grid_col").agg(F.expr("collect_list(other_id) AS picked"))
         if reach < settings.reach:

@@ -22,8 +22,9 @@ from driftline.runtime import checkpointed, concurrently, union_all
 
 PIVOTS = 256
 
-# A part with at most this many arcs, a few hundred megabytes in a task, is copied; a larger one is searched by joins.
-MAX_TASK_ARCS = 4_000_000
+# A part with at most this many arcs, about half a gigabyte in a task, is copied; a larger one is searched by joins.
+# The whole globe at 0.25 degrees has about 8 million.
+MAX_TASK_ARCS = 10_000_000
 
 _Search = Callable[[DataFrame, Lookup], DataFrame]
 

@@ -7,26 +7,43 @@ before the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.operators.lookup import Lookup
 from driftline.operators.ranking import running_total
 
-# Rank errors of the sketches. That of a whole table is merged in a tree and can be fine. A group's is merged by one
-# task from a piece per input split, so it is kept to a few kilobytes.
-TABLE_RANK_ERROR = 0.001
+# Rank errors of the sketches. A group's is merged by one task from a piece per input split, so it is kept to a few
+# kilobytes. That of a whole table is merged in two steps and can be finer.
+TABLE_RANK_ERROR = 0.002
 GROUP_RANK_ERROR = 0.005
 
+_TABLE_SKETCHES = 256
+
 # Smaller groups are not worth a sketch.
 _SKETCHED_GROUP_ROWS = 10_000
 
 
 def estimated_quantiles(rows: DataFrame, name: str, shares: Sequence[float]) -> list[float]:
-    """Values of the column within ``TABLE_RANK_ERROR`` of each share, from one pass; none if it has no values."""
-    return rows.approxQuantile(name, list(shares), TABLE_RANK_ERROR)
+    """Values of the column within ``TABLE_RANK_ERROR`` of each share, from one pass; none if it has no values.
+
+    Spark would send every split's sketch to a single task. Here they are merged into a fixed number of sketches,
+    and each of those reports evenly spaced values. The sketches and the spacing each take half of the error.
+    """
+    points = round(1 / TABLE_RANK_ERROR)
+    spaced = ", ".join(str((point + 0.5) / points) for point in range(points))
+    dealt = rows.select(name).dropna().withColumn("sketch", F.spark_partition_id() % _TABLE_SKETCHES)
+    sketch = F.expr(f"percentile_approx({name}, array({spaced}), {2 * points}) AS spaced")
+    summaries = dealt.groupBy("sketch").agg(F.expr("count(*) AS size"), sketch).collect()
+    if not summaries:
+        return []
+    values = np.concatenate([summary.spaced for summary in summaries])
+    weights = np.repeat([summary.size for summary in summaries], points)
+    return np.quantile(values, shares, weights=weights, method="inverted_cdf").tolist()
 
 
 def group_quantiles(name: str, shares: Sequence[float]) -> Column:
@@ -41,7 +58,12 @@ def _band_edges(shares: Sequence[float], rank_error: float) -> list[float]:
 def exact_quantile(rows: DataFrame, name: str, share: float) -> float | None:
     """The smallest value with at least ``share`` of the values at or below it; None if there are none."""
     values = rows.select(F.col(name).alias("value")).dropna()
-    low, high = estimated_quantiles(values, "value", _band_edges([share], TABLE_RANK_ERROR)) or (None, None)
+    edges = _band_edges([share], TABLE_RANK_ERROR)
+    band = estimated_quantiles(values, "value", edges)
+    if not band:
+        return None
+    # An estimate cannot vouch for the very ends of the values.
+    low, high = band[0] if edges[0] > 0 else -math.inf, band[1] if edges[1] < 1 else math.inf
     if low == high:
         return low
     clamped = F.least(F.greatest("value", F.lit(low)), F.lit(high)).alias("value")

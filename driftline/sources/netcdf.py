@@ -14,8 +14,10 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from driftline.functions.geo import signed_longitude
 from driftline.schemas import PIXEL_MEASURES, POSITION
@@ -37,12 +39,13 @@ VARIABLE_NAMES = {
 _DTYPES = {1: "i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
 _SECONDS = {"seconds": 1, "minutes": 60, "hours": 3_600, "days": 86_400}
 
-_DECODED = {
-    "file_name": "string",
-    "unix_day": "double",
-    **dict.fromkeys((*POSITION, *PIXEL_MEASURES), "double"),
-    "error": "string",
-}
+_DECODED = pa.schema(
+    {
+        "file_name": pa.string(),
+        **dict.fromkeys(("unix_day", *POSITION, *PIXEL_MEASURES), pa.float64()),
+        "error": pa.string(),
+    }
+)
 
 
 class _Variable(NamedTuple):
@@ -134,22 +137,23 @@ def _time_steps(content: bytes) -> Iterator[dict[str, np.ndarray]]:
     # Of a product with depth levels, the first level is the sea surface.
     surface = {name: measure.values.reshape(len(days), -1, lat.size)[:, 0] for name, measure in found.items()}
     return (
-        {"unix_day": day, "latitude": lat.ravel(), "longitude": lon.ravel()}
+        {"unix_day": np.full(lat.size, day), "latitude": lat.ravel(), "longitude": lon.ravel()}
         | {name: _unpacked(surface[name][step], found[name].attributes) for name in found}
         for step, day in enumerate(days)
     )
 
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"], strict=True):
-            blank = dict.fromkeys(_DECODED, np.nan) | {"file_name": path, "error": None}
-            try:
-                steps = _time_steps(bytes(content))
-            except (ValueError, TypeError, LookupError) as error:
-                steps = [{"error": [f"{type(error).__name__}: {error}"]}]
-            for columns in steps:
-                yield pd.DataFrame(blank | columns)
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        try:
+            steps = _time_steps(file["content"])
+        except (ValueError, TypeError, LookupError) as error:
+            steps = [{"error": [f"{type(error).__name__}: {error}"]}]
+        for step in steps:
+            columns = {name: pa.array(values, from_pandas=True) for name, values in step.items()}
+            size = max(map(len, columns.values()))
+            blank = {field.name: pa.nulls(size, field.type) for field in _DECODED}
+            yield pa.record_batch(blank | columns | {"file_name": pa.repeat(file["path"], size)})
 
 
 def read_granules(spark: SparkSession, path: str) -> DataFrame:
@@ -157,7 +161,7 @@ def read_granules(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.nc")
     with required_input(path):
         files = reader.load(path).select("path", "content")
-    decoded = files.mapInPandas(_decode, ", ".join(f"{name} {kind}" for name, kind in _DECODED.items()))
+    decoded = files.mapInArrow(_decode, from_arrow_schema(_DECODED))
     return decoded.where(has_measure() | F.col("error").isNotNull()).select(
         "file_name",
         F.date_from_unix_date(F.col("unix_day").try_cast("int")).alias("obs_date"),

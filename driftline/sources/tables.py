@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -31,7 +32,7 @@ def required_input(path: str) -> Iterator[None]:
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return posixpath.join(data_dir, f"{name}.parquet")
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,7 +16,12 @@ from driftline.operators import lookup
 from driftline.operators.latest import latest_per_key
 from driftline.operators.matchup import closest_in_time
 from driftline.operators.nearest import nearest_site
-from driftline.operators.quantiles import exact_quantile, interpolated_percentiles
+from driftline.operators.quantiles import (
+    TABLE_RANK_ERROR,
+    estimated_quantiles,
+    exact_quantile,
+    interpolated_percentiles,
+)
 from driftline.operators.ranking import first_per_group, with_rank
 from driftline.operators.rolling import with_daily_rolling_mean, with_instant_rolling_mean
 from driftline.operators.sampling import bounded_sample, stable_sample
@@ -84,10 +89,10 @@ def test_first_rows_of_each_group(spark):
 
 
 @FEW_EXAMPLES
-@given(st.lists(st.integers(-5, 5).map(float), min_size=1, max_size=40), st.sampled_from([0.25, 0.5, 0.75]))
+@given(st.lists(st.integers(-5, 5).map(float), min_size=1, max_size=40), st.sampled_from([0.0, 0.25, 0.5, 0.75, 1.0]))
 def test_exact_quantile_of_short_lists(spark, values, share):
     found = exact_quantile(literal_table(spark, [(value,) for value in values], "v double"), "v", share)
-    assert found == sorted(values)[math.ceil(share * len(values)) - 1]
+    assert found == sorted(values)[max(math.ceil(share * len(values)), 1) - 1]
 
 
 def test_quantiles_are_exact_for_groups_far_larger_than_the_sketch(spark, many_ranges):
@@ -95,11 +100,19 @@ def test_quantiles_are_exact_for_groups_far_larger_than_the_sketch(spark, many_r
     rows = spark.range(200_050, numPartitions=7).selectExpr(group, "id")
     rows = rows.selectExpr("k", "if(k = 1 AND id % 2 = 0, 0, hash(id) / 7) AS v")
     table = rows.toPandas()
-    assert exact_quantile(rows, "v", 0.75) == np.quantile(table.v, 0.75, method="inverted_cdf")
+    for share in (0.0001, 0.75, 1.0):
+        assert exact_quantile(rows, "v", share) == np.quantile(table.v, share, method="inverted_cdf")
     expected = [{"k": k, "p80": v.quantile(0.8), "median": v.median()} for k, v in table.groupby("k").v]
     assert_same_rows(records(interpolated_percentiles(rows, ["k"], "v", {"p80": 0.8, "median": 0.5})), expected)
 
 
+def test_estimates_keep_their_rank_error_over_sorted_partitions_of_unequal_size(spark):
+    rows = spark.range(90_000, numPartitions=2).union(spark.range(90_000, 100_000, numPartitions=300))
+    shares = [0.0, 0.3, 0.75, 0.95, 1.0]
+    estimates = estimated_quantiles(rows.selectExpr("double(id) AS v"), "v", shares)
+    assert [value / 100_000 for value in estimates] == pytest.approx(shares, abs=TABLE_RANK_ERROR)
+
+
 def test_a_key_keeps_its_fate_in_any_table(spark):
     def kept(rows):
         return {row.id for row in stable_sample(rows, ["id"]).collect()}

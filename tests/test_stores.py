@@ -1,4 +1,7 @@
-"""Publishing and incremental loads: any order, any number of times, and with stops in between."""
+"""Publishing and incremental loads: any order, any number of times, and with stops in between.
+
+The bad lines and records are made up for the tests.
+"""
 
 from datetime import date, timedelta
 
