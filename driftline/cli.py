@@ -14,12 +14,13 @@ from driftline.models.forest import ForestSettings
 from driftline.models.hotspot import ModelSettings
 from driftline.network.graph import NetworkSettings
 from driftline.plans import dashboards, end_to_end, ingest, loads, network_risk, training
+from driftline.queries.catalogue import QUERIES
 from driftline.runtime import session_builder
 from driftline.schemas import NETWORK_POINTS, TABLES, UNLABELLED_READINGS
 from driftline.sources.csv_files import read_lines, read_readings
 from driftline.sources.exports import export_points, parse_documents, read_export_files
 from driftline.sources.incremental import IncrementalStore
-from driftline.sources.releases import Release
+from driftline.sources.releases import Output, Release
 from driftline.sources.tables import fingerprint, read_known_table, read_table, stream_table
 from driftline.streaming.fusion import FusedObservations, both_feeds
 from driftline.streaming.readings import HotspotAlerts, LandedReadings
@@ -32,6 +33,7 @@ Job = Callable[[SparkSession, Namespace], Release | IncrementalStore]
 _OPTIONS = {
     "input": {"required": True, "help": "location of the input"},
     "output": {"required": True, "help": "location to publish to"},
+    "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "csv": {"action": "store_true", "help": "the input is CSV files, not a Parquet table"},
     "json": {"action": "store_true", "help": "the input is JSON export documents, not a Parquet table"},
     "model": {"required": True, "help": "output location of a training run"},
@@ -229,6 +231,14 @@ def training_table(spark: SparkSession, args: Namespace) -> Release:
     return ingest.build_training_table(*_raw_sources(spark, args), coast, rivers, args.output)
 
 
+@_command("name", "input")
+def query(spark: SparkSession, args: Namespace) -> Release:
+    """Run a ready-made query on a folder of tables and publish its result under the query's name."""
+    with Output(spark, args.output).publish() as release:
+        release.write(args.name, QUERIES[args.name](spark, args.input))
+    return release
+
+
 @_command("input", "csv", "compact")
 def load_csv(spark: SparkSession, args: Namespace) -> IncrementalStore:
     """Add uploaded CSV files, or a table of their lines, to the typed readings; bad lines are set aside."""
@@ -259,7 +269,7 @@ def load_tiles(spark: SparkSession, args: Namespace) -> IncrementalStore:
 
 @_command("input", "compact")
 def load_rolling_current(spark: SparkSession, args: Namespace) -> IncrementalStore:
-    """Merge readings, late ones too, into the stored rolling current."""
+    """Merge a load of readings, late ones too, into the stored rolling current; each load needs its own files."""
     return _loaded(RollingCurrent(spark, args.output), args.input, "sensor_readings")
 
 

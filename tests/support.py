@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -13,24 +12,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from driftline.queries import dashboards, fine_grids, ingest, live, models, readings, zones
 from driftline.schemas import TABLES
 
 NAN, INF = math.nan, math.inf
 
 
-def queries_of(module):
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return [query for name, query in functions if query.__module__ == module.__name__ and not name.startswith("_")]
-
-
-QUERIES = {
-    query.__name__: query
-    for module in (dashboards, fine_grids, ingest, live, models, readings, zones)
-    for query in queries_of(module)
-}
-
-
 class QueryRunner:
     """Gives the rows of queries on a data folder. Small jobs leave cores idle, so several may be started ahead."""
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from driftline.schemas import CSV_READINGS, FILE_NAMES
 from driftline.sources.releases import Output
 from driftline.streaming.zones import LiveZones
 from tests.brute_force import Graph, cell_means
-from tests.support import assert_same_rows, data_folder, keyed, records
+from tests.support import assert_same_rows, data_folder, keyed, records, utc
 
 SMALL_FOREST = ("--trees", 3, "--depth", 4)
 
@@ -149,6 +150,28 @@ def test_a_folder_of_csv_files_loads_once(spark, job, tmp_path):
     assert [(row.line_no, row.reason) for row in store.read("quarantine").collect()] == [(3, "bad_date")]
 
 
+def test_any_query_can_be_published(job):
+    release = job("query", "--name", "run_prediction_accuracy", "--input", os.path.dirname(table("any"))).current()
+    assert sum(row.point_count for row in release.read("run_prediction_accuracy").collect()) == 600
+
+
+def test_fusion_sets_each_sources_rejected_rows_aside(job, tmp_path):
+    # The bad rows are made up for the test.
+    report = {"report_id": 1, "buoy_id": 1, "observed_at": utc("2023-01-31T23:59"), "latitude": 0.5, "longitude": 179.5}
+    folder = data_folder(
+        tmp_path,
+        buoy_reports=[report, report | {"report_id": 2, "longitude": 361.0}],
+        satellite_tiles=[{"tile_id": 1, "obs_date": date(2023, 1, 1), "south_lat": 0, "west_lon": 0}],
+        trawl_samples=[{"sample_id": 1, "feature_json": '{"geometry":'}],
+    )
+    sources = {"reports": "buoy_reports", "tiles": "satellite_tiles", "samples": "trawl_samples"}
+    release = job("fuse", *[f"--{option}={folder}/{name}.parquet" for option, name in sources.items()]).current()
+    reasons = [[row.reason for row in release.read(f"rejected_{option}").collect()] for option in sources]
+    assert reasons == [["bad_longitude"], ["no_measures"], ["unreadable"]]
+    (fused,) = release.read("fused").collect()
+    assert (*fused[:6], fused.obs_month) == (1, -180, date(2023, 1, 31), 1, 0, 0, 202301)
+
+
 def test_a_stream_catches_up_and_ends(spark, job):
     zones = LiveZones(spark, job("stream-zones", "--input", table("scored_points")).root).read("zones")
     assert zones.count() == len(cell_means(pq.read_table(table("scored_points")).to_pylist()))

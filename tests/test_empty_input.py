@@ -4,7 +4,8 @@ from contextlib import closing
 
 import pytest
 
-from tests.support import QUERIES, QueryRunner, data_folder
+from driftline.queries.catalogue import QUERIES
+from tests.support import QueryRunner, data_folder
 
 # The queries that report even on nothing, with the rows that they then give.
 ALWAYS_REPORTED = {

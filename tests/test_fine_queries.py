@@ -9,9 +9,10 @@ from driftline.network.cells import grid_cells
 from driftline.network.graph import NetworkSettings, build_network
 from driftline.network.paths import betweenness
 from driftline.queries import fine_grids
+from driftline.queries.catalogue import queries_of
 from driftline.sources.tables import load_table
 from tests.brute_force import Graph, cell_means, risk_score, tier_of
-from tests.support import assert_same_rows, keyed, queries_of, records
+from tests.support import assert_same_rows, keyed, records
 
 
 @pytest.fixture(scope="module", autouse=True)

@@ -8,9 +8,10 @@ import pytest
 
 from driftline.models.features import FEATURES
 from driftline.queries import live, models
+from driftline.queries.catalogue import queries_of
 from driftline.schemas import CONCENTRATION, POINT_MEASURES
 from tests.brute_force import Graph, cell_means, roc_area, silhouette_scores
-from tests.support import assert_same_rows, column, keyed, matrix, queries_of
+from tests.support import assert_same_rows, column, keyed, matrix
 
 
 def by_id(rows):

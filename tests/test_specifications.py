@@ -2,8 +2,9 @@
 
 import pytest
 
+from driftline.queries.catalogue import QUERIES
 from driftline.queries.specification import specified_names
-from tests.support import QUERIES, assert_same_rows
+from tests.support import assert_same_rows
 
 SPECIFIED = [name for name in specified_names() if name in QUERIES]
 

@@ -8,8 +8,9 @@ from itertools import accumulate, pairwise
 import pytest
 
 from driftline.queries import dashboards, zones
+from driftline.queries.catalogue import queries_of
 from tests.brute_force import Graph, cell_means, half_up, name_of, tier_of
-from tests.support import assert_same_rows, column, keyed, queries_of
+from tests.support import assert_same_rows, column, keyed
 
 URGENT = ("Critical", "High")
 NETWORK_JOBS = [query for query in queries_of(dashboards) if "network" in query.__name__]
