@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.runtime import checkpointed
+from driftline.runtime import checkpointed, task_slots
 
 # A lookup table with at most this many values (rows times columns), about 150 MB in memory, is broadcast.
 BROADCAST_VALUES = 10_000_000
 
-# Beyond that, a key is split into parts of about this many rows.
+# Beyond that, a key is split into parts of about this many rows, but into no more than keep all cores busy.
 ROWS_PER_SALT = 250_000
+_SALTS_PER_SLOT = 16
 
-# The salt counts of this many of the hottest keys are broadcast. Any other key holds too small a share to matter.
+# The salt counts of this many of the hottest keys are broadcast. Any other key is joined unsalted.
 _SALTED_KEYS = 10_000
 
 
@@ -46,7 +47,8 @@ class Lookup:
 
         counts = self.table.selectExpr(*key, f"{counted_in} AS count") if counted_in else rows.groupBy(key).count()
         hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
-        hot = checkpointed(hottest.limit(_SALTED_KEYS).selectExpr(*key, f"ceil(count / {ROWS_PER_SALT}) AS salts"))
+        salts = f"least(ceil(count / {ROWS_PER_SALT}), {_SALTS_PER_SLOT * task_slots(rows.sparkSession)}) AS salts"
+        hot = checkpointed(hottest.limit(_SALTED_KEYS).selectExpr(*key, salts))
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
             counted = side.join(F.broadcast(hot), key, "left").fillna(1, ["salts"])

@@ -45,25 +45,32 @@ def _touched_boxes(probes: DataFrame, sides: dict[str, float]) -> DataFrame:
 def _promising_parts(searches: DataFrame, events: DataFrame, chord: float, micros: int) -> DataFrame:
     """Move searches from a box into its parts, judged by the extent of the events in each part.
 
-    A part that lies wholly within reach proves that a match exists at its first and its last instant. Parts out
-    of reach, or further off in time than the best such proof, cannot hold the match.
+    A part that lies wholly within reach proves that a match exists at its first and its last instant, and if these
+    are the same, with which key. Parts out of reach, or certain to lose against the best proof, cannot hold the match.
     """
     extents = events.groupBy("box", "part").agg(
-        *[F.expr(f"{end}(event_{dim}) AS {end}_{dim}") for dim in _SPLITS for end in ("min", "max")]
+        *[F.expr(f"{end}(event_{dim}) AS {end}_{dim}") for dim in (*_SPLITS, "id") for end in ("min", "max")]
     )
     near = {dim: f"greatest(min_{dim} - probe_{dim}, probe_{dim} - max_{dim}, 0)" for dim in _SPLITS}
     far = {dim: f"greatest(max_{dim} - probe_{dim}, probe_{dim} - min_{dim})" for dim in AXES}
-    nearest, farthest = (F.expr("hypot(hypot({x}, {y}), {z})".format(**gaps)) for gaps in (near, far))
-    pairs = Lookup.measured(extents).join(searches, ["box"]).where(nearest <= chord * (1 + _SAFETY))
-    proven = (
-        pairs.where(farthest <= chord * (1 - _SAFETY))
-        .groupBy("probe_id")
-        .agg(F.expr("min(least(abs(min_t - probe_t), abs(max_t - probe_t)))").alias("proven_gap"))
-    )
-    promising = pairs.join(proven, "probe_id", "left").where(f"{near['t']} <= least(proven_gap, {micros})")
+    nearest, farthest = (F.expr(" + ".join(f"pow({gaps[axis]}, 2)" for axis in AXES)) for gaps in (near, far))
+    in_reach = (nearest <= (chord * (1 + _SAFETY)) ** 2) & F.expr(f"{near['t']} <= {micros}")
+    pairs = Lookup.measured(extents).join(searches, ["box"]).where(in_reach)
+
+    hope = f"struct({near['t']} AS gap, min_id AS id)"
+    proof = "struct(least(abs(min_t - probe_t), abs(max_t - probe_t)) AS gap, if(min_t = max_t, min_id, max_id) AS id)"
+    wholly_in_reach = pairs.where(farthest <= (chord * (1 - _SAFETY)) ** 2)
+    proven = wholly_in_reach.groupBy("probe_id").agg(F.expr(f"min({proof}) AS proven"))
+    promising = pairs.join(proven, "probe_id", "left").where(f"proven IS NULL OR {hope} <= proven")
     return promising.withColumn("box", F.col("part")).select(searches.columns)
 
 
+def _split_events(events: DataFrame, sides: dict[str, float]) -> DataFrame:
+    """Give events their ``part``. Of those that no split could separate, only the smallest key can ever match."""
+    distinct = events.groupBy("box", *[f"event_{dim}" for dim in sides]).agg(F.min("event_id").alias("event_id"))
+    return distinct.withColumn("part", _box(sides, "box"))
+
+
 def closest_in_time(
     probes: DataFrame,
     probe_key: str,
@@ -97,7 +104,7 @@ def closest_in_time(
         crowded = Lookup(sizes.where(is_crowded), crowded_count)
         candidates.append(Lookup(crowded.join(boxed, ["box"], "left_anti"), event_count).join(searches, ["box"]))
         sides = {dim: side / _SPLITS[dim] for dim, side in sides.items()}
-        split = checkpointed(crowded.join(boxed, ["box"], "left_semi").withColumn("part", _box(sides, "box")))
+        split = checkpointed(_split_events(crowded.join(boxed, ["box"], "left_semi"), sides))
         searches = checkpointed(_promising_parts(searches, split, chord, micros))
         boxed = split.drop("box").withColumnRenamed("part", "box")
 

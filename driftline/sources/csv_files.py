@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from driftline.errors import SchemaMismatchError
 from driftline.functions.numbers import nan_as_null
 from driftline.functions.parsing import evaluated_once
 from driftline.functions.times import parse_date
@@ -16,19 +17,27 @@ from driftline.sources.tables import read_table, required_input
 FIELD_COUNT = len(CSV_READINGS)
 REJECTIONS = ("field_count", "bad_date", "bad_number")
 
-_HEADED = StructType([StructField(FILE_NAMES[field.name], field.dataType) for field in CSV_READINGS])
+_HEADER_NAMES = [FILE_NAMES[name] for name in CSV_READINGS.names]
 _FORMAT = {"header": "true", "dateFormat": "yyyy-MM-dd"}
 _PADDING = " \t\r"
 _PAD = r"[ \t\r]*+"
 _NUMBER = r"(?:NaN|[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?)"
-_HEADER = rf"\A{_PAD}(?i:date){_PAD}(?:,|\z)"
+_HEADER_LINE = rf"\A{_PAD}(?i:date){_PAD}(?:,|\z)"
 
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV files of readings. A wrong header or a malformed value stops the job."""
-    reader = spark.read.schema(_HEADED).options(**_FORMAT, enforceSchema="false", mode="FAILFAST")
+    """CSV files of readings with the declared types. Their common header may have more columns, in any order.
+
+    A file with another header, or a malformed value, stops the job; ``classify_lines`` is for doubtful files.
+    """
     with required_input(path):
-        return reader.csv(path).toDF(*CSV_READINGS.names)
+        header = spark.read.options(**_FORMAT).csv(path).columns
+    declared = {name.lower(): field.dataType for name, field in zip(_HEADER_NAMES, CSV_READINGS, strict=True)}
+    if missing := [name for name in _HEADER_NAMES if name.lower() not in map(str.lower, header)]:
+        raise SchemaMismatchError(f"Input {path} does not fit: its header lacks {', '.join(missing)}")
+    schema = StructType([StructField(name, declared.get(name.lower(), StringType())) for name in header])
+    reader = spark.read.schema(schema).options(**_FORMAT, enforceSchema="false", mode="FAILFAST")
+    return reader.csv(path).select(_HEADER_NAMES).toDF(*CSV_READINGS.names)
 
 
 def read_readings(spark: SparkSession, path: str, *, csv: bool = False) -> DataFrame:
@@ -41,7 +50,7 @@ def read_readings(spark: SparkSession, path: str, *, csv: bool = False) -> DataF
 def write_readings_csv(readings: DataFrame, path: str) -> None:
     """Write headed CSV files with numbers at full precision, and null or NaN as an empty field."""
     fields = nan_as_null(readings, READING_NUMBERS).select(CSV_READINGS.names)
-    fields.toDF(*_HEADED.names).write.options(**_FORMAT).csv(path)
+    fields.toDF(*_HEADER_NAMES).write.options(**_FORMAT).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -78,7 +87,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     date = _stripped(F.substring_index(text, ",", 1))
     status = (
         F.when(text.isNull() | (_stripped(text) == ""), "blank")
-        .when(text.rlike(_HEADER), "header")
+        .when(text.rlike(_HEADER_LINE), "header")
         .when(~text.rlike(rf"\A[^,]*+(?:,[^,]*+){{{FIELD_COUNT - 1}}}\z"), "field_count")
         .when((date != "") & parse_date(date).isNull(), "bad_date")
         .when(~text.rlike(rf"\A[^,]*+(?:,{_PAD}{_NUMBER}?{_PAD})*\z"), "bad_number")

@@ -194,6 +194,10 @@ def test_closest_in_time_near_a_busy_mooring_the_date_line_and_the_pole(spark, c
     events = around(600, 10, 20, 0.02) + around(30, 0, 180, 1) + around(20, 89.5, 0, 1) + [(0, -50, 0), (0, -60, 0)]
     probes = around(150, 10, 20, 1) + around(40, 0, -180, 1) + around(20, 89.5, 170, 1)
     probes += [(1440, -50, 0), (1441, -60, 0)]
+    # A fleet that reports in step, part of it from one berth, ties in time.
+    fleet = around(200, 50, 50, 0.1) + around(100, 50, 50, 0)
+    events += [(360 * (i % 2), lat, lon) for i, (_, lat, lon) in enumerate(draw.sample(fleet, len(fleet)))]
+    probes += [(180, lat, lon) for _, lat, lon in around(30, 50, 50, 1)]
 
     def table(rows, key):
         timed = [(i, start + timedelta(minutes=minute), lat, lon) for i, (minute, lat, lon) in enumerate(rows)]

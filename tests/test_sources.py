@@ -5,8 +5,10 @@ from datetime import date
 
 import pytest
 
+from driftline.errors import SchemaMismatchError
 from driftline.reports.figures import model_figures
 from driftline.reports.model_views import headline_figures
+from driftline.schemas import CSV_READINGS, FILE_NAMES
 from driftline.sources import buoys, csv_files, exports, satellite, trawls
 from tests.support import INF, NAN, frame, keyed, records, utc
 
@@ -70,6 +72,16 @@ def test_csv_keeps_extreme_numbers(spark, tmp_path):
     assert sorted(map(str, found)) == sorted(map(str, [*values[:5], None, None]))
 
 
+def test_csv_columns_are_found_by_their_names(spark, tmp_path):
+    names = [FILE_NAMES[name] for name in CSV_READINGS.names]
+    rows = [["Station", *reversed(names)], ["north", *reversed(GOOD_LINE.split(","))]]
+    (tmp_path / "turned.csv").write_text("\n".join(map(",".join, rows)))
+    (tmp_path / "short.csv").write_text(",".join(names[:-1]))
+    assert tuple(csv_files.read_readings(spark, f"{tmp_path}/turned.csv").first()) == (date(2023, 2, 28), *range(1, 12))
+    with pytest.raises(SchemaMismatchError, match="lacks Microplastic_Concentration"):
+        csv_files.read_readings(spark, f"{tmp_path}/short.csv")
+
+
 def standardised(spark, column, texts):
     rows = [{"record_id": i, "buoy_id": 1, column: text} for i, text in enumerate(texts)]
     return keyed(records(buoys.standardise_archive(frame(spark, "buoy_archive", rows))), column)
