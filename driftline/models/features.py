@@ -11,7 +11,7 @@ from driftline.functions.times import SECONDS_PER_DAY, utc_date
 from driftline.operators.rolling import with_daily_rolling_mean, with_instant_rolling_mean
 from driftline.runtime import spread, staged
 from driftline.schemas import CSV_READINGS, MEASURES, READING_NUMBERS
-from driftline.sources.buoys import current_speed
+from driftline.sources.buoys import CURRENT_VECTOR, current_speed
 
 ROLLING_DAYS = 30
 CURRENT = "ocean_current_velocity"
@@ -60,7 +60,7 @@ def rolling_buoy_current(observations: DataFrame) -> DataFrame:
 
 def daily_currents(observations: DataFrame) -> DataFrame:
     """Per cell and UTC day: the mean speed, and the speed and compass bearing of the net current."""
-    vectors = with_degree_cell(observations.dropna(subset=["current_east", "current_north"]), wrap=True)
+    vectors = with_degree_cell(observations.dropna(subset=CURRENT_VECTOR), wrap=True)
     # Rounding lets opposite currents cancel exactly, so that their net current has no direction.
     daily = vectors.groupBy(*DEGREE_CELL, utc_date("observed_at").alias("obs_date")).agg(
         F.count("*").alias("report_count"),

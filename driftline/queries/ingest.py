@@ -15,8 +15,8 @@ from driftline.sources.tables import load_table
 _RAW_SOURCES = ("buoy_reports", "satellite_tiles", "trawl_samples")
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return buoys.latest_reports(load_table(spark, data_dir, "buoy_reports"))
+def _observations(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    return buoys.latest_reports(load_table(spark, data_dir, "buoy_reports"), measures)
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,8 @@ def fused_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trawl_buoy_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each expedition sample with the conditions that a nearby buoy observed closest in time."""
-    return fusion.match_samples_to_buoys(_samples(spark, data_dir), _observations(spark, data_dir))
+    observations = _observations(spark, data_dir, *fusion.BUOY_CONDITIONS)
+    return fusion.match_samples_to_buoys(_samples(spark, data_dir), observations)
 
 
 def distance_to_coast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from driftline.models import features, labels
 from driftline.operators.sampling import stable_sample
 from driftline.reports import profiles
 from driftline.schemas import CONCENTRATION, POSITION
-from driftline.sources.buoys import latest_reports
+from driftline.sources.buoys import CURRENT_VECTOR, latest_reports
 from driftline.sources.tables import load_table
 
 
@@ -19,6 +19,10 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "sensor_readings")
 
 
+def _buoy_currents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_reports(load_table(spark, data_dir, "buoy_reports"), CURRENT_VECTOR)
+
+
 def readings_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each numeric column, how much is missing and how far filling with zero shifts its mean."""
     return profiles.quality_profile(_readings(spark, data_dir))
@@ -74,9 +78,9 @@ def monthly_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buoy_rolling_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day rolling current of each buoy observation's cell, to the second."""
-    return features.rolling_buoy_current(latest_reports(load_table(spark, data_dir, "buoy_reports")))
+    return features.rolling_buoy_current(_buoy_currents(spark, data_dir))
 
 
 def current_speed_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily speed and direction of the current in each cell, from buoy telemetry."""
-    return features.daily_currents(latest_reports(load_table(spark, data_dir, "buoy_reports")))
+    return features.daily_currents(_buoy_currents(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from driftline.schemas import BUOY_MEASURES, POSITION
 MISSING_MARK = -999
 OBSERVATION_KEY = ("buoy_id", "observed_at")
 REPORT_ORDER = ("received_at", "report_id")
+CURRENT_VECTOR = ("current_east", "current_north")
 OBSERVATION_VALUES = (*POSITION, *BUOY_MEASURES)
 
 _DEGREES = r"(?:\d++(?:\.\d*+)?|\.\d++)"
@@ -26,7 +29,7 @@ _REJECTION = """
 
 def current_speed() -> Column:
     """Length of the vector (``current_east``, ``current_north``); null unless both are present."""
-    return F.hypot("current_east", "current_north")
+    return F.hypot(*CURRENT_VECTOR)
 
 
 def rejected_observations(rows: DataFrame) -> DataFrame:
@@ -43,10 +46,13 @@ def _usable(rows: DataFrame) -> DataFrame:
     return located.withColumns({"longitude": signed_longitude("longitude"), **measures})
 
 
-def latest_reports(reports: DataFrame) -> DataFrame:
-    """One clean row per buoy and time: the report received last, which replaces earlier ones whole."""
-    latest = latest_per_key(_usable(reports), OBSERVATION_KEY, REPORT_ORDER)
-    return latest.select(*OBSERVATION_KEY, "report_id", *OBSERVATION_VALUES, "received_at")
+def latest_reports(reports: DataFrame, measures: Sequence[str] = BUOY_MEASURES) -> DataFrame:
+    """One clean row per buoy and time: the report received last, which replaces earlier ones whole.
+
+    Spark cannot prune columns through that choice, so only the ``measures`` named here are read and shuffled.
+    """
+    needed = _usable(reports).select(*OBSERVATION_KEY, "report_id", *POSITION, *measures, "received_at")
+    return latest_per_key(needed, OBSERVATION_KEY, REPORT_ORDER)
 
 
 def _tidied(name: str) -> Column:

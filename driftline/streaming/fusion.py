@@ -55,7 +55,8 @@ class FusedObservations(IncrementalStore):
         stored_tiles = self.read_matching("tiles", tiles, TILE_KEY)
         issued = write("tiles", newer_than_stored(satellite.latest_tiles(tiles), stored_tiles, TILE_KEY, ISSUE_ORDER))
 
-        latest = _with_square(buoys.latest_reports(reports).withColumn("obs_date", utc_date("observed_at")))
+        observations = buoys.latest_reports(reports, ["sea_surface_temperature"])
+        latest = _with_square(observations.withColumn("obs_date", utc_date("observed_at")))
         stored_reports = self.read_matching("fused", latest, OBSERVATION_KEY)
         reported = newer_than_stored(latest.select(_REPORT), stored_reports, OBSERVATION_KEY, REPORT_ORDER)
         of_issued_days = self.read_matching("fused", issued, ["obs_date"]).select(_REPORT)

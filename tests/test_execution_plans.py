@@ -28,6 +28,10 @@ def test_zones_read_five_columns_filter_in_the_scan_and_combine_before_the_shuff
     assert "GreaterThanOrEqual(microplastic_concentration,0.0)" in plan and "partial_sum" in plan
 
 
+def test_buoy_currents_leave_the_other_measures_unread(spark, data_dir, plan_of):
+    assert "salinity" not in plan_of(readings.current_speed_direction(spark, data_dir))
+
+
 def test_readings_are_not_shuffled_for_their_rolling_window(spark, data_dir, plan_of):
     plan = plan_of(readings.reading_features(spark, data_dir))
     assert "hashpartitioning" not in plan and "Window" not in plan
