@@ -2,8 +2,8 @@
 
 The globe is cut into cells, first coarse and then finer. Each cell that holds points keeps only the sites that
 can be nearest somewhere inside it: a site is dropped if the whole cell lies beyond the bisector between it and
-the site nearest to the cell's centre (the filtering test of Kanungo et al., 2002). A point is then compared with
-the few sites that its finest cell kept.
+the site nearest to the cell's centre (the filtering test of Kanungo et al., 2002). Cells are split until the
+average point is left with few sites, and each point is then compared with those of its cell.
 """
 
 from __future__ import annotations
@@ -18,55 +18,76 @@ from driftline.functions.geo import AXES, EARTH_RADIUS_KM, TIE_KM, great_circle_
 from driftline.operators.lookup import Lookup
 from driftline.runtime import checkpointed, task_slots
 
-# Cells are 22.5 degrees wide at first and are split 8 x 8 twice, down to about 0.35 degrees. The globe then has
-# 524,288 of them, so a table with one short row per cell can always be broadcast.
+SITES_PER_POINT = 16
+
+# Cells are 22.5 degrees wide at level 0 and are split 8 x 8 at each further level, at most down to about 10 metres.
 _COARSEST_ROWS = 8
 _SPLIT = 8
-_LEVELS = 3
+_LEVELS = 7
+
+# One pass over the points counts them for this many levels.
+_LEVELS_PER_PASS = 3
+
 _CELL = ["cell_row", "cell_col"]
+_PARENT = ["parent_row", "parent_col"]
+_SITE = ["site", *[f"site_{axis}" for axis in AXES]]
+
+
+def _side(level: int) -> float:
+    return 180 / (_COARSEST_ROWS * _SPLIT**level)
 
 
-def _with_cell(points: DataFrame, rows: int) -> DataFrame:
-    side = 180 / rows
+def _with_cell(points: DataFrame, level: int) -> DataFrame:
+    side = _side(level)
     return points.withColumns(
         {
-            "cell_row": F.expr(f"least(floor((latitude + 90) / {side}D), {rows - 1})"),
-            "cell_col": F.expr(f"least(floor(pmod(longitude, 360D) / {side}D), {2 * rows - 1})"),
+            "cell_row": F.expr(f"least(floor((latitude + 90) / {side}D), {round(180 / side) - 1})"),
+            "cell_col": F.expr(f"least(floor(pmod(longitude, 360D) / {side}D), {round(360 / side) - 1})"),
+        }
+    )
+
+
+def _cells_at(level: int, counted: DataFrame, counted_level: int) -> DataFrame:
+    """The occupied cells with their ``points``, centre and parent, from counts at the same or a finer level."""
+    side, merged, split = _side(level), _SPLIT ** (counted_level - level), _SPLIT if level else 1
+    coarser = counted.groupBy(*[F.expr(f"{name} div {merged} AS {name}") for name in _CELL])
+    return coarser.agg(F.sum("count").alias("points")).withColumns(
+        {
+            **{parent: F.expr(f"{name} div {split}") for name, parent in zip(_CELL, _PARENT, strict=True)},
+            **unit_vector("centre_", f"(cell_row + 0.5D) * {side}D - 90", f"(cell_col + 0.5D) * {side}D"),
         }
     )
 
 
-def _contenders(pairs: DataFrame, side: float) -> DataFrame:
-    """Of (cell, site) pairs, those whose site is nearest, or ties with the nearest, somewhere in the cell."""
-    measured = pairs.withColumn("gap", squared_chord("centre_", "site_"))
-    best = measured.groupBy(_CELL).agg(
+def _contenders(inherited: DataFrame, cells: Lookup, level: int) -> DataFrame:
+    """Of its parent's sites, each cell keeps those that are nearest, or tie with the nearest, somewhere in it."""
+    pairs = cells.join(inherited, _PARENT).withColumn("gap", squared_chord("centre_", "site_"))
+    best = pairs.groupBy(_CELL).agg(
         F.min("gap").alias("best_gap"), *[F.min_by(f"site_{axis}", "gap").alias(f"best_{axis}") for axis in AXES]
     )
-    cell_radius = math.radians(side) / math.sqrt(2)
-    slack = 2 * TIE_KM / EARTH_RADIUS_KM
+    cell_radius = math.radians(_side(level)) / math.sqrt(2)
+    # What a tie's millimetre is worth in half a squared chord at this distance, doubled for safety.
+    slack = 2 * TIE_KM / EARTH_RADIUS_KM * (F.sqrt("gap") + cell_radius)
     can_win = F.expr("(gap - best_gap) / 2") <= cell_radius * F.sqrt(squared_chord("best_", "site_")) + slack
-    kept = measured.join(F.broadcast(best), _CELL).where(can_win)
-    return kept.select(*_CELL, "site", *[f"site_{axis}" for axis in AXES])
+    return Lookup(best, cells.max_rows).join(pairs, _CELL).where(can_win).select(*_CELL, *_SITE, "points")
 
 
-def _candidates(finest_cells: DataFrame, sites: DataFrame) -> Lookup:
-    """The sites that each of the finest cells must be compared with."""
+def _candidates(points: DataFrame, sites: DataFrame) -> tuple[Lookup, int]:
+    """The sites that each occupied cell must be compared with, and the level of those cells."""
     in_rows = sites.withColumn("parent_row", F.expr(f"explode(sequence(0L, {_COARSEST_ROWS - 1}))"))
     inherited = in_rows.withColumn("parent_col", F.expr(f"explode(sequence(0L, {2 * _COARSEST_ROWS - 1}))"))
     for level in range(_LEVELS):
-        side = 180 / (_COARSEST_ROWS * _SPLIT**level)
-        merged, split = _SPLIT ** (_LEVELS - 1 - level), _SPLIT if level else 1
-        cells = finest_cells.selectExpr(*[f"{name} div {merged} AS {name}" for name in _CELL]).distinct()
-        cells = cells.withColumns(
-            {
-                "parent_row": F.expr(f"cell_row div {split}"),
-                "parent_col": F.expr(f"cell_col div {split}"),
-                **unit_vector("centre_", f"(cell_row + 0.5D) * {side}D - 90", f"(cell_col + 0.5D) * {side}D"),
-            }
-        )
-        kept = checkpointed(_contenders(inherited.join(F.broadcast(cells), ["parent_row", "parent_col"]), side))
-        inherited = kept.withColumnsRenamed({"cell_row": "parent_row", "cell_col": "parent_col"})
-    return Lookup(kept, kept.count())
+        if level % _LEVELS_PER_PASS == 0:
+            counted_level = min(level + _LEVELS_PER_PASS, _LEVELS) - 1
+            counted = checkpointed(_with_cell(points, counted_level).groupBy(_CELL).count())
+            cell_count, point_count = counted.agg(F.count("*"), F.expr("coalesce(sum(count), 0)")).first()
+        cells = Lookup(_cells_at(level, counted, counted_level), cell_count)
+        kept = checkpointed(_contenders(inherited, cells, level))
+        size, comparisons = kept.agg(F.count("*"), F.expr("coalesce(sum(points), 0)")).first()
+        if comparisons <= SITES_PER_POINT * point_count:
+            break
+        inherited = kept.select(*_CELL, *_SITE).toDF(*_PARENT, *_SITE)
+    return Lookup(kept.drop("points"), size), level
 
 
 def nearest_site(points: DataFrame, key: Sequence[str], sites: DataFrame, site_id: str, distance: str) -> DataFrame:
@@ -77,10 +98,9 @@ def nearest_site(points: DataFrame, key: Sequence[str], sites: DataFrame, site_i
     two columns are null.
     """
     positions = sites.where(on_globe()).groupBy("latitude", "longitude").agg(F.min(site_id).alias("site"))
-    vectors = positions.withColumns(unit_vector("site_")).drop("latitude", "longitude")
-    site_vectors = vectors.repartition(task_slots(sites.sparkSession), "site")
-    located = _with_cell(points, _COARSEST_ROWS * _SPLIT ** (_LEVELS - 1)).withColumns(unit_vector())
-    candidates = _candidates(checkpointed(located.select(_CELL).distinct()), site_vectors)
+    vectors = positions.withColumns(unit_vector("site_")).select(_SITE)
+    candidates, level = _candidates(points, vectors.repartition(task_slots(sites.sparkSession), "site"))
+    located = _with_cell(points, level).withColumns(unit_vector())
 
     # Both aggregations collapse a point's candidates inside the task that joined them.
     point = [*key, *_CELL, *AXES]

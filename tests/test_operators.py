@@ -155,6 +155,18 @@ def test_instant_rolling_mean_includes_both_ends_to_the_microsecond(spark):
         assert found[i]["mean"] == (pytest.approx(np.mean(window)) if window else None)
 
 
+def assert_nearest_sites(spark, points, sites, unusable=()):
+    def table(positions, key):
+        numbered = [(i, *position) for i, position in enumerate(positions)]
+        return literal_table(spark, numbered, f"{key} int, latitude double, longitude double")
+
+    found = nearest_site(table(points, "id"), ["id"], table([*unusable, *sites], "s"), "s", "km")
+    distances = [haversine_km(*point, *np.array(sites).T) for point in points]
+    winners = [int(np.argmax(km <= km.min() + 1e-6)) for km in distances]
+    expected = [{"id": i, "s": len(unusable) + s, "km": distances[i][s]} for i, s in enumerate(winners)]
+    assert_same_rows(records(found), expected, 1e-8)
+
+
 def test_nearest_site_anywhere_on_the_globe(spark):
     draw = random.Random(5)
     ring = [(40 + 3 * math.sin(i / 20), 179 + 4 * math.cos(i / 20)) for i in range(126)]
@@ -162,19 +174,21 @@ def test_nearest_site_anywhere_on_the_globe(spark):
     sites = [(0, 1), (0, -1), (0, 1), (89.9, 720), *ring, *scattered]
     points = [(0, 0), (90, 0), (-90, 17), (40, 179), (40, -180), (-40, -1), *sites[:9]]
     points += [(draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(300)]
-    unusable = [(-1, 91.0, 0.0), (-2, None, 0.0), (-3, 0.0, math.nan), (-4, math.nan, 0.0), (-5, 0.0, math.inf)]
-    found = nearest_site(
-        literal_table(spark, [(i, *at) for i, at in enumerate(points)], "id int, latitude double, longitude double"),
-        ["id"],
-        literal_table(
-            spark, [(i, *at) for i, at in enumerate(sites)] + unusable, "s int, latitude double, longitude double"
-        ),
-        "s",
-        "km",
-    )
-    distances = [haversine_km(*point, *np.array(sites).T) for point in points]
-    winners = [int(np.argmax(km <= km.min() + 1e-6)) for km in distances]
-    assert_same_rows(records(found), [{"id": i, "s": s, "km": distances[i][s]} for i, s in enumerate(winners)], 1e-8)
+    assert_nearest_sites(spark, points, sites, [(91, 0), (None, 0), (0, math.nan), (math.nan, 0), (0, math.inf)])
+
+
+def test_nearest_site_in_a_crowded_harbour_and_at_the_centre_of_a_ring(spark):
+    draw = random.Random(6)
+    harbour = [(draw.gauss(45, 0.001), draw.gauss(0, 0.001)) for _ in range(900)]
+    # From the pole, the later sites of the ring are nearer, but by less than a millimetre.
+    ring = [(89 + lon * 1e-11, lon) for lon in range(360)]
+    assert_nearest_sites(spark, harbour[:200] + [(90, 10 * i) for i in range(20)], harbour[190:] + ring)
+
+
+def test_without_sites_nothing_is_nearest(spark):
+    points = literal_table(spark, [(1, 0, 0)], "id int, latitude double, longitude double")
+    found = nearest_site(points, ["id"], points.withColumnRenamed("id", "s").limit(0), "s", "km")
+    assert [tuple(row) for row in found.collect()] == [(1, None, None)]
 
 
 @pytest.mark.parametrize("crowded_events", [10_000, 20])
