@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from driftline.runtime import checkpointed, task_slots
 
-# A lookup table with at most this many values (rows times columns), about 150 MB in memory, is broadcast.
-BROADCAST_VALUES = 10_000_000
+# A lookup table that takes at most this much memory as a hash table is broadcast.
+BROADCAST_BYTES = 64 * 2**20
+
+# What Spark spends on each value of a row, and on each entry of a hash table.
+_SLOT_BYTES = 8
+_ENTRY_BYTES = 48
 
 # Beyond that, a key is split into parts of about this many rows, but into no more than keep all cores busy.
 ROWS_PER_SALT = 250_000
@@ -21,9 +27,28 @@ _SALTS_PER_SLOT = 16
 _SALTED_KEYS = 10_000
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    """The memory that a value takes: a plain number if its type fixes that, and otherwise an expression."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType():
+            each = _value_bytes(F.get(value, 0), kind.elementType)
+            summed = F.aggregate(value, F.expr("0L"), lambda total, item: total + _value_bytes(item, kind.elementType))
+            content = F.array_size(value) * F.expr(f"{each}L") if isinstance(each, int) else summed
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _value_bytes(F.map_entries(value), ArrayType(entry))
+        case StructType():
+            return _SLOT_BYTES + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+        case _:
+            return _SLOT_BYTES
+    return 2 * _SLOT_BYTES + F.coalesce(content, F.expr("0L"))
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """A table of short rows, few per key, together with an upper bound on its number of rows."""
+    """A table with few rows per key, together with an upper bound on its number of rows."""
 
     table: DataFrame
     max_rows: int
@@ -34,15 +59,27 @@ class Lookup:
         stored = checkpointed(table)
         return cls(stored, stored.count())
 
+    @cached_property
+    def max_bytes(self) -> int:
+        """The table's size as a hash table. Texts and lists are measured, which takes a pass over the table."""
+        row = _ENTRY_BYTES + _value_bytes(F.struct("*"), self.table.schema)
+        if isinstance(row, int):
+            return self.max_rows * row
+        return self.max_rows and (self.table.agg(F.sum(row)).first()[0] or 0)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.max_rows * _ENTRY_BYTES <= BROADCAST_BYTES and self.max_bytes <= BROADCAST_BYTES
+
     def join(self, rows: DataFrame, key: Sequence[str], how: str = "inner", *, counted_in: str = "") -> DataFrame:
-        """``rows.join(table, key, how)`` for inner and left joins, with no key's rows in a single task.
+        """``rows.join(table, key, how)`` for inner, left, semi and anti joins, with no key's rows in a single task.
 
         A small table is broadcast, so the rows stay where they are. With a large one, the rows of each hot key are
         spread over several salts, and only those keys' entries are copied to every salt. If the table already
         knows how many rows have each key, naming that column as ``counted_in`` saves a pass over the rows.
         """
         key = list(key)
-        if self.max_rows * len(self.table.columns) <= BROADCAST_VALUES:
+        if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), key, how)
 
         counts = self.table.selectExpr(*key, f"{counted_in} AS count") if counted_in else rows.groupBy(key).count()

@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which names the same place on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -54,7 +54,7 @@ def test_latest_row_wins_whole(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_large_lookup_splits_hot_keys_and_changes_no_row(spark, many_ranges, monkeypatch, how):
-    monkeypatch.setattr(lookup, "BROADCAST_VALUES", 10)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 10)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
     keys = "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN 77 WHEN 2 THEN id % 50 ELSE 3 END AS k"
     rows, table = spark.range(2400, numPartitions=8).selectExpr(keys), spark.range(40).selectExpr("id % 20 AS k", "id")
