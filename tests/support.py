@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from driftline.schemas import TABLES
@@ -35,6 +38,58 @@ class QueryRunner:
         self._pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def settings_of(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def after_each_stored_step(spark, action):
+    """Call ``action`` with every DataFrame that has just been checkpointed or written as Parquet."""
+    frame_type = type(spark.range(0))
+    checkpoint, parquet = frame_type.checkpoint, DataFrameWriter.parquet
+
+    def checkpoint_then_act(rows):
+        stored = checkpoint(rows)
+        action(rows)
+        return stored
+
+    def write_then_act(writer, *arguments, **options):
+        parquet(writer, *arguments, **options)
+        action(writer._df)
+
+    with patch.object(frame_type, "checkpoint", checkpoint_then_act):
+        with patch.object(DataFrameWriter, "parquet", write_then_act):
+            yield
+
+
+def executed_plans(spark, query):
+    """The physical plans of a query's result and of every step that it stores on the way."""
+    steps = []
+    with after_each_stored_step(spark, steps.append):
+        steps.append(query())
+    return [step._jdf.queryExecution().executedPlan().toString() for step in steps]
+
+
+def losing_executors(spark):
+    """After each stored step, forget all shuffle files and cached blocks, as Spark does when it loses an executor."""
+
+    def lose(_):
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().keys():
+            environment.blockManager().master().removeRdd(cached, True)
+
+    return after_each_stored_step(spark, lose)
+
+
 def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -60,6 +115,10 @@ def records(rows):
     return rows.toArrow().to_pylist()
 
 
+def only(rows, *names):
+    return [{name: row[name] for name in names} for row in rows]
+
+
 def keyed(rows, *key):
     """Rows by their key, which must be unique."""
     found = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows}

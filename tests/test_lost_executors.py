@@ -3,26 +3,11 @@
 import pytest
 
 from driftline.queries import fine_grids, readings, zones
-from tests.support import assert_same_rows, records
-
-
-def lose_executor(spark):
-    """Forget all shuffle files and cached blocks, as Spark does when it loses the executor that had them."""
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark.sparkContext._jsc.getPersistentRDDs().keys():
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.support import assert_same_rows, losing_executors, records
 
 
 @pytest.mark.parametrize("query", [zones.zone_spread_risk, fine_grids.fine_components, readings.seasonal_zone_profile])
-def test_a_loss_after_every_stored_step_changes_nothing(spark, data_dir, run, monkeypatch, query):
-    expected, frame_type = run(query), type(spark.range(0))
-    checkpoint = frame_type.checkpoint
-
-    def checkpoint_then_lose(rows):
-        stored = checkpoint(rows)
-        lose_executor(spark)
-        return stored
-
-    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_then_lose)
-    assert_same_rows(records(query(spark, data_dir)), expected)
+def test_a_loss_after_every_stored_step_changes_nothing(spark, data_dir, run, query):
+    expected = run(query)
+    with losing_executors(spark):
+        assert_same_rows(records(query(spark, data_dir)), expected)
