@@ -37,7 +37,7 @@ def _hashed_lines(run_words: int) -> Column:
 
 
 def _windows(lines: Column, run_lines: int, run_words: int) -> Column:
-    """For each line that starts a run: the line that its window chooses, and all its runs of up to ``run_lines``."""
+    """For each line that starts a run: the line that its window chooses, and the runs that extend the window."""
 
     def is_run(stretch: Column) -> Column:
         words = F.aggregate(stretch["words"], F.lit(0), lambda total, words: total + words)
@@ -53,7 +53,9 @@ def _windows(lines: Column, run_lines: int, run_words: int) -> Column:
     def window(runs: Column) -> Column:
         return F.struct(F.array_min(runs[0]).alias("chosen"), F.transform(runs, digested).alias("runs"))
 
-    runs_by_line = F.transform(lines, lambda _, start: let(F.slice(lines, start + 1, run_lines), runs_in))
+    # It takes runs of two lines to cover the blank lines inside a longer match.
+    reach = max(run_lines, 2)
+    runs_by_line = F.transform(lines, lambda _, start: let(F.slice(lines, start + 1, reach), runs_in))
     return F.transform(F.filter(runs_by_line, lambda runs: F.size(runs) > 0), window)
 
 

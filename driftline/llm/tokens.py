@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -83,6 +83,10 @@ class Encoder:
         definition = Path(path).read_text(encoding="utf-8")
         return cls(definition, end_id, _encodes_words_apart(json.loads(definition)))
 
+    def __getstate__(self) -> dict:
+        # A pickled tokenizer would forget how to treat special tokens, so each task loads its own.
+        return asdict(self)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
