@@ -7,7 +7,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import cached_property
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -67,6 +67,15 @@ def _word_borders(content: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
+def _glued(words: pa.Array) -> list[str]:
+    """The words in order, joined into longer texts wherever the joint is a word border, which saves calls."""
+    content, borders = bytes_and_borders(words)
+    # A lone space is a border only because of the word after it.
+    joins = np.isin(borders[1:-1], _word_borders(content, borders[[0, -1]])) & (np.diff(borders)[1:] > 1)
+    joins[::_WORDS_PER_CALL] = False
+    return binary_array(content, np.delete(borders, 1 + np.flatnonzero(joins))).cast(pa.large_string()).to_pylist()
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Turns texts into ids and appends ``end_id`` to each. The name of a special token is ordinary text to it.
@@ -89,6 +98,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -102,9 +113,11 @@ class Encoder:
         sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         return sizes
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _whole(self, texts: pa.Array) -> pa.Array:
-        encoded = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-        return pa.array([np.array(text.ids, ID_TYPE).tobytes() for text in encoded], pa.large_binary())
+        return pa.array([np.array(self._ids(text.as_py()), ID_TYPE).tobytes() for text in texts], pa.large_binary())
 
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
         """The same ids as from ``_whole``, with the tokenizer run only once on each distinct word."""
@@ -112,9 +125,7 @@ class Encoder:
         word_borders = _word_borders(content, text_borders)
         words = binary_array(content, word_borders).dictionary_encode()
 
-        calls = batched(words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        encoded = (self._tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False) for call in calls)
-        ids = np.fromiter(chain.from_iterable(call.ids for call in encoded), ID_TYPE)
+        ids = np.fromiter(chain.from_iterable(map(self._ids, _glued(words.dictionary))), ID_TYPE)
         # Tokens spell their word byte for byte, so their sizes tell where each word's ids end.
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), bytes_and_borders(words.dictionary)[1], "right")
 
