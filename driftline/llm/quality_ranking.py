@@ -11,7 +11,6 @@ import math
 import operator
 import string
 from dataclasses import dataclass, replace
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from driftline.llm.compression_bands import Compressor
 from driftline.llm.corpus import beside, document_key, unpacked, with_measures
 from driftline.operators.lookup import Lookup
 from driftline.operators.quantiles import exact_quantile
+from driftline.operators.sampling import stable_draw, stable_sample
 from driftline.runtime import staged
 
 # At most this many labelled documents, or preference pairs, are drawn for the fit.
@@ -112,7 +112,9 @@ def _signals_by_id(docs: DataFrame, doc_ids: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _drawn(rows: DataFrame, limit: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(limit).toArrow()
+    """The rows with the lowest draws. They are thinned out first, so that the last task sorts only a few more."""
+    thinned = stable_sample(rows, rows.columns, (2 * limit + 100) / max(rows.count(), 1))
+    return thinned.orderBy(stable_draw(rows.columns), *rows.columns).limit(limit).toArrow()
 
 
 def fit_to_preferences(docs: DataFrame, pairs: DataFrame, max_pairs: int = MAX_EXAMPLES) -> Ranker:
@@ -168,7 +170,7 @@ def _threshold(strengths: DataFrame, ranker: Ranker, reject_share: float | None)
     if not total:
         return 0.0
     rejected = min(round(expected), total - 1)
-    return exact_quantile(strengths, "strength", float(Fraction(2 * rejected + 1, 2 * total)))
+    return exact_quantile(strengths, "strength", (rejected + 0.5) / total)
 
 
 def _verdicts(docs: DataFrame, ranker: Ranker, reject_share: float | None) -> DataFrame:

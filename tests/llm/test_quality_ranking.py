@@ -100,6 +100,13 @@ def test_without_both_labels_nothing_is_rejected(spark, labels):
     assert {(row["score"], row["kept"]) for row in scores} == {(PASS_SCORE, True)}
 
 
+def test_the_fit_reads_no_more_documents_than_its_bound(spark, monkeypatch):
+    asked, fetch = [], quality_ranking._signals_by_id
+    monkeypatch.setattr(quality_ranking, "_signals_by_id", lambda docs, ids: asked.append(len(ids)) or fetch(docs, ids))
+    fit_to_labels(documents(spark, MIXED), spark.range(5000).selectExpr("id AS doc_id", "id % 2 AS quality"), 30)
+    assert asked == [30]
+
+
 def test_signals_see_the_end_of_a_long_text():
     text = prose(0, 50_000).encode()
     assert len(text_signals(text)) == len(SIGNALS) and text_signals(text + b" a") != text_signals(text + b" #")
