@@ -25,7 +25,8 @@ WINDOW_WORDS = 13
 # A document is contaminated if at least this percentage of its words is hit.
 HIT_PERCENT = 5
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, the characters become a bitmap in Java's matcher, which is much faster than ranges.
+_SEPARATORS = "".join(rf"\x{byte:02X}" for byte in range(0x80) if not chr(byte).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 # A position is first tested by the hash of this many words, which spares hashing whole windows at nearly all of them.
