@@ -14,7 +14,7 @@ from driftline.llm.line_dedup import drop_repeated_lines
 from driftline.llm.quality_ranking import keep_good_documents
 from driftline.llm.queries import corpus_table, labelled_ranker, packing_plan
 from driftline.llm.simhash import drop_near_duplicates
-from driftline.runtime import staged
+from driftline.runtime import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +55,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
