@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _STRICT = {"allowSingleQuotes": "false"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def evaluated_once(value: Column) -> Column:
@@ -21,17 +22,24 @@ def evaluated_once(value: Column) -> Column:
 def is_json_object(name: str) -> Column:
     """Whether the text is one complete JSON object and nothing more.
 
-    ``from_json`` alone keeps the fields before a cut and ignores what follows the object. Placed inside a
-    wrapper, the text must be well formed to its last character for the wrapper's next field to be reached.
+    ``from_json`` alone keeps the fields before a cut and ignores what follows the object. So the text is put into a
+    list before a mark, which must then be the list's second and last element. The mark holds the text's own hash,
+    so the text cannot imitate it.
     """
-    wrapped = F.concat(F.lit('{"text":'), name, F.lit(',"reached_end":true}'))
-    reached_end = F.from_json(wrapped, "reached_end boolean", _STRICT)["reached_end"]
-    return (F.col(name).rlike(r"\A\s*+\{") & reached_end).eqNullSafe(True)
+    listed = F.concat(F.lit("["), name, F.lit(',{"end_of_text":'), F.xxhash64(name), F.lit("}]"))
+    marks = F.from_json(listed, "array<struct<end_of_text: string>>", _STRICT)["end_of_text"]
+    ends_there = F.slice(marks, 2, 2) == F.array(F.xxhash64(name).cast("string"))
+    return (F.col(name).rlike(r"\A\s*+\{") & ends_there).eqNullSafe(True)
 
 
-def parse_json(name: str, schema: StructType | str) -> Column:
+def without_string_values(name: str) -> Column:
+    """JSON text with every string emptied that is not a key, so that none can pass for a number or an object."""
+    return F.regexp_replace(name, rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}', '$1""')
+
+
+def parse_json(text: Column | str, schema: StructType | str) -> Column:
     """The declared fields of a JSON object; one that holds another kind of value is null."""
-    return F.from_json(name, schema, _STRICT)
+    return F.from_json(text, schema, _STRICT)
 
 
 def json_number(value: Column | str) -> Column:

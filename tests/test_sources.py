@@ -207,3 +207,28 @@ def test_report_falls_back_only_where_no_number_is_stored(parsed_exports):
         "Rolling_30D_Current": (0.097, True),
         "hotspot_count": (1, False),
     }
+
+
+TRAILERS = (',"points":[{"Hotspot":1}]', ',"id":7', "}", "]", ",{}", " x", ',{"end_of_text":0}]', ',"reached_end":true}')
+
+
+def test_text_after_the_object_makes_a_document_unreadable(spark):
+    whole = '{"metrics":{"rf_accuracy":0.5},"end_of_text":[1]}'
+    rows = [{"export_id": i, "document_json": whole + trailer} for i, trailer in enumerate((" \n", *TRAILERS))]
+    rejected = exports.unreadable_documents(frame(spark, "export_documents", rows))
+    assert {row.export_id: row.reason for row in rejected.collect()} == dict.fromkeys(range(1, len(rows)), "malformed")
+
+    rows = [{"sample_id": 1, "feature_json": feature() + trailer} for trailer in ("", *TRAILERS)]
+    reasons = [row.reason for row in trawls.parse_features(frame(spark, "trawl_samples", rows)).collect()]
+    assert reasons == [None, *["unreadable"] * len(TRAILERS)]
+
+
+def test_strings_and_nested_objects_do_not_pass_for_points_or_numbers(spark):
+    points = [json.dumps({"Latitude": 1, "Hotspot": 1}), {"Latitude": "NaN", "Hotspot": 1.0}, {"a\\": ":", "Hotspot": 1}]
+    importances = r'{"a":{"k":1,"k":2},"b":0.3,"c":"0.9","d\":" : 1e-1}'
+    text = f'{{"metrics":{{"feature_importances":{importances}}},"points":{json.dumps(points)}}}'
+    parsed = exports.parse_documents(frame(spark, "export_documents", [{"export_id": 1, "document_json": text}]))
+    found = exports.export_points(parsed).select("latitude", "hotspot")
+    assert list(map(tuple, found.collect())) == [(None, None), (None, None), (None, 1)]
+    assert headline_figures(parsed).first().hotspot_count == 1
+    assert {row.feature: row.importance for row in exports.ranked_importances(parsed).collect()} == {"b": 0.3, 'd":': 0.1}
