@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from driftline.functions.grid import block_of, cell_label
 from driftline.network.cells import CELL, ZONE_SIZE
 from driftline.operators.lookup import Lookup
-from driftline.runtime import checkpointed, concurrently, task_slots, union_all
+from driftline.runtime import checkpointed, partitions_for, union_all
 
 LINK_ENDS = ("source_lat", "source_lon", "target_lat", "target_lon")
 
@@ -18,6 +18,9 @@ LINK_ENDS = ("source_lat", "source_lon", "target_lat", "target_lon")
 _SHORTEST_REACH = 3
 _WIDENING = 6
 
+# Few bytes make many pairs here, so tasks are sized by their nodes.
+_NODES_PER_TASK = 50_000
+
 _DISTANCE = "sqrt(pow(source_lat - target_lat, 2) + pow(source_lon - target_lon, 2)) AS distance"
 _MILLIONTHS = "greatest(rint(round(avg_concentration, 6) * 1e6), 1) AS millionths"
 
@@ -58,15 +61,21 @@ class Network:
     nodes: DataFrame
     settings: NetworkSettings
     network_count: int
+    node_count: int
 
     @classmethod
-    def of(cls, linked: DataFrame, sizes: Lookup, settings: NetworkSettings) -> Network:
+    def of(cls, linked: DataFrame, sizes: Lookup, node_count: int, settings: NetworkSettings) -> Network:
         """Store nodes that have their ``links``, given the ``network_size`` of each network."""
         totals = {
             "degree": F.expr("bigint(size(links))"),
             "strength": F.expr("aggregate(links.weight, 0D, (total, weight) -> total + weight)"),
         }
-        return cls(checkpointed(sizes.join(linked, ["network"]).withColumns(totals)), settings, sizes.max_rows)
+        nodes = checkpointed(sizes.join(linked, ["network"]).withColumns(totals))
+        return cls(nodes, settings, sizes.max_rows, node_count)
+
+    @property
+    def partitions(self) -> int:
+        return partitions_for(self.spark, self.node_count, _NODES_PER_TASK)
 
     @property
     def spark(self) -> SparkSession:
@@ -102,11 +111,14 @@ class Network:
         kept = self.nodes.join(removed, "id", "left_anti").drop("network_size")
         remaining = F.expr("filter(links, link -> array_contains(lost, link.id) IS NOT TRUE)")
         linked = kept.join(lost, "id", "left").withColumn("links", remaining)
-        return Network.of(linked.drop("lost"), _sizes(kept), self.settings)
+        return Network.of(linked.drop("lost"), *_sizes(checkpointed(kept.select("network"))), self.settings)
 
 
-def _sizes(nodes: DataFrame) -> Lookup:
-    return Lookup.measured(nodes.groupBy("network").agg(F.expr("count(*) AS network_size")))
+def _sizes(nodes: DataFrame) -> tuple[Lookup, int]:
+    """The ``network_size`` of each network of some stored nodes, and the sum of them."""
+    sizes = nodes.groupBy("network").agg(F.expr("count(*) AS network_size"))
+    networks, total = sizes.selectExpr("count(*)", "coalesce(sum(network_size), 0)").first()
+    return Lookup(sizes, networks), total
 
 
 def _on_grid(cells: DataFrame, size: float) -> DataFrame:
@@ -134,8 +146,9 @@ def _within(seekers: DataFrame, cells: DataFrame, reach: float, carried: list[st
 
 def proximity_pairs(cells: DataFrame, settings: NetworkSettings) -> DataFrame:
     """Every unordered pair of cells within the link radius; the grid bounds how many partners a cell has."""
-    located = checkpointed(_on_grid(cells, settings.cell_size).repartition(task_slots(cells.sparkSession), *CELL))
-    pairs = _within(located, located, settings.reach, list(CELL))
+    located = checkpointed(_on_grid(cells, settings.cell_size))
+    seekers = located.repartition(partitions_for(cells.sparkSession, located.count(), _NODES_PER_TASK), *CELL)
+    pairs = _within(seekers, located, settings.reach, list(CELL))
     ordered = pairs.where("lat < other_lat OR (lat = other_lat AND lon < other_lon)")
     return ordered.select(*CELL, "other_lat", "other_lon").toDF(*LINK_ENDS).selectExpr("*", _DISTANCE)
 
@@ -145,7 +158,7 @@ def _widening_reaches(limit: float) -> list[float]:
     return [*_widening_reaches(closer), limit] if closer >= _SHORTEST_REACH else [limit]
 
 
-def _picks(nodes: DataFrame, settings: NetworkSettings) -> DataFrame:
+def _picks(nodes: DataFrame, settings: NetworkSettings, partitions: int) -> DataFrame:
     """Each node with itself and its nearest neighbours, as (``id``, ``other_id``); equal distances go in node order.
 
     The search starts close by and widens only for nodes that are still short of neighbours. Those lie in sparse
@@ -155,8 +168,8 @@ def _picks(nodes: DataFrame, settings: NetworkSettings) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("id").orderBy("squared_gap", "other_id"))
     seekers, found = nodes, []
     for reach in _widening_reaches(settings.reach):
-        # Few bytes make many pairs here, so the work is dealt out by hand; the window reuses this partitioning.
-        seekers = seekers.repartition(task_slots(nodes.sparkSession), "id")
+        # The window reuses this partitioning.
+        seekers = seekers.repartition(partitions, "id")
         picks = _within(seekers, nodes, reach, ["id"]).withColumn("place", place).where(f"place <= {wanted}")
         lists = picks.groupBy("id", "network", "grid_row", "grid_col").agg(F.expr("collect_list(other_id) AS picked"))
         if reach < settings.reach:
@@ -172,17 +185,18 @@ def build_network(cells: DataFrame, settings: NetworkSettings = NetworkSettings(
     A link weighs the mean concentration of its ends. Its ``length`` for shortest paths is proportional to that, but
     counted in whole millionths of at least one per end, so that sums are exact and equally long paths really tie.
     """
-    slots, order = task_slots(cells.sparkSession), ["network", *CELL]
-    in_order = _on_grid(cells, settings.cell_size).repartitionByRange(slots, *order).sortWithinPartitions(order)
+    order = ["network", *CELL]
+    in_order = _on_grid(cells, settings.cell_size).repartitionByRange(*order).sortWithinPartitions(order)
     nodes = checkpointed(in_order.selectExpr("*", "monotonically_increasing_id() AS id", _MILLIONTHS))
+    sizes, node_count = _sizes(nodes)
+    partitions = partitions_for(cells.sparkSession, node_count, _NODES_PER_TASK)
 
     both_ways = "inline(array(struct(id, other_id), struct(other_id AS id, id AS other_id)))"
     others = nodes.selectExpr("id AS other_id", "struct(id, lat, lon, avg_concentration, millionths) AS other")
-    picks, sizes = concurrently(cells.sparkSession, lambda: _picks(nodes, settings), lambda: _sizes(nodes))
-    pairs = picks.selectExpr(both_ways).repartition(slots, "id").distinct()
+    pairs = _picks(nodes, settings, partitions).selectExpr(both_ways).repartition(partitions, "id").distinct()
     neighbours = pairs.join(others, "other_id").groupBy("id").agg(F.expr("sort_array(collect_list(other)) AS others"))
     links = """transform(filter(others, other -> other.id != id), other -> struct(
         other.id AS id, other.lat AS lat, other.lon AS lon,
         (avg_concentration + other.avg_concentration) / 2 AS weight, millionths + other.millionths AS length))"""
     linked = neighbours.join(nodes, "id").withColumn("links", F.expr(links))
-    return Network.of(linked.drop("others", "millionths"), sizes, settings)
+    return Network.of(linked.drop("others", "millionths"), sizes, node_count, settings)

@@ -1,170 +1,66 @@
-"""Connected components and communities, both found by repeated contraction.
-
-Each tile merges its own nodes into groups. Spark replaces every group by one node, sums the links between groups
-and drops the groups that have no link to another. The much smaller network is handled in larger tiles, until no
-link crosses a tile border.
-"""
+"""Connected components and communities of a network."""
 
 from __future__ import annotations
 
-import random
-from collections import defaultdict, deque
-from collections.abc import Callable
 from dataclasses import replace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.network.cells import HOT_RATIO
 from driftline.network.graph import Network, NetworkSettings, build_network
-from driftline.network.tiles import TILE, TILE_CELLS, arrays, locate, per_tile, tile_of
+from driftline.network.louvain import community_labels
+from driftline.network.tiles import TILE, flattened, locate, per_tile, small_tile_cells, tile_of
+from driftline.operators import components
+from driftline.operators.components import relabelled
 from driftline.operators.lookup import Lookup
 from driftline.runtime import checkpointed
 
-# Odd, so that the widened tiles stay centred on the origin and all end up in tile (0, 0).
-_TILE_GROWTH = 15
-
-# On few nodes, one unlucky merge costs much modularity. A network that would fill at most this share of a tile is
-# therefore not cut, and a tile of few nodes is solved in several orders.
-_UNCUT_SHARE = 1 / 16
-_FEW_NODES = 100
-_SEEDS = (42, 43, 44, 45)
 
+def _merge_tile(tile: pa.Table) -> pa.Table:
+    """Label the nodes that are joined inside a tile, by hooking roots to smaller ones and jumping pointers."""
+    tile = tile.sort_by("id")
+    ids, (tails, targets) = tile["id"].to_numpy(), flattened(tile, "targets")
+    heads, in_tile = locate(ids, targets)
+    tails, heads, root = tails[in_tile], heads[in_tile], np.arange(len(ids))
+    while (root[tails] != root[heads]).any():
+        np.minimum.at(root, root[tails], root[heads])
+        while (root != root[root]).any():
+            root = root[root]
+    return pa.table({"old": ids, "new": ids[root]})
 
-class _Patch(NamedTuple):
-    """The arcs among some nodes, the nodes' strengths in the whole network, and that network's total strength."""
 
-    tails: np.ndarray
-    heads: np.ndarray
-    weights: np.ndarray
-    strength: np.ndarray
-    total: float
+def _named_by_earliest(network: Network, labels: DataFrame, name: str) -> DataFrame:
+    """The nodes with the id of the earliest node that has their label, given each id's label as ``old`` and ``new``."""
+    earliest = Lookup(labels.groupBy("new").agg(F.min("old").alias(name)), network.node_count)
+    named = earliest.join(labels, ["new"]).selectExpr("old AS id", name)
+    return checkpointed(Lookup(named, network.node_count).join_even(network.nodes, ["id"]))
 
-    def merged(self, labels: np.ndarray) -> _Patch:
-        """The patch in which the nodes with equal labels have become one."""
-        between = labels[self.tails] != labels[self.heads]
-        tails, heads = labels[self.tails[between]], labels[self.heads[between]]
-        return _Patch(tails, heads, self.weights[between], np.bincount(labels, self.strength), self.total)
 
-    def modularity_cost(self) -> float:
-        """What is lost from the greatest possible modularity if each node is a community, times the total strength."""
-        return self.weights.sum() + (self.strength**2).sum() / self.total
+def connected_components(network: Network, *, tile_cells: int | None = None) -> DataFrame:
+    """The nodes with ``component``, the id of the earliest node that a path joins them to.
 
+    Each tile first merges its own nodes, which leaves only the few links across borders to be contracted by joins.
+    """
+    size = network.settings.cell_size
+    tiled = network.nodes.withColumns(tile_of("lat", "lon", (tile_cells or small_tile_cells(size)) * size))
+    merged = per_tile(tiled.selectExpr(*TILE, "id", "links.id AS targets"), _merge_tile, "old long, new long", network.partitions)
+    in_tiles = Lookup(checkpointed(merged), network.node_count)
 
-_Grouping = Callable[[_Patch], np.ndarray]
+    links = network.arcs().where("src < dst").select("src", "dst")
+    across = components.connected_components(relabelled(relabelled(links, "src", in_tiles), "dst", in_tiles))
+    labels = relabelled(in_tiles.table, "new", Lookup(across.toDF("old", "new"), network.node_count))
+    return _named_by_earliest(network, labels, "component")
 
 
-def _connected(patch: _Patch) -> np.ndarray:
-    """Components by hooking each root to its smallest neighbouring root and jumping pointers."""
-    root = np.arange(len(patch.strength))
-    while (root[patch.tails] != root[patch.heads]).any():
-        np.minimum.at(root, root[patch.tails], root[patch.heads])
-        while (root != root[root]).any():
-            root = root[root]
-    return root
-
-
-def _move_nodes(patch: _Patch, start: np.ndarray, order: random.Random) -> np.ndarray:
-    """Move single nodes to the neighbouring community that gains most modularity until none gains."""
-    neighbours = [defaultdict(float) for _ in start]
-    for tail, head, weight in zip(patch.tails.tolist(), patch.heads.tolist(), patch.weights.tolist(), strict=True):
-        neighbours[tail][head] += weight
-    community, own = start.tolist(), patch.strength.tolist()
-    held = np.bincount(start, patch.strength, len(start)).tolist()
-    queue = deque(order.sample(range(len(start)), len(start)))
-    queued = set(queue)
-    while queue:
-        node = queue.popleft()
-        queued.remove(node)
-        current = community[node]
-        held[current] -= own[node]
-        # The head start keeps a node from hopping between equally good communities.
-        linked = defaultdict(float, {current: 1e-9 * own[node]})
-        for other, weight in neighbours[node].items():
-            linked[community[other]] += weight
-        gains = {label: weight - own[node] * held[label] / patch.total for label, weight in linked.items()}
-        best = community[node] = max(gains, key=gains.get)
-        held[best] += own[node]
-        if best != current:
-            woken = [other for other in neighbours[node] if community[other] != best and other not in queued]
-            queue.extend(woken)
-            queued.update(woken)
-    return np.unique(community, return_inverse=True)[1]
-
-
-def _louvain(patch: _Patch, order: random.Random) -> np.ndarray:
-    """The Louvain method (Blondel et al., 2008), refined again on the way back from each coarser level."""
-    fine = _move_nodes(patch, np.arange(len(patch.strength)), order)
-    if fine.max() + 1 == len(fine):
-        return fine
-    return _move_nodes(patch, _louvain(patch.merged(fine), order)[fine], order)
-
-
-def _modular(patch: _Patch) -> np.ndarray:
-    if not 0 < patch.total < np.inf:
-        return _connected(patch)
-    seeds = _SEEDS if len(patch.strength) <= _FEW_NODES else _SEEDS[:1]
-    attempts = [_louvain(patch, random.Random(seed)) for seed in seeds]
-    return min(attempts, key=lambda labels: patch.merged(labels).modularity_cost())
-
-
-def _group_tile(grouping: _Grouping) -> Callable[[pa.Table], pa.Table]:
-    """From the arcs that leave a tile's nodes, each node's ``leader`` and whether an arc of it leaves the tile."""
-
-    def group(tile: pa.Table) -> pa.Table:
-        src, dst, weights = arrays(tile.sort_by([("src", "ascending"), ("dst", "ascending")]), "src", "dst", "weight")
-        ids, tails = np.unique(src, return_inverse=True)
-        heads, in_tile = locate(ids, dst)
-        inner = in_tile & (src != dst)
-        strength, total = np.bincount(tails, weights), tile["total"][0].as_py()
-        labels = grouping(_Patch(tails[inner], heads[inner], weights[inner], strength, total))
-        _, earliest, members = np.unique(labels, return_index=True, return_inverse=True)
-        return pa.table({"id": ids, "leader": ids[earliest[members]], "at_border": np.bincount(tails, ~in_tile) > 0})
-
-    return group
-
-
-def _contracted(arcs: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The arcs between groups, in the next larger tiles. A group's inner weight stays as an arc to itself."""
-    for end in ("src", "dst"):
-        arcs = arcs.join(leaders.selectExpr(f"id AS {end}", "leader"), end).drop(end).withColumnRenamed("leader", end)
-    widened = arcs.withColumns({name: F.expr(f"floor({name} / {_TILE_GROWTH} + 0.5D)") for name in TILE[1:]})
-    summed = widened.groupBy(*TILE, "src", "dst").agg(F.expr("sum(weight) AS weight"), F.expr("max(total) AS total"))
-    has_neighbour = F.expr("bool_or(src != dst)").over(Window.partitionBy("src"))
-    return summed.withColumn("has_neighbour", has_neighbour).where("has_neighbour").drop("has_neighbour")
-
-
-def _grouped(network: Network, grouping: _Grouping, name: str, tile_cells: int) -> DataFrame:
-    is_cut = f"count(*) > {_UNCUT_SHARE * tile_cells**2} AS is_cut"
-    tiles = tile_of("source_lat", "source_lon", tile_cells * network.settings.cell_size)
-    weighed = network.with_totals(network.arcs(), "sum(strength) AS total", is_cut)
-    tiled = weighed.withColumns({axis: F.when(F.col("is_cut"), tile).otherwise(0) for axis, tile in tiles.items()})
-    arcs = tiled.select(*TILE, "src", "dst", "weight", "total")
-    members = network.nodes.withColumn(name, F.col("id"))
-    while True:
-        leaders = checkpointed(per_tile(arcs, _group_tile(grouping), "id long, leader long, at_border boolean"))
-        followed = members.join(leaders.selectExpr(f"id AS {name}", "leader"), name, "left")
-        members = followed.withColumn(name, F.coalesce("leader", name)).drop("leader")
-        if leaders.where("at_border").isEmpty():
-            return checkpointed(members)
-        arcs = checkpointed(_contracted(arcs, leaders))
-
-
-def connected_components(network: Network, *, tile_cells: int = TILE_CELLS) -> DataFrame:
-    """The nodes with ``component``, the id of the earliest node that a path joins them to."""
-    return _grouped(network, _connected, "component", tile_cells)
-
-
-def communities(network: Network, *, tile_cells: int = TILE_CELLS) -> DataFrame:
+def communities(network: Network) -> DataFrame:
     """The nodes with ``community``, the id of the earliest node of their Louvain community.
 
-    Tiles weigh every merge by the modularity of the whole network. A network without any weight falls back to its
-    connected components.
+    A network without any weight falls into its connected components.
     """
-    return _grouped(network, _modular, "community", tile_cells)
+    return _named_by_earliest(network, checkpointed(community_labels(network).table), "community")
 
 
 def with_group_names(members: DataFrame, name: str) -> DataFrame:

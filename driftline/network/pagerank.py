@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.grid import block_of
 from driftline.network.graph import Network
-from driftline.network.tiles import TILE_CELLS, arrays, flattened, locate, per_tile
+from driftline.network.tiles import TILE_CELLS, arrays, flattened, locate, per_tile, small_tile_cells
 from driftline.runtime import checkpointed, union_all
 
 DAMPING = 0.85
@@ -39,7 +39,7 @@ def _with_margins(nodes: DataFrame, margin: int) -> DataFrame:
     )
 
 
-def _iterate_in_tiles(nodes: DataFrame, margin: int, iterations: int) -> DataFrame:
+def _iterate_in_tiles(nodes: DataFrame, margin: int, iterations: int, partitions: int) -> DataFrame:
     """Power iterations with a single shuffle; gives each node ``ranks``, its rank before and after each of them.
 
     The nodes bring their ``rank`` and ``even_share``, which becomes ``teleport + recycled * even_share`` in every
@@ -64,10 +64,10 @@ def _iterate_in_tiles(nodes: DataFrame, margin: int, iterations: int) -> DataFra
 
     needed = ["network", "id", "grid_row", "grid_col", "rank", "even_share", "teleport", "recycled", *_ROUTES]
     schema = f"network {dict(nodes.dtypes)['network']}, id long, ranks array<double>, even_share double"
-    return per_tile(_with_margins(nodes.selectExpr(*needed), margin), iterate, schema, having="owned")
+    return per_tile(_with_margins(nodes.selectExpr(*needed), margin), iterate, schema, partitions, having="owned")
 
 
-def stepwise_pagerank(network: Network, *, tile_cells: int = TILE_CELLS) -> DataFrame:
+def stepwise_pagerank(network: Network) -> DataFrame:
     """``id`` and ``pagerank`` as the risk score defines it: plain power iterations from equal ranks.
 
     A network stops at the first iteration that changes its ranks by less than ``CHANGE_PER_NODE`` on average, or at
@@ -75,7 +75,7 @@ def stepwise_pagerank(network: Network, *, tile_cells: int = TILE_CELLS) -> Data
     changes to find where each network stopped.
     """
     link_cells = max(math.floor(network.settings.reach), 1)
-    margin = max(tile_cells // 2, link_cells)
+    margin = max(small_tile_cells(network.settings.cell_size) // 2, link_cells)
     stride = margin // link_cells
     nodes = network.with_totals(
         network.nodes, f"(1 - {DAMPING}D) / count(*) AS teleport", f"{DAMPING}D * avg(int(strength = 0)) AS recycled"
@@ -85,7 +85,7 @@ def stepwise_pagerank(network: Network, *, tile_cells: int = TILE_CELLS) -> Data
     finished = []
     for done in range(0, MAX_ITERATIONS, stride):
         iterations = min(stride, MAX_ITERATIONS - done)
-        history = checkpointed(_iterate_in_tiles(moving, margin, iterations))
+        history = checkpointed(_iterate_in_tiles(moving, margin, iterations, network.partitions))
         stops = (
             history.selectExpr("network", "ranks", f"explode(sequence(1, {iterations})) AS step")
             .groupBy("network", "step")
@@ -116,7 +116,7 @@ def converged_pagerank(network: Network, relative_error: float = 1e-3, *, tile_c
     equal = network.nodes.selectExpr(
         "*", f"1 / (1 - {DAMPING}D) AS rank", "1D AS even_share", "1D AS teleport", "0D AS recycled"
     )
-    guess = _iterate_in_tiles(equal, max(tile_cells // 2, 1), _WARM_UP_ITERATIONS)
+    guess = _iterate_in_tiles(equal, max(tile_cells // 2, 1), _WARM_UP_ITERATIONS, network.partitions)
     state = guess.selectExpr("id AS src", "element_at(ranks, -1) AS value", "element_at(ranks, -1) AS previous")
 
     # Every node also sends to itself, which carries its earlier values along without a second join.

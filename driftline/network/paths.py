@@ -6,14 +6,11 @@ estimate searches from evenly spread pivots of each connected component, and is
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.grid import block_of
-from driftline.network import join_searches, task_searches
+from driftline.network import searches
 from driftline.network.graph import Network
 from driftline.network.groups import connected_components
 from driftline.operators.lookup import Lookup
@@ -22,12 +19,6 @@ from driftline.runtime import checkpointed, concurrently, union_all
 
 PIVOTS = 256
 
-# A part with at most this many arcs, about half a gigabyte in a task, is copied; a larger one is searched by joins.
-# The whole globe at 0.25 degrees has about 8 million.
-MAX_TASK_ARCS = 10_000_000
-
-_Search = Callable[[DataFrame, Lookup], DataFrame]
-
 
 def _measure_parts(members: DataFrame, pivots: int | None) -> DataFrame:
     """Per part: its nodes, arcs and sources, and how many nodes a source ``stands_for``."""
@@ -36,67 +27,50 @@ def _measure_parts(members: DataFrame, pivots: int | None) -> DataFrame:
     return with_sources.selectExpr("*", "node_count / source_count AS stands_for")
 
 
-def _mark_sources(members: DataFrame, pivots: int | None) -> DataFrame:
+def _with_sources(members: DataFrame, parts: DataFrame, pivots: int | None) -> DataFrame:
+    """The members of the given parts, each with its part's figures and whether it ``is_source``."""
+    nodes = Lookup.measured(parts.select("part", "source_count", "stands_for")).join(members, ["part"])
     if pivots is None:
-        return members.withColumn("is_source", F.lit(True))
+        return nodes.withColumn("is_source", F.lit(True))
     # Evenly spaced places along a Z-shaped curve through the grid cover a part better than a random choice.
     curve = [block_of(axis, side) for side in (128, 64, 32, 16, 8, 4) for axis in ("grid_row", "grid_col")]
-    placed = with_rank(members, ["part"], [*curve, F.xxhash64("lat", "lon"), "id"], "place", "size")
-    return placed.withColumn("is_source", F.expr(f"(place * {pivots} + size div 2) % size < {pivots}"))
-
-
-def _search(members: DataFrame, parts: DataFrame, in_tasks: _Search, by_joins: _Search, max_arcs: int) -> DataFrame:
-    """Search each of the stored ``parts`` in the way that its measured size allows."""
-    fits = F.col("arc_count") <= max_arcs
-    small, large = parts.agg(F.count_if(fits), F.count_if(~fits)).first()
-    found = in_tasks(members, Lookup(parts.where(fits), small))
-    return found.unionByName(by_joins(members, Lookup(parts.where(~fits), large))) if large else found
+    placed = with_rank(nodes, ["part"], [*curve, F.xxhash64("lat", "lon"), "id"], "place", "size")
+    return checkpointed(placed.withColumn("is_source", F.expr(f"(place * {pivots} + size div 2) % size < {pivots}")))
 
 
-def betweenness(network: Network, pivots: int | None = None, *, max_task_arcs: int = MAX_TASK_ARCS) -> DataFrame:
+def betweenness(network: Network, pivots: int | None = None) -> DataFrame:
     """``id`` and ``betweenness``: the share of shortest paths between other nodes that pass through each node.
 
     Dirtier links are longer. With ``pivots`` the value is estimated, and a path counts for more the further the
     node is from its source (Geisberger et al., 2008), so that a pivot's neighbours are not overrated.
     """
-    estimated = pivots is not None
-    if estimated:
-        members = connected_components(network).withColumnRenamed("component", "part")
+    if pivots is None:
+        every_node = "network AS part", "network_size AS source_count", "true AS is_source"
+        nodes, weight = network.nodes.selectExpr("*", *every_node), "1"
     else:
-        members = network.nodes.withColumn("part", F.col("network"))
-    parts = checkpointed(_measure_parts(members, pivots))
-    found = _search(
-        _mark_sources(members, pivots),
-        parts,
-        partial(task_searches.dependencies, by_distance=estimated),
-        partial(join_searches.dependencies, by_distance=estimated),
-        max_task_arcs,
-    )
-    totals = members.join(found.groupBy("id").agg(F.expr("sum(dependency) AS paths")), "id", "left")
-    if estimated:
+        members = connected_components(network).withColumnRenamed("component", "part")
         # Weighted by distance, the two directions of a path together count once instead of twice.
-        scaled = F.expr("2 * paths * stands_for")
-        totals = Lookup(parts.drop("network"), parts.count()).join(totals, ["part"]).withColumn("paths", scaled)
-    share = "try_divide(paths, (network_size - 1D) * (network_size - 2D))"
-    return totals.selectExpr("id", f"least(coalesce({share}, 0), 1) AS betweenness")
+        nodes, weight = _with_sources(members, _measure_parts(members, pivots), pivots), "2 * stands_for"
+    found = searches.dependencies(nodes, network.settings.cell_size, by_distance=pivots is not None)
+    share = f"try_divide({weight} * dependency, (network_size - 1D) * (network_size - 2D))"
+    return nodes.join(found, "id", "left").selectExpr("id", f"least(coalesce({share}, 0), 1) AS betweenness")
 
 
-def _pairs_by_hops(members: DataFrame, parts: DataFrame, pivots: int | None, max_task_arcs: int) -> DataFrame:
+def _pairs_by_hops(members: DataFrame, parts: DataFrame, pivots: int | None, cell_size: float) -> DataFrame:
     chosen = parts.groupBy("network").agg(F.expr("min_by(struct(*), struct(-node_count, part)) AS largest"))
-    largest = checkpointed(chosen.select("largest.*"))
-    sources = _mark_sources(members, pivots)
-    found = _search(sources, largest, task_searches.hop_counts, join_searches.hop_counts, max_task_arcs)
-    by_hops = found.where("hops > 0").join(largest, "part").groupBy("network", F.expr("int(hops) AS hops"))
+    largest = chosen.select("largest.*")
+    found = searches.hop_counts(_with_sources(members, largest, pivots), cell_size)
+    by_hops = found.join(largest, "part").groupBy("network", "hops")
     return by_hops.agg(F.expr("bigint(rint(sum(pairs * stands_for) / 2)) AS pair_count"))
 
 
-def hop_distribution(network: Network, pivots: int | None = None, *, max_task_arcs: int = MAX_TASK_ARCS) -> DataFrame:
+def hop_distribution(network: Network, pivots: int | None = None) -> DataFrame:
     """Per network and number of ``hops``, the ``pair_count`` of unordered pairs in its largest component.
 
     Of equally large components the one with the earliest node counts. With ``pivots`` the counts are estimates.
     """
     members = connected_components(network).withColumnRenamed("component", "part")
-    return _pairs_by_hops(members, _measure_parts(members, pivots), pivots, max_task_arcs)
+    return _pairs_by_hops(members, _measure_parts(members, pivots), pivots, network.settings.cell_size)
 
 
 def with_cumulative_share(distribution: DataFrame) -> DataFrame:
@@ -118,7 +92,7 @@ def connectivity(network: Network, pivots: int | None = None) -> DataFrame:
         F.expr("max(node_count) AS largest_component_nodes"),
         F.expr("min_by(arc_count, struct(-node_count, part)) div 2 AS largest_component_edges"),
     )
-    distribution = _pairs_by_hops(members, parts, pivots, MAX_TASK_ARCS).groupBy("network")
+    distribution = _pairs_by_hops(members, parts, pivots, network.settings.cell_size).groupBy("network")
     lengths = distribution.agg(F.expr("sum(hops * double(pair_count)) / sum(pair_count) AS avg_path_length"))
     return figures.join(lengths, "network", "left").fillna(0.0, ["avg_path_length"])
 

@@ -55,7 +55,7 @@ def hops_from(network: Network, is_origin: Column, *, tile_cells: int = 2 * TILE
     offers = tiled.where(is_origin).selectExpr(*TILE, "id", "0L AS hops", "id AS origin")
     while not offers.isEmpty():
         informed = state.unionByName(offers, allowMissingColumns=True)
-        state = checkpointed(per_tile(informed, _settle_tile, informed.schema))
+        state = checkpointed(per_tile(informed, _settle_tile, informed.schema, network.partitions))
         news = state.where("changed").selectExpr(
             "network",
             "struct(tile_row, tile_col) AS home",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +20,9 @@ from driftline.runtime import checkpointed, concurrently
 # Weight of each measure in the score: 40% of concentration per 100 µg/L, 30% of tenfold PageRank, 20% and 10%.
 SCORE_WEIGHTS = {"avg_concentration": 0.004, "pagerank": 3.0, "betweenness": 0.2, "degree_centrality": 0.1}
 
-# The tiers in order of severity, each with the relative rank below which it applies.
-TIER_LIMITS = {"Critical": 0.15, "High": 0.35, "Moderate": 0.60, "Low": float("inf")}
+# The tiers in order of severity, and the relative ranks at which each gives way to the next.
+TIERS = ("Critical", "High", "Moderate", "Low")
+TIER_CUTS = (0.15, 0.35, 0.60)
 URGENT_TIERS = ("Critical", "High")
 
 # Decimals with which each figure is published.
@@ -37,6 +41,28 @@ PUBLISHED_DECIMALS = {
 }
 
 
+@dataclass(frozen=True)
+class RiskSettings:
+    """How nodes are scored. ``weights`` are those of the measures in ``SCORE_WEIGHTS``, in that order.
+
+    Two settings serve fine grids. With ``pivots``, the path measures are estimated from so many sources per component.
+    With ``converge_pagerank``, PageRank is solved instead of stopped by its usual rule, which grows lax as ranks shrink.
+    """
+
+    weights: tuple[float, ...] = tuple(SCORE_WEIGHTS.values())
+    tier_cuts: tuple[float, ...] = TIER_CUTS
+    pivots: int | None = None
+    converge_pagerank: bool = False
+
+    def __post_init__(self) -> None:
+        if len(self.weights) != len(SCORE_WEIGHTS):
+            raise ValueError(f"There must be one weight for each of {', '.join(SCORE_WEIGHTS)}")
+        if len(self.tier_cuts) != len(TIER_CUTS) or sorted([0, *self.tier_cuts, 1]) != [0, *self.tier_cuts, 1]:
+            raise ValueError("There must be three tier cuts that rise from 0 to 1")
+        if self.pivots is not None and self.pivots < 1:
+            raise ValueError("The number of pivots must be positive")
+
+
 def published(figures: DataFrame) -> DataFrame:
     """Round the figures of a node, link or summary table for output."""
     return rounded(figures, PUBLISHED_DECIMALS)
@@ -47,12 +73,14 @@ def risk_order() -> list[Column]:
     return [F.desc("spread_risk_score"), F.asc("lat"), F.asc("lon")]
 
 
-def with_tiers(cells: DataFrame, order: list[Column], rank: str, tier: str) -> DataFrame:
+def with_tiers(
+    cells: DataFrame, order: list[Column], rank: str, tier: str, cuts: Sequence[float] = TIER_CUTS
+) -> DataFrame:
     """Rank each network's cells in ``order``, and add ``relative_rank`` (0 to 1) and the tier that it falls in."""
     ranked = with_rank(cells, ["network"], order, rank, "size")
     relative = ranked.withColumn("relative_rank", F.expr(f"({rank} - 1) / greatest(size - 1, 1)")).drop("size")
-    ladder = " ".join(f"WHEN relative_rank < double('{limit}') THEN '{name}'" for name, limit in TIER_LIMITS.items())
-    return relative.withColumn(tier, F.expr(f"CASE {ladder} END"))
+    ladder = " ".join(f"WHEN relative_rank < {cut}D THEN '{name}'" for name, cut in zip(TIERS, cuts))
+    return relative.withColumn(tier, F.expr(f"CASE {ladder} ELSE '{TIERS[-1]}' END"))
 
 
 def concentration_tiers(cells: DataFrame) -> DataFrame:
@@ -61,21 +89,18 @@ def concentration_tiers(cells: DataFrame) -> DataFrame:
     return with_tiers(cells.withColumn("network", F.lit(0)), order, "cell_rank", "tier").drop("network")
 
 
-def spread_risk(network: Network, pivots: int | None = None) -> DataFrame:
-    """The nodes with ``node_id``, their unrounded measures, ``spread_risk_score``, ``risk_rank`` and ``risk_tier``.
-
-    ``pivots`` is for fine grids. Betweenness is then estimated, and PageRank is solved to convergence, because its
-    usual stopping rule grows lax as the ranks get small.
-    """
-    pagerank = stepwise_pagerank if pivots is None else converged_pagerank
+def spread_risk(network: Network, settings: RiskSettings = RiskSettings()) -> DataFrame:
+    """The nodes with ``node_id``, their unrounded measures, ``spread_risk_score``, ``risk_rank`` and ``risk_tier``."""
+    pagerank = converged_pagerank if settings.converge_pagerank else stepwise_pagerank
     influence, corridors = concurrently(
-        network.spark, lambda: pagerank(network), lambda: checkpointed(betweenness(network, pivots))
+        network.spark, lambda: pagerank(network), lambda: checkpointed(betweenness(network, settings.pivots))
     )
     connected = network.nodes.drop("links").withColumn("degree_centrality", degree_centrality())
-    score = " + ".join(f"{weight}D * {name}" for name, weight in SCORE_WEIGHTS.items())
+    score = " + ".join(f"{weight}D * {name}" for name, weight in zip(SCORE_WEIGHTS, settings.weights, strict=True))
     measured = connected.join(influence, "id").join(corridors, "id")
     scored = measured.withColumn("spread_risk_score", F.round(F.expr(score), PUBLISHED_DECIMALS["spread_risk_score"]))
-    return with_node_id(with_tiers(scored, risk_order(), "risk_rank", "risk_tier"), network.settings.cell_size)
+    tiered = with_tiers(scored, risk_order(), "risk_rank", "risk_tier", settings.tier_cuts)
+    return with_node_id(tiered, network.settings.cell_size)
 
 
 def bridges(network: Network, risk: DataFrame) -> DataFrame:

@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftline.functions.grid import block_of
-from driftline.runtime import task_slots
 
 TILE_CELLS = 128
 TILE = ("network", "tile_row", "tile_col")
 
+# Small tiles span at most this many degrees, so that even the coarsest grid falls into many of them.
+_SMALL_TILE_DEGREES = 80
+
+
+def small_tile_cells(cell_size: float) -> int:
+    """The side of a small tile, counted in cells."""
+    return max(min(int(_SMALL_TILE_DEGREES / cell_size), TILE_CELLS), 2)
+
 
 def tile_of(lat: str, lon: str, side: float) -> dict[str, Column]:
     """Columns ``tile_row`` and ``tile_col`` for tiles of the given side; tile (0, 0) is centred on the origin."""
@@ -28,10 +35,15 @@ def tile_of(lat: str, lon: str, side: float) -> dict[str, Column]:
 
 
 def per_tile(
-    rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str, *, having: str | None = None
+    rows: DataFrame,
+    work: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+    partitions: int,
+    *,
+    having: str | None = None,
 ) -> DataFrame:
     """Run ``work`` on the rows of each tile, or of those with a row for which the column ``having`` is true."""
-    dealt = rows.repartition(task_slots(rows.sparkSession), *TILE)
+    dealt = rows.repartition(partitions, *TILE)
     if having:
         dealt = dealt.withColumn("wanted", F.bool_or(having).over(Window.partitionBy(*TILE))).where("wanted")
     return dealt.groupBy(*TILE).applyInArrow(work, schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,14 @@ def relabelled(rows: DataFrame, name: str, labels: Lookup) -> DataFrame:
     return joined.selectExpr(*(f"coalesce(new, old) AS {name}" if own == name else f"row.{own}" for own in rows.columns))
 
 
+def composed(steps: Sequence[Lookup]) -> Lookup:
+    """The labels that result from applying ever smaller tables of labels in turn; it starts from the smallest."""
+    labels = steps[-1]
+    for step in reversed(steps[:-1]):
+        labels = Lookup(relabelled(step.table, "new", labels), step.max_rows)
+    return labels
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``id`` that occurs as ``src`` or ``dst`` of a link between two nodes, its ``component``.
 
@@ -27,18 +35,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     both_ways = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
     arcs = checkpointed(links.where("src != dst").selectExpr(both_ways))
     steps: list[Lookup] = []
-    for order in count():
-        nearer = f"if(xxhash64({order}, dst) < xxhash64({order}, src), dst, src)"
-        first = F.expr(f"min_by({nearer}, xxhash64({order}, {nearer})) AS new")
-        steps.append(Lookup.measured(arcs.groupBy(F.col("src").alias("old")).agg(first)))
+    while (size := arcs.count()) or not steps:
+        order = len(steps)
+        earlier = f"if(xxhash64({order}, dst) < xxhash64({order}, src), dst, src)"
+        first = F.expr(f"min_by({earlier}, xxhash64({order}, {earlier})) AS new")
+        steps.append(Lookup(checkpointed(arcs.groupBy(F.col("src").alias("old")).agg(first)), size))
         contracted = relabelled(relabelled(arcs, "src", steps[-1]), "dst", steps[-1])
         arcs = checkpointed(contracted.where("src != dst").distinct())
-        if arcs.isEmpty():
-            break
-
-    # The last steps are the smallest, so the labels are carried backwards from them.
-    labels = steps.pop()
-    while steps:
-        step = steps.pop()
-        labels = Lookup(checkpointed(relabelled(step.table, "new", labels)), step.max_rows)
-    return labels.table.selectExpr("old AS id", "new AS component")
+    return checkpointed(composed(steps).table.selectExpr("old AS id", "new AS component"))

@@ -71,6 +71,10 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.max_rows * _ENTRY_BYTES <= BROADCAST_BYTES and self.max_bytes <= BROADCAST_BYTES
 
+    def join_even(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """An inner join for rows that are known to have no hot key, which spares looking for one."""
+        return rows.join(self.table.hint("broadcast" if self.fits_broadcast else "merge"), list(key))
+
     def join(self, rows: DataFrame, key: Sequence[str], how: str = "inner", *, counted_in: str = "") -> DataFrame:
         """``rows.join(table, key, how)`` for inner, left, semi and anti joins, with no key's rows in a single task.
 

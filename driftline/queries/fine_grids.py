@@ -97,8 +97,9 @@ def cell_path_length_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_spread_risk_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 1-degree cells ranked by spread risk, with estimated betweenness."""
-    ranked = risk.spread_risk(_network(spark, data_dir, CELL_SIZE), paths.PIVOTS)
+    """The 1-degree cells ranked by spread risk, with estimated betweenness and converged PageRank."""
+    settings = risk.RiskSettings(pivots=paths.PIVOTS, converge_pagerank=True)
+    ranked = risk.spread_risk(_network(spark, data_dir, CELL_SIZE), settings)
     measures = ["avg_concentration", "degree_centrality", "pagerank", "betweenness"]
     return ranked.select(*CELL, *measures, "spread_risk_score", "risk_rank", "risk_tier")
 

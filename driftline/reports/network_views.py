@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.parsing import looked_up
 from driftline.network.graph import LINK_ENDS
-from driftline.network.risk import TIER_LIMITS, URGENT_TIERS, risk_order
+from driftline.network.risk import TIERS, URGENT_TIERS, risk_order
 
 # How the risk map draws each tier.
 TIER_COLORS = {"Critical": "#ef4444", "High": "#f97316", "Moderate": "#eab308", "Low": "#22c55e"}
@@ -76,7 +76,7 @@ def map_edges(edges: DataFrame) -> DataFrame:
 def tier_counts(nodes: DataFrame) -> DataFrame:
     """How many zones each occupied tier holds."""
     counts = nodes.groupBy("risk_tier").agg(F.count("*").alias("zone_count"))
-    severity = {tier: place for place, tier in enumerate(TIER_LIMITS, start=1)}
+    severity = {tier: place for place, tier in enumerate(TIERS, start=1)}
     return counts.select(
         "risk_tier",
         looked_up("risk_tier", severity).alias("tier_order"),

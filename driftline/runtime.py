@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
 
@@ -15,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from driftline.sources.files import locate
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +31,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The scratch tables that the innermost open scope has written.
+_scoped_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scoped_tables")
+
 
 def session_builder(app_name: str = "driftline") -> SparkSession.Builder:
     """A builder with the settings that the jobs are tuned for; results do not depend on them."""
@@ -62,14 +70,34 @@ def staged(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "staged")
     rows.write.parquet(path)
+    _scoped_tables.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block or a decorated function, the tables that ``staged`` itself wrote during it."""
+    tables: list[tuple[SparkSession, str]] = []
+    token = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for spark, path in tables:
+            system, location = locate(spark, path)
+            system.delete(location, True)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
 
 
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough partitions to keep all cores busy and each task small, however few executors there are just now."""
+    return max(task_slots(spark), math.ceil(rows / rows_per_task))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core an equal part of a small scan that much work follows; a large scan is left unshuffled."""
     slots = task_slots(scan.sparkSession)
@@ -79,7 +107,7 @@ def spread(scan: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Submit the Spark jobs of independent steps side by side; results come in the order given."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 

@@ -52,6 +52,9 @@ class Release:
         """Where the release keeps a table, document or model."""
         return f"{self.root}/release={self.name}/{item}"
 
+    def has(self, item: str) -> bool:
+        return item in files.names_in(self.spark, self.path(""))
+
     def read(self, table: str) -> DataFrame:
         """A stored table; one that is divided by month also has ``obs_month``, for filters to skip months by."""
         schema = json.loads(files.read_text(self.spark, self.path(f"{table}/{_SCHEMA_FILE}")))
@@ -60,9 +63,10 @@ class Release:
     def write(self, table: str, rows: DataFrame, *, by_month: bool = False) -> DataFrame:
         """Store a table, on request divided by the month of ``obs_date``, and return the stored rows."""
         if by_month:
-            # Rebalancing gives few files to a small month and many tasks to a large one.
+            # Rebalancing gives few files to a small month and many tasks to a large one. Sorting lets a
+            # reader of single days skip most of a file.
             divided = rows.withColumn(MONTH, month_number("obs_date")).hint("rebalance", MONTH)
-            divided.write.partitionBy(MONTH).parquet(self.path(table))
+            divided.sortWithinPartitions(MONTH, "obs_date").write.partitionBy(MONTH).parquet(self.path(table))
         else:
             rows.write.parquet(self.path(table))
         # With the schema beside it, even a divided table without any rows can be read.
@@ -110,3 +114,12 @@ class Output:
         if self.releases() != earlier:
             raise ConcurrentWriteError(f"Another job published to {self.root} during this run")
         files.create(self.spark, f"{self._markers}/{release.name}")
+
+
+def find_published(spark: SparkSession, location: str, item: str, stage: str) -> Release | None:
+    """The current release that holds ``item``, of a single job's output or of the ``stage`` of a longer run there."""
+    for root in (location, f"{location}/{stage}"):
+        releases = Output(spark, root).releases()
+        if releases and releases[-1].has(item):
+            return releases[-1]
+    return None

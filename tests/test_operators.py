@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from driftline.functions.grid import cell_centre, cell_label, whole_degree
 from driftline.functions.times import utc_date
 from driftline.operators import lookup
+from driftline.operators.components import connected_components
 from driftline.operators.latest import latest_per_key
 from driftline.operators.matchup import closest_in_time
 from driftline.operators.nearest import nearest_site
@@ -225,3 +226,22 @@ def test_closest_in_time_near_a_busy_mooring_the_date_line_and_the_pole(spark, c
     limits = {"max_km": 100, "max_seconds": 86_400, "crowded_events": crowded_events}
     found = closest_in_time(table(probes, "p"), "p", "at", table(events, "e"), "e", "at", **limits)
     assert_same_rows(records(found), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_components_of_a_chain_a_star_and_pairs(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 20)
+    chain, star = [(n, n + 1) for n in range(-20, 20)], [(100, n) for n in range(101, 200)]
+    links = literal_table(spark, [*chain, *star, (300, 301), (301, 300), (400, 400), (500, None)], "src long, dst long")
+    members = connected_components(links).groupBy("component").agg(F.sort_array(F.collect_list("id"))).collect()
+    assert sorted(ids for _, ids in members) == [list(range(-20, 21)), list(range(100, 200)), [300, 301]]
+    assert all(component in ids for component, ids in members)
+
+
+@pytest.mark.parametrize("value", ["repeat('x', 2000)", "sequence(1, 250)", "map(1, struct(array(repeat('x', 2000))))"])
+def test_a_table_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 100_000)
+    table = spark.range(100).selectExpr("id", f"if(id > 0, {value}, NULL) AS value")
+    assert 200_000 < lookup.Lookup(table, 100).max_bytes < 220_000
+    assert not lookup.Lookup(table, 100).fits_broadcast and lookup.Lookup(table.limit(40), 40).fits_broadcast
