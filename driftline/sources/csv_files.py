@@ -57,7 +57,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as numbered lines: ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
     A large file is read in splits. Lines are numbered within their split and then moved up by the lengths of the
-    file's earlier splits. ``line_id`` is a hash of the file name and the line number.
+    file's earlier splits. ``line_id`` is a hash of the file name, the line number and the text, so the new
+    lines of a replaced file are told from those that it had before.
     """
     with required_input(path):
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
@@ -74,7 +75,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered = lines.join(splits.withColumn("earlier", earlier), ["file_name", "split"]).selectExpr(
         "file_name", "int(earlier + position - first + 1) AS line_no", "line_text"
     )
-    return numbered.select(F.xxhash64("file_name", "line_no").alias("line_id"), "*")
+    return numbered.select(F.xxhash64("file_name", "line_no", "line_text").alias("line_id"), "*")
 
 
 def _stripped(text: Column) -> Column:

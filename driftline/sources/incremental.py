@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftline.errors import InputError
 from driftline.functions.times import month_number
 from driftline.operators.lookup import Lookup
-from driftline.runtime import checkpointed, literal_table
+from driftline.runtime import checkpointed, literal_table, scratch_scope
 from driftline.sources.releases import MONTH, Output, Release
+from driftline.sources.tables import binary_files
 
 # Stores a load's rows for the named table and returns them as stored.
 Write = Callable[[str, DataFrame], DataFrame]
 
 _COMPACTED = "compacted_from_"
 _SEED = "seed"
+_FILES = "files"
 
 
 class Table(NamedTuple):
@@ -58,13 +61,27 @@ class IncrementalStore(ABC):
 
     def apply(self, load_id: str, load: DataFrame) -> None:
         """Merge a load, unless one with this id was merged before."""
-        if load_id == _SEED or load_id.startswith(_COMPACTED):
+        if load_id in (_SEED, _FILES) or load_id.startswith(_COMPACTED):
             raise ValueError(f"The load id {load_id!r} is reserved")
         if not self.output.find(load_id):
             self._publish(load_id, lambda write: self.merge(load, write))
-        loads = [release for release in self._live_releases() if not release.label.startswith(_COMPACTED)]
-        if len(loads) >= self.LOADS_PER_COMPACTION:
-            self.compact(loads[0].number)
+        self._compact_if_due()
+
+    def apply_new_files(self, path: str, read: Callable[[list[str]], DataFrame]) -> None:
+        """Merge, as one load, those files at ``path`` that no earlier call merged; ``read`` gives their rows.
+
+        A file that has changed since it was merged is an error, as its old rows cannot be taken back.
+        """
+        found = binary_files(self.spark, path).selectExpr("path", "xxhash64(length, modificationTime) AS version")
+        lists = [release.path(_FILES) for release in self.output.releases() if release.label == _FILES]
+        merged = self.spark.read.schema(found.schema).parquet(*lists).toDF("path", "merged_version")
+        new = checkpointed(found.join(merged, "path", "left").where("version IS DISTINCT FROM merged_version"))
+        if changed := new.where("merged_version IS NOT NULL").first():
+            raise InputError(f"{changed.path} has changed since it was loaded; deliver new rows in new files")
+        if paths := new.select("path").toArrow()["path"].to_pylist():
+            load = read(paths)
+            self._publish(_FILES, lambda write: self.merge(load, write), **{_FILES: new.select(found.columns)})
+        self._compact_if_due()
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
@@ -73,7 +90,7 @@ class IncrementalStore(ABC):
     def read_matching(self, table: str, load: DataFrame, on: Sequence[str], days: int = 0) -> DataFrame:
         """The current rows that agree with a row of ``load`` in the columns ``on``, which no load may change for a key.
 
-        Only the months within ``days`` of an ``obs_date`` of the load are opened, and for a load of ordinary size the
+        Only the days within ``days`` of an ``obs_date`` of the load are read, and for a load of ordinary size the
         rows are picked out during the scan, so the table is never shuffled.
         """
         releases = self._live_releases()
@@ -81,10 +98,12 @@ class IncrementalStore(ABC):
             return self._rows(table, releases)
         wanted = checkpointed(load.select(*dict.fromkeys([*on, "obs_date"])).distinct())
         nearby = f"explode_outer(sequence(obs_date - {days}, obs_date + {days})) AS day"
-        months = wanted.select("obs_date").distinct().selectExpr(nearby).select(month_number("day")).distinct()
-        in_months = F.col(MONTH).isin([month for (month,) in months.collect()])
+        dates = wanted.select("obs_date").distinct().selectExpr(nearby).distinct()
+        listed = dates.select(month_number("day"), F.unix_date("day")).collect()
+        day_list = ", ".join(f"date_from_unix_date({day})" for _, day in listed if day is not None) or "NULL"
+        in_reach = F.col(MONTH).isin(list({month for month, _ in listed})) & F.expr(f"obs_date IS NULL OR obs_date IN ({day_list})")
         keys = Lookup(wanted.select(*on).distinct(), wanted.count())
-        return self._rows(table, releases, lambda stored: keys.join(stored.where(in_months), on, "left_semi"))
+        return self._rows(table, releases, lambda stored: keys.join(stored.where(in_reach), on, "left_semi"))
 
     def changes(self, table: str, load_id: str) -> DataFrame:
         """The rows that one load wrote to a table."""
@@ -101,6 +120,11 @@ class IncrementalStore(ABC):
 
         self._publish(f"{_COMPACTED}{first}", rewrite)
 
+    def _compact_if_due(self) -> None:
+        loads = [release for release in self._live_releases() if not release.label.startswith(_COMPACTED)]
+        if len(loads) >= self.LOADS_PER_COMPACTION:
+            self.compact(loads[0].number)
+
     def _seed(self, step: Callable[[Write], object]) -> None:
         """Give the tables their first contents. This happens once, and only before the first load."""
         releases = self.output.releases()
@@ -109,7 +133,8 @@ class IncrementalStore(ABC):
         elif releases[0].label != _SEED:
             raise ValueError(f"{self.output.root} has taken loads already and can no longer be seeded")
 
-    def _publish(self, label: str, step: Callable[[Write], object]) -> None:
+    @scratch_scope()
+    def _publish(self, label: str, step: Callable[[Write], object], **attachments: DataFrame) -> None:
         unwritten = dict(self.TABLES)
         with self.output.publish(label) as release:
 
@@ -119,6 +144,7 @@ class IncrementalStore(ABC):
                 return release.write(f"table={table}", declared, by_month="obs_date" in schema.names)
 
             step(write)
+            release.write_all(**attachments)
             for table in list(unwritten):
                 write(table, self._rows(table, []))
 

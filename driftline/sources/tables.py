@@ -15,8 +15,8 @@ from driftline.errors import MissingInputError, SchemaMismatchError
 from driftline.runtime import spread
 from driftline.schemas import TABLES
 
-# Their texts compress well and are slow to parse, so a file's size says little about the work in it.
-_TEXT_TABLES = ("reading_lines", "buoy_archive", "trawl_samples", "export_documents")
+# Their contents compress well and are slow to parse, so a file's size says little about the work in it.
+_RAW_TABLES = ("reading_lines", "buoy_archive", "trawl_samples", "export_documents", "satellite_granules")
 
 
 @contextmanager
@@ -48,7 +48,7 @@ def read_known_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def _as_known(scan: DataFrame, name: str) -> DataFrame:
-    return spread(scan) if name in _TEXT_TABLES else scan
+    return spread(scan) if name in _RAW_TABLES else scan
 
 
 def read_table(spark: SparkSession, path: str, required: StructType) -> DataFrame:
@@ -78,9 +78,13 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_b
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
+def binary_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length``, ``modificationTime`` and, only if it is used, ``content`` of all files at ``path``."""
+    with required_input(path):
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of the files at ``path``; their contents are not read."""
-    with required_input(path):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    digest = binary_files(spark, path).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
     return f"{digest % 2**64:016x}"

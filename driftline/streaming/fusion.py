@@ -21,6 +21,7 @@ from driftline.sources.incremental import IncrementalStore, Table, Write
 from driftline.sources.satellite import ISSUE_ORDER, TILE_KEY
 
 _SQUARE = ["obs_date", "pixel_row", "pixel_col"]
+_CORNER = ["obs_date", "corner_lat", "corner_lon"]
 _REPORT = [*OBSERVATION_KEY, *REPORT_ORDER, "sea_surface_temperature", *_SQUARE]
 _PIXEL = ["tile_id", *PIXEL_CONDITIONS, "ocean_current_velocity"]
 
@@ -37,6 +38,20 @@ def _with_square(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"floor({axis} / {satellite.PIXEL_DEGREES}D)") for name, axis in squares})
 
 
+def _with_own_corner(tiles: DataFrame) -> DataFrame:
+    return tiles.selectExpr("*", "bigint(south_lat) AS corner_lat", "pmod(west_lon, 360L) AS corner_lon")
+
+
+def _with_corners_above(observations: DataFrame) -> DataFrame:
+    """Each observation with the south-west corner of every tile that could cover its square."""
+    per_degree, side = round(1 / satellite.PIXEL_DEGREES), round(satellite.PIXELS_PER_SIDE * satellite.PIXEL_DEGREES)
+    return observations.selectExpr("*", f"explode(sequence(0, {side**2 - 1})) AS step").selectExpr(
+        *observations.columns,
+        f"floor(pixel_row / {per_degree}) - step div {side} AS corner_lat",
+        f"pmod(floor(pixel_col / {per_degree}) - step % {side}, 360) AS corner_lon",
+    )
+
+
 class FusedObservations(IncrementalStore):
     """The latest report per buoy and time with the latest pixel above it. Loads come from ``both_feeds``."""
 
@@ -60,14 +75,17 @@ class FusedObservations(IncrementalStore):
         stored_reports = self.read_matching("fused", latest, OBSERVATION_KEY)
         reported = newer_than_stored(latest.select(_REPORT), stored_reports, OBSERVATION_KEY, REPORT_ORDER)
         of_issued_days = self.read_matching("fused", issued, ["obs_date"]).select(_REPORT)
-        covered = of_issued_days.join(_with_square(satellite.unpack_tiles(issued)), _SQUARE, "left_semi")
+        corners = Lookup.measured(_with_own_corner(issued).select(_CORNER))
+        covered = corners.join(_with_corners_above(of_issued_days), _CORNER, "left_semi").select(_REPORT).distinct()
         affected = checkpointed(covered.join(reported, list(OBSERVATION_KEY), "left_anti").unionByName(reported))
         write("fused", self._pixels_above(affected, issued).join(affected, _SQUARE, "left"))
 
     def _pixels_above(self, observations: DataFrame, issued: DataFrame) -> Lookup:
         """For the observations' squares, the measured pixel of the greatest tile among the stored and ``issued``."""
         standing = self.read_matching("tiles", observations, ["obs_date"]).join(issued, list(TILE_KEY), "left_anti")
-        pixels = _with_square(satellite.measured_pixels(satellite.unpack_tiles(standing.unionByName(issued))))
+        corners = Lookup.measured(_with_corners_above(observations).select(_CORNER).distinct())
+        above = corners.join(_with_own_corner(standing.unionByName(issued)), _CORNER, "left_semi")
+        pixels = _with_square(satellite.measured_pixels(satellite.unpack_tiles(above)))
         values = pixels.withColumn("ocean_current_velocity", buoys.current_speed()).select(*_SQUARE, *_PIXEL)
         wanted = values.join(observations.select(_SQUARE).distinct(), _SQUARE, "left_semi")
         return Lookup.measured(latest_per_key(wanted, _SQUARE, ["tile_id"]))

@@ -24,14 +24,14 @@ _CELL_DAYS = Table(
 )
 
 
-def _revise_cell_days(store: IncrementalStore, featured: DataFrame, write: Write) -> DataFrame:
+def _revise_cell_days(store: IncrementalStore, featured: DataFrame, write: Write, window_days: int) -> DataFrame:
     """Add readings to the store's ``cell_days`` and return the days whose window gained one.
 
-    A reading changes its own day and the 30 after it, whose windows reach back to 30 days before it. Only those
-    months of the cells that the load touches are read.
+    A reading changes its own day and one window after it, which need the days of one window before it. Only
+    those days of the cells that the load touches are read.
     """
     added = checkpointed(featured.groupBy(*CELL_DAY).agg(F.count("*").alias("gained"), F.sum(CURRENT).alias("day_sum")))
-    nearby = store.read_matching("cell_days", added, DEGREE_CELL, ROLLING_DAYS)
+    nearby = store.read_matching("cell_days", added, DEGREE_CELL, window_days)
     both = nearby.unionByName(added.withColumn("day_count", F.col("gained")), allowMissingColumns=True)
     # One shuffle by cell serves both the sums per day and the window over them.
     by_day = both.repartition(*DEGREE_CELL).groupBy(*CELL_DAY)
@@ -39,7 +39,7 @@ def _revise_cell_days(store: IncrementalStore, featured: DataFrame, write: Write
         *[F.sum(name).alias(name) for name in ("day_count", "day_sum", "gained")],
         *[F.max(name).alias(f"old_{name}") for name in ("window_count", ROLLING_CURRENT)],
     )
-    frame = trailing_days(DEGREE_CELL, "day_no", ROLLING_DAYS)
+    frame = trailing_days(DEGREE_CELL, "day_no", window_days)
     windows = days.withColumn("day_no", day_number("obs_date")).withColumns(
         {
             "window_count": F.sum("day_count").over(frame),
@@ -57,7 +57,7 @@ class RollingCurrent(IncrementalStore):
     INPUT_COLUMNS = ("obs_date", *POSITION, CURRENT)
 
     def merge(self, load: DataFrame, write: Write) -> None:
-        _revise_cell_days(self, with_own_features(load.where("obs_date IS NOT NULL")), write)
+        _revise_cell_days(self, with_own_features(load.where("obs_date IS NOT NULL")), write, ROLLING_DAYS)
 
     def cell_days(self) -> DataFrame:
         return self.read("cell_days").select(*CELL_DAY, "day_count", "window_count", ROLLING_CURRENT)
@@ -92,13 +92,13 @@ class LiveScores(IncrementalStore):
 
     def seed(self, history: DataFrame) -> None:
         """Start the rolling current from past readings, which are not scored."""
-        self._seed(lambda write: _revise_cell_days(self, with_own_features(history), write))
+        self._seed(lambda write: _revise_cell_days(self, with_own_features(history), write, self.model.window_days))
 
     def merge(self, load: DataFrame, write: Write) -> None:
         inputs = ["reading_id", *CELL_DAY, *MEASURES, "seasonal_index"]
         unseen = checkpointed(unseen_readings(with_own_features(load).select(inputs), self, "scores"))
-        scored = self.read_matching("scores", unseen, DEGREE_CELL, ROLLING_DAYS).select(inputs)
-        revised = _revise_cell_days(self, unseen, write)
+        scored = self.read_matching("scores", unseen, DEGREE_CELL, self.model.window_days).select(inputs)
+        revised = _revise_cell_days(self, unseen, write, self.model.window_days)
         means = revised.select(*DEGREE_CELL, day_number("obs_date").alias("day_no"), ROLLING_CURRENT)
         readings = scored.unionByName(unseen).withColumn("day_no", day_number("obs_date"))
         write("scores", self.model.score(Lookup(means, means.count()).join(readings, [*DEGREE_CELL, "day_no"])))

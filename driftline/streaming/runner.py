@@ -2,21 +2,43 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from driftline.errors import InputError
+from driftline.sources import files
 from driftline.sources.incremental import IncrementalStore
 
 
+def _claim(store: IncrementalStore) -> None:
+    """Tie the store to the stream whose progress lies beside it; another stream would number its batches anew."""
+    progress, owners = f"{store.output.root}/_progress", f"{store.output.root}/_stream"
+    started = "metadata" in files.names_in(store.spark, progress)
+    stream_ids = [json.loads(files.read_text(store.spark, f"{progress}/metadata"))["id"]] if started else []
+    known = files.names_in(store.spark, owners)
+    if known and known != stream_ids:
+        raise InputError(f"{progress} was lost or reset; restore it, or stream into a new output")
+    if stream_ids and not known:
+        files.create(store.spark, f"{owners}/{stream_ids[0]}")
+
+
 def follow(stream: DataFrame, store: IncrementalStore, interval: str | None = None) -> StreamingQuery:
     """Apply every micro-batch to the store exactly once, across stops and restarts.
 
     The stream's progress is kept beside the store's tables, and the batch number is the load id, so a replayed
     batch is skipped. With an ``interval`` such as '1 minute' the query keeps running; without one it ends when it
-    has caught up.
+    has caught up. If the progress was lost or reset, it refuses to start.
     """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        _claim(store)
+        store.apply(f"batch{number}", batch)
+
+    _claim(store)
     needed = stream.select(*store.INPUT_COLUMNS)
-    writer = needed.writeStream.foreachBatch(lambda batch, number: store.apply(f"batch{number}", batch))
+    writer = needed.writeStream.foreachBatch(apply)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{store.output.root}/_progress").trigger(**trigger).start()
 

@@ -1,6 +1,7 @@
 """Streams end with the same table as a batch run, although rows come out of order and the stream stops twice."""
 
 import random
+import shutil
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from driftline.errors import InputError
 from driftline.models.features import with_features
 from driftline.models.forest import ForestSettings
 from driftline.models.hotspot import ModelSettings
@@ -64,6 +66,15 @@ def run_with_stops(spark, folder, table, rows, store):
     assert [release.label for release in store.output.releases()][-2:] == ["batch0", "batch1"]
 
 
+def test_a_stream_whose_progress_was_lost_refuses_to_skip_new_rows(spark, tmp_path):
+    pq.write_table(arrow_table("sensor_readings", READINGS[:5]), tmp_path / "in.parquet")
+    stream = stream_table(spark, f"{tmp_path}/in.parquet", TABLES["sensor_readings"])
+    catch_up(stream, LandedReadings(spark, f"{tmp_path}/store"))
+    shutil.copytree(tmp_path / "store", tmp_path / "restored", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(InputError, match="lost or reset"):
+        catch_up(stream, LandedReadings(spark, f"{tmp_path}/restored"))
+
+
 def test_each_reading_lands_once(spark, tmp_path):
     store = LandedReadings(spark, f"{tmp_path}/store")
     run_with_stops(spark, tmp_path / "in", "sensor_readings", READINGS, store)
