@@ -25,14 +25,14 @@ def with_own_features(readings: DataFrame) -> DataFrame:
     return with_degree_cell(filled).withColumn("seasonal_index", F.expr("coalesce(month(obs_date), 0)"))
 
 
-def with_features(readings: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def with_features(readings: DataFrame, history: DataFrame | None = None, days: int = ROLLING_DAYS) -> DataFrame:
     """Add all features. Readings in ``history`` count in the rolling current but are not returned."""
     return with_daily_rolling_mean(
         with_own_features(readings),
         DEGREE_CELL,
         "obs_date",
         CURRENT,
-        ROLLING_DAYS,
+        days,
         ROLLING_CURRENT,
         history=None if history is None else with_own_features(history),
     )
@@ -44,9 +44,9 @@ def model_input(readings: DataFrame) -> DataFrame:
     return spread(readings.selectExpr(reading_id, *CSV_READINGS.names))
 
 
-def training_features(readings: DataFrame) -> DataFrame:
+def training_features(readings: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
     """The features of a scan of readings, stored once because fitting reads them many times."""
-    return staged(with_features(model_input(readings)))
+    return staged(with_features(model_input(readings), days=days))
 
 
 def rolling_buoy_current(observations: DataFrame) -> DataFrame:

@@ -12,15 +12,15 @@ from driftline.schemas import CONCENTRATION
 HOTSPOT_QUANTILE = 0.75
 
 
-def estimated_threshold(readings: DataFrame) -> float | None:
+def estimated_threshold(readings: DataFrame, quantile: float = HOTSPOT_QUANTILE) -> float | None:
     """The hotspot threshold from a one-pass sketch, with missing concentrations as 0; None without readings."""
-    estimates = estimated_quantiles(zero_filled(readings, [CONCENTRATION]), CONCENTRATION, [HOTSPOT_QUANTILE])
+    estimates = estimated_quantiles(zero_filled(readings, [CONCENTRATION]), CONCENTRATION, [quantile])
     return estimates[0] if estimates else None
 
 
-def exact_threshold(readings: DataFrame) -> float | None:
-    """The smallest concentration with three quarters of the readings at or below it; it is reproducible."""
-    return exact_quantile(zero_filled(readings, [CONCENTRATION]), CONCENTRATION, HOTSPOT_QUANTILE)
+def exact_threshold(readings: DataFrame, quantile: float = HOTSPOT_QUANTILE) -> float | None:
+    """The smallest concentration with that share of the readings at or below it; it is reproducible."""
+    return exact_quantile(zero_filled(readings, [CONCENTRATION]), CONCENTRATION, quantile)
 
 
 def exceeds(value: Column, threshold: float | None) -> Column:
