@@ -9,19 +9,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.errors import InputError
+from driftline.errors import InputError, MissingInputError
 from driftline.models.forest import ForestSettings
 from driftline.models.hotspot import ModelSettings
 from driftline.network.graph import NetworkSettings
-from driftline.plans import dashboards, end_to_end, ingest, loads, network_risk, training
+from driftline.network.risk import RiskSettings
+from driftline.plans import dashboards, end_to_end, hotspot_map, ingest, loads, network_risk, training
 from driftline.queries.catalogue import QUERIES
-from driftline.runtime import session_builder
+from driftline.runtime import scratch_scope, session_builder
 from driftline.schemas import NETWORK_POINTS, TABLES, UNLABELLED_READINGS
+from driftline.sources.buoys import read_report_files
 from driftline.sources.csv_files import read_lines, read_readings
 from driftline.sources.exports import export_points, parse_documents, read_export_files
 from driftline.sources.incremental import IncrementalStore
-from driftline.sources.releases import Output, Release
+from driftline.sources.netcdf import read_granule_files
+from driftline.sources.releases import Output, Release, find_published
 from driftline.sources.tables import fingerprint, read_known_table, read_table, stream_table
+from driftline.sources.trawls import read_feature_files
 from driftline.streaming.fusion import FusedObservations, both_feeds
 from driftline.streaming.readings import HotspotAlerts, LandedReadings
 from driftline.streaming.rolling import LiveScores, RollingCurrent
@@ -36,12 +40,14 @@ _OPTIONS = {
     "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "csv": {"action": "store_true", "help": "the input is CSV files, not a Parquet table"},
     "json": {"action": "store_true", "help": "the input is JSON export documents, not a Parquet table"},
+    "files": {"action": "store_true", "help": "raw sources are folders of CSV, NetCDF or GeoJSON files, not tables"},
     "model": {"required": True, "help": "output location of a training run"},
     "history": {"required": True, "help": "table of past readings"},
-    "network": {"required": True, "help": "output location of the network job"},
+    "network": {"required": True, "help": "output location of the network job or of a whole run"},
     "reports": {"required": True, "help": "table of buoy reports"},
     "archive": {"required": True, "help": "table of archived buoy records"},
-    "tiles": {"required": True, "help": "table of satellite tiles"},
+    "tiles": {"required": True, "help": "table of satellite tiles; to fuse, also output location of ingest-netcdf"},
+    "granules": {"required": True, "help": "table of NetCDF granules, or output location of ingest-netcdf"},
     "samples": {"required": True, "help": "table of expedition samples"},
     "coast": {"required": True, "help": "table of shoreline vertices"},
     "rivers": {"required": True, "help": "table of river mouths"},
@@ -49,25 +55,45 @@ _OPTIONS = {
     "trees": {"type": int, "default": ForestSettings.trees, "help": "number of trees"},
     "depth": {"type": int, "default": ForestSettings.depth, "help": "greatest depth of a tree"},
     "seed": {"type": int, "default": ForestSettings.seed, "help": "seed of both model layers"},
-    "exact-labels": {"action": "store_true", "help": "label by the exact, not the estimated, 75th percentile"},
+    "hotspot-quantile": {"type": float, "default": ModelSettings.hotspot_quantile, "help": "share below the hotspots"},
+    "window-days": {"type": int, "default": ModelSettings.window_days, "help": "days of the rolling current"},
+    "exact-labels": {"action": "store_true", "help": "label by the exact, not the estimated, quantile"},
     "cell-size": {"type": float, "default": NetworkSettings.cell_size, "help": "side of a cell in degrees"},
     "radius": {"type": float, "default": NetworkSettings.radius, "help": "longest link in degrees"},
     "neighbours": {"type": int, "default": NetworkSettings.neighbours, "help": "links that each cell picks"},
     "pivots": {"type": int, "help": "estimate path measures from this many sources per component"},
+    "converge-pagerank": {"action": "store_true", "help": "solve PageRank exactly, as fine grids need"},
+    "weights": {
+        "type": float,
+        "nargs": 4,
+        "default": RiskSettings.weights,
+        "help": "weights of concentration, PageRank, betweenness and degree in the score",
+    },
+    "tier-cuts": {"type": float, "nargs": 3, "default": RiskSettings.tier_cuts, "help": "relative ranks between tiers"},
     "no-document": {"action": "store_true", "help": "write only the tables, not the single JSON file"},
     "interval": {"help": "keep running with a batch at this interval, like '1 minute'; by default, catch up and end"},
     "files-per-batch": {"type": int, "help": "most input files in one batch"},
     "compact": {"action": "store_true", "help": "afterwards, rewrite the stored tables as one release"},
 }
-_MODEL = ("clusters", "trees", "depth", "seed")
+_MODEL = ("clusters", "trees", "depth", "seed", "hotspot-quantile", "window-days")
 _NETWORK = ("cell-size", "radius", "neighbours")
+_RISK = ("weights", "tier-cuts", "pivots", "converge-pagerank")
 _STREAM = ("interval", "files-per-batch", "compact")
 
+_FILE_READERS = {
+    "buoy_reports": read_report_files,
+    "satellite_granules": read_granule_files,
+    "trawl_samples": read_feature_files,
+}
+
 _COMMANDS: dict[Job, Sequence[str]] = {}
 
 
 def _command(*options: str) -> Callable[[Job], Job]:
-    """Make a function a subcommand with its name and docstring, these options and ``--output``."""
+    """Make a function a subcommand with its name and docstring, these options and ``--output``.
+
+    An option that is normally required may be left out if its name is given with a question mark.
+    """
 
     def register(job: Job) -> Job:
         _COMMANDS[job] = (*options, "output")
@@ -77,24 +103,72 @@ def _command(*options: str) -> Callable[[Job], Job]:
 
 
 def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
+    if trained := _trained(spark, args):
+        return read_export_files(spark, trained.path("document"))
     if args.json:
         return read_export_files(spark, args.input)
     return read_known_table(spark, args.input, "export_documents")
 
 
+def _trained(spark: SparkSession, args: Namespace) -> Release | None:
+    """The training run whose output location the input is, if it is one."""
+    return find_published(spark, args.input, "predictions", "predictions")
+
+
 def _points(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.input:
+        raise MissingInputError("There are no stored network results; name the points with --input")
     if args.json:
-        return export_points(parse_documents(read_export_files(spark, args.input)))
-    return read_table(spark, args.input, NETWORK_POINTS)
+        return export_points(parse_documents(_documents(spark, args)))
+    trained = _trained(spark, args)
+    return read_table(spark, trained.path("predictions") if trained else args.input, NETWORK_POINTS)
+
+
+def _raw(spark: SparkSession, args: Namespace, path: str, name: str) -> DataFrame:
+    return _FILE_READERS[name](spark, path) if args.files else read_known_table(spark, path, name)
 
 
-def _raw_sources(spark: SparkSession, args: Namespace) -> list[DataFrame]:
-    paths = {"buoy_reports": args.reports, "satellite_tiles": args.tiles, "trawl_samples": args.samples}
-    return [read_known_table(spark, path, name) for name, path in paths.items()]
+def _pixels(spark: SparkSession, args: Namespace) -> ingest.Source:
+    path = args.granules if "granules" in args else args.tiles
+    if ingested := find_published(spark, path, "pixels", "pixels"):
+        return ingest.Source(ingested.read("pixels"), ingested.read("quarantine"))
+    if args.files or "granules" in args:
+        return ingest.granule_source(_raw(spark, args, path, "satellite_granules"))
+    return ingest.tile_source(read_known_table(spark, path, "satellite_tiles"))
+
+
+def _raw_sources(spark: SparkSession, args: Namespace, archive: DataFrame | None = None) -> ingest.RawSources:
+    return ingest.RawSources(
+        ingest.buoy_source(_raw(spark, args, args.reports, "buoy_reports"), archive),
+        _pixels(spark, args),
+        ingest.sample_source(_raw(spark, args, args.samples, "trawl_samples")),
+    )
+
+
+def _sites(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    return read_known_table(spark, args.coast, "coast_points"), read_known_table(spark, args.rivers, "river_mouths")
 
 
 def _model_settings(args: Namespace) -> ModelSettings:
-    return ModelSettings(clusters=args.clusters, forest=ForestSettings(args.trees, args.depth, args.seed))
+    return ModelSettings(
+        clusters=args.clusters,
+        forest=ForestSettings(args.trees, args.depth, args.seed),
+        hotspot_quantile=args.hotspot_quantile,
+        window_days=args.window_days,
+    )
+
+
+def _risk_settings(args: Namespace) -> RiskSettings:
+    return RiskSettings(tuple(args.weights), tuple(args.tier_cuts), args.pivots, args.converge_pagerank)
+
+
+def _run_settings(args: Namespace) -> dict[str, object]:
+    return {
+        "csv": args.csv,
+        "model_settings": _model_settings(args),
+        "network_settings": _network_settings(args),
+        "risk_settings": _risk_settings(args),
+    }
 
 
 def _network_settings(args: Namespace) -> NetworkSettings:
@@ -137,30 +211,36 @@ def score(spark: SparkSession, args: Namespace) -> Release:
     return training.score_readings(incoming, read_readings(spark, args.history), args.model, args.output)
 
 
-@_command("input", "json", *_NETWORK, "pivots", "no-document")
+@_command("input", "json", *_NETWORK, *_RISK, "no-document")
 def network(spark: SparkSession, args: Namespace) -> Release:
-    """Build the pollution network of scored points and rank its zones by spread risk."""
+    """Build the pollution network of scored points or of a training run, and rank its zones by spread risk."""
     return network_risk.analyse_points(
         _points(spark, args),
         args.output,
         _network_settings(args),
-        pivots=args.pivots,
+        _risk_settings(args),
         with_document=not args.no_document,
     )
 
 
-@_command("input", "csv", *_MODEL, *_NETWORK, "pivots")
+@_command("input", "csv", *_MODEL, *_NETWORK, *_RISK)
 def readings_to_risk(spark: SparkSession, args: Namespace) -> Release:
     """Run all stages from raw readings to risk zones, resuming after the last finished one."""
-    return end_to_end.readings_to_risk(
-        spark,
-        args.input,
-        args.output,
-        csv=args.csv,
-        model_settings=_model_settings(args),
-        network_settings=_network_settings(args),
-        pivots=args.pivots,
-    )
+    return end_to_end.readings_to_risk(spark, args.input, args.output, **_run_settings(args))
+
+
+@_command("input", "csv", *_MODEL, *_NETWORK, *_RISK)
+def readings_to_dashboards(spark: SparkSession, args: Namespace) -> Release:
+    """Run all stages from raw readings to risk zones, and publish both dashboards from them."""
+    return end_to_end.readings_to_dashboards(spark, args.input, args.output, **_run_settings(args))
+
+
+@_command("reports", "archive?", "granules", "samples", "files", "coast", "rivers", *_MODEL)
+def raw_sources_to_map(spark: SparkSession, args: Namespace) -> Release:
+    """Fuse the raw sources, train on the sampled cells and days, and map the predicted hotspots of all."""
+    archive = read_known_table(spark, args.archive, "buoy_archive") if args.archive else None
+    sources = _raw_sources(spark, args, archive)
+    return hotspot_map.map_hotspots(sources, *_sites(spark, args), args.output, _model_settings(args))
 
 
 @_command("input", "json", *_NETWORK)
@@ -171,11 +251,13 @@ def export_networks(spark: SparkSession, args: Namespace) -> Release:
 
 @_command("input", "json")
 def model_dashboard(spark: SparkSession, args: Namespace) -> Release:
-    """Publish the tables of the model dashboard from export documents."""
+    """Publish the tables of the model dashboard from a training run or from export documents."""
+    if trained := _trained(spark, args):
+        return dashboards.publish_training_dashboard(trained, args.output)
     return dashboards.publish_model_dashboard(_documents(spark, args), args.output)
 
 
-@_command("input", "json", "network")
+@_command("input?", "json", "network")
 def network_dashboard(spark: SparkSession, args: Namespace) -> Release:
     """Publish the tables of the network dashboard, first running the network job if it has no results."""
     return dashboards.publish_network_dashboard(spark, lambda: _points(spark, args), args.network, args.output)
@@ -205,30 +287,28 @@ def export_csv(spark: SparkSession, args: Namespace) -> Release:
     return ingest.export_readings(read_readings(spark, args.input), args.output)
 
 
-@_command("input")
+@_command("input", "files")
 def ingest_samples(spark: SparkSession, args: Namespace) -> Release:
     """Load expedition samples from GeoJSON features."""
-    return ingest.ingest_samples(read_known_table(spark, args.input, "trawl_samples"), args.output)
+    return ingest.ingest_samples(_raw(spark, args, args.input, "trawl_samples"), args.output)
 
 
 @_command("input")
 def ingest_netcdf(spark: SparkSession, args: Namespace) -> Release:
     """Load a folder of NetCDF satellite granules into pixel rows."""
-    return ingest.ingest_granules(spark, args.input, args.output)
+    return ingest.ingest_granules(read_granule_files(spark, args.input), args.output)
 
 
-@_command("reports", "tiles", "samples")
+@_command("reports", "tiles", "samples", "files")
 def fuse(spark: SparkSession, args: Namespace) -> Release:
     """Fuse buoy, satellite and expedition data by grid cell and day."""
-    return ingest.fuse_sources(*_raw_sources(spark, args), args.output)
+    return ingest.fuse_sources(_raw_sources(spark, args), args.output)
 
 
-@_command("reports", "tiles", "samples", "coast", "rivers")
+@_command("reports", "tiles", "samples", "files", "coast", "rivers")
 def training_table(spark: SparkSession, args: Namespace) -> Release:
     """Build readings for the model job from the raw sources."""
-    coast = read_known_table(spark, args.coast, "coast_points")
-    rivers = read_known_table(spark, args.rivers, "river_mouths")
-    return ingest.build_training_table(*_raw_sources(spark, args), coast, rivers, args.output)
+    return ingest.build_training_table(_raw_sources(spark, args), *_sites(spark, args), args.output)
 
 
 @_command("name", "input")
@@ -269,8 +349,10 @@ def load_tiles(spark: SparkSession, args: Namespace) -> IncrementalStore:
 
 @_command("input", "compact")
 def load_rolling_current(spark: SparkSession, args: Namespace) -> IncrementalStore:
-    """Merge a load of readings, late ones too, into the stored rolling current; each load needs its own files."""
-    return _loaded(RollingCurrent(spark, args.output), args.input, "sensor_readings")
+    """Merge the files of readings that are new at the input, late readings too, into the stored rolling current."""
+    store, schema = RollingCurrent(spark, args.output), read_known_table(spark, args.input, "sensor_readings").schema
+    store.apply_new_files(args.input, lambda paths: spark.read.schema(schema).parquet(*paths))
+    return store
 
 
 @_command("input", *_STREAM)
@@ -321,7 +403,8 @@ def _parser() -> argparse.ArgumentParser:
     for job, options in _COMMANDS.items():
         subcommand = subcommands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         for option in options:
-            subcommand.add_argument(f"--{option}", **_OPTIONS[option])
+            name = option.removesuffix("?")
+            subcommand.add_argument(f"--{name}", **_OPTIONS[name] | ({} if name == option else {"required": False}))
         subcommand.set_defaults(job=job)
     return parser
 
@@ -331,7 +414,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or session_builder(f"driftline {args.job.__name__}").getOrCreate()
     try:
-        result = args.job(spark, args)
+        with scratch_scope():
+            result = args.job(spark, args)
     except InputError as error:
         print(f"driftline: {error}", file=sys.stderr)
         return 2

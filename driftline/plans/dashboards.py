@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from driftline.plans.network_risk import analyse_points
+from driftline.plans.network_risk import analyse_points, read_network_results
 from driftline.reports import figures, model_views, network_views
-from driftline.runtime import staged, task_slots
-from driftline.sources.exports import export_points, parse_documents, ranked_importances
-from driftline.sources.network_documents import read_network_document
-from driftline.sources.releases import Output, Release
+from driftline.runtime import scratch_scope, staged
+from driftline.sources.exports import export_points, parse_documents, ranked_importances, read_export_files
+from driftline.sources.releases import Output, Release, find_published
 
 
+@scratch_scope()
 def publish_model_dashboard(documents: DataFrame, output: str) -> Release:
     """Publish each export's ``headline``, ``map_points``, ``importances`` and ``cluster_counts``."""
     parsed = staged(parse_documents(documents))
@@ -28,19 +29,35 @@ def publish_model_dashboard(documents: DataFrame, output: str) -> Release:
     return release
 
 
+def publish_training_dashboard(trained: Release, output: str) -> Release:
+    """Publish the model dashboard of a training run. Only the map shows its sample; all figures count every row."""
+    document = parse_documents(read_export_files(trained.spark, trained.path("document")))
+    predictions = trained.read("predictions")
+    metrics = {name: F.lit(value).cast("double") for name, value in trained.read("metrics").first().asDict().items()}
+    counts = predictions.selectExpr("count(*) AS point_count", "count_if(hotspot = 1) AS hotspot_count")
+    accuracy = {"accuracy_percent": 100 * metrics.pop("rf_accuracy")}
+    with Output(trained.spark, output).publish() as release:
+        release.write_all(
+            headline=counts.withColumns(metrics | accuracy),
+            map_points=model_views.map_points(export_points(document), "point_no"),
+            importances=ranked_importances(document).drop("export_id"),
+            cluster_counts=model_views.cluster_counts(predictions),
+        )
+    return release
+
+
 def publish_network_dashboard(
     spark: SparkSession, read_points: Callable[[], DataFrame], network_output: str, output: str
 ) -> Release:
-    """Publish the cards, maps and lists of the network dashboard from the document at ``network_output``.
+    """Publish the cards, maps and lists of the network dashboard from the results at ``network_output``.
 
     Only if nothing is stored there are the points read and analysed first.
     """
-    stored = Output(spark, network_output)
-    if not stored.releases():
-        analyse_points(read_points(), network_output)
-    summary, nodes, edges = read_network_document(spark, stored.current().path("document"))
+    stored = find_published(spark, network_output, "nodes", "network") or analyse_points(read_points(), network_output)
+    summary, nodes, edges = read_network_results(stored)
     with Output(spark, output).publish() as release:
         release.write_all(
+            summary=summary,
             headline=network_views.headline(summary, nodes),
             map_nodes=network_views.map_nodes(nodes),
             map_edges=network_views.map_edges(edges),
@@ -53,6 +70,7 @@ def publish_network_dashboard(
     return release
 
 
+@scratch_scope()
 def publish_report_figures(documents: DataFrame, output: str) -> Release:
     """Publish each export's ``figures`` for the written report and its ranked ``importances``."""
     parsed = staged(parse_documents(documents))
@@ -66,6 +84,6 @@ def publish_map_samples(points: DataFrame, output: str) -> Release:
     spark = points.sparkSession
     with Output(spark, output).publish() as release:
         samples = release.write("samples", model_views.sample_documents(points))
-        files = samples.select("run_id", "document_json").repartition(task_slots(spark), "run_id")
+        files = samples.select("run_id", "document_json").repartition("run_id")
         files.write.partitionBy("run_id").text(release.path("documents"))
     return release

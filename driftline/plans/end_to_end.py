@@ -1,4 +1,4 @@
-"""From raw readings through both model layers to ranked risk zones, over all rows and able to resume.
+"""From raw readings through both model layers to ranked risk zones and dashboards, over all rows and able to resume.
 
 Each stage publishes under ``<output>/<stage>`` with a label made from all that it depends on. A later run reuses
 a stage exactly if its finished release has that label, so new input or settings redo only what they affect.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,20 @@ from driftline.models.hotspot import HotspotModel, ModelSettings
 from driftline.models.labels import estimated_threshold
 from driftline.network.cells import CELL, grid_cells
 from driftline.network.graph import NetworkSettings, build_network
-from driftline.plans.network_risk import write_network_tables
+from driftline.network.risk import RiskSettings
+from driftline.plans.dashboards import publish_network_dashboard, publish_training_dashboard
+from driftline.plans.network_risk import write_network_results
 from driftline.plans.training import write_model_results
+from driftline.runtime import concurrently
 from driftline.sources.csv_files import read_readings
 from driftline.sources.releases import Output, Release
 from driftline.sources.tables import fingerprint
 
+_NETWORK_CARDS = (
+    *("total_nodes", "total_edges", "critical_zones", "high_risk_zones", "graph_communities", "bridge_count"),
+    *("avg_path_length", "graph_density", "top_risk_node", "top_influence_node", "top_bridge_node"),
+)
+
 
 def _stage(output: Output, depends_on: tuple, build: Callable[[Release], object]) -> Release:
     label = hashlib.sha256(repr(depends_on).encode()).hexdigest()[:16]
@@ -37,18 +46,19 @@ def _stage(output: Output, depends_on: tuple, build: Callable[[Release], object]
 
 def _fit_model(features: Release, settings: ModelSettings, release: Release) -> None:
     rows = features.read("features")
-    HotspotModel.fit(rows, estimated_threshold(rows), settings).save(release.spark, release.path("model"))
+    model = HotspotModel.fit(rows, estimated_threshold(rows, settings.hotspot_quantile), settings)
+    model.save(release.spark, release.path("model"))
 
 
 def _predict(features: Release, model: Release, release: Release) -> None:
     write_model_results(release, HotspotModel.load(release.spark, model.path("model")), features.read("features"))
 
 
-def _rank_zones(predictions: Release, settings: NetworkSettings, pivots: int | None, release: Release) -> None:
+def _rank_zones(predictions: Release, settings: NetworkSettings, risk: RiskSettings, release: Release) -> None:
     points = predictions.read("predictions")
     threshold = predictions.read("metrics").first()["hotspot_threshold"]
     network = build_network(grid_cells(points, settings.cell_size), settings)
-    nodes = write_network_tables(release, network, pivots).nodes
+    nodes = write_network_results(release, network, risk).nodes
     ranked = network.nodes.join(nodes.select(*CELL, "node_id", "spread_risk_score", "risk_tier"), list(CELL))
     zones = ranked.join(predicted_ratios(points, settings.cell_size).drop("point_count"), list(CELL)).select(
         "node_id",
@@ -72,14 +82,14 @@ def readings_to_risk(
     csv: bool = False,
     model_settings: ModelSettings = ModelSettings(),
     network_settings: NetworkSettings = NetworkSettings(),
-    pivots: int | None = None,
+    risk_settings: RiskSettings = RiskSettings(),
 ) -> Release:
-    """Run the unfinished stages; the last release holds ``nodes``, ``edges``, ``summary`` and ``zones``."""
+    """Run the unfinished stages; the last release holds the network's results and ``zones``."""
     readings = read_readings(spark, path, csv=csv)
     features = _stage(
         Output(spark, f"{output}/features"),
-        (fingerprint(spark, path),),
-        lambda release: release.write("features", with_features(model_input(readings))),
+        (fingerprint(spark, path), model_settings.window_days),
+        lambda release: release.write("features", with_features(model_input(readings), days=model_settings.window_days)),
     )
     model = _stage(
         Output(spark, f"{output}/model"),
@@ -93,6 +103,26 @@ def readings_to_risk(
     )
     return _stage(
         Output(spark, f"{output}/network"),
-        (predictions.name, network_settings, pivots),
-        lambda release: _rank_zones(predictions, network_settings, pivots, release),
+        (predictions.name, network_settings, risk_settings),
+        lambda release: _rank_zones(predictions, network_settings, risk_settings, release),
+    )
+
+
+def readings_to_dashboards(spark: SparkSession, path: str, output: str, **settings: Any) -> Release:
+    """Run ``readings_to_risk`` with the given settings and supply both dashboards from its stored results.
+
+    They are published at ``<output>/model-dashboard`` and ``<output>/network-dashboard``. The returned release holds
+    the ``headline`` figures of both in one row, or in none if there are no zones.
+    """
+    readings_to_risk(spark, path, output, **settings)
+    trained = Output(spark, f"{output}/predictions").current()
+    model, network = concurrently(
+        spark,
+        lambda: publish_training_dashboard(trained, f"{output}/model-dashboard"),
+        lambda: publish_network_dashboard(spark, lambda: trained.read("predictions"), output, f"{output}/network-dashboard"),
     )
+    cards = model.read("headline")
+    constants = [F.lit(value).cast(kind).alias(name) for (name, kind), value in zip(cards.dtypes, cards.first())]
+    with Output(spark, f"{output}/headline").publish() as release:
+        release.write("headline", network.read("summary").select(*constants, *_NETWORK_CARDS))
+    return release

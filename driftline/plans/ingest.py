@@ -2,16 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
 
-from driftline.runtime import concurrently, staged
-from driftline.sources import buoys, fusion, satellite, trawls
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from driftline.runtime import concurrently, scratch_scope, staged
+from driftline.sources import buoys, fusion, netcdf, satellite, trawls
 from driftline.sources.csv_files import write_readings_csv
 from driftline.sources.exports import export_points, parse_documents, unreadable_documents
-from driftline.sources.netcdf import read_granules
 from driftline.sources.releases import Output, Release
 
 
+class Source(NamedTuple):
+    """The clean rows of a raw source, and what was set aside, with a ``reason``."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
+class RawSources(NamedTuple):
+    observations: Source
+    pixels: Source
+    samples: Source
+
+
+def buoy_source(reports: DataFrame, archive: DataFrame | None = None) -> Source:
+    """Buoy observations from a table or from CSV files of reports, on request merged with the logger archive."""
+    if "malformed_line" in reports.columns:
+        lines = staged(reports)
+        rows, rejected = buoy_source(lines.where("malformed_line IS NULL").drop("malformed_line"), archive)
+        malformed = lines.where("malformed_line IS NOT NULL").withColumn("reason", F.lit("malformed"))
+        return Source(rows, rejected.unionByName(malformed, allowMissingColumns=True))
+    if archive is None:
+        return Source(buoys.latest_reports(reports), buoys.rejected_observations(reports))
+    records = staged(buoys.standardise_archive(archive))
+    rejected = buoys.rejected_observations(reports.unionByName(records, allowMissingColumns=True))
+    return Source(buoys.merged_history(records, reports), rejected)
+
+
+def tile_source(tiles: DataFrame) -> Source:
+    return Source(satellite.latest_pixels(tiles), satellite.empty_tiles(tiles))
+
+
+def granule_source(granules: DataFrame) -> Source:
+    decoded = staged(netcdf.decode_granules(granules))
+    return Source(netcdf.latest_pixels(decoded), netcdf.rejected_granules(decoded))
+
+
+def sample_source(deliveries: DataFrame) -> Source:
+    parsed = staged(trawls.parse_features(deliveries).drop("notes"))
+    return Source(trawls.accepted_samples(parsed), trawls.rejected_features(parsed))
+
+
+@scratch_scope()
 def ingest_samples(deliveries: DataFrame, output: str) -> Release:
     """Publish the accepted expedition ``samples``, and the rejected features in ``quarantine``."""
     parsed = staged(trawls.parse_features(deliveries))
@@ -29,12 +73,13 @@ def flatten_exports(documents: DataFrame, output: str) -> Release:
     return release
 
 
-def ingest_granules(spark: SparkSession, path: str, output: str) -> Release:
-    """Publish the ``pixels`` of the NetCDF files under ``path`` by month, and list bad files in ``quarantine``."""
-    decoded = staged(read_granules(spark, path))
-    with Output(spark, output).publish() as release:
-        release.write("pixels", decoded.where("error IS NULL").drop("error"), by_month=True)
-        release.write("quarantine", decoded.where("error IS NOT NULL").selectExpr("file_name", "error AS reason"))
+@scratch_scope()
+def ingest_granules(granules: DataFrame, output: str) -> Release:
+    """Publish the ``pixels`` of NetCDF granules by month, and list the unusable files in ``quarantine``."""
+    pixels, rejected = granule_source(granules)
+    with Output(granules.sparkSession, output).publish() as release:
+        release.write("pixels", pixels, by_month=True)
+        release.write("quarantine", rejected)
     return release
 
 
@@ -45,32 +90,24 @@ def export_readings(readings: DataFrame, output: str) -> Release:
     return release
 
 
-def fuse_sources(reports: DataFrame, tiles: DataFrame, deliveries: DataFrame, output: str) -> Release:
-    """Publish the three raw sources ``fused`` by cell and day, divided by month, and each one's rejected rows."""
-    spark = reports.sparkSession
-    parsed = staged(trawls.parse_features(deliveries).drop("notes"))
-    fused = fusion.fuse_by_cell_and_day(
-        buoys.latest_reports(reports), satellite.latest_pixels(tiles), trawls.accepted_samples(parsed)
-    )
-    with Output(spark, output).publish() as release:
-        concurrently(
-            spark,
-            lambda: release.write("fused", fused, by_month=True),
-            lambda: release.write_all(
-                rejected_reports=buoys.rejected_observations(reports),
-                rejected_tiles=satellite.empty_tiles(tiles),
-                rejected_samples=trawls.rejected_features(parsed),
-            ),
-        )
+def write_fused(release: Release, sources: RawSources) -> DataFrame:
+    """Write the sources ``fused`` by cell and day, divided by month, and each one's rejected rows."""
+    fused = fusion.fuse_by_cell_and_day(*(source.rows for source in sources))
+    rejected = {f"rejected_{name}": source.rejected for name, source in zip(("reports", "tiles", "samples"), sources)}
+    steps = lambda: release.write("fused", fused, by_month=True), lambda: release.write_all(**rejected)
+    return concurrently(release.spark, *steps)[0]
+
+
+def fuse_sources(sources: RawSources, output: str) -> Release:
+    """Publish what ``write_fused`` writes."""
+    with Output(sources.samples.rows.sparkSession, output).publish() as release:
+        write_fused(release, sources)
     return release
 
 
-def build_training_table(
-    reports: DataFrame, tiles: DataFrame, deliveries: DataFrame, coast: DataFrame, rivers: DataFrame, output: str
-) -> Release:
+def build_training_table(sources: RawSources, coast: DataFrame, rivers: DataFrame, output: str) -> Release:
     """Publish ``readings`` for the model job: every cell and day that an expedition sampled."""
-    samples = trawls.accepted_samples(trawls.parse_features(deliveries))
-    fused = fusion.fuse_by_cell_and_day(buoys.latest_reports(reports), satellite.latest_pixels(tiles), samples)
-    with Output(reports.sparkSession, output).publish() as release:
+    fused = fusion.fuse_by_cell_and_day(*(source.rows for source in sources))
+    with Output(fused.sparkSession, output).publish() as release:
         release.write("readings", fusion.training_readings(fused, coast, rivers))
     return release

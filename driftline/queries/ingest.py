@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftline.plans import ingest
 from driftline.plans.loads import BuoyHistory, BuoyObservations, SatellitePixels, UploadedReadings
-from driftline.runtime import scratch_path, staged
+from driftline.runtime import scratch_path, scratch_scope, staged
 from driftline.schemas import POSITION
 from driftline.sources import buoys, csv_files, fusion, trawls
 from driftline.sources.releases import MONTH
 from driftline.sources.tables import load_table
 
-_RAW_SOURCES = ("buoy_reports", "satellite_tiles", "trawl_samples")
+
+def _raw_sources(spark: SparkSession, data_dir: str) -> ingest.RawSources:
+    return ingest.RawSources(
+        ingest.buoy_source(load_table(spark, data_dir, "buoy_reports")),
+        ingest.tile_source(load_table(spark, data_dir, "satellite_tiles")),
+        ingest.sample_source(load_table(spark, data_dir, "trawl_samples")),
+    )
 
 
 def _observations(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
@@ -86,16 +92,25 @@ def satellite_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.pixels()
 
 
+def netcdf_granule_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measured surface pixels of the latest usable issue of every NetCDF granule."""
+    release = ingest.ingest_granules(load_table(spark, data_dir, "satellite_granules"), scratch_path(spark, "granules"))
+    return release.read("pixels").drop(MONTH)
+
+
+@scratch_scope()
 def source_fusion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buoys, satellites and expeditions fused into one row per grid cell and day."""
-    sources = [load_table(spark, data_dir, name) for name in _RAW_SOURCES]
-    return ingest.fuse_sources(*sources, scratch_path(spark, "fused")).read("fused").drop(MONTH)
+    sources = _raw_sources(spark, data_dir)
+    return ingest.fuse_sources(sources, scratch_path(spark, "fused")).read("fused").drop(MONTH)
 
 
+@scratch_scope()
 def fused_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings for the model job, built from the three raw sources and the coast and river tables."""
-    sources = [load_table(spark, data_dir, name) for name in (*_RAW_SOURCES, "coast_points", "river_mouths")]
-    return ingest.build_training_table(*sources, scratch_path(spark, "training-table")).read("readings")
+    sites = [load_table(spark, data_dir, name) for name in ("coast_points", "river_mouths")]
+    release = ingest.build_training_table(_raw_sources(spark, data_dir), *sites, scratch_path(spark, "training-table"))
+    return release.read("readings")
 
 
 def trawl_buoy_matchup(spark: SparkSession, data_dir: str) -> DataFrame:

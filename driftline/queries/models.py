@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,13 @@ from driftline.models import clusters, evaluation, validation
 from driftline.models.features import ROLLING_CURRENT, training_features
 from driftline.models.forecast import forecast_next_month
 from driftline.models.hotspot import importance_table
-from driftline.plans import training
-from driftline.plans.end_to_end import readings_to_risk
+from driftline.plans import ingest, training
+from driftline.plans.end_to_end import readings_to_dashboards, readings_to_risk
+from driftline.plans.hotspot_map import map_hotspots
 from driftline.queries.ingest import fused_training_table
-from driftline.runtime import scratch_path
+from driftline.runtime import concurrently, scratch_path, scratch_scope
 from driftline.schemas import CONCENTRATION, POSITION
+from driftline.sources.releases import MONTH
 from driftline.sources.tables import load_table, table_path
 from driftline.sources.trawls import accepted_samples, parse_features
 
@@ -42,6 +46,27 @@ def readings_to_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings_to_risk(spark, path, scratch_path(spark, "readings-to-risk")).read("zones")
 
 
+def readings_to_dashboards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all stages from raw readings to both dashboards; returns their headline figures in one row."""
+    path = table_path(data_dir, "sensor_readings")
+    return readings_to_dashboards(spark, path, scratch_path(spark, "readings-to-dashboards")).read("headline")
+
+
+@scratch_scope()
+def raw_sources_to_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict hotspots for every cell and day that buoys, NetCDF granules or expeditions observed."""
+    table = partial(load_table, spark, data_dir)
+    sources = concurrently(
+        spark,
+        lambda: ingest.buoy_source(table("buoy_reports"), table("buoy_archive")),
+        lambda: ingest.granule_source(table("satellite_granules")),
+        lambda: ingest.sample_source(table("trawl_samples")),
+    )
+    sites = table("coast_points"), table("river_mouths")
+    release = map_hotspots(ingest.RawSources(*sources), *sites, scratch_path(spark, "hotspot-map"))
+    return release.read("predictions").drop(*POSITION, MONTH)
+
+
 def fused_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the model on fused buoy, satellite and expedition data; returns its prediction per cell and day."""
     readings = fused_training_table(spark, data_dir)

@@ -43,9 +43,9 @@ def map_points(points: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def cluster_counts(points: DataFrame, by: str) -> DataFrame:
+def cluster_counts(points: DataFrame, *by: str) -> DataFrame:
     """Points, hotspots and mean concentration of each named cluster."""
-    return points.groupBy(by, looked_up("cluster_label", CLUSTER_NAMES, OTHER_NAME).alias("cluster_name")).agg(
+    return points.groupBy(*by, looked_up("cluster_label", CLUSTER_NAMES, OTHER_NAME).alias("cluster_name")).agg(
         F.expr("count(*) AS total"),
         F.expr("count_if(hotspot = 1) AS hotspots"),
         F.avg(finite_or_null(CONCENTRATION)).alias("avg_conc"),

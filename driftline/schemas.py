@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DataType,
     DateType,
     DoubleType,
@@ -110,6 +111,9 @@ TABLES = {
         **dict.fromkeys(PIXEL_MEASURES, ArrayType(ShortType())),
         produced_at=TimestampType(),
     ),
+    "satellite_granules": _struct(
+        granule_id=LongType(), file_name=StringType(), content=BinaryType(), produced_at=TimestampType()
+    ),
     "trawl_samples": _struct(
         sample_id=LongType(), expedition_id=LongType(), feature_json=StringType(), received_at=TimestampType()
     ),

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from driftline.errors import SchemaMismatchError
 from driftline.functions.geo import signed_longitude
 from driftline.functions.parsing import evaluated_once
 from driftline.functions.times import parse_instant
 from driftline.operators.latest import latest_per_key
-from driftline.schemas import BUOY_MEASURES, POSITION
+from driftline.schemas import BUOY_MEASURES, POSITION, TABLES
+from driftline.sources.tables import required_input
 
 MISSING_MARK = -999
 OBSERVATION_KEY = ("buoy_id", "observed_at")
@@ -27,6 +30,22 @@ _REJECTION = """
 """
 
 
+def read_report_files(spark: SparkSession, path: str) -> DataFrame:
+    """Headed CSV files with the columns of ``buoy_reports``, in any common order; times without a zone are UTC.
+
+    Each row also has its ``file_name``, and ``malformed_line`` holds the text of a line that does not fit its types.
+    """
+    declared = {field.name: field.dataType for field in TABLES["buoy_reports"]}
+    reader = spark.read.options(header="true", recursiveFileLookup="true", timeZone="UTC")
+    with required_input(path):
+        header = reader.csv(path).columns
+    if missing := [name for name in declared if name not in header]:
+        raise SchemaMismatchError(f"Input {path} does not fit: its header lacks {', '.join(missing)}")
+    schema = StructType([StructField(name, declared.get(name, StringType())) for name in (*header, "malformed_line")])
+    lines = reader.schema(schema).csv(path, enforceSchema=False, columnNameOfCorruptRecord="malformed_line")
+    return lines.selectExpr(*declared, "_metadata.file_path AS file_name", "malformed_line")
+
+
 def current_speed() -> Column:
     """Length of the vector (``current_east``, ``current_north``); null unless both are present."""
     return F.hypot(*CURRENT_VECTOR)
@@ -95,3 +114,10 @@ def archive_history(standardised: DataFrame) -> DataFrame:
     """One clean row per buoy and time from standardised records; the greatest ``record_id`` wins."""
     records = _usable(standardised).select(*OBSERVATION_KEY, "record_id", *OBSERVATION_VALUES)
     return latest_per_key(records, OBSERVATION_KEY, ["record_id"]).drop("record_id")
+
+
+def merged_history(standardised: DataFrame, reports: DataFrame) -> DataFrame:
+    """One clean row per buoy and time, from the live feed where it has one and otherwise from the archive."""
+    live = latest_reports(reports).select(*OBSERVATION_KEY, *OBSERVATION_VALUES)
+    both = live.withColumn("is_live", F.lit(True)).unionByName(archive_history(standardised).withColumn("is_live", F.lit(False)))
+    return latest_per_key(both, OBSERVATION_KEY, ["is_live"]).drop("is_live")

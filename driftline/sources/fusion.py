@@ -19,6 +19,7 @@ MATCHUP_SECONDS = SECONDS_PER_DAY
 
 BUOY_CONDITIONS = ("sea_surface_temperature", "salinity", "wind_speed")
 PIXEL_CONDITIONS = ("chlorophyll_concentration", "wave_height")
+DISTANCES = ("distance_from_coastline", "distance_from_river_mouth")
 
 
 def fuse_by_cell_and_day(observations: DataFrame, pixels: DataFrame, samples: DataFrame) -> DataFrame:
@@ -30,20 +31,20 @@ def fuse_by_cell_and_day(observations: DataFrame, pixels: DataFrame, samples: Da
     from_buoys = observations.select(
         utc_date("observed_at").alias("obs_date"),
         *POSITION,
-        "report_id",
+        F.lit(True).alias("is_report"),
         *BUOY_CONDITIONS,
         current_speed().alias("buoy_speed"),
     )
     from_above = pixels.select(
-        "obs_date", *POSITION, "pixel_no", *PIXEL_CONDITIONS, current_speed().alias("pixel_speed")
+        "obs_date", *POSITION, F.lit(True).alias("is_pixel"), *PIXEL_CONDITIONS, current_speed().alias("pixel_speed")
     )
     from_nets = samples.select(utc_date("sampled_at").alias("obs_date"), *POSITION, "sample_id", CONCENTRATION)
     stacked = from_buoys.unionByName(from_above, allowMissingColumns=True)
     stacked = stacked.unionByName(from_nets, allowMissingColumns=True)
     cell_days = with_degree_cell(stacked, wrap=True).groupBy(*DEGREE_CELL, "obs_date")
     return cell_days.agg(
-        F.count("report_id").alias("report_count"),
-        F.count("pixel_no").alias("pixel_count"),
+        F.count("is_report").alias("report_count"),
+        F.count("is_pixel").alias("pixel_count"),
         F.count("sample_id").alias("sample_count"),
         *[F.avg(name).alias(name) for name in BUOY_CONDITIONS],
         F.expr("coalesce(avg(pixel_speed), avg(buoy_speed)) AS ocean_current_velocity"),
@@ -65,18 +66,23 @@ def nearest_river(points: DataFrame, key: list[str], rivers: DataFrame) -> DataF
     return described.select(*key, "river_id", "river_name", "discharge", "distance_from_river_mouth")
 
 
-def training_readings(fused: DataFrame, coast: DataFrame, rivers: DataFrame) -> DataFrame:
-    """The fused rows that have a measured concentration, as the twelve columns that the model job takes."""
-    located = fused.withColumnsRenamed(dict(zip(DEGREE_CELL, POSITION, strict=True)))
-    sampled = checkpointed(located.where("sample_count > 0"))
+def with_distances(fused: DataFrame, coast: DataFrame, rivers: DataFrame) -> DataFrame:
+    """Give stored fused rows the position of their cell, and its distances from the coast and from a river mouth."""
+    located = fused.withColumns({axis: F.col(cell) for axis, cell in zip(POSITION, DEGREE_CELL, strict=True)})
     position = list(POSITION)
-    cells = sampled.select(position).distinct()
+    cells = located.select(position).distinct()
     to_coast, to_river = concurrently(
         fused.sparkSession,
         lambda: nearest_coast(cells, position, coast),
         lambda: nearest_river(cells, position, rivers),
     )
-    return sampled.join(to_coast.join(to_river, position), position).select(CSV_READINGS.names)
+    distances = to_coast.join(to_river, position).select(*position, *DISTANCES)
+    return located.join(distances, position).select(*located.columns, *DISTANCES)
+
+
+def training_readings(fused: DataFrame, coast: DataFrame, rivers: DataFrame) -> DataFrame:
+    """The fused rows that have a measured concentration, as the twelve columns that the model job takes."""
+    return with_distances(checkpointed(fused.where("sample_count > 0")), coast, rivers).select(CSV_READINGS.names)
 
 
 def match_samples_to_buoys(samples: DataFrame, observations: DataFrame) -> DataFrame:

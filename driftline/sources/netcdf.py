@@ -10,6 +10,7 @@ import io
 import math
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -18,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from driftline.functions.geo import signed_longitude
+from driftline.operators.latest import latest_per_key
+from driftline.operators.lookup import Lookup
 from driftline.schemas import PIXEL_MEASURES, POSITION
 from driftline.sources.satellite import has_measure
-from driftline.sources.tables import required_input
+from driftline.sources.tables import binary_files
 
 # Variable names that products use for each column.
 VARIABLE_NAMES = {
@@ -39,13 +43,9 @@ VARIABLE_NAMES = {
 _DTYPES = {1: "i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
 _SECONDS = {"seconds": 1, "minutes": 60, "hours": 3_600, "days": 86_400}
 
-_DECODED = pa.schema(
-    {
-        "file_name": pa.string(),
-        **dict.fromkeys(("unix_day", *POSITION, *PIXEL_MEASURES), pa.float64()),
-        "error": pa.string(),
-    }
-)
+_FILE = ("granule_id", "file_name", "produced_at")
+_PIXEL = ("unix_day", *POSITION, *PIXEL_MEASURES)
+_DECODED = pa.schema({**dict.fromkeys(_PIXEL, pa.float64()), "is_file": pa.bool_(), "reason": pa.string()})
 
 
 class _Variable(NamedTuple):
@@ -119,9 +119,28 @@ def _unix_days(time: _Variable) -> np.ndarray:
     if not units:
         raise ValueError("the time axis has no usable units")
     seconds = pd.Timestamp(units[2]).timestamp() + _unpacked(time.values, time.attributes) * _SECONDS[units[1]]
+    if not np.isfinite(seconds).all():
+        raise ValueError("a time is missing")
     return seconds // _SECONDS["days"]
 
 
+def _surface_level(dimension: int, levels: int, variables: dict[str, _Variable]) -> int:
+    """The level of a vertical dimension whose coordinate lies nearest to 0."""
+    coordinates = [variable for variable in variables.values() if variable.dimensions == (dimension,)]
+    if not coordinates and levels != 1:
+        raise ValueError("a measure has levels without coordinates")
+    return np.nanargmin(np.abs(_unpacked(coordinates[0].values, coordinates[0].attributes))) if coordinates else 0
+
+
+def _at_surface(measure: _Variable, time: _Variable, variables: dict[str, _Variable]) -> np.ndarray:
+    """A measure's packed values at the sea surface, with one row per time step."""
+    chosen = tuple(
+        slice(None) if dimension in time.dimensions else _surface_level(dimension, levels, variables)
+        for dimension, levels in zip(measure.dimensions[:-2], measure.values.shape)
+    )
+    return measure.values[chosen].reshape(time.values.size, math.prod(measure.values.shape[-2:]))
+
+
 def _time_steps(content: bytes) -> Iterator[dict[str, np.ndarray]]:
     """Check a granule's layout at once, and return its pixel columns lazily for each time step."""
     variables = _variables(content)
@@ -131,11 +150,12 @@ def _time_steps(content: bytes) -> Iterator[dict[str, np.ndarray]]:
     time, latitude, longitude = (found.pop(axis) for axis in ("time", *POSITION))
     days = _unix_days(time)
     lon, lat = np.meshgrid(*(_unpacked(axis.values, axis.attributes) for axis in (longitude, latitude)))
+    if not ((np.abs(lat) <= 90) & (lon >= -180) & (lon <= 360)).all():
+        raise ValueError("a position is impossible")
     for name, measure in found.items():
         if measure.dimensions[-2:] != latitude.dimensions + longitude.dimensions:
             raise ValueError(f"{name} is not laid out by latitude, then longitude")
-    # Of a product with depth levels, the first level is the sea surface.
-    surface = {name: measure.values.reshape(len(days), -1, lat.size)[:, 0] for name, measure in found.items()}
+    surface = {name: _at_surface(measure, time, variables) for name, measure in found.items()}
     return (
         {"unix_day": np.full(lat.size, day), "latitude": lat.ravel(), "longitude": lon.ravel()}
         | {name: _unpacked(surface[name][step], found[name].attributes) for name in found}
@@ -144,29 +164,45 @@ def _time_steps(content: bytes) -> Iterator[dict[str, np.ndarray]]:
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file in (file for batch in batches for file in batch.to_pylist()):
+    for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         try:
-            steps = _time_steps(file["content"])
-        except (ValueError, TypeError, LookupError) as error:
-            steps = [{"error": [f"{type(error).__name__}: {error}"]}]
-        for step in steps:
-            columns = {name: pa.array(values, from_pandas=True) for name, values in step.items()}
-            size = max(map(len, columns.values()))
+            parts = chain([{"is_file": [True]}], _time_steps(file["content"][0].as_py() or b""))
+        except (ValueError, TypeError, LookupError, OverflowError) as error:
+            parts = [{"is_file": [True], "reason": [f"{type(error).__name__}: {error}"]}]
+        for part in parts:
+            size = max(map(len, part.values()))
+            origin = {name: pa.repeat(file[name][0], size) for name in _FILE}
             blank = {field.name: pa.nulls(size, field.type) for field in _DECODED}
-            yield pa.record_batch(blank | columns | {"file_name": pa.repeat(file["path"], size)})
+            yield pa.record_batch(origin | blank | {name: pa.array(part[name], from_pandas=True) for name in part})
+
 
+def read_granule_files(spark: SparkSession, path: str) -> DataFrame:
+    """All files under ``path``, whatever their names end in, in the form of the table ``satellite_granules``."""
+    return binary_files(spark, path).selectExpr(
+        "xxhash64(path) AS granule_id", "path AS file_name", "content", "modificationTime AS produced_at"
+    )
+
+
+def decode_granules(granules: DataFrame) -> DataFrame:
+    """One row per measured pixel, and one marked ``is_file`` per granule, with the ``reason`` if it is unusable."""
+    files = granules.select(*_FILE, "content")
+    decoded = files.mapInArrow(_decode, StructType([*files.drop("content").schema, *from_arrow_schema(_DECODED)]))
+    return decoded.where(has_measure() | F.col("is_file"))
 
-def read_granules(spark: SparkSession, path: str) -> DataFrame:
-    """Decode the ``*.nc`` files under ``path``: one row per measured pixel, or one with ``error`` per bad file."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.nc")
-    with required_input(path):
-        files = reader.load(path).select("path", "content")
-    decoded = files.mapInArrow(_decode, from_arrow_schema(_DECODED))
-    return decoded.where(has_measure() | F.col("error").isNotNull()).select(
-        "file_name",
+
+def latest_pixels(decoded: DataFrame) -> DataFrame:
+    """The pixels of the last usable issue of each file name; of equally late ones, the greatest ``granule_id``."""
+    usable = decoded.where("is_file AND reason IS NULL").select(*_FILE)
+    issues = Lookup.measured(latest_per_key(usable, ["file_name"], ["produced_at", "granule_id"]).select("granule_id"))
+    return issues.join(decoded.where("is_file IS NULL"), ["granule_id"], "left_semi").select(
+        "granule_id",
         F.date_from_unix_date(F.col("unix_day").try_cast("int")).alias("obs_date"),
         "latitude",
         signed_longitude("longitude").alias("longitude"),
         *PIXEL_MEASURES,
-        "error",
     )
+
+
+def rejected_granules(decoded: DataFrame) -> DataFrame:
+    """The granules that cannot be used, each with its ``reason``."""
+    return decoded.where("reason IS NOT NULL").select(*_FILE, "reason")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.geo import signed_longitude
 from driftline.functions.parsing import evaluated_once, is_json_object, json_number, parse_json
 from driftline.functions.times import parse_instant
 from driftline.schemas import CONCENTRATION, POSITION
+from driftline.sources.tables import required_input
 
 FEATURE_SCHEMA = """
     geometry struct<type: string, coordinates: variant>,
@@ -24,6 +25,23 @@ _REJECTION = f"""
 """
 
 
+def read_feature_files(spark: SparkSession, path: str) -> DataFrame:
+    """GeoJSON files, one per expedition, in the form of the table ``trawl_samples``; ids are hashes of their place.
+
+    A FeatureCollection gives a row per feature. Any other file counts as one feature, so a broken one is rejected.
+    """
+    with required_input(path):
+        text = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    listed = F.when(is_json_object("value"), parse_json("value", "features array<string>")["features"])
+    features = F.posexplode(F.coalesce(listed, F.array("value"))).alias("position", "feature_json")
+    return text.select("_metadata.file_path", "_metadata.file_modification_time", features).selectExpr(
+        "xxhash64(file_path, position) AS sample_id",
+        "xxhash64(file_path) AS expedition_id",
+        "feature_json",
+        "file_modification_time AS received_at",
+    )
+
+
 def _coordinate(index: int) -> Column:
     """One number of a point's position, or of the first vertex of a track."""
     element = f"""

@@ -2,10 +2,12 @@
 
 import json
 import os
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,15 +16,17 @@ from driftline.plans import end_to_end
 from driftline.plans.loads import UploadedReadings
 from driftline.schemas import CSV_READINGS, FILE_NAMES
 from driftline.sources.releases import Output
+from driftline.streaming.rolling import RollingCurrent
 from driftline.streaming.zones import LiveZones
 from tests.brute_force import Graph, cell_means
-from tests.support import assert_same_rows, data_folder, keyed, records, utc
+from tests.support import arrow_table, assert_same_rows, data_folder, data_set, keyed, records, utc
 
 SMALL_FOREST = ("--trees", 3, "--depth", 4)
+COARSE_GRID = ("--cell-size", 30, "--radius", 45)
 
 
 def table(name):
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet")
+    return os.path.join(data_set("sf0.001"), f"{name}.parquet")
 
 
 def only_file(folder):
@@ -88,7 +92,7 @@ def test_the_network_job_reads_the_training_document_and_feeds_its_dashboard(job
     assert_same_rows(document["edges"], records(network.read("edges")))
 
     # With stored results the points are not needed.
-    dashboard = job("network-dashboard", "--input", "/no/such/points", "--network", network.root).current()
+    dashboard = job("network-dashboard", "--network", network.root).current()
     assert dashboard.read("headline").first().top_risk_score == graph.risk[0]["spread_risk_score"]
     assert_same_rows(records(dashboard.read("top_corridors")), graph.top("betweenness", 20))
     sizes = {name: dashboard.read(name).count() for name in ("map_nodes", "top_influence", "tier_counts", "alerts")}
@@ -96,6 +100,18 @@ def test_the_network_job_reads_the_training_document_and_feeds_its_dashboard(job
     assert sizes == {"map_nodes": len(graph.nodes), "top_influence": 20, "tier_counts": 4, "alerts": min(urgent, 30)}
 
 
+def test_jobs_hand_over_by_their_output_locations_alone(job, trained):
+    predictions = records(trained.read("predictions"))
+    cards = job("model-dashboard", "--input", trained.root).current().read("headline").first()
+    assert (cards.point_count, cards.hotspot_count) == (2000, sum(row["hotspot"] for row in predictions))
+
+    network = job("network", "--input", trained.root, "--no-document", *COARSE_GRID).current()
+    dashboard = job("network-dashboard", "--network", network.root).current()
+    graph = Graph(cell_means(predictions, 30), 45)
+    assert not network.has("document")
+    assert_same_rows(records(dashboard.read("top_corridors")), graph.top("betweenness", 20))
+
+
 def test_each_export_gets_a_document_or_a_reason(job, tmp_path):
     # The broken document is made up for the test.
     lone = json.dumps({"points": [{"Latitude": -0.1, "Longitude": 7.5, "Microplastic_Concentration": 2}]})
@@ -116,7 +132,7 @@ def test_each_run_gets_its_own_sample_file(job):
 
 
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, job, tmp_path, monkeypatch):
-    arguments = ("readings-to-risk", "--input", table("sensor_readings"), *SMALL_FOREST)
+    arguments = ("readings-to-risk", "--input", table("sensor_readings"), *SMALL_FOREST, *COARSE_GRID)
 
     def finished():
         stages = ("features", "model", "predictions", "network")
@@ -139,6 +155,18 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, job, tmp_pat
     assert len(points) == 2000 and sum(zone["point_count"] for zone in zones) == len(usable)
     predicted = sum(zone["point_count"] * zone["predicted_ratio"] for zone in zones)
     assert predicted == pytest.approx(sum(point["prediction"] for point in usable))
+    dashboard = job("network-dashboard", "--network", tmp_path, output=tmp_path / "network-dashboard")
+    assert network.has("document") and dashboard.current().read("map_nodes").count() == len(zones)
+
+    # Other settings redo the stages, and both dashboards follow.
+    settings = ("--hotspot-quantile", 0.5, "--window-days", 0, "--weights", 1, 0, 0, 0, "--tier-cuts", 0.5, 0.5, 1)
+    cards = job("readings-to-dashboards", *arguments[1:], *settings, output=tmp_path).root
+    cards = Output(spark, f"{cards}/headline").current().read("headline").first()
+    assert cards.hotspot_count == pytest.approx(1000, abs=20) and cards.high_risk_zones == 0
+    assert cards.top_risk_node == max(zones, key=lambda zone: zone["avg_concentration"])["node_id"]
+    assert dashboard.current().read("summary").first().critical_zones == cards.critical_zones == len(zones) // 2
+    alone = finished()[0][-1].read("features").selectExpr("*", "count(*) OVER (PARTITION BY grid_lat, grid_lon, obs_date) AS n")
+    assert alone.where("n = 1 AND abs(rolling_30d_current - ocean_current_velocity) > 1e-9").isEmpty()
 
 
 def test_a_folder_of_csv_files_loads_once(spark, job, tmp_path):
@@ -149,6 +177,60 @@ def test_a_folder_of_csv_files_loads_once(spark, job, tmp_path):
     assert store.read("readings").count() == 1
     assert [(row.line_no, row.reason) for row in store.read("quarantine").collect()] == [(3, "bad_date")]
 
+    (tmp_path / "upload.csv").write_text("Date,Latitude\r\n2023-01-31,2,,,,,,,,,,\r\n")
+    job("load-csv", "--csv", "--input", tmp_path, output=output.root)
+    assert sorted(row.latitude for row in store.read("readings").collect()) == [1, 2]
+
+
+def test_a_grown_folder_adds_only_its_new_files(spark, job, tmp_path, capsys):
+    def deliver(name, *velocities):
+        rows = [{"obs_date": date(2023, 1, 1), "ocean_current_velocity": velocity} for velocity in velocities]
+        pq.write_table(arrow_table("sensor_readings", rows), tmp_path / name)
+
+    deliver("first load.parquet", 1.0)
+    output = job("load-rolling-current", "--input", tmp_path).root
+    deliver("second.parquet", 2.0)
+    for _ in range(2):
+        job("load-rolling-current", "--input", tmp_path, output=output)
+    (day,) = RollingCurrent(spark, output).cell_days().collect()
+    assert (day.day_count, day.rolling_30d_current) == (2, 1.5)
+
+    deliver("second.parquet", 2.0, 3.0)
+    assert main(["load-rolling-current", "--input", str(tmp_path), "--output", output]) == 2
+    assert "second.parquet has changed" in capsys.readouterr().err
+
+
+def test_raw_files_fuse_into_the_same_rows_as_their_tables(job, tmp_path):
+    for folder in ("reports", "granules", "samples"):
+        (tmp_path / folder).mkdir()
+    reports = pq.read_table(table("buoy_reports"))
+    pyarrow.csv.write_csv(reports.select(reports.column_names[::-1]), tmp_path / "reports.csv")
+    # The last line and the cut-off file are made up for the test.
+    (tmp_path / "reports" / "all.csv").write_text((tmp_path / "reports.csv").read_text().replace("nan", "NaN") + "x,y\n")
+    (tmp_path / "samples" / "cut.geojson").write_text('{"type": "FeatureCollection", "features": [{')
+    features = []
+    for text in {row["sample_id"]: row["feature_json"] for row in pq.read_table(table("trawl_samples")).to_pylist()}.values():
+        with suppress(TypeError, ValueError):
+            features.append(json.loads(text))
+    (tmp_path / "samples" / "all.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
+    for row in pq.read_table(table("satellite_granules")).to_pylist():
+        (tmp_path / "granules" / f"{row['granule_id']}.nc").write_bytes(row["content"] or b"")
+
+    pixels = job("ingest-netcdf", "--input", tmp_path / "granules").root
+    from_tables = job("fuse", "--reports", table("buoy_reports"), "--tiles", pixels, "--samples", table("trawl_samples"))
+    folders = ("--reports", tmp_path / "reports", "--tiles", tmp_path / "granules", "--samples", tmp_path / "samples")
+    from_files = job("fuse", "--files", *folders).current()
+    fused = records(from_files.read("fused"))
+    assert_same_rows(fused, records(from_tables.current().read("fused")))
+    assert all(any(row[f"{source}_count"] for row in fused) for source in ("report", "pixel", "sample"))
+    assert from_files.read("rejected_reports").where("reason = 'malformed'").first().malformed_line == "x,y"
+    assert from_files.read("rejected_samples").where("reason = 'unreadable'").count() == 1
+
+    sites = ("--coast", table("coast_points"), "--rivers", table("river_mouths"))
+    folders = ["--granules" if argument == "--tiles" else argument for argument in folders]
+    mapped = job("raw-sources-to-map", "--files", *folders, *sites, *SMALL_FOREST).current()
+    assert mapped.read("map_layer").count() == len(fused) and mapped.read("importances").count() == 11
+
 
 def test_any_query_can_be_published(job):
     release = job("query", "--name", "run_prediction_accuracy", "--input", os.path.dirname(table("any"))).current()

@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 
 from driftline.plans.ingest import ingest_granules
-from tests.support import keyed, records
+from driftline.queries import ingest
+from driftline.sources.netcdf import read_granule_files
+from tests.support import frame, keyed, records, utc
 
 CHAR, SHORT, FLOAT, DOUBLE = 2, 3, 5, 6
 
@@ -27,8 +29,8 @@ def attribute(key, kind, count, data):
     return name(key) + ints(kind, count) + padded(data)
 
 
-def granule(version):
-    """Two time steps along the unlimited dimension, on a grid of one row and three columns at one depth."""
+def granule(version=1, latitude=-10.5):
+    """Two time steps along the unlimited dimension, on a grid of one row and three columns at two depths."""
     units = b"hours since 2023-01-01 00:00:00"
     packing = [
         attribute("scale_factor", DOUBLE, 1, struct.pack(">d", 0.5)),
@@ -38,22 +40,23 @@ def granule(version):
     variables = [
         ("lat", [2], [], FLOAT, 4),
         ("lon", [3], [], FLOAT, 12),
+        ("depth", [1], [], FLOAT, 8),
         ("time", [0], [attribute("units", CHAR, len(units), units)], DOUBLE, 8),
-        ("uo", [0, 1, 2, 3], packing, SHORT, 8),
+        ("uo", [0, 1, 2, 3], packing, SHORT, 12),
         ("VHM0", [0, 2, 3], [], FLOAT, 12),
     ]
     start = header_size = 1024
     header = b"CDF" + bytes([version]) + ints(2, 10, 4)
-    header += b"".join(name(axis) + ints(size) for axis, size in (("time", 0), ("depth", 1), ("lat", 1), ("lon", 3)))
+    header += b"".join(name(axis) + ints(size) for axis, size in (("time", 0), ("depth", 2), ("lat", 1), ("lon", 3)))
     header += ints(12, 1) + attribute("title", CHAR, 5, b"tests") + ints(11, len(variables))
     for key, dimensions, attributes, kind, size in variables:
         header += name(key) + ints(len(dimensions), *dimensions, 12 if attributes else 0, len(attributes))
         header += b"".join(attributes) + ints(kind, size) + start.to_bytes(4 * version, "big")
         start += size
     nan = float("nan")
-    fixed = struct.pack(">4f", -10.5, 179.5, 180.0, 180.5)
-    record = struct.Struct(">d3h2x3f")
-    steps = record.pack(12, 4, -1, -1, 2.5, 1.5, nan) + record.pack(744, -1, -1, 0, nan, nan, nan)
+    fixed = struct.pack(">6f", latitude, 179.5, 180.0, 180.5, 15.0, 0.5)
+    record = struct.Struct(">d6h3f")
+    steps = record.pack(12, 9, 9, 9, 4, -1, -1, 2.5, 1.5, nan) + record.pack(744, 9, 9, 9, -1, -1, 0, nan, nan, nan)
     return header.ljust(header_size, b"\0") + fixed + steps
 
 
@@ -62,11 +65,11 @@ def test_granules_are_unpacked_and_bad_files_set_aside(spark, tmp_path, version)
     folder = tmp_path / "granules" / "2023"
     folder.mkdir(parents=True)
     whole = granule(version)
-    files = {"good.nc": whole, "cut.nc": whole[:-5], "stub.nc": whole[:90], "hdf.nc": b"\x89HDF\r\n", "notes.txt": b"x"}
+    files = {"good.dat": whole, "cut.nc": whole[:-5], "stub.nc": whole[:90], "hdf.nc": b"\x89HDF\r\n", "notes.txt": b"x"}
     for file_name, content in files.items():
         (folder / file_name).write_bytes(content)
 
-    release = ingest_granules(spark, str(folder.parent), f"{tmp_path}/out")
+    release = ingest_granules(read_granule_files(spark, str(folder.parent)), f"{tmp_path}/out")
     pixels = release.read("pixels").select("obs_date", "latitude", "longitude", "current_east", "wave_height")
     assert sorted(map(tuple, pixels.collect())) == [
         (date(2023, 1, 1), -10.5, -180.0, None, 1.5),
@@ -74,4 +77,24 @@ def test_granules_are_unpacked_and_bad_files_set_aside(spark, tmp_path, version)
         (date(2023, 2, 1), -10.5, -179.5, 1.0, None),
     ]
     rejected = keyed(records(release.read("quarantine")), "file_name")
-    assert {path.rpartition("/")[2] for path in rejected} == {"cut.nc", "stub.nc", "hdf.nc"}
+    assert {path.rpartition("/")[2] for path in rejected} == {"cut.nc", "stub.nc", "hdf.nc", "notes.txt"}
+
+
+def test_the_latest_usable_issue_of_a_name_replaces_the_others(spark, tmp_path):
+    issues = [("a", 9, granule()), ("a", 9, granule()), ("a", 1, granule()), ("b", 1, granule()), ("b", 2, None)]
+    rows = [
+        {"granule_id": number, "file_name": file_name, "produced_at": utc(f"2023-03-0{day}"), "content": content}
+        for number, (file_name, day, content) in enumerate([*issues, ("c", 1, granule(latitude=95))])
+    ]
+    release = ingest_granules(frame(spark, "satellite_granules", rows), str(tmp_path))
+    assert sorted(row.granule_id for row in release.read("pixels").collect()) == [1, 1, 1, 3, 3, 3]
+    assert sorted(row.granule_id for row in release.read("quarantine").collect()) == [4, 5]
+
+
+def test_sample_granules_give_plausible_pixels_for_nearly_every_name(run, sql):
+    pixels, granules = run(ingest.netcdf_granule_ingest), keyed(sql("FROM satellite_granules"), "granule_id")
+    names = [granules[granule_id]["file_name"] for granule_id in {pixel["granule_id"] for pixel in pixels}]
+    assert len(names) == len(set(names)) > 0.9 * len({row["file_name"] for row in granules.values()})
+    for pixel in pixels:
+        assert pixel["obs_date"].year == 2023 and pixel["latitude"] % 0.25 == pixel["longitude"] % 0.25 == 0.125
+        assert abs(pixel["longitude"]) < 180 and abs(pixel["current_east"] or 0) < 10 and 0 <= (pixel["wave_height"] or 0) < 30
