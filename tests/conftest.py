@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from contextlib import closing
 from functools import cache
 
@@ -12,7 +11,7 @@ import pytest
 from driftline.queries.specification import expand
 from driftline.runtime import session_builder
 from driftline.schemas import TABLES
-from tests.support import QueryRunner
+from tests.support import QueryRunner, data_set
 
 
 def pytest_addoption(parser):
@@ -38,7 +37,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--data-set", "sf0.01"))
+    return data_set(request.config.getoption("--data-set", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

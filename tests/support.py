@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+import os
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -19,13 +23,32 @@ from driftline.schemas import TABLES
 
 NAN, INF = math.nan, math.inf
 
+QUERY_RESULTS = tomllib.loads(Path(__file__).with_name("query_results.toml").read_text())
+
+
+def data_set(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the data sets sf0.001, sf0.01 and sf0.1.", 4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def _checked_rows(query, spark, data_dir):
+    """A query's rows, after checking its declared columns, types and key."""
+    result, declared = query(spark, data_dir), QUERY_RESULTS.get(query.__name__, {})
+    rows = records(result)
+    if declared:
+        assert result.dtypes == [tuple(column.split()) for column in declared["columns"].split(",")]
+    if "key" in declared:
+        keyed(rows, *declared["key"])
+    return rows
+
 
 class QueryRunner:
     """Gives the rows of queries on a data folder. Small jobs leave cores idle, so several may be started ahead."""
 
     def __init__(self, spark, data_dir):
         self._pool = ThreadPoolExecutor(4)
-        self._submit = cache(lambda query: self._pool.submit(lambda: records(query(spark, data_dir))))
+        self._submit = cache(lambda query: self._pool.submit(_checked_rows, query, spark, data_dir))
 
     def start(self, *queries):
         for query in queries:
@@ -146,9 +169,12 @@ def _close(actual, expected, tolerance):
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
-    """Equal rows in any order, in the columns that ``actual`` has; doubles may differ by the tolerance."""
-    assert len(actual) == len(expected)
-    names = list(actual[0]) if actual else []
+    """Equal rows in any order, and at least one; doubles may differ by the tolerance.
+
+    ``expected`` may have further columns. That a query lacks none is checked whenever a ``QueryRunner`` runs it.
+    """
+    assert len(actual) == len(expected) > 0
+    names = list(actual[0])
     ordered = (sorted(([row[name] for name in names] for row in rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(*ordered, strict=True):
         wrong = [name for name, a, b in zip(names, found, wanted, strict=True) if not _close(a, b, tolerance)]

@@ -5,7 +5,7 @@ from contextlib import closing
 import pytest
 
 from driftline.queries.catalogue import QUERIES
-from tests.support import QueryRunner, data_folder
+from tests.support import QUERY_RESULTS, QueryRunner, data_folder
 
 # The queries that report even on nothing, with the rows that they then give.
 ALWAYS_REPORTED = {
@@ -28,3 +28,7 @@ def run_on_nothing(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_on_empty_tables(run_on_nothing, name):
     assert len(run_on_nothing(QUERIES[name])) == ALWAYS_REPORTED.get(name, 0)
+
+
+def test_every_query_declares_its_result():
+    assert QUERY_RESULTS.keys() == QUERIES.keys()

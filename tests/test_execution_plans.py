@@ -2,14 +2,16 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import GroupedData
 
 from driftline.operators.ranking import with_rank
 from driftline.queries import dashboards, fine_grids, ingest, models, readings, zones
-from driftline.runtime import shared_folder
+from driftline.runtime import concurrently, partitions_for, scratch_scope, shared_folder, staged, task_slots
 from driftline.streaming.rolling import RollingCurrent
-from tests.support import frame
+from tests.support import data_set, executed_plans, frame
 
 
 @pytest.fixture
@@ -32,9 +34,10 @@ def test_buoy_currents_leave_the_other_measures_unread(spark, data_dir, plan_of)
     assert "salinity" not in plan_of(readings.current_speed_direction(spark, data_dir))
 
 
-def test_readings_are_not_shuffled_for_their_rolling_window(spark, data_dir, plan_of):
-    plan = plan_of(readings.reading_features(spark, data_dir))
-    assert "hashpartitioning" not in plan and "Window" not in plan
+def test_the_rolling_window_runs_over_daily_totals_and_readings_are_not_shuffled(spark, data_dir):
+    means, features = executed_plans(spark, lambda: readings.reading_features(spark, data_dir))
+    assert means.index("Window") < means.rindex("Exchange") < means.index("partial_sum") and "reading_id" not in means
+    assert "hashpartitioning" not in features and "Window" not in features
 
 
 @pytest.mark.parametrize(
@@ -47,8 +50,26 @@ def test_readings_are_not_shuffled_for_their_rolling_window(spark, data_dir, pla
         dashboards.cluster_gyre_agreement,
     ],
 )
-def test_distance_queries_use_only_equi_joins_in_the_jvm(spark, data_dir, plan_of, query):
-    assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan_of(query(spark, data_dir)))
+def test_distance_queries_use_only_equi_joins_in_the_jvm(spark, data_dir, query):
+    for plan in executed_plans(spark, lambda: query(spark, data_dir)):
+        assert not re.search("NestedLoop|Cartesian|Python|Arrow|SinglePartition", plan)
+
+
+def test_no_group_of_any_measure_holds_even_half_of_the_zone_network(spark, monkeypatch):
+    apply = GroupedData.applyInArrow
+    half = zones.zone_aggregates(spark, data_set("sf0.001")).count() / 2
+
+    def apply_to_small_groups(groups, work, schema):
+        def checked(group):
+            if len(group) >= half:
+                raise ValueError(f"A group holds {len(group)} zones")
+            return work(group)
+
+        return apply(groups, checked, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", apply_to_small_groups)
+    plans = "".join(executed_plans(spark, lambda: zones.network_summary(spark, data_set("sf0.001"))))
+    assert "FlatMapGroupsInArrow" in plans and not re.search("NestedLoop|Cartesian|Pandas|MapInArrow|EvalPython", plans)
 
 
 def test_rows_are_ranked_within_ranges_not_within_whole_groups(spark, plan_of):
@@ -60,7 +81,7 @@ def test_a_document_is_checked_once_and_parsed_once(spark, data_dir, plan_of):
     assert plan_of(dashboards.importance_ranking(spark, data_dir)).count("from_json(") == 2
 
 
-def test_a_load_opens_only_its_months_and_picks_its_rows_before_any_shuffle(spark, tmp_path, plan_of):
+def test_a_load_opens_only_its_days_and_picks_its_rows_before_any_shuffle(spark, tmp_path, plan_of):
     store = RollingCurrent(spark, str(tmp_path))
     for month in (1, 6):
         store.apply(f"month{month}", frame(spark, "sensor_readings", [{"obs_date": date(2023, month, 15)}]))
@@ -70,8 +91,23 @@ def test_a_load_opens_only_its_months_and_picks_its_rows_before_any_shuffle(spar
         "202306",
         "202307",
     ]
+    days = sorted(re.findall(r"2023-\d\d-\d\d", re.search(r"PushedFilters: .*In\(obs_date, (.*)", plan)[1]))
+    assert (days[0], days[-1]) == ("2023-05-16", "2023-07-15")
     assert plan.index("+- Exchange") < plan.index("BroadcastHashJoin LeftSemi")
 
 
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "driftline-") in shared_folder(spark)
+
+
+def test_a_scope_removes_the_tables_staged_in_it_and_no_others(spark):
+    outside = staged(spark.range(3))
+    with scratch_scope():
+        inside = [staged(spark.range(3)), *concurrently(spark, lambda: staged(spark.range(3)))]
+        folders = [Path(table.inputFiles()[0].removeprefix("file://")).parent for table in inside]
+        assert all(folder.exists() for folder in folders)
+    assert outside.count() == 3 and not any(folder.exists() for folder in folders)
+
+
+def test_partitions_grow_with_the_rows_not_only_with_the_cores(spark):
+    assert [partitions_for(spark, rows, 1000) for rows in (0, 10**9)] == [task_slots(spark), 10**6]

@@ -5,23 +5,22 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import Vectors
 
 from driftline.models.features import FEATURES
-from driftline.queries import live, models
+from driftline.queries import ingest, live, models
 from driftline.queries.catalogue import queries_of
-from driftline.schemas import CONCENTRATION, POINT_MEASURES
-from tests.brute_force import Graph, cell_means, roc_area, silhouette_scores
-from tests.support import assert_same_rows, column, keyed, matrix
+from driftline.schemas import CONCENTRATION, MEASURES, POINT_MEASURES
+from tests.brute_force import Graph, cell_means, half_up, roc_area, silhouette_scores
+from tests.support import assert_same_rows, column, keyed, matrix, only
 
 
 def by_id(rows):
     return sorted(rows, key=lambda row: row["reading_id"])
 
 
-def only(rows, *names):
-    return [{name: row[name] for name in names} for row in rows]
-
-
 def squared_distances(points, centres):
     return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
 
@@ -34,6 +33,38 @@ def assert_decided_by_probability(rows):
     assert all(0 <= row["probability"] <= 1 and row["prediction"] == (row["probability"] > 0.5) for row in rows)
 
 
+class PlainModel:
+    """Both layers straight from MLlib, with another seed, on features that numpy scales."""
+
+    def __init__(self, spark, features, labels):
+        self.mean, self.deviation = features.mean(axis=0), features.std(axis=0, ddof=1)
+        scaled = spark.createDataFrame([(Vectors.dense(row),) for row in self.scale(features)], ["features"])
+        self.centres = KMeans(k=5, seed=7).fit(scaled).clusterCenters()
+        rows = spark.createDataFrame(list(zip(self.inputs(features), map(float, labels))), ["features", "label"])
+        self.forest = RandomForestClassifier(numTrees=30, maxDepth=10, seed=7).fit(rows)
+
+    def scale(self, features):
+        return (features - self.mean) / self.deviation
+
+    def inputs(self, features):
+        clusters = squared_distances(self.scale(features), self.centres).argmin(axis=1)
+        return [Vectors.dense(row) for row in np.column_stack([features, clusters])]
+
+    def probabilities(self, features):
+        return [self.forest.predictProbability(row)[1] for row in self.inputs(features)]
+
+
+def filled_features(rows):
+    dated = [row | {"seasonal_index": row["obs_date"] and row["obs_date"].month} for row in rows]
+    return np.nan_to_num(matrix(dated, *FEATURES), posinf=0, neginf=0)
+
+
+@pytest.fixture(scope="module")
+def plain_model(spark, sql):
+    features, labels = by_id(sql("FROM $reading_features")), by_id(sql("FROM $hotspot_labels"))
+    return PlainModel(spark, matrix(features, *FEATURES), column(labels, "hotspot"))
+
+
 @pytest.fixture(scope="module", autouse=True)
 def start_queries(run):
     run.start(live.stream_feed_scoring, *queries_of(models))
@@ -90,9 +121,10 @@ def test_best_cluster_count_has_the_highest_silhouette(run, scaled):
         assert row["k"] < 5 or row["within_ss"] < 0.7 * (scaled**2).sum()
 
 
-def test_importances_are_ranked_shares(run):
+def test_importances_are_ranked_shares_close_to_those_of_a_plain_fit(run, plain_model):
     rows = sorted(run(models.forest_feature_importances), key=lambda row: row["importance_rank"])
-    assert set(column(rows, "feature")) == {*FEATURES, "cluster_label"}
+    expected = dict(zip([*FEATURES, "cluster_label"], plain_model.forest.featureImportances.toArray(), strict=True))
+    assert {row["feature"]: row["importance"] for row in rows} == pytest.approx(expected, abs=0.1)
     assert list(column(rows, "importance_rank")) == list(range(1, 12))
     assert column(rows, "importance").sum() == pytest.approx(1)
     assert (np.diff(column(rows, "importance")) <= 0).all()
@@ -149,9 +181,52 @@ def test_new_readings_are_scored_with_the_history_in_their_window(run, sql, quer
     assert_decided_by_probability(run(query))
 
 
-def test_separately_fitted_models_agree(run):
-    chances = [column(by_id(run(q)), "probability") for q in (models.score_new_readings, live.stream_feed_scoring)]
-    assert np.corrcoef(*chances)[0, 1] > 0.85
+@pytest.mark.parametrize("query", [models.score_new_readings, live.stream_feed_scoring])
+def test_new_scores_agree_with_a_plain_fit(run, sql, plain_model, query):
+    readings = {row["reading_id"]: row for row in sql(f"SELECT reading_id, obs_date, {', '.join(MEASURES)} FROM incoming_readings")}
+    rows = [readings[row["reading_id"]] | row for row in by_id(run(query))[::5]]
+    assert np.corrcoef(column(rows, "probability"), plain_model.probabilities(filled_features(rows)))[0, 1] > 0.85
+
+
+def test_the_map_of_raw_sources_covers_every_observed_cell_and_day(run, sql):
+    def by_cell_and_day(rows):
+        cells = ((half_up(row["latitude"], 0), half_up(row["longitude"], 0), row["obs_date"]) for row in rows)
+        return Counter((lat, -180 if lon == 180 else lon, day) for lat, lon, day in cells)
+
+    dated = "SELECT latitude, longitude, timezone('UTC', {})::DATE AS obs_date FROM ${}"
+    sources = {
+        "report_count": sql(dated.format("observed_at", "buoy_history_merge")),
+        "pixel_count": run(ingest.netcdf_granule_ingest),
+        "sample_count": sql(dated.format("sampled_at", "trawl_geojson_ingest")),
+    }
+    rows = keyed(run(models.raw_sources_to_map_job), "grid_lat", "grid_lon", "obs_date")
+    for name, source in sources.items():
+        assert {key: row[name] for key, row in rows.items() if row[name]} == by_cell_and_day(source)
+    assert all(row["wave_height"] is None for row in rows.values() if not row["pixel_count"])
+
+
+def test_the_map_of_raw_sources_is_learned_from_the_sampled_rows(spark, run, sql):
+    rows = run(models.raw_sources_to_map_job)
+    sampled, others = ([row for row in rows if bool(row["sample_count"]) == has] for has in (True, False))
+    expected = sql("""
+        SELECT latitude AS grid_lat, longitude AS grid_lon, obs_date, distance_from_coastline, distance_from_river_mouth,
+               (microplastic_concentration > quantile_disc(microplastic_concentration, 0.75) OVER ())::INT AS hotspot
+        FROM $fused_training_table""")
+    assert_same_rows(only(sampled, *expected[0]), expected)
+    assert_decided_by_probability(rows)
+    assert {row["hotspot"] for row in others} == {None}
+    assert roc_area(column(sampled, "hotspot"), column(sampled, "probability")) > 0.75
+    plain = PlainModel(spark, filled_features(sampled), column(sampled, "hotspot"))
+    assert np.corrcoef(column(others[::10], "probability"), plain.probabilities(filled_features(others[::10])))[0, 1] > 0.8
+
+
+def test_the_dashboards_headline_counts_all_readings(run, sql):
+    (cards,), readings = run(models.readings_to_dashboards_job), sql("FROM $filled_readings")
+    above = column(readings, CONCENTRATION) > cards["hotspot_threshold"]
+    assert (cards["point_count"], cards["hotspot_count"]) == (len(above), above.sum())
+    assert above.mean() == pytest.approx(0.25, abs=0.01) and 79 < cards["accuracy_percent"] <= 100
+    expected = {name: value for name, value in Graph(cell_means(readings)).summary().items() if name != "bridge_nodes"}
+    assert expected.items() <= cards.items()
 
 
 def test_forecast_of_the_next_month(run, sql):
