@@ -70,11 +70,15 @@ def slices_by_size(sizes: np.ndarray) -> Iterator[slice]:
     """Cut rows of the given sizes into stretches that exceed ``SLICE_BYTES`` by no more than one row."""
     stretch = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
+    for start, stop in pairwise([*starts, len(sizes)]):
+        yield slice(start, stop)
+        # Arrow would otherwise keep the slice's memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return slices_by_size(pc.binary_length(texts).to_numpy() + 1)
+def text_slices(texts: pa.Array, weight: int = 1) -> Iterator[slice]:
+    """Slices of texts; a step that needs much memory per byte counts each ``weight`` times."""
+    return slices_by_size(weight * (pc.binary_length(texts).to_numpy() + np.int64(1)))
 
 
 def bytes_and_borders(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from driftline.errors import InputError, MissingInputError
 from driftline.llm.checksums import masked_crc32c
 from driftline.llm.corpus import slices_by_size, text_slices
-from driftline.llm.tokens import ID_TYPE, Encoder, encodable_text
+from driftline.llm.tokens import ENCODING_WEIGHT, ID_TYPE, Encoder, encodable_text
 from driftline.operators.lookup import Lookup
 from driftline.sources import files
 
@@ -76,7 +76,7 @@ def _write_part(uri: str, encoder: Encoder, file_bytes: int, batches: Iterator[p
     """Write a task's documents to as many files as they need, and give their index rows."""
     system, folder = _record_folder(uri)
     part, attempt, written = TaskContext.get().partitionId(), uuid.uuid4().hex[:12], 0
-    pending = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+    pending = (batch[rows] for batch in batches for rows in text_slices(batch["text"], ENCODING_WEIGHT))
     for number, first in enumerate(pending):
         name = f"part-{part:06d}-{number:04d}-{attempt}.records"
         system.create_dir(folder)

@@ -21,6 +21,9 @@ from driftline.llm.corpus import binary_array, bytes_and_borders, text_slices, w
 
 ID_TYPE = np.dtype("<u4")
 
+# Encoding needs about twice the working memory of other steps.
+ENCODING_WEIGHT = 2
+
 _WORDS_PER_CALL = 256
 
 
@@ -144,7 +147,8 @@ def with_token_ids(docs: DataFrame, encoder: Encoder) -> DataFrame:
     @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([pa.array(encoder.encode(texts[part]), pa.binary()) for part in text_slices(texts)])
+            for rows in text_slices(texts, ENCODING_WEIGHT):
+                yield pa.array(encoder.encode(texts[rows]), pa.binary())
 
     return docs.withColumn("ids", token_ids.asNondeterministic()(encodable_text()))
 
