@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from driftline.runtime import checkpointed, task_slots
 
 # A lookup table that takes at most this much memory as a hash table is broadcast.
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 
 # What Spark spends on each value of a row, and on each entry of a hash table.
 _SLOT_BYTES = 8
