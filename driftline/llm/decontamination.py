@@ -37,7 +37,8 @@ _STRETCH_WORDS = 512
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+    lower_case = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lower_case, F.lit(_WORD), 0)
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -55,16 +56,19 @@ def _stretches(docs: DataFrame, window_words: int) -> DataFrame:
             part = F.slice(words, base + 1, _STRETCH_WORDS + window_words - 1)
             return F.struct(F.size(words).alias("n_words"), base.alias("base"), part.alias("words"))
 
-        return F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(_STRETCH_WORDS)), stretch))
+        bases = F.sequence(F.lit(0), F.size(words) - 1, F.lit(_STRETCH_WORDS))
+        return F.when(F.size(words) > 0, F.transform(bases, stretch))
 
     return docs.select(document_key(), "text").select("key", F.inline(let(_words(), cut)))
 
 
 def _occurrences(stretches: DataFrame, windows: DataFrame) -> DataFrame:
     """Every place at which one of the windows stands. The windows must fit into a broadcast."""
-    known = windows.selectExpr("window", "split(window, ' ') AS words").selectExpr("*", "size(words) AS length", "0 AS at")
+    split = windows.selectExpr("window", "split(window, ' ') AS words")
+    known = split.selectExpr("*", "size(words) AS length", "0 AS at")
     shortest = known.agg(F.min("length")).first()[0] or 1
-    opening = F.xxhash64(*(F.get("words", F.col("at") + n) for n in range(min(shortest, _OPENING_WORDS)))).alias("opening")
+    first_words = (F.get("words", F.col("at") + n) for n in range(min(shortest, _OPENING_WORDS)))
+    opening = F.xxhash64(*first_words).alias("opening")
     openings = known.select(opening, "length").distinct()
     hash_set = known.select(F.xxhash64("words").alias("hash"), "length", "window")
 

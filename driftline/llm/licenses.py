@@ -56,13 +56,16 @@ class _Pattern(NamedTuple):
         if not phrases:
             raise ValueError(f"The template {template.name} has no [key phrase]")
         origin, mandatory = phrases[0][0], frozenset(word for _, phrase in phrases for word in phrase)
-        return cls(template, list(enumerate(words, -origin)), [(at - origin, phrase) for at, phrase in phrases], mandatory)
+        placed = [(at - origin, phrase) for at, phrase in phrases]
+        return cls(template, list(enumerate(words, -origin)), placed, mandatory)
 
 
 class LicenseIndex:
     """The postings of the templates' rare words; its size depends on the templates alone."""
 
-    def __init__(self, templates: Sequence[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE, slack: int = SLACK):
+    def __init__(
+        self, templates: Sequence[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE, slack: int = SLACK
+    ):
         self.min_coverage, self.slack = min_coverage, slack
         self._patterns = [_Pattern.of(template) for template in templates]
         frequency = Counter(word for pattern in self._patterns for word in {word for _, word in pattern.words})
@@ -88,7 +91,9 @@ class LicenseIndex:
                     found[number].append((offset, word))
         return found
 
-    def _aligned(self, pattern: _Pattern, postings: list[tuple[int, bytes]], places: Mapping[bytes, list[int]]) -> set[int]:
+    def _aligned(
+        self, pattern: _Pattern, postings: list[tuple[int, bytes]], places: Mapping[bytes, list[int]]
+    ) -> set[int]:
         """The starts near which a rare word lies and on which all words of the first key phrase agree."""
         shifts = range(-self.slack, self.slack + 1)
         starts = {place - offset + shift for offset, word in postings for place in places[word] for shift in shifts}
@@ -116,8 +121,8 @@ class LicenseIndex:
         for number, postings in candidates.items():
             pattern = self._patterns[number]
             for start in self._aligned(pattern, postings, places):
-                found = sum(self.idf[word] for offset, word in pattern.words if self._is_near(places[word], start + offset))
-                coverage = found / self._weights[number]
+                near = (word for offset, word in pattern.words if self._is_near(places[word], start + offset))
+                coverage = sum(map(self.idf.get, near)) / self._weights[number]
                 has_phrases = all(self._has_phrase(words, phrase, start + offset) for offset, phrase in pattern.phrases)
                 if coverage >= self.min_coverage and has_phrases:
                     yield start, pattern.template.name, pattern.template.label, coverage

@@ -67,7 +67,8 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int =
     fingerprinted = ("key", "chosen.hash AS fingerprint", "xxhash64(key, chosen.number) AS position", "runs")
     windows = staged(docs.select(document_key(), "text").select("key", each_window).selectExpr(*fingerprinted))
 
-    positions = windows.groupBy("fingerprint").agg(F.expr("min(position) < max(position) AS shared"), F.count("*").alias("n"))
+    is_shared = F.expr("min(position) < max(position) AS shared")
+    positions = windows.groupBy("fingerprint").agg(is_shared, F.count("*").alias("n"))
     shared = Lookup.measured(positions.where("shared").select("fingerprint", "n"))
     runs = shared.join(windows, ["fingerprint"], counted_in="n").select("key", F.inline("runs"))
 

@@ -94,7 +94,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -> D
     pieces = encoded.selectExpr("*", f"explode(sequence(0, int((n - 1) div {capacity}))) AS piece")
     end = (F.col("n") - 1) % capacity + 1 + F.col("piece").cast("long") * capacity
     start = F.greatest(end - capacity, F.lit(0))
-    ids = F.col("ids").substr((start * ID_TYPE.itemsize + 1).cast("int"), ((end - start) * ID_TYPE.itemsize).cast("int"))
+    skipped, taken = ((count * ID_TYPE.itemsize).cast("int") for count in (start, end - start))
+    ids = F.col("ids").substr(skipped + 1, taken)
     return pieces.select("doc_id", "piece", start.alias("start"), (end - start).alias("length"), ids.alias("ids"))
 
 

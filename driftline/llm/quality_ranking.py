@@ -135,7 +135,8 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_EX
     Each document meets at least eight rivals of the other kind, and the good one wins. Null labels, ids with both
     labels, and unknown or wordless documents are left out. Unless both kinds remain, all documents are equally strong.
     """
-    votes = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("vote"))
+    usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    votes = usable.groupBy("doc_id").agg(F.avg("quality").alias("vote"))
     sample = _drawn(votes.where("vote IN (0, 1)"), max_labelled)
     sampled_ids = sample["doc_id"].to_numpy()
     doc_ids, signals = _signals_by_id(docs, sampled_ids)

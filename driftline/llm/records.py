@@ -72,7 +72,9 @@ def _record_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri) + "/records")
 
 
-def _write_part(uri: str, encoder: Encoder, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_part(
+    uri: str, encoder: Encoder, file_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Write a task's documents to as many files as they need, and give their index rows."""
     system, folder = _record_folder(uri)
     part, attempt, written = TaskContext.get().partitionId(), uuid.uuid4().hex[:12], 0
@@ -110,7 +112,8 @@ def write_records(docs: DataFrame, path: str, encoder: Encoder, file_bytes: int
     """
     spark = docs.sparkSession
     # The input partition only serves to split a very frequent row over several tasks.
-    texts = docs.select(F.col("doc_id").cast("long"), encodable_text().alias("text"), F.spark_partition_id().alias("origin"))
+    origin = F.spark_partition_id().alias("origin")
+    texts = docs.select(F.col("doc_id").cast("long"), encodable_text().alias("text"), origin)
     order = [F.col("doc_id").asc_nulls_last(), "digest", "origin"]
     ordered = texts.withColumn("digest", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_part, files.qualified_uri(spark, path), encoder, file_bytes)
@@ -132,7 +135,8 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 def _fetch(system: FileSystem, folder: str, entries: pa.RecordBatch) -> list[bytes]:
     """The bytes of each entry. Each file is opened once, and neighbouring records are read in one piece."""
-    names, offsets, sizes = entries["file"].dictionary_encode(), entries["offset"].to_numpy(), entries["size"].to_numpy()
+    names = entries["file"].dictionary_encode()
+    offsets, sizes = entries["offset"].to_numpy(), entries["size"].to_numpy()
     records = [b""] * len(entries)
     for code, name in enumerate(names.dictionary.to_pylist()):
         rows = np.flatnonzero(names.indices.to_numpy() == code)
@@ -154,8 +158,8 @@ def _read_part(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             if record != expected:
                 raise CorruptRecordError(f"Damaged record at byte {entries['offset'][row]} of {entries['file'][row]}")
         doc_ids, ids = zip(*map(_deserialize, payloads), strict=True)
-        columns = {"doc_id": pa.array(doc_ids, pa.int64()), "start": entries["start"], "ids": pa.array(ids, pa.binary())}
-        yield pa.record_batch(columns)
+        columns = [pa.array(doc_ids, pa.int64()), entries["start"], pa.array(ids, pa.binary())]
+        yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
 
 def read_records(spark: SparkSession, path: str, entries: DataFrame | None = None) -> DataFrame:

@@ -129,7 +129,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits. Null and wordless texts have the fingerprint
     0 and link like any other. ``component_id`` is null only if no document of the group has an id.
     """
-    return _grouped(docs, shingle_words, max_distance).selectExpr("key.doc_id", "fingerprint", "first.doc_id AS component_id")
+    rows = _grouped(docs, shingle_words, max_distance)
+    return rows.selectExpr("key.doc_id", "fingerprint", "first.doc_id AS component_id")
 
 
 def drop_near_duplicates(

@@ -53,7 +53,8 @@ BENCHMARK_CONTAMINATION_SQL = f"""
 WITH items AS (SELECT item_id::VARCHAR AS item, {_PLAIN_WORDS} AS words FROM benchmark),
 windows AS (
   SELECT item, least(len(words), 13) AS size,
-         unnest([array_to_string(words[place:place + 12], ' ') FOR place IN range(1, greatest(len(words) - 11, 2))]) AS gram
+         unnest([array_to_string(words[place:place + 12], ' ')
+                 FOR place IN range(1, greatest(len(words) - 11, 2))]) AS gram
   FROM items WHERE len(words) > 0),
 texts AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
 sized AS (SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM texts),

@@ -125,14 +125,19 @@ def _frequent_sequences(texts: DataFrame, alphabet: pa.Array, shorter: list[np.n
     return counts.where(F.col("n") >= min_count).toArrow().sort_by("key")
 
 
-def _grow(root: np.ndarray, keys: Sequence[np.ndarray], counts: Sequence[np.ndarray], settings: TreeSettings) -> list[_Level]:
+def _grow(
+    root: np.ndarray, keys: Sequence[np.ndarray], counts: Sequence[np.ndarray], settings: TreeSettings
+) -> list[_Level]:
     """Smooth and test the contexts. ``counts`` starts with those of single words, ``keys`` with pairs."""
     levels, retained, suffixes, parent_level = [], [], [], root
     for depth, level_keys in enumerate(keys):
         context, symbol = np.divmod(level_keys, len(root))
-        suffixes.append(np.searchsorted(keys[depth - 1], suffixes[-1][context] * len(root) + symbol) if depth else symbol)
-        parent, seen = parent_level[suffixes[-1]], counts[depth]
-        own = (counts[depth + 1] - settings.discount + settings.prior_weight * parent) / (seen[context] + settings.prior_weight)
+        # Each sequence without its oldest word is frequent too; this is its place one level up.
+        suffix = np.searchsorted(keys[depth - 1], suffixes[-1][context] * len(root) + symbol) if depth else symbol
+        suffixes.append(suffix)
+        parent, seen = parent_level[suffix], counts[depth]
+        smoothed_counts = counts[depth + 1] - settings.discount + settings.prior_weight * parent
+        own = smoothed_counts / (seen[context] + settings.prior_weight)
 
         listed, own_mass, parent_mass, listed_divergence = (
             np.bincount(context, weights, len(seen)) for weights in (None, own, parent, own * np.log(own / parent))
@@ -152,7 +157,9 @@ def _grow(root: np.ndarray, keys: Sequence[np.ndarray], counts: Sequence[np.ndar
     ]
 
 
-def _scored(tokens: pa.ListArray, alphabet: pa.Array, log_counts: np.ndarray, levels: Sequence[tuple]) -> pa.StructArray:
+def _scored(
+    tokens: pa.ListArray, alphabet: pa.Array, log_counts: np.ndarray, levels: Sequence[tuple]
+) -> pa.StructArray:
     """All that the broadcast part of the tree says about some texts, and the words that it does not know."""
     walk, borders = _Walk(tokens, alphabet), tokens.offsets.to_numpy()
     # Summed over all retained suffixes, the gains lead from the root's probability to that of the longest one.
@@ -213,9 +220,11 @@ class SuffixTree:
 
         # Stored once, the row numbers stay the same when a lost task is run again.
         found = docs.select("doc_id", scored(_padded_text()).alias("found"))
-        rows = staged(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*").withColumn("n_rare", F.size("rare_words")))
+        numbered = found.selectExpr("monotonically_increasing_id() AS row", "doc_id", "found.*")
+        rows = staged(numbered.withColumn("n_rare", F.size("rare_words")))
         known = self.vocabulary.join(rows.selectExpr("row", "explode(rare_words) AS word"), ["word"])
-        rare = known.groupBy("row").agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(n + 1)) AS rare_log_counts"))
+        sums = F.expr("count(*) AS rare_known"), F.expr("sum(log10(n + 1)) AS rare_log_counts")
+        rare = known.groupBy("row").agg(*sums)
 
         denominator = math.log10(self.train_tokens + self.vocabulary.max_rows + 1)
         base = F.expr("frequent_log_counts + coalesce(rare_log_counts, 0)") - F.col("n_tokens") * denominator

@@ -73,7 +73,9 @@ def corpus_folder(folder, docs=(), labels=(), benchmark=()):
     """Write a data folder from rows of (doc_id, text), (doc_id, quality) and (item_id, text)."""
     described = [(doc_id, text, "xx", None, text and len(text) or 0) for doc_id, text in docs]
     tables = {
-        "documents": (described, {"doc_id": "int64", "text": "utf8", "lang": "utf8", "source": "utf8", "n_chars": "int64"}),
+        "documents": (
+            described, {"doc_id": "int64", "text": "utf8", "lang": "utf8", "source": "utf8", "n_chars": "int64"}
+        ),
         "labels": (labels, {"doc_id": "int64", "quality": "int32"}),
         "benchmark": (benchmark, {"item_id": "int64", "text": "utf8"}),
     }

@@ -51,7 +51,9 @@ def test_each_rule_gives_its_reason(spark):
         ("incompressible", noise(300)),
         ("bad_chunks", f"{form_letters(150)} {noise(300)}"),
     ]
-    rows = keyed(records(with_quality_rules(documents(spark, [(n, text) for n, (_, text) in enumerate(cases)]))), "doc_id")
+    rows = keyed(
+        records(with_quality_rules(documents(spark, [(n, text) for n, (_, text) in enumerate(cases)]))), "doc_id"
+    )
     for number, (reason, text) in enumerate(cases):
         assert (rows[number]["reason"], rows[number]["kept"]) == (reason, reason is None)
         assert rows[number]["ratio"] == pytest.approx(len(zstandard.compress(text.encode())) / len(text), abs=0.01)

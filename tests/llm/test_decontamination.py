@@ -89,8 +89,12 @@ def test_only_contaminated_documents_are_dropped(spark):
 
 
 def test_spans_are_cut_and_the_rest_stays_as_written(spark):
-    cases = {f" (Before)  {QUESTION.upper()}.\nAfter É!": " (Before)  After É!", WINDOW: "", "Clean,  text": "Clean,  text"}
+    cases = {
+        f" (Before)  {QUESTION.upper()}.\nAfter É!": " (Before)  After É!", WINDOW: "", "Clean,  text": "Clean,  text"
+    }
     docs = documents(spark, [*enumerate(cases, 100), *ODD_ROWS])
     rows = records(remove_benchmark_spans(with_clashing_columns(docs), benchmark(spark)))
-    assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter([*enumerate(cases.values(), 100), *ODD_ROWS])
+    assert Counter(
+        (row["doc_id"], row["text"]) for row in rows
+    ) == Counter([*enumerate(cases.values(), 100), *ODD_ROWS])
     assert_own_columns_kept(rows)

@@ -28,14 +28,19 @@ def plain_matches(words):
     """Try every template at every position."""
 
     def stands_near(phrase, expected, slack):
-        return any(words[at : at + len(phrase)] == phrase for at in range(max(expected - slack, 0), expected + slack + 1))
+        return any(
+            words[at : at + len(phrase)] == phrase for at in range(max(expected - slack, 0), expected + slack + 1)
+        )
 
     for template in TEMPLATES:
         own = words_of(template.text)
-        phrases = [(len(words_of(template.text[: m.start()])), words_of(m[0])) for m in re.finditer(r"\[.*?\]", template.text)]
-        for start in range(len(words)):
+        phrases = [
+            (len(words_of(template.text[: m.start()])), words_of(m[0])) for m in re.finditer(r"\[.*?\]", template.text)
+        ]
+        for start in (at for at, word in enumerate(words) if word == phrases[0][1][0]):
             shift = start - phrases[0][0]
-            if stands_near(phrases[0][1], start, 0) and all(stands_near(phrase, shift + at, 4) for at, phrase in phrases):
+            has_phrases = all(stands_near(phrase, shift + at, 4) for at, phrase in phrases)
+            if has_phrases and stands_near(phrases[0][1], start, 0):
                 weight = sum(INDEX.idf[word] for at, word in enumerate(own) if stands_near([word], shift + at, 4))
                 if weight >= 0.7 * sum(INDEX.idf[word] for word in own):
                     yield start, template.name
@@ -88,7 +93,9 @@ def test_a_template_needs_a_key_phrase():
 
 def test_every_place_is_reported_to_the_end_of_a_long_text(spark):
     (row,) = records(with_licenses(documents(spark, [(1, f"MIT license mit-LICENSE {LONG_TEXT} Apache_License")])))
-    assert [(match["start"], match["label"]) for match in row["matches"]] == [(0, "mit"), (2, "mit"), (72_004, "apache")]
+    assert [
+        (match["start"], match["label"]) for match in row["matches"]
+    ] == [(0, "mit"), (2, "mit"), (72_004, "apache")]
     assert (row["n_words"], row["labels"], row["score"]) == (72_006, ["apache", "mit"], 1)
 
 

@@ -101,7 +101,7 @@ def test_sample_corpus_is_cut_exactly_and_packed_tightly(run, sample_texts, plai
         for doc_id, text in sample_texts.items()
         for piece, start, ids in plain_pieces([*plain_ids(text), 0], 2048)
     ]
-    assert sorted((row["doc_id"], row["piece"], row["start"], row["length"], row["ids_crc32"]) for row in rows) == expected
+    assert sorted(tuple(row.values())[:5] for row in rows) == expected
     assert sequence_count(rows, 2048) <= math.ceil(1.01 * sum(row["length"] for row in rows) / 2048)
 
 

@@ -38,7 +38,8 @@ def test_held_out_documents_are_classified_well(run, sample_texts, sample_labels
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
     judged = [doc_id for doc_id, label in sample_labels.items() if label is not None and scores[doc_id]["held_out"]]
     for label in (0, 1):
-        assert np.mean([scores[doc_id]["predicted"] == label for doc_id in judged if sample_labels[doc_id] == label]) > 0.9
+        predicted = [scores[doc_id]["predicted"] for doc_id in judged if sample_labels[doc_id] == label]
+        assert predicted.count(label) > 0.9 * len(predicted)
 
 
 def test_held_out_labels_have_no_effect(spark, tmp_path_factory):
@@ -60,7 +61,9 @@ def test_the_fit_recovers_the_strengths_behind_noisy_preferences():
 
 def test_preference_pairs_rank_unseen_documents(spark):
     unusable = [(None, 1), (1, None), (999, 1)]
-    pairs = literal_table(spark, [(n + 1, n) for n in range(0, 60, 4)] + [(1, 8), (3, 56)] + unusable, "winner long, loser long")
+    pairs = literal_table(
+        spark, [(n + 1, n) for n in range(0, 60, 4)] + [(1, 8), (3, 56)] + unusable, "winner long, loser long"
+    )
     docs = documents(spark, MIXED)
     kept = keep_good_documents(docs, fit_to_preferences(docs, pairs), reject_share=0.25)
     assert sorted(row["doc_id"] for row in records(kept)) == [n for n, _ in MIXED if n % 4]
@@ -77,12 +80,16 @@ def test_the_threshold_is_a_quantile_and_ties_stay(spark, share, least_words):
 
 def test_odd_rows(spark):
     scores = records(quality_scores(odd_documents(spark), BY_LENGTH))
-    expected = [(doc_id, math.log(n) if (n := len((text or "").encode().split())) else None) for doc_id, text in ODD_ROWS]
+    expected = [
+        (doc_id, math.log(n) if (n := len((text or "").encode().split())) else None) for doc_id, text in ODD_ROWS
+    ]
     assert Counter((row["doc_id"], row["strength"]) for row in scores) == Counter(expected)
     assert all((row["score"], row["kept"]) == (0, False) for row in scores if row["strength"] is None)
 
     kept = records(keep_good_documents(odd_documents(spark), BY_LENGTH))
-    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(row for row in ODD_ROWS if (row[1] or "").strip())
+    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(
+        row for row in ODD_ROWS if (row[1] or "").strip()
+    )
     assert_own_columns_kept(kept)
 
 

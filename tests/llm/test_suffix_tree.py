@@ -33,13 +33,17 @@ class PlainTree:
                     self.following[history[start:]][token] += 1
         self.totals = {context: counts.total() for context, counts in self.following.items()}
         least = max(settings.min_count, settings.min_share * self.totals[()])
-        self.listed = {context: [word for word, n in counts.items() if n >= least] for context, counts in self.following.items()}
+        self.listed = {
+            context: [word for word, n in counts.items() if n >= least] for context, counts in self.following.items()
+        }
         diverging = [context for context in self.listed if context and self.listed[context] and self.diverges(context)]
         self.retained = {(), *(context[start:] for context in diverging for start in range(len(context)))}
 
     def steps(self, text):
         tokens = [END, *tokens_of(text)]
-        return [(tuple(tokens[max(at - self.settings.max_context, 0) : at]), tokens[at]) for at in range(1, len(tokens))]
+        return [
+            (tuple(tokens[max(at - self.settings.max_context, 0) : at]), tokens[at]) for at in range(1, len(tokens))
+        ]
 
     def _probability(self, context, word):
         counts, weight = self.following[context], self.settings.prior_weight
@@ -55,7 +59,9 @@ class PlainTree:
         return [1 - sum(self.probability(own, word) for word in self.listed[context]) for own in (context, context[1:])]
 
     def diverges(self, context):
-        listed = [(self.probability(context, word), self.probability(context[1:], word)) for word in self.listed[context]]
+        listed = [
+            (self.probability(context, word), self.probability(context[1:], word)) for word in self.listed[context]
+        ]
         divergence = sum(own * math.log(own / parent) for own, parent in [*listed, self.rests(context)])
         return self.totals[context] * divergence >= self.settings.min_divergence * len(listed)
 
