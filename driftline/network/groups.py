@@ -46,7 +46,8 @@ def connected_components(network: Network, *, tile_cells: int | None = None) ->
     """
     size = network.settings.cell_size
     tiled = network.nodes.withColumns(tile_of("lat", "lon", (tile_cells or small_tile_cells(size)) * size))
-    merged = per_tile(tiled.selectExpr(*TILE, "id", "links.id AS targets"), _merge_tile, "old long, new long", network.partitions)
+    listed = tiled.selectExpr(*TILE, "id", "links.id AS targets")
+    merged = per_tile(listed, _merge_tile, "old long, new long", network.partitions)
     in_tiles = Lookup(checkpointed(merged), network.node_count)
 
     links = network.arcs().where("src < dst").select("src", "dst")

@@ -46,7 +46,7 @@ class RiskSettings:
     """How nodes are scored. ``weights`` are those of the measures in ``SCORE_WEIGHTS``, in that order.
 
     Two settings serve fine grids. With ``pivots``, the path measures are estimated from so many sources per component.
-    With ``converge_pagerank``, PageRank is solved instead of stopped by its usual rule, which grows lax as ranks shrink.
+    With ``converge_pagerank``, PageRank is solved, as its usual stopping rule grows lax when ranks are small.
     """
 
     weights: tuple[float, ...] = tuple(SCORE_WEIGHTS.values())

@@ -1,6 +1,6 @@
 """Shortest-path searches from many sources at once, partitioned by grid tile and by batch of sources.
 
-The state has one row per node and batch, with a list that holds one value per source. In each pass Spark sends every
+The state has one row per node and batch, with a vector that holds one value per source. In each pass Spark sends every
 row to its own tile and to those whose margin it lies in, and each tile settles its own nodes. No task holds more than
 one tile of one batch, and the number of shuffles follows the tiles that a path crosses, not its hops.
 
@@ -9,87 +9,145 @@ Distances, path counts and Brandes' (2001) credits are three rules for the same
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from itertools import cycle
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.network.tiles import arrays, flattened, locate, small_tile_cells
+from driftline.network.tiles import flattened, locate, small_tile_cells
 from driftline.operators.lookup import Lookup
 from driftline.runtime import checkpointed, partitions_for, union_all
 
-_PASSES_PER_CHECKPOINT = 3
+_PASSES_PER_CHECKPOINT = 4
 _MAX_BATCH = 512
 
-# Values of one list column that a full tile holds, and that a task takes on.
-_VALUES_PER_TILE = 2_000_000
+# Values of one vector column that a full tile holds, and that a task takes on.
+_VALUES_PER_TILE = 400_000
 _VALUES_PER_TASK = 4_000_000
 
 _CORNERS = ((1, 1), (-1, -1), (1, -1), (-1, 1))
 _SEARCH = ["part", "batch"]
-_LISTS = ("distance", "paths", "share", "credit")
 
-# Gives a node's new values from all values, the node's row, its neighbours' rows and a column of link lengths.
-_Rule = Callable[[Mapping[str, np.ndarray], int, np.ndarray, np.ndarray], np.ndarray]
 
-
-def _distance(values: Mapping[str, np.ndarray], node: int, around: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.minimum(values["distance"][node], (values["distance"][around] + lengths).min(axis=0))
-
-
-def _paths(values: Mapping[str, np.ndarray], node: int, around: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    own, others = values["distance"][node], values["distance"][around]
-    precedes = (others + lengths == own) & (others < own)
-    return np.maximum(np.where(precedes, values["paths"][around], 0).sum(axis=0), 1)
-
-
-def _credit(values: Mapping[str, np.ndarray], node: int, around: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    own, others = values["distance"][node], values["distance"][around]
-    follows = (own + lengths == others) & (own < others)
-    return ((values["share"][around] + values["credit"][around]) * follows).sum(axis=0)
-
-
-def _settle_tile(tile: pa.Table, name: str, rule: _Rule) -> pa.Table:
-    """Apply the rule to the nodes whose neighbours are all at hand, until the column ``name`` no longer changes.
-
-    Sweeping from each corner in turn carries news along a whole stretch of a path at once.
-    """
-    tile = tile.sort_by("id")
-    ids, lat, lon, owned, is_new, has_changed = arrays(tile, "id", "lat", "lon", "owned", "is_new", "has_changed")
-    tails, targets, lengths = flattened(tile, "targets", "lengths")
-    heads, present = locate(ids, targets)
-    inner = np.bincount(tails, ~present) == 0
-    due = inner & (is_new | (np.bincount(tails, has_changed[heads]) > 0))
-
-    values = {own: flattened(tile, own)[1].reshape(len(ids), -1) for own in _LISTS if own in tile.column_names}
-    before, borders = values[name], np.searchsorted(tails, np.arange(len(ids) + 1)).tolist()
-    settled = values[name] = before.copy()
-    sweeps = cycle(np.lexsort((east * lon, north * lat)).tolist() for north, east in _CORNERS)
-    while due.any():
-        for node in filter(due.item, next(sweeps)):
-            links = slice(borders[node], borders[node + 1])
-            due[node], found = False, rule(values, node, heads[links], lengths[links, None])
-            if found.tobytes() != settled[node].tobytes():
-                settled[node], due[heads[links]] = found, inner[heads[links]]
-
-    lists = pa.FixedSizeListArray.from_arrays(settled.ravel(), settled.shape[1]).cast(tile[name].type)
-    updated = {name: lists, "is_new": np.zeros(len(ids), bool), "has_changed": (settled != before).any(axis=1)}
-    return pa.table({own: updated.get(own, tile[own]) for own in tile.column_names}).filter(owned).drop(["tile", "owned"])
-
-
-def _settled(state: DataFrame, name: str, rule: _Rule, partitions: int) -> DataFrame:
-    """Run passes until no news crosses a border. A search that has ended takes no part in later passes."""
-    state, ended = state.withColumns({"is_new": F.lit(True), "has_changed": F.lit(False)}), []
+class _Tile(NamedTuple):
+    """The rows of one tile and batch. Row ``n`` of ``heads`` and ``lengths`` lists node ``n``'s links in the tile,
+    padded with endless ones. A node is ``inner`` if all its neighbours are at hand."""
+
+    rows: pa.Table
+    heads: np.ndarray
+    lengths: np.ndarray
+    inner: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> _Tile:
+        tails, targets, lengths = flattened(rows, "targets", "lengths")
+        heads, present = locate(rows["id"].to_numpy(), targets)
+        slots = np.arange(len(tails)) - np.searchsorted(tails, tails)
+        shape = len(rows), slots.max() + 1
+        tile = cls(rows, np.zeros(shape, np.int64), np.full(shape, np.inf), np.bincount(tails, ~present) == 0)
+        tile.heads[tails, slots], tile.lengths[tails, slots] = heads, np.where(present, lengths, np.inf)
+        return tile
+
+    def values(self, name: str) -> np.ndarray | None:
+        """A column of vectors as a matrix of nodes by sources, if it is set. A place in it is a *state*."""
+        vectors = self.rows[name].to_pylist()
+        return vectors[0] and np.frombuffer(b"".join(vectors)).reshape(len(vectors), -1)
+
+    def shortest_arcs(self) -> np.ndarray:
+        """The states at the start and at the end of each arc that lies on a shortest path."""
+        distance, found = self.values("distance"), []
+        for heads, lengths in zip(self.heads.T, self.lengths.T):
+            tails = np.flatnonzero(lengths < np.inf)
+            before, after = distance[tails], distance[heads[tails]]
+            is_shortest = (before + lengths[tails, None] == after) & (before < after)
+            arcs, sources = np.divmod(np.flatnonzero(is_shortest), after.shape[1])
+            found.append(np.stack([tails[arcs], heads[tails[arcs]]]) * after.shape[1] + sources)
+        return np.hstack(found)
+
+    def carried(self, known: np.ndarray, own: np.ndarray, givers: np.ndarray, takers: np.ndarray) -> np.ndarray:
+        """The values, with each inner state's replaced by the sum of its givers' values and ``own`` amounts."""
+        values = np.where(self.inner[:, None], 0.0, known)
+        is_open = self.inner[takers // values.shape[1]]
+        waiting = np.bincount(takers[is_open], minlength=values.size)
+        while is_open.any():
+            givers, takers = givers[is_open], takers[is_open]
+            is_open = waiting[givers] > 0
+            ready = np.flatnonzero(~is_open)
+            np.add.at(values.ravel(), takers[ready], values.take(givers[ready]) + own.take(givers[ready]))
+            np.subtract.at(waiting, takers[ready], 1)
+        return values
+
+
+# A rule gives the values of its column before and after a tile has settled.
+_Change = tuple[np.ndarray, np.ndarray]
+_Rule = Callable[[_Tile], _Change]
+
+
+def _distances(tile: _Tile) -> _Change:
+    """Bellman and Ford's method, started from the states that a neighbour can improve."""
+    if (known := tile.values("distance")) is None:
+        known = np.where(tile.rows["slot"].to_numpy()[:, None] == np.arange(tile.rows["width"][0].as_py()), 0, np.inf)
+    distance, width = known.copy(), known.shape[1]
+    for heads, lengths in zip(tile.heads.T, tile.lengths.T):
+        np.minimum(distance, known[heads] + lengths[:, None], out=distance)
+    fresh = np.flatnonzero(distance < known)
+    while len(fresh):
+        nodes, sources = np.divmod(fresh, width)
+        states = tile.heads[nodes] * width + sources[:, None]
+        offers = tile.lengths[nodes] + distance.take(fresh)[:, None]
+        better = np.flatnonzero(offers < distance.take(states))
+        np.minimum.at(distance.ravel(), states.take(better), offers.take(better))
+        improved = np.sort(states.take(better))
+        fresh = improved[np.diff(improved, prepend=-1) > 0]
+    return known, distance
+
+
+def _paths(tile: _Tile) -> _Change:
+    """Count shortest paths. Ties are rare, so the first guess of one path to each node mostly stands."""
+    distance = tile.values("distance")
+    if (known := tile.values("paths")) is None:
+        known = (distance > 0) & (distance < np.inf)
+    return known, tile.carried(known, distance == 0, *tile.shortest_arcs())
+
+
+def _weighted(paths: np.ndarray, distance: np.ndarray, by_distance: bool) -> np.ndarray:
+    return paths * np.where(paths > 0, distance, 0) if by_distance else paths
+
+
+def _credits(tile: _Tile, by_distance: bool) -> _Change:
+    """Hand credit back along the shortest paths; a state's credit times its paths is its dependency."""
+    paths = _weighted(tile.values("paths"), tile.values("distance"), by_distance)
+    if (known := tile.values("credit")) is None:
+        known = np.zeros(paths.shape)
+    return known, tile.carried(known, 1 / np.where(paths > 0, paths, np.inf), *tile.shortest_arcs()[::-1])
+
+
+def _settle_tile(rows: pa.Table, name: str, rule: _Rule) -> pa.Table:
+    """The tile's own rows, with the column ``name`` worked out anew if any row at hand has changed."""
+    if rows["has_changed"].to_numpy().any():
+        tile = _Tile.of(rows.sort_by("id"))
+        known, settled = rule(tile)
+        updated = {name: [vector.tobytes() for vector in settled], "has_changed": (settled != known).any(axis=1)}
+        rows = pa.table({own: updated.get(own, tile.rows[own]) for own in rows.column_names})
+    return rows.filter(rows["owned"]).drop(["tile", "owned"])
+
+
+def _settled(
+    state: DataFrame, name: str, rule: _Rule, partitions: int, passes: int = _PASSES_PER_CHECKPOINT
+) -> DataFrame:
+    """Add a column of vectors, in passes until no news crosses a border; searches that have ended drop out."""
+    state, ended = state.withColumns({name: F.lit(None).cast("binary"), "has_changed": F.lit(True)}), []
     schema = state.schema
     while True:
-        for _ in range(_PASSES_PER_CHECKPOINT):
+        for _ in range(passes):
             sent = state.selectExpr("*", "explode(tiles) AS tile").withColumn("owned", F.expr("tile = tiles[0]"))
             tiles = sent.repartition(partitions, *_SEARCH, "tile").groupBy(*_SEARCH, "tile")
             state = tiles.applyInArrow(lambda tile: _settle_tile(tile, name, rule), schema)
-        stored = checkpointed(state)
+        stored, passes = checkpointed(state), _PASSES_PER_CHECKPOINT
         news = stored.where("has_changed AND size(tiles) > 1").select(_SEARCH)
         going_on = Lookup(news, news.count())
         if not going_on.max_rows:
@@ -116,17 +174,20 @@ def _started(nodes: DataFrame, cell_size: float, lengths: str) -> tuple[DataFram
     state = Lookup.measured(batches).join(tiled, ["part"]).selectExpr(
         *_SEARCH,
         "id",
-        "lat",
-        "lon",
         "tiles",
         "links.id AS targets",
         f"{lengths} AS lengths",
-        "transform(sources, source -> if(source = id, 0D, double('inf'))) AS distance",
+        "array_position(sources, id) - 1 AS slot",
+        "size(sources) AS width",
     )
     values = linked.selectExpr("coalesce(sum(source_count), 0)").first()[0]
     return state, partitions_for(nodes.sparkSession, values, _VALUES_PER_TASK)
 
 
+def _vectors(column: pa.Array) -> Iterator[np.ndarray]:
+    return map(np.frombuffer, column.to_pylist())
+
+
 def dependencies(nodes: DataFrame, cell_size: float, by_distance: bool) -> DataFrame:
     """Each linked ``id`` with its ``dependency``, its summed share of the shortest paths from the sources.
 
@@ -134,20 +195,27 @@ def dependencies(nodes: DataFrame, cell_size: float, by_distance: bool) -> DataF
     how far along it the node lies.
     """
     start, partitions = _started(nodes, cell_size, "links.length")
-    reached = _settled(start, "distance", _distance, partitions)
-    counted = _settled(reached.withColumn("paths", F.expr("array_repeat(1D, size(distance))")), "paths", _paths, partitions)
-    shares = {
-        "share": F.expr(f"zip_with(paths, distance, (n, far) -> if(far > 0, 1 / n / {'far' if by_distance else 1}, 0))"),
-        "credit": F.expr("array_repeat(0D, size(distance))"),
-    }
-    credited = _settled(counted.withColumns(shares).drop("paths"), "credit", _credit, partitions)
-    total = "aggregate(zip_with(credit, share, (c, s) -> if(s > 0, c / s, 0)), 0D, (total, term) -> total + term)"
-    return credited.groupBy("id").agg(F.expr(f"sum({total}) AS dependency"))
+    reached = _settled(start, "distance", _distances, partitions)
+    counted = _settled(reached, "paths", _paths, partitions, passes=1)
+    credited = _settled(counted, "credit", partial(_credits, by_distance=by_distance), partitions)
+
+    @F.arrow_udf("double")
+    def summed(credits: pa.Array, paths: pa.Array, distances: pa.Array) -> pa.Array:
+        rows = zip(*map(_vectors, (credits, paths, distances)))
+        return pa.array([credit @ _weighted(count, distance, by_distance) for credit, count, distance in rows])
+
+    return credited.groupBy("id").agg(F.sum(summed("credit", "paths", "distance")).alias("dependency"))
 
 
 def hop_counts(nodes: DataFrame, cell_size: float) -> DataFrame:
     """Per ``part``, the ``pairs`` of a source and another node that are so many ``hops`` apart."""
+
+    @F.arrow_udf("array<long>")
+    def tallied(distances: pa.Array) -> pa.Array:
+        tallies = [np.bincount(far[far < np.inf].astype(int)) for far in _vectors(distances)]
+        return pa.array(tallies, pa.list_(pa.int64()))
+
     start, partitions = _started(nodes, cell_size, "array_repeat(1D, size(links))")
-    reached = _settled(start, "distance", _distance, partitions).selectExpr("part", "explode(distance) AS far")
-    by_hops = reached.where("far > 0 AND far < double('inf')").groupBy("part", F.expr("int(far) AS hops"))
-    return by_hops.agg(F.count("*").alias("pairs"))
+    tallies = _settled(start, "distance", _distances, partitions).select("part", tallied("distance").alias("tally"))
+    by_hops = tallies.selectExpr("part", "posexplode_outer(tally) AS (hops, pairs)").where("hops > 0 AND pairs > 0")
+    return by_hops.groupBy("part", "hops").agg(F.sum("pairs").alias("pairs"))

@@ -14,7 +14,8 @@ from driftline.runtime import checkpointed
 def relabelled(rows: DataFrame, name: str, labels: Lookup) -> DataFrame:
     """Replace the ids in a column by their labels in a table of ``old`` and ``new``; unlisted ids stay."""
     joined = labels.join(rows.selectExpr(f"{name} AS old", "struct(*) AS row"), ["old"], "left")
-    return joined.selectExpr(*(f"coalesce(new, old) AS {name}" if own == name else f"row.{own}" for own in rows.columns))
+    columns = (f"coalesce(new, old) AS {name}" if own == name else f"row.{own}" for own in rows.columns)
+    return joined.selectExpr(*columns)
 
 
 def composed(steps: Sequence[Lookup]) -> Lookup:

@@ -89,7 +89,9 @@ def readings_to_risk(
     features = _stage(
         Output(spark, f"{output}/features"),
         (fingerprint(spark, path), model_settings.window_days),
-        lambda release: release.write("features", with_features(model_input(readings), days=model_settings.window_days)),
+        lambda release: release.write(
+            "features", with_features(model_input(readings), days=model_settings.window_days)
+        ),
     )
     model = _stage(
         Output(spark, f"{output}/model"),
@@ -119,7 +121,9 @@ def readings_to_dashboards(spark: SparkSession, path: str, output: str, **settin
     model, network = concurrently(
         spark,
         lambda: publish_training_dashboard(trained, f"{output}/model-dashboard"),
-        lambda: publish_network_dashboard(spark, lambda: trained.read("predictions"), output, f"{output}/network-dashboard"),
+        lambda: publish_network_dashboard(
+            spark, lambda: trained.read("predictions"), output, f"{output}/network-dashboard"
+        ),
     )
     cards = model.read("headline")
     constants = [F.lit(value).cast(kind).alias(name) for (name, kind), value in zip(cards.dtypes, cards.first())]

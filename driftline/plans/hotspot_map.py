@@ -35,7 +35,8 @@ def map_hotspots(
         model = HotspotModel.fit(sampled, exact_threshold(sampled, settings.hotspot_quantile), settings)
 
         label = exceeds(F.col("fused")[CONCENTRATION], model.threshold).alias("hotspot")
-        scored = model.score(features).select("fused.*", ROLLING_CURRENT, label, "cluster_label", "probability", "prediction")
+        scores = "cluster_label", "probability", "prediction"
+        scored = model.score(features).select("fused.*", ROLLING_CURRENT, label, *scores)
         predictions = release.write("predictions", scored, by_month=True)
         as_predicted = predictions.withColumn("hotspot", F.col("prediction").cast("int"))
         layer = map_points(as_predicted, "obs_date", "cluster_label", "probability", "prediction")

@@ -26,6 +26,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # A hot join key is split even where that costs the following aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative measures repeat the same small stages, which then reuse their compiled code and take little memory.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.buffer.pageSize": "4m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -119,5 +119,6 @@ def archive_history(standardised: DataFrame) -> DataFrame:
 def merged_history(standardised: DataFrame, reports: DataFrame) -> DataFrame:
     """One clean row per buoy and time, from the live feed where it has one and otherwise from the archive."""
     live = latest_reports(reports).select(*OBSERVATION_KEY, *OBSERVATION_VALUES)
-    both = live.withColumn("is_live", F.lit(True)).unionByName(archive_history(standardised).withColumn("is_live", F.lit(False)))
+    archived = archive_history(standardised).withColumn("is_live", F.lit(False))
+    both = live.withColumn("is_live", F.lit(True)).unionByName(archived)
     return latest_per_key(both, OBSERVATION_KEY, ["is_live"]).drop("is_live")

@@ -101,7 +101,8 @@ class IncrementalStore(ABC):
         dates = wanted.select("obs_date").distinct().selectExpr(nearby).distinct()
         listed = dates.select(month_number("day"), F.unix_date("day")).collect()
         day_list = ", ".join(f"date_from_unix_date({day})" for _, day in listed if day is not None) or "NULL"
-        in_reach = F.col(MONTH).isin(list({month for month, _ in listed})) & F.expr(f"obs_date IS NULL OR obs_date IN ({day_list})")
+        in_months = F.col(MONTH).isin(list({month for month, _ in listed}))
+        in_reach = in_months & F.expr(f"obs_date IS NULL OR obs_date IN ({day_list})")
         keys = Lookup(wanted.select(*on).distinct(), wanted.count())
         return self._rows(table, releases, lambda stored: keys.join(stored.where(in_reach), on, "left_semi"))
 

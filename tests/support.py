@@ -98,7 +98,8 @@ def executed_plans(spark, query):
     steps = []
     with after_each_stored_step(spark, steps.append):
         steps.append(query())
-    return [step._jdf.queryExecution().executedPlan().toString() for step in steps]
+    plans = (step._jdf.queryExecution().executedPlan().toString() for step in steps)
+    return [plan.rpartition("== Initial Plan ==")[2] for plan in plans]
 
 
 def losing_executors(spark):

@@ -165,7 +165,9 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, job, tmp_pat
     assert cards.hotspot_count == pytest.approx(1000, abs=20) and cards.high_risk_zones == 0
     assert cards.top_risk_node == max(zones, key=lambda zone: zone["avg_concentration"])["node_id"]
     assert dashboard.current().read("summary").first().critical_zones == cards.critical_zones == len(zones) // 2
-    alone = finished()[0][-1].read("features").selectExpr("*", "count(*) OVER (PARTITION BY grid_lat, grid_lon, obs_date) AS n")
+    alone = finished()[0][-1].read("features").selectExpr(
+        "*", "count(*) OVER (PARTITION BY grid_lat, grid_lon, obs_date) AS n"
+    )
     assert alone.where("n = 1 AND abs(rolling_30d_current - ocean_current_velocity) > 1e-9").isEmpty()
 
 
@@ -206,18 +208,25 @@ def test_raw_files_fuse_into_the_same_rows_as_their_tables(job, tmp_path):
     reports = pq.read_table(table("buoy_reports"))
     pyarrow.csv.write_csv(reports.select(reports.column_names[::-1]), tmp_path / "reports.csv")
     # The last line and the cut-off file are made up for the test.
-    (tmp_path / "reports" / "all.csv").write_text((tmp_path / "reports.csv").read_text().replace("nan", "NaN") + "x,y\n")
+    (tmp_path / "reports" / "all.csv").write_text(
+        (tmp_path / "reports.csv").read_text().replace("nan", "NaN") + "x,y\n"
+    )
     (tmp_path / "samples" / "cut.geojson").write_text('{"type": "FeatureCollection", "features": [{')
     features = []
-    for text in {row["sample_id"]: row["feature_json"] for row in pq.read_table(table("trawl_samples")).to_pylist()}.values():
+    texts = {row["sample_id"]: row["feature_json"] for row in pq.read_table(table("trawl_samples")).to_pylist()}
+    for text in texts.values():
         with suppress(TypeError, ValueError):
             features.append(json.loads(text))
-    (tmp_path / "samples" / "all.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
+    (tmp_path / "samples" / "all.geojson").write_text(
+        json.dumps({"type": "FeatureCollection", "features": features}, indent=1)
+    )
     for row in pq.read_table(table("satellite_granules")).to_pylist():
         (tmp_path / "granules" / f"{row['granule_id']}.nc").write_bytes(row["content"] or b"")
 
     pixels = job("ingest-netcdf", "--input", tmp_path / "granules").root
-    from_tables = job("fuse", "--reports", table("buoy_reports"), "--tiles", pixels, "--samples", table("trawl_samples"))
+    from_tables = job(
+        "fuse", "--reports", table("buoy_reports"), "--tiles", pixels, "--samples", table("trawl_samples")
+    )
     folders = ("--reports", tmp_path / "reports", "--tiles", tmp_path / "granules", "--samples", tmp_path / "samples")
     from_files = job("fuse", "--files", *folders).current()
     fused = records(from_files.read("fused"))

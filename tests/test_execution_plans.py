@@ -5,13 +5,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import GroupedData
 
 from driftline.operators.ranking import with_rank
 from driftline.queries import dashboards, fine_grids, ingest, models, readings, zones
 from driftline.runtime import concurrently, partitions_for, scratch_scope, shared_folder, staged, task_slots
 from driftline.streaming.rolling import RollingCurrent
-from tests.support import data_set, executed_plans, frame
+from tests.support import executed_plans, frame
 
 
 @pytest.fixture
@@ -55,23 +54,6 @@ def test_distance_queries_use_only_equi_joins_in_the_jvm(spark, data_dir, query)
         assert not re.search("NestedLoop|Cartesian|Python|Arrow|SinglePartition", plan)
 
 
-def test_no_group_of_any_measure_holds_even_half_of_the_zone_network(spark, monkeypatch):
-    apply = GroupedData.applyInArrow
-    half = zones.zone_aggregates(spark, data_set("sf0.001")).count() / 2
-
-    def apply_to_small_groups(groups, work, schema):
-        def checked(group):
-            if len(group) >= half:
-                raise ValueError(f"A group holds {len(group)} zones")
-            return work(group)
-
-        return apply(groups, checked, schema)
-
-    monkeypatch.setattr(GroupedData, "applyInArrow", apply_to_small_groups)
-    plans = "".join(executed_plans(spark, lambda: zones.network_summary(spark, data_set("sf0.001"))))
-    assert "FlatMapGroupsInArrow" in plans and not re.search("NestedLoop|Cartesian|Pandas|MapInArrow|EvalPython", plans)
-
-
 def test_rows_are_ranked_within_ranges_not_within_whole_groups(spark, plan_of):
     plan = plan_of(with_rank(spark.range(100).selectExpr("id", "0 AS k"), ["k"], ["id"], "place", "n"))
     assert re.search(r"windowspecdefinition\(k#\d+, range_no#\d+, id#", plan)

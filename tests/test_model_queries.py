@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Vectors
 from driftline.models.features import FEATURES
 from driftline.queries import ingest, live, models
 from driftline.queries.catalogue import queries_of
-from driftline.schemas import CONCENTRATION, MEASURES, POINT_MEASURES
+from driftline.schemas import CONCENTRATION, POINT_MEASURES
 from tests.brute_force import Graph, cell_means, half_up, roc_area, silhouette_scores
 from tests.support import assert_same_rows, column, keyed, matrix, only
 
@@ -183,7 +183,7 @@ def test_new_readings_are_scored_with_the_history_in_their_window(run, sql, quer
 
 @pytest.mark.parametrize("query", [models.score_new_readings, live.stream_feed_scoring])
 def test_new_scores_agree_with_a_plain_fit(run, sql, plain_model, query):
-    readings = {row["reading_id"]: row for row in sql(f"SELECT reading_id, obs_date, {', '.join(MEASURES)} FROM incoming_readings")}
+    readings = keyed(sql("SELECT DISTINCT ON (reading_id) * FROM incoming_readings"), "reading_id")
     rows = [readings[row["reading_id"]] | row for row in by_id(run(query))[::5]]
     assert np.corrcoef(column(rows, "probability"), plain_model.probabilities(filled_features(rows)))[0, 1] > 0.85
 
@@ -209,7 +209,8 @@ def test_the_map_of_raw_sources_is_learned_from_the_sampled_rows(spark, run, sql
     rows = run(models.raw_sources_to_map_job)
     sampled, others = ([row for row in rows if bool(row["sample_count"]) == has] for has in (True, False))
     expected = sql("""
-        SELECT latitude AS grid_lat, longitude AS grid_lon, obs_date, distance_from_coastline, distance_from_river_mouth,
+        SELECT latitude AS grid_lat, longitude AS grid_lon, obs_date,
+               distance_from_coastline, distance_from_river_mouth,
                (microplastic_concentration > quantile_disc(microplastic_concentration, 0.75) OVER ())::INT AS hotspot
         FROM $fused_training_table""")
     assert_same_rows(only(sampled, *expected[0]), expected)
@@ -217,7 +218,9 @@ def test_the_map_of_raw_sources_is_learned_from_the_sampled_rows(spark, run, sql
     assert {row["hotspot"] for row in others} == {None}
     assert roc_area(column(sampled, "hotspot"), column(sampled, "probability")) > 0.75
     plain = PlainModel(spark, filled_features(sampled), column(sampled, "hotspot"))
-    assert np.corrcoef(column(others[::10], "probability"), plain.probabilities(filled_features(others[::10])))[0, 1] > 0.8
+    assert np.corrcoef(
+        column(others[::10], "probability"), plain.probabilities(filled_features(others[::10]))
+    )[0, 1] > 0.8
 
 
 def test_the_dashboards_headline_counts_all_readings(run, sql):

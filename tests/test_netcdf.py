@@ -65,7 +65,9 @@ def test_granules_are_unpacked_and_bad_files_set_aside(spark, tmp_path, version)
     folder = tmp_path / "granules" / "2023"
     folder.mkdir(parents=True)
     whole = granule(version)
-    files = {"good.dat": whole, "cut.nc": whole[:-5], "stub.nc": whole[:90], "hdf.nc": b"\x89HDF\r\n", "notes.txt": b"x"}
+    files = {
+        "good.dat": whole, "cut.nc": whole[:-5], "stub.nc": whole[:90], "hdf.nc": b"\x89HDF\r\n", "notes.txt": b"x"
+    }
     for file_name, content in files.items():
         (folder / file_name).write_bytes(content)
 
@@ -97,4 +99,5 @@ def test_sample_granules_give_plausible_pixels_for_nearly_every_name(run, sql):
     assert len(names) == len(set(names)) > 0.9 * len({row["file_name"] for row in granules.values()})
     for pixel in pixels:
         assert pixel["obs_date"].year == 2023 and pixel["latitude"] % 0.25 == pixel["longitude"] % 0.25 == 0.125
-        assert abs(pixel["longitude"]) < 180 and abs(pixel["current_east"] or 0) < 10 and 0 <= (pixel["wave_height"] or 0) < 30
+        assert abs(pixel["longitude"]) < 180
+        assert abs(pixel["current_east"] or 0) < 10 and 0 <= (pixel["wave_height"] or 0) < 30

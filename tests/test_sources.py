@@ -209,7 +209,9 @@ def test_report_falls_back_only_where_no_number_is_stored(parsed_exports):
     }
 
 
-TRAILERS = (',"points":[{"Hotspot":1}]', ',"id":7', "}", "]", ",{}", " x", ',{"end_of_text":0}]', ',"reached_end":true}')
+TRAILERS = (
+    ',"points":[{"Hotspot":1}]', ',"id":7', "}", "]", ",{}", " x", ',{"end_of_text":0}]', ',"reached_end":true}'
+)
 
 
 def test_text_after_the_object_makes_a_document_unreadable(spark):
@@ -224,11 +226,15 @@ def test_text_after_the_object_makes_a_document_unreadable(spark):
 
 
 def test_strings_and_nested_objects_do_not_pass_for_points_or_numbers(spark):
-    points = [json.dumps({"Latitude": 1, "Hotspot": 1}), {"Latitude": "NaN", "Hotspot": 1.0}, {"a\\": ":", "Hotspot": 1}]
+    points = [
+        json.dumps({"Latitude": 1, "Hotspot": 1}), {"Latitude": "NaN", "Hotspot": 1.0}, {"a\\": ":", "Hotspot": 1}
+    ]
     importances = r'{"a":{"k":1,"k":2},"b":0.3,"c":"0.9","d\":" : 1e-1}'
     text = f'{{"metrics":{{"feature_importances":{importances}}},"points":{json.dumps(points)}}}'
     parsed = exports.parse_documents(frame(spark, "export_documents", [{"export_id": 1, "document_json": text}]))
     found = exports.export_points(parsed).select("latitude", "hotspot")
     assert list(map(tuple, found.collect())) == [(None, None), (None, None), (None, 1)]
     assert headline_figures(parsed).first().hotspot_count == 1
-    assert {row.feature: row.importance for row in exports.ranked_importances(parsed).collect()} == {"b": 0.3, 'd":': 0.1}
+    assert {
+        row.feature: row.importance for row in exports.ranked_importances(parsed).collect()
+    } == {"b": 0.3, 'd":': 0.1}
