@@ -25,6 +25,7 @@ ID_TYPE = np.dtype("<u4")
 ENCODING_WEIGHT = 2
 
 _WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 150_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -116,23 +117,32 @@ class Encoder:
         sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         return sizes
 
+    @cached_property
+    def _remembered(self) -> dict[str, pa.Array]:
+        """The first distinct words that this task has met, which include all frequent ones, and their ids."""
+        return dict.fromkeys(("words", "ids"), pa.array([], pa.large_binary()))
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _whole(self, texts: pa.Array) -> pa.Array:
         return pa.array([np.array(self._ids(text.as_py()), ID_TYPE).tobytes() for text in texts], pa.large_binary())
 
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        ids = np.fromiter(chain.from_iterable(map(self._ids, _glued(words))), ID_TYPE)
+        # Tokens spell their word byte for byte, so their sizes tell where each word's ids end.
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), bytes_and_borders(words)[1], "right")
+        return binary_array(ids, ends * ID_TYPE.itemsize)
+
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
-        """The same ids as from ``_whole``, with the tokenizer run only once on each distinct word."""
+        """The same ids as from ``_whole``, with the tokenizer run only on distinct words that are not remembered."""
         content, text_borders = bytes_and_borders(texts)
-        word_borders = _word_borders(content, text_borders)
-        words = binary_array(content, word_borders).dictionary_encode()
-
-        ids = np.fromiter(chain.from_iterable(map(self._ids, _glued(words.dictionary))), ID_TYPE)
-        # Tokens spell their word byte for byte, so their sizes tell where each word's ids end.
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), bytes_and_borders(words.dictionary)[1], "right")
+        word_borders, known = _word_borders(content, text_borders), len(self._remembered["words"])
+        words = pa.concat_arrays([self._remembered["words"], binary_array(content, word_borders)]).dictionary_encode()
+        ids = pa.concat_arrays([self._remembered["ids"], self._of_words(words.dictionary[known:])])
+        self._remembered.update(words=words.dictionary[:_REMEMBERED_WORDS], ids=ids[:_REMEMBERED_WORDS])
 
-        in_order, id_borders = bytes_and_borders(binary_array(ids, ends * ID_TYPE.itemsize).take(words.indices))
+        in_order, id_borders = bytes_and_borders(ids.take(words.indices[known:]))
         return binary_array(in_order, id_borders[np.searchsorted(word_borders, text_borders)])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
