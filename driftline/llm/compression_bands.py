@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,12 @@ PROSE_BANDS = (
     (65536, 0.17, 0.57),
 )
 
+# Fitted lower limits lie this many interquartile ranges below the median of a class of lengths. The range counts as
+# at least this share of the median, so that a large group of copies cannot shrink it to nothing.
+FENCE = 2.0
+_MIN_RELATIVE_SPREAD = 0.035
+_CLASSES_PER_DOUBLING = 3
+
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, ratio double, "
     "min_ratio double, max_ratio double, n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long"
@@ -80,8 +88,9 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: tuple[tuple[float, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 1024
+    chunk_band: tuple[float, float] = (0.30, 0.75)
     max_bad_chunk_percent: int = 30
     compressor: Compressor = Compressor()
 
@@ -90,11 +99,7 @@ class QualityRules:
         sizes, lowest, highest = np.array(sorted(self.bands), float).T
         return np.log(sizes), lowest, highest
 
-    @cached_property
-    def _chunk_band(self) -> tuple[float, float]:
-        return self.band(self.chunk_bytes)
-
-    def band(self, size: int) -> tuple[float, float]:
+    def band(self, size: float) -> tuple[float, float]:
         """The lowest and highest ratio allowed for a text of so many bytes."""
         sizes, lowest, highest = self._band_table
         return np.interp(math.log(size), sizes, lowest), np.interp(math.log(size), sizes, highest)
@@ -105,11 +110,46 @@ class QualityRules:
         starts = [*range(0, last, self.chunk_bytes), last] if last >= 0 else []
         return [self.compressor.ratio(text[start : start + self.chunk_bytes]) for start in starts]
 
+    def whole(self, text: bytes) -> tuple[float | None, float | None, float | None]:
+        """The ratio of a whole text, and its band."""
+        return (self.compressor.ratio(text), *self.band(len(text))) if text else (None, None, None)
+
     def measure(self, text: bytes) -> tuple:
-        whole = (self.compressor.ratio(text), *self.band(len(text))) if text else (None, None, None)
-        chunks, (lowest, highest) = self._chunk_ratios(text), self._chunk_band
+        chunks, (lowest, highest) = self._chunk_ratios(text), self.chunk_band
         outside = sum(ratio < lowest for ratio in chunks), sum(ratio > highest for ratio in chunks)
-        return *word_statistics(text), *whole, len(chunks), *outside
+        return *word_statistics(text), *self.whole(text), len(chunks), *outside
+
+
+def _fitted_bands(histogram: pa.Table, rules: QualityRules, fence: float) -> Iterator[tuple[float, float, float]]:
+    classes, ratios, counts = (histogram[name].to_numpy() for name in ("length_class", "ratio", "count"))
+    for length_class in range(classes.max(initial=0) + 2):
+        size, own = 2 ** (length_class / _CLASSES_PER_DOUBLING), classes == length_class
+        lowest, highest = rules.band(size)
+        if total := counts[own].sum():
+            low, median, high = np.quantile(ratios[own], [0.25, 0.5, 0.75], weights=counts[own], method="inverted_cdf")
+            # The fewer documents vouch for a class, the wider its band stays.
+            spread = max(high - low, _MIN_RELATIVE_SPREAD * median) * (1 + 10 / total)
+            lowest = max(lowest, median - fence * spread)
+        yield size, float(lowest), float(highest)
+
+
+def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), fence: float = FENCE) -> QualityRules:
+    """The rules with their lower limits raised to what is usual in this corpus for each length.
+
+    That also catches padded and templated text, which is only a little more repetitive than prose. Every row inside
+    the given bands counts; what is collected is a histogram of about a hundred lengths by two thousand ratios at most.
+    """
+
+    def sized(text: bytes) -> tuple[int | None, float | None]:
+        ratio, lowest, highest = rules.whole(text)
+        if not text or not lowest <= ratio <= highest:
+            return None, None
+        return round(_CLASSES_PER_DOUBLING * math.log2(len(text))), round(ratio, 3)
+
+    measured = with_measures(docs.select("text"), sized, "length_class int, ratio double").dropna()
+    histogram = measured.groupBy("length_class", "ratio").count().toArrow()
+    fitted = tuple(_fitted_bands(histogram, rules, fence))
+    return replace(rules, bands=fitted + tuple(band for band in rules.bands if band[0] > fitted[-1][0]))
 
 
 def with_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

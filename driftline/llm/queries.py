@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftline.llm import license_templates
-from driftline.llm.compression_bands import with_quality_rules
+from driftline.llm.compression_bands import fit_bands, with_quality_rules
 from driftline.llm.corpus import in_fold
 from driftline.llm.decontamination import with_contamination
 from driftline.llm.licenses import with_licenses
@@ -60,10 +60,11 @@ def pairwise_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compression_band_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word statistics and compression figures, whether it is kept, and why not."""
+    """Each document's word and compression figures, whether bands fitted to the corpus keep it, and why not."""
     statistics = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     compression = "ratio", "n_chunks", "n_repetitive_chunks", "n_incompressible_chunks"
-    judged = with_quality_rules(corpus_table(spark, data_dir))
+    docs = corpus_table(spark, data_dir)
+    judged = with_quality_rules(docs, fit_bands(docs))
     return judged.select("doc_id", *statistics, "base_failed", "kept", "reason", *compression)
 
 

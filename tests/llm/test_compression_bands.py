@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from driftline.llm import queries
-from driftline.llm.compression_bands import QualityRules, with_quality_rules, word_statistics
+from driftline.llm.compression_bands import QualityRules, fit_bands, with_quality_rules, word_statistics
 from driftline.llm.specifications import WORD_STATISTICS_SQL
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_own_columns_kept, documents, odd_documents, prose
 from tests.support import assert_same_rows, keyed, only, records
@@ -29,11 +29,27 @@ def test_word_statistics_match_sql(run, corpus_sql):
     assert_same_rows(only(run(queries.compression_band_verdicts), *expected[0]), expected)
 
 
-def test_good_sample_documents_are_kept(run, sample_labels):
-    good = [row for row in run(queries.compression_band_verdicts) if sample_labels.get(row["doc_id"]) == 1]
+def test_the_bands_of_prose_keep_all_good_sample_documents(spark, data_dir, sample_labels):
+    rows = records(with_quality_rules(queries.corpus_table(spark, data_dir)))
+    good = [row for row in rows if sample_labels.get(row["doc_id"]) == 1]
     assert good and all(row["kept"] != row["base_failed"] for row in good)
 
 
+def test_fitted_bands_catch_most_junk_that_the_word_rules_miss(run, sample_labels):
+    passed = [row for row in run(queries.compression_band_verdicts) if not row["base_failed"]]
+    bad, good = ([row["kept"] for row in passed if sample_labels.get(row["doc_id"]) == label] for label in (0, 1))
+    assert sum(good) > 0.995 * len(good) and sum(bad) < 0.5 * len(bad)
+
+
+def test_a_large_group_of_copies_does_not_narrow_the_fitted_bands(spark):
+    texts = [prose(n, 300) for n in range(100)] + [prose(0, 300)] * 200
+    padded = prose("padded", 300).replace(" ", "| ")[: len(texts[0])]
+    docs = documents(spark, list(enumerate([padded, None, *texts])))
+    assert with_quality_rules(docs).where("NOT kept").count() == 1
+    rejected = with_quality_rules(docs, fit_bands(docs)).where("NOT kept")
+    assert [(row.doc_id, row.reason) for row in rejected.collect()] == [(0, "repetitive"), (1, "too_short")]
+
+
 @given(st.lists(st.sampled_from("abc"), max_size=30))
 def test_repeated_windows_cover_their_words(words):
     windows = [tuple(words[start : start + 3]) for start in range(len(words) - 2)]
@@ -71,7 +87,7 @@ def test_chunks_cover_the_whole_text(size, chunks):
 
 
 def test_odd_rows(spark):
-    rows = records(with_quality_rules(odd_documents(spark)))
+    rows = records(with_quality_rules(odd_documents(spark), fit_bands(odd_documents(spark))))
     assert [(row["doc_id"], row["text"]) for row in rows] == ODD_ROWS
     assert_own_columns_kept(rows, "n_words", "kept")
     for row in rows:

@@ -94,7 +94,7 @@ def test_decontamination_and_line_dedup_stay_in_the_jvm(spark, folder, query):
 
 
 @pytest.mark.parametrize("query", [queries.compression_band_verdicts, queries.license_scan, queries.word_piece_counts])
-def test_measures_take_one_pass_over_two_columns(spark, folder, query):
+def test_measures_are_applied_in_one_pass_over_two_columns(spark, folder, query):
     (plan,) = executed_plans(spark, lambda: query(spark, folder).where("n_words > 3"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
