@@ -148,12 +148,15 @@ def _settled(
             tiles = sent.repartition(partitions, *_SEARCH, "tile").groupBy(*_SEARCH, "tile")
             state = tiles.applyInArrow(lambda tile: _settle_tile(tile, name, rule), schema)
         stored, passes = checkpointed(state), _PASSES_PER_CHECKPOINT
-        news = stored.where("has_changed AND size(tiles) > 1").select(_SEARCH)
-        going_on = Lookup(news, news.count())
-        if not going_on.max_rows:
+        status = stored.groupBy(_SEARCH).agg(F.expr("bool_or(has_changed AND size(tiles) > 1) AS has_news"))
+        searches, unfinished = status.selectExpr("count(*)", "count_if(has_news)").first()
+        if not unfinished:
             return union_all([*ended, stored])
-        ended.append(going_on.join(stored, _SEARCH, "left_anti"))
-        state = going_on.join(stored, _SEARCH, "left_semi")
+        state = stored
+        if unfinished < searches:
+            going_on = Lookup(checkpointed(status.where("has_news")), unfinished)
+            ended.append(going_on.join(stored, _SEARCH, "left_anti"))
+            state = going_on.join(stored, _SEARCH, "left_semi")
 
 
 def _started(nodes: DataFrame, cell_size: float, lengths: str) -> tuple[DataFrame, int]:

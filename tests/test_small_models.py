@@ -1,14 +1,18 @@
 """The models on rows that the tests build, including too few of them."""
 
+from dataclasses import replace
 from datetime import date
+from threading import current_thread
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from driftline.models import clusters, evaluation, validation
 from driftline.models.features import FEATURES, training_features
 from driftline.models.forecast import forecast_next_month
 from driftline.models.forest import ForestSettings
 from driftline.models.hotspot import HotspotModel, ModelSettings
+from driftline.operators.sampling import SAMPLE_SHARE, stable_draw
 from driftline.schemas import POINT_MEASURES
 from tests.support import assert_same_rows, frame, keyed, records
 
@@ -27,20 +31,24 @@ def features_of(spark, rows):
 def test_a_saved_model_scores_the_same_and_ignores_concentration_and_place(spark, tmp_path):
     windy = [reading(i, wind_speed=i % 40, microplastic_concentration=i % 40) for i in range(200)]
     features = features_of(spark, windy)
-    model = HotspotModel.fit(features, 29.0, SETTINGS)
+    model = HotspotModel.fit(features, 29.0, replace(SETTINGS, window_days=7))
     model.save(spark, f"{tmp_path}/model")
     loaded = HotspotModel.load(spark, f"{tmp_path}/model")
-    assert (loaded.threshold, loaded.importances()) == (29.0, model.importances())
+    assert (loaded.threshold, loaded.window_days, loaded.importances()) == (29.0, 7, model.importances())
     assert_same_rows(records(loaded.score(features.select("reading_id", *FEATURES))), records(model.score(features)), 0)
 
 
-def test_a_single_training_row(spark):
+def test_a_single_training_row(spark, monkeypatch):
+    fits, fit = [], validation.fit_conditions
+    monkeypatch.setattr(validation, "fit_conditions", lambda *given: fits.append(current_thread()) or fit(*given))
     features = features_of(spark, [reading(1), reading(2, month=10, microplastic_concentration=5.0)])
     split = validation.split_by_time(features)
     scaled = clusters.scaled_columns(clusters.fit_scaling(split.train).transform(split.train))
     assert set(scaled.select(*FEATURES).first()) == {0}
     variants = records(validation.compare_variants(split, SETTINGS).drop("model_variant", "feature_count"))
     assert [tuple(row.values()) for row in variants] == [(1, 1, 1.0, 0.0, None)] * 4
+    # The variants are fitted in turn, and those with the same features share their clusters.
+    assert fits == [current_thread()] * 2
 
 
 def test_identical_rows_form_one_cluster_without_a_silhouette(spark):
@@ -48,6 +56,26 @@ def test_identical_rows_form_one_cluster_without_a_silhouette(spark):
     assert row == {"k": 3, "centres": [[0.0] * 10], "within_ss": 0, "silhouette_score": None, "is_best": False}
 
 
+def test_an_index_error_of_k_means_is_not_hidden_if_there_are_enough_distinct_rows(spark, monkeypatch):
+    features, attempts = features_of(spark, [reading(i, wind_speed=i) for i in range(5)]), []
+
+    def fail(kmeans, _):
+        attempts.append(kmeans.getMaxIter())
+        raise Py4JJavaError("made up for the test", spark._jvm.ArrayIndexOutOfBoundsException())
+
+    monkeypatch.setattr(clusters.KMeans, "fit", fail)
+    with pytest.raises(Py4JJavaError):
+        clusters.fit_clusters(clusters.fit_scaling(features).transform(features))
+    assert attempts == [20]
+
+
+def test_a_table_too_small_for_a_tenth_is_still_fitted_on_a_sample(spark):
+    features = features_of(spark, [reading(i, wind_speed=i) for i in range(12)])
+    unsampled = features.where(stable_draw(["reading_id"]) >= SAMPLE_SHARE)
+    (cluster,) = clusters.profile_sampled_clusters(unsampled).collect()
+    assert cluster.reading_count == unsampled.count() > 5
+
+
 def test_nothing_is_predicted_without_training_rows(spark):
     late = [reading(1, month=10), reading(2, month=11)]
     features = features_of(spark, late)
