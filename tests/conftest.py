@@ -25,6 +25,7 @@ def spark():
         session_builder("driftline tests")
         .master("local[*]")
         .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.showConsoleProgress", "false")

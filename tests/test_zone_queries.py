@@ -3,7 +3,9 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import cache
 from itertools import accumulate, pairwise
+from threading import Lock
 
 import pytest
 
@@ -16,9 +18,25 @@ URGENT = ("Critical", "High")
 NETWORK_JOBS = [query for query in queries_of(dashboards) if "network" in query.__name__]
 
 
+def shared(step):
+    """The step, computed once for the same arguments even if several threads ask for it."""
+    lock, cached = Lock(), cache(step)
+
+    def computed_once(*arguments):
+        with lock:
+            return cached(*arguments)
+
+    return computed_once
+
+
 @pytest.fixture(scope="module", autouse=True)
 def start_queries(run):
-    run.start(*NETWORK_JOBS, *queries_of(zones))
+    # Most of these queries are views of one risk table, which need not be worked out anew for each.
+    with pytest.MonkeyPatch.context() as patch:
+        for module, name in ((zones, "_network"), (zones, "communities"), (zones.risk, "spread_risk")):
+            patch.setattr(module, name, shared(getattr(module, name)))
+        run.start(*NETWORK_JOBS, *queries_of(zones))
+        yield
 
 
 @pytest.fixture(scope="module")
