@@ -3,7 +3,7 @@
 A run writes into a folder of its own and then creates one empty marker file::
 
     <root>/release=000002-run-5f3a9c1e/<table>/part-...
-    <root>/_published/000002-run-5f3a9c1e
+    <root>/_published/0/000002-run-5f3a9c1e
 
 Readers follow the markers. A rerun therefore replaces all of a job's outputs at the same moment, and a run
 that stops half-way is never seen. Nothing is overwritten or deleted.
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,6 +32,9 @@ MONTH = "obs_month"
 
 _SCHEMA_FILE = "_schema.json"
 
+# Markers fill numbered folders in turn. A full folder never changes, so a long-running stream lists it only once.
+_MARKERS_PER_FOLDER = 1000
+
 
 @dataclass(frozen=True)
 class Release:
@@ -84,12 +88,20 @@ class Output:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._markers = f"{self.root}/_published"
+        self._in_full_folders: list[Release] = []
+
+    def _marker_folder(self, earlier_releases: int) -> str:
+        return f"{self.root}/_published/{earlier_releases // _MARKERS_PER_FOLDER}"
 
     def releases(self) -> list[Release]:
         """The finished releases, oldest first."""
-        found = [Release(self.spark, self.root, name) for name in files.names_in(self.spark, self._markers)]
-        return sorted(found, key=lambda release: release.number)
+        found = self._in_full_folders
+        while True:
+            names = files.names_in(self.spark, self._marker_folder(len(found)))
+            found = found + sorted((Release(self.spark, self.root, name) for name in names), key=attrgetter("number"))
+            if len(names) < _MARKERS_PER_FOLDER:
+                return found
+            self._in_full_folders = found
 
     def current(self) -> Release:
         """The newest finished release."""
@@ -113,7 +125,7 @@ class Output:
         yield release
         if self.releases() != earlier:
             raise ConcurrentWriteError(f"Another job published to {self.root} during this run")
-        files.create(self.spark, f"{self._markers}/{release.name}")
+        files.create(self.spark, f"{self._marker_folder(len(earlier))}/{release.name}")
 
 
 def find_published(spark: SparkSession, location: str, item: str, stage: str) -> Release | None:

@@ -9,7 +9,7 @@ import pytest
 
 from driftline.errors import ConcurrentWriteError, MissingInputError
 from driftline.plans.loads import BuoyHistory, BuoyObservations, SatellitePixels, UploadedReadings
-from driftline.sources import buoys
+from driftline.sources import buoys, files, releases
 from driftline.sources.releases import Output
 from tests.support import assert_same_rows, frame, records, utc
 
@@ -34,6 +34,20 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
     assert [release.label for release in output.releases()] == ["fast"]
 
 
+def test_full_folders_of_markers_are_listed_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(releases, "_MARKERS_PER_FOLDER", 3)
+    output, labels = Output(spark, str(tmp_path)), [f"load{number}" for number in range(7)]
+    for label in labels:
+        with output.publish(label):
+            pass
+    assert [release.label for release in Output(spark, str(tmp_path)).releases()] == labels
+
+    names_in, listed = files.names_in, []
+    monkeypatch.setattr(files, "names_in", lambda session, folder: listed.append(folder) or names_in(session, folder))
+    assert output.find("load1").number == 2
+    assert listed == [f"{tmp_path}/_published/2"]
+
+
 def report(report_id, day, received_day, **values):
     times = {
         "observed_at": utc("2023-01-30T23:30") + timedelta(day),
