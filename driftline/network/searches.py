@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -32,30 +33,50 @@ _VALUES_PER_TASK = 4_000_000
 _CORNERS = ((1, 1), (-1, -1), (1, -1), (-1, 1))
 _SEARCH = ["part", "batch"]
 
+# Vectors travel in the narrowest of these types that holds their values exactly; the key is the size of a value.
+_VECTOR_TYPES = {1: np.uint8, 4: np.float32, 8: np.float64}
+
+
+def _packed(matrix: np.ndarray) -> list[bytes]:
+    with np.errstate(invalid="ignore", over="ignore"):
+        narrowed = (matrix.astype(kind) for kind in _VECTOR_TYPES.values())
+        return [vector.tobytes() for vector in next((own for own in narrowed if (own == matrix).all()), matrix)]
+
+
+def _matrix(packed: list[bytes], width: int) -> np.ndarray:
+    runs = (np.frombuffer(b"".join(run), _VECTOR_TYPES[size // width]) for size, run in groupby(packed, len))
+    return np.concatenate(list(runs), dtype=float).reshape(-1, width)
+
 
 class _Tile(NamedTuple):
     """The rows of one tile and batch. Row ``n`` of ``heads`` and ``lengths`` lists node ``n``'s links in the tile,
-    padded with endless ones. A node is ``inner`` if all its neighbours are at hand."""
+    padded with endless ones. A node is ``inner`` if all its neighbours are at hand. Only the other nodes bring news,
+    and ``sources`` marks the searches for which they have any."""
 
     rows: pa.Table
     heads: np.ndarray
     lengths: np.ndarray
     inner: np.ndarray
+    sources: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> _Tile:
+    def of(cls, rows: pa.Table, is_first: bool) -> _Tile:
         tails, targets, lengths = flattened(rows, "targets", "lengths")
         heads, present = locate(rows["id"].to_numpy(), targets)
         slots = np.arange(len(tails)) - np.searchsorted(tails, tails)
-        shape = len(rows), slots.max() + 1
-        tile = cls(rows, np.zeros(shape, np.int64), np.full(shape, np.inf), np.bincount(tails, ~present) == 0)
+        shape, inner = (len(rows), slots.max() + 1), np.bincount(tails, ~present) == 0
+        sources = np.full(rows["width"][0].as_py(), is_first)
+        if news := rows["news"].filter(~inner).drop_null().to_pylist():
+            marks = np.bitwise_or.reduce(np.frombuffer(b"".join(news), np.uint8).reshape(len(news), -1))
+            sources = np.unpackbits(marks, count=len(sources)).view(bool)
+        tile = cls(rows, np.zeros(shape, np.int64), np.full(shape, np.inf), inner, sources)
         tile.heads[tails, slots], tile.lengths[tails, slots] = heads, np.where(present, lengths, np.inf)
         return tile
 
     def values(self, name: str) -> np.ndarray | None:
         """A column of vectors as a matrix of nodes by sources, if it is set. A place in it is a *state*."""
         vectors = self.rows[name].to_pylist()
-        return vectors[0] and np.frombuffer(b"".join(vectors)).reshape(len(vectors), -1)
+        return vectors[0] and _matrix(vectors, len(self.sources)).compress(self.sources, axis=1)
 
     def shortest_arcs(self) -> np.ndarray:
         """The states at the start and at the end of each arc that lies on a shortest path."""
@@ -90,7 +111,7 @@ _Rule = Callable[[_Tile], _Change]
 def _distances(tile: _Tile) -> _Change:
     """Bellman and Ford's method, started from the states that a neighbour can improve."""
     if (known := tile.values("distance")) is None:
-        known = np.where(tile.rows["slot"].to_numpy()[:, None] == np.arange(tile.rows["width"][0].as_py()), 0, np.inf)
+        known = np.where(tile.rows["slot"].to_numpy()[:, None] == np.arange(len(tile.sources)), 0, np.inf)
     distance, width = known.copy(), known.shape[1]
     for heads, lengths in zip(tile.heads.T, tile.lengths.T):
         np.minimum(distance, known[heads] + lengths[:, None], out=distance)
@@ -127,28 +148,37 @@ def _credits(tile: _Tile, by_distance: bool) -> _Change:
 
 
 def _settle_tile(rows: pa.Table, name: str, rule: _Rule) -> pa.Table:
-    """The tile's own rows, with the column ``name`` worked out anew if any row at hand has changed."""
-    if rows["has_changed"].to_numpy().any():
-        tile = _Tile.of(rows.sort_by("id"))
-        known, settled = rule(tile)
-        updated = {name: [vector.tobytes() for vector in settled], "has_changed": (settled != known).any(axis=1)}
-        rows = pa.table({own: updated.get(own, tile.rows[own]) for own in rows.column_names})
-    return rows.filter(rows["owned"]).drop(["tile", "owned"])
+    """The tile's own rows, with the column ``name`` worked out anew for the searches that have news.
+
+    A row's ``news`` has a bit for each of its values that this changed, and is null if there is none.
+    """
+    rows, is_first = rows.sort_by("id"), rows[name].null_count > 0
+    own = rows.filter(rows["owned"]).drop(["tile", "owned", "task"])
+    updated = {"news": pa.nulls(len(own), pa.binary())}
+    if len(own) and (tile := _Tile.of(rows, is_first)).sources.any():
+        before, after = (values[rows["owned"].to_numpy()] for values in rule(tile))
+        values = after if is_first else _matrix(own[name].to_pylist(), len(tile.sources))
+        changed = np.zeros(values.shape, bool)
+        values[:, tile.sources], changed[:, tile.sources] = after, after != before
+        news = pa.array([marks.tobytes() for marks in np.packbits(changed, axis=1)], pa.binary(), ~changed.any(axis=1))
+        updated = {name: _packed(values), "news": news}
+    return pa.table({column: updated.get(column, own[column]) for column in own.column_names})
 
 
 def _settled(
     state: DataFrame, name: str, rule: _Rule, partitions: int, passes: int = _PASSES_PER_CHECKPOINT
 ) -> DataFrame:
     """Add a column of vectors, in passes until no news crosses a border; searches that have ended drop out."""
-    state, ended = state.withColumns({name: F.lit(None).cast("binary"), "has_changed": F.lit(True)}), []
-    schema = state.schema
+    state, ended = state.withColumns(dict.fromkeys([name, "news"], F.lit(None).cast("binary"))), []
+    # The batches of a tile are equally much work, so dealing them out in turn loads the tasks evenly.
+    schema, task = state.schema, f"int(pmod(hash(part, tile) + batch, {partitions})) AS task"
     while True:
         for _ in range(passes):
-            sent = state.selectExpr("*", "explode(tiles) AS tile").withColumn("owned", F.expr("tile = tiles[0]"))
-            tiles = sent.repartition(partitions, *_SEARCH, "tile").groupBy(*_SEARCH, "tile")
+            sent = state.selectExpr("*", "explode(tiles) AS tile").selectExpr("*", "tile = tiles[0] AS owned", task)
+            tiles = sent.repartitionById(partitions, "task").groupBy("task", *_SEARCH, "tile")
             state = tiles.applyInArrow(lambda tile: _settle_tile(tile, name, rule), schema)
         stored, passes = checkpointed(state), _PASSES_PER_CHECKPOINT
-        status = stored.groupBy(_SEARCH).agg(F.expr("bool_or(has_changed AND size(tiles) > 1) AS has_news"))
+        status = stored.groupBy(_SEARCH).agg(F.expr("bool_or(news IS NOT NULL AND size(tiles) > 1) AS has_news"))
         searches, unfinished = status.selectExpr("count(*)", "count_if(has_news)").first()
         if not unfinished:
             return union_all([*ended, stored])
@@ -187,8 +217,9 @@ def _started(nodes: DataFrame, cell_size: float, lengths: str) -> tuple[DataFram
     return state, partitions_for(nodes.sparkSession, values, _VALUES_PER_TASK)
 
 
-def _vectors(column: pa.Array) -> Iterator[np.ndarray]:
-    return map(np.frombuffer, column.to_pylist())
+def _vectors(column: pa.Array, widths: pa.Array) -> Iterator[np.ndarray]:
+    for packed, width in zip(column.to_pylist(), widths.to_pylist(), strict=True):
+        yield np.frombuffer(packed, _VECTOR_TYPES[len(packed) // width]).astype(float)
 
 
 def dependencies(nodes: DataFrame, cell_size: float, by_distance: bool) -> DataFrame:
@@ -203,22 +234,23 @@ def dependencies(nodes: DataFrame, cell_size: float, by_distance: bool) -> DataF
     credited = _settled(counted, "credit", partial(_credits, by_distance=by_distance), partitions)
 
     @F.arrow_udf("double")
-    def summed(credits: pa.Array, paths: pa.Array, distances: pa.Array) -> pa.Array:
-        rows = zip(*map(_vectors, (credits, paths, distances)))
+    def summed(credits: pa.Array, paths: pa.Array, distances: pa.Array, widths: pa.Array) -> pa.Array:
+        rows = zip(*(_vectors(column, widths) for column in (credits, paths, distances)))
         return pa.array([credit @ _weighted(count, distance, by_distance) for credit, count, distance in rows])
 
-    return credited.groupBy("id").agg(F.sum(summed("credit", "paths", "distance")).alias("dependency"))
+    return credited.groupBy("id").agg(F.sum(summed("credit", "paths", "distance", "width")).alias("dependency"))
 
 
 def hop_counts(nodes: DataFrame, cell_size: float) -> DataFrame:
     """Per ``part``, the ``pairs`` of a source and another node that are so many ``hops`` apart."""
 
     @F.arrow_udf("array<long>")
-    def tallied(distances: pa.Array) -> pa.Array:
-        tallies = [np.bincount(far[far < np.inf].astype(int)) for far in _vectors(distances)]
+    def tallied(distances: pa.Array, widths: pa.Array) -> pa.Array:
+        tallies = [np.bincount(far[far < np.inf].astype(int)) for far in _vectors(distances, widths)]
         return pa.array(tallies, pa.list_(pa.int64()))
 
     start, partitions = _started(nodes, cell_size, "array_repeat(1D, size(links))")
-    tallies = _settled(start, "distance", _distances, partitions).select("part", tallied("distance").alias("tally"))
+    reached = _settled(start, "distance", _distances, partitions)
+    tallies = reached.select("part", tallied("distance", "width").alias("tally"))
     by_hops = tallies.selectExpr("part", "posexplode_outer(tally) AS (hops, pairs)").where("hops > 0 AND pairs > 0")
     return by_hops.groupBy("part", "hops").agg(F.sum("pairs").alias("pairs"))
