@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftline.errors import InputError, MissingInputError
 from driftline.models.forest import ForestSettings
 from driftline.models.hotspot import ModelSettings
+from driftline.network.cells import ZONE_SIZE
 from driftline.network.graph import NetworkSettings
 from driftline.network.risk import RiskSettings
 from driftline.plans import dashboards, end_to_end, hotspot_map, ingest, loads, network_risk, training
@@ -62,6 +63,7 @@ _OPTIONS = {
     "radius": {"type": float, "default": NetworkSettings.radius, "help": "longest link in degrees"},
     "neighbours": {"type": int, "default": NetworkSettings.neighbours, "help": "links that each cell picks"},
     "pivots": {"type": int, "help": "estimate path measures from this many sources per component"},
+    "exact-paths": {"action": "store_true", "help": "search from every cell, even of a grid finer than the zones"},
     "converge-pagerank": {"action": "store_true", "help": "solve PageRank exactly, as fine grids need"},
     "weights": {
         "type": float,
@@ -77,7 +79,7 @@ _OPTIONS = {
 }
 _MODEL = ("clusters", "trees", "depth", "seed", "hotspot-quantile", "window-days")
 _NETWORK = ("cell-size", "radius", "neighbours")
-_RISK = ("weights", "tier-cuts", "pivots", "converge-pagerank")
+_RISK = ("weights", "tier-cuts", "pivots", "exact-paths", "converge-pagerank")
 _STREAM = ("interval", "files-per-batch", "compact")
 
 _FILE_READERS = {
@@ -159,6 +161,10 @@ def _model_settings(args: Namespace) -> ModelSettings:
 
 
 def _risk_settings(args: Namespace) -> RiskSettings:
+    if args.exact_paths and args.pivots is not None:
+        raise InputError("--pivots and --exact-paths exclude each other")
+    if args.cell_size < ZONE_SIZE and args.pivots is None and not args.exact_paths:
+        raise InputError("Exact paths cost the square of the cells; on a fine grid, name --pivots or --exact-paths")
     return RiskSettings(tuple(args.weights), tuple(args.tier_cuts), args.pivots, args.converge_pagerank)
 
 

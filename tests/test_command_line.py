@@ -276,6 +276,13 @@ def test_missing_input_stops_with_a_plain_message(command, tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("options", ["--cell-size 0.25", "--pivots 8 --exact-paths"])
+def test_path_searches_need_a_clear_choice(options, tmp_path, capsys):
+    assert main(["network", *options.split(), "--input", table("scored_points"), "--output", f"{tmp_path}/out"]) == 2
+    assert "--exact-paths" in capsys.readouterr().err and not (tmp_path / "out").exists()
+
+
 @pytest.mark.usefixtures("spark")
 def test_wrong_columns_are_named(tmp_path, capsys):
     pq.write_table(pa.table({"obs_date": ["2023-01-01"], "latitude": [1.0]}), tmp_path / "in.parquet")
