@@ -3,16 +3,18 @@
 A *run* is a stretch of consecutive lines, not counting blank ones, with at least ``run_lines`` lines or at least
 ``run_words`` words. A line is deleted exactly if it lies in a run that also starts at an earlier place of the corpus.
 
-1. The shortest run from each line is a window, and the smallest line hash in it is its fingerprint. Equal windows
-   choose the same line, so every repeated run is certain to share a fingerprint.
-2. Only fingerprints that were chosen at more than one position go on.
-3. Each is extended to the left as far as the start of its windows, and to the right line by line. Extensions are
-   compared by 128-bit digests. Longer matches need no further step, as overlapping runs cover them.
+1. The shortest run from each line is a window, and the smallest line hash in it is a fingerprint. Neighbouring windows
+   often choose the same line, and equal windows always do, so every repeated run is certain to share a fingerprint.
+2. Positions are joined on their fingerprint. Only those whose fingerprint was also chosen elsewhere go on.
+3. Each of them is extended line by line to the left and to the right, and the extensions that make a run are compared
+   by 128-bit digests. Longer matches need no further step, as the runs around their fingerprints overlap.
 4. Each extension meets only the first position with the same lines, never all of them, and is deleted if it is later.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,41 +38,69 @@ def _hashed_lines(run_words: int) -> Column:
     return F.filter(F.transform(F.split("text", "\n"), described), lambda line: line["words"] > 0)
 
 
-def _windows(lines: Column, run_lines: int, run_words: int) -> Column:
-    """For each line that starts a run: the line that its window chooses, and the runs that extend the window."""
+@dataclass(frozen=True)
+class _Winnowing:
+    """Expressions over a document's hashed lines, for runs of the given size."""
+
+    run_lines: int
+    run_words: int
+
+    @property
+    def reach(self) -> int:
+        """The most lines that are compared at once. It takes two to cover the blank lines inside a longer match."""
+        return max(self.run_lines, 2)
+
+    def _runs(self, lines: Column, start: Column, shortest: Column) -> Column:
+        """The runs from ``start`` with at least ``shortest`` lines, by rising length."""
+
+        def is_run(stretch: Column) -> Column:
+            words = F.aggregate(stretch["words"], F.lit(0), lambda total, words: total + words)
+            return (F.size(stretch) >= self.run_lines) | (words >= self.run_words)
+
+        lengths = F.sequence(shortest, F.least(F.size(lines) - start, F.lit(self.reach)))
+        return F.filter(F.transform(lengths, lambda length: F.slice(lines, start + 1, length)), is_run)
+
+    def minima(self, lines: Column) -> Column:
+        """The distinct places at which a window has its smallest hash, the leftmost one on a tie."""
+
+        def chosen(_: Column, start: Column) -> Column:
+            window = F.get(self._runs(lines, start, F.lit(1)), 0)["hash"]
+            return start + let(window, lambda hashes: F.array_position(hashes, F.array_min(hashes))).cast("int") - 1
 
-    def is_run(stretch: Column) -> Column:
-        words = F.aggregate(stretch["words"], F.lit(0), lambda total, words: total + words)
-        return (F.size(stretch) >= run_lines) | (words >= run_words)
+        return F.array_distinct(F.array_compact(F.transform(lines, chosen)))
 
-    def digested(run: Column) -> Column:
-        digests = F.xxhash64(run["hash"]).alias("digest"), F.xxhash64(run["check"]).alias("check")
-        return F.struct(*digests, run[0]["number"].alias("first"), F.element_at(run, -1)["number"].alias("last"))
+    def position(self, lines: Column, place: Column) -> Column:
+        """The ``fingerprint`` at a ``place``, with the lines ``around`` it, of which ``before`` come first."""
+        before = F.least(place, F.lit(self.reach - 1))
+        around = F.slice(lines, place - before + 1, before + self.reach)
+        fields = {"fingerprint": lines[place]["hash"], "place": place, "before": before, "around": around}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def runs_in(ahead: Column) -> Column:
-        return F.filter(F.transform(ahead, lambda _, last: F.slice(ahead, 1, last + 1)), is_run)
+    def extensions(self, around: Column, before: Column) -> Column:
+        """The digests, and the ``first`` and ``last`` line number, of each run that covers a position."""
 
-    def window(runs: Column) -> Column:
-        return F.struct(F.array_min(runs[0]).alias("chosen"), F.transform(runs, digested).alias("runs"))
+        def digested(run: Column) -> Column:
+            digests = F.xxhash64(run["hash"]).alias("digest"), F.xxhash64(run["check"]).alias("check")
+            return F.struct(*digests, run[0]["number"].alias("first"), F.element_at(run, -1)["number"].alias("last"))
 
-    # It takes runs of two lines to cover the blank lines inside a longer match.
-    reach = max(run_lines, 2)
-    runs_by_line = F.transform(lines, lambda _, start: let(F.slice(lines, start + 1, reach), runs_in))
-    return F.transform(F.filter(runs_by_line, lambda runs: F.size(runs) > 0), window)
+        by_start = F.transform(F.sequence(F.lit(0), before), lambda left: self._runs(around, before - left, left + 1))
+        return F.transform(F.flatten(by_start), digested)
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
     """For the ``key`` of each document that loses lines, their ascending numbers from 0 as ``removed_lines``."""
     if min(run_lines, run_words) < 1:
         raise ValueError("run_lines and run_words must be at least 1")
-    each_window = F.inline(let(_hashed_lines(run_words), lambda lines: _windows(lines, run_lines, run_words)))
-    fingerprinted = ("key", "chosen.hash AS fingerprint", "xxhash64(key, chosen.number) AS position", "runs")
-    windows = staged(docs.select(document_key(), "text").select("key", each_window).selectExpr(*fingerprinted))
-
-    is_shared = F.expr("min(position) < max(position) AS shared")
-    positions = windows.groupBy("fingerprint").agg(is_shared, F.count("*").alias("n"))
-    shared = Lookup.measured(positions.where("shared").select("fingerprint", "n"))
-    runs = shared.join(windows, ["fingerprint"], counted_in="n").select("key", F.inline("runs"))
+    winnowing, lines = _Winnowing(run_lines, run_words), F.col("lines")
+    hashed = docs.select(document_key(), _hashed_lines(run_words).alias("lines"))
+    winnowed = staged(hashed.withColumn("minima", winnowing.minima(lines)))
+    positions = winnowed.select("key", F.inline(F.transform("minima", lambda place: winnowing.position(lines, place))))
+
+    is_shared = F.expr("min(xxhash64(key, place)) < max(xxhash64(key, place)) AS shared")
+    fingerprints = positions.groupBy("fingerprint").agg(is_shared, F.count("*").alias("n"))
+    shared = Lookup.measured(fingerprints.where("shared").select("fingerprint", "n"))
+    extensions = F.inline(winnowing.extensions(F.col("around"), F.col("before")))
+    runs = shared.join(positions, ["fingerprint"], counted_in="n").select("key", extensions)
 
     firsts = runs.groupBy("digest", "check").agg(F.expr("min(struct(key, first)) AS origin"), F.count("*").alias("n"))
     matched = Lookup.measured(firsts.where("n > 1")).join(runs, ["digest", "check"], counted_in="n")

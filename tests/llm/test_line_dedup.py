@@ -58,6 +58,14 @@ def test_default_runs_are_three_lines_or_fifty_words(spark):
     assert {row["doc_id"]: row["text"] for row in rows} == {n: rest or text for n, (text, rest) in enumerate(cases)}
 
 
+def test_a_match_is_extended_to_both_its_ends_wherever_its_fingerprints_lie(spark):
+    passages = [[f"line {number} of {size}" for number in range(size)] for size in range(3, 40)]
+    texts = ["\n".join([f"{copy} opens {len(own)}", *own, f"{copy} ends"]) for copy in "ab" for own in passages]
+    rows = records(with_lines_deduplicated(documents(spark, list(enumerate(texts)))).orderBy("doc_id"))
+    expected = [[] for _ in passages] + [list(range(1, len(own) + 1)) for own in passages]
+    assert [row["removed_lines"] for row in rows] == expected
+
+
 def test_odd_rows(spark):
     copies = [(9, LONG_TEXT + "\nnew"), (None, LONG_TEXT)]
     docs = with_clashing_columns(documents(spark, copies + ODD_ROWS))
