@@ -3,10 +3,10 @@
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token after each text.
 
 - The root gives every word ``(count + 1) / (tokens + distinct words + 1)``, and an unknown word the same with a count
-  of 0. Its vocabulary is complete and grows with the corpus, so it stays a table that rare words are joined to.
-- A word sequence is *frequent* if it makes up ``min_share`` of all tokens. Each length is counted exactly, over all
-  training text, in one pass that tries only sequences whose two shorter parts are frequent. No length can have more
-  than ``1 / min_share`` frequent sequences, which bounds what is collected and broadcast for any corpus.
+  of 0. Its vocabulary is complete.
+- A word sequence is *frequent* if it occurs ``min_count`` times, whatever the size of the corpus. Each length is
+  counted exactly, over all training text, in one pass that tries only sequences whose two shorter parts are frequent.
+  The tree grows with the corpus, so it is a table for each length, which texts are joined to.
 - A context's frequent continuations get their discounted counts, smoothed towards the context's parent, which lacks
   its oldest word. All other words share the remaining probability in the parent's proportions.
 - A context is retained if its distribution diverges enough from its parent's, or if a longer context needs it.
@@ -16,33 +16,30 @@ Tokens are the words between ASCII white space, with A to Z in lower case, and o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.llm.corpus import text_slices, whole_text
+from driftline.llm.sequences import Walk, bucket_count
 from driftline.operators.lookup import Lookup
-from driftline.runtime import staged
+from driftline.runtime import briefly_staged, staged, task_slots, union_all
 
-# The end token is spelled as no word can be. It is symbol 0, and as a context it stands for the start of a text.
-_END = ""
-
-_SCORED = "n_tokens long, frequent_log_counts double, context_gain double, rare_words array<string>"
+# A corpus that keeps all cores busy is scored in this many portions, one after the other, to save scratch space.
+_PORTIONS = 2
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """``min_divergence`` is the number of nats that a context must save on the training text for each continuation
-    that it lists; ``prior_weight`` is the number of observations that its parent's distribution counts as."""
+    that it lists; ``prior_weight`` is the number of observations that its parent's distribution counts as.
+    A caller who wants a smaller tree can ask that frequent sequences also make up ``min_share`` of all tokens."""
 
     max_context: int = 3
-    min_share: float = 1e-6
+    min_share: float = 0.0
     min_count: int = 4
     min_divergence: float = 2.0
     discount: float = 0.75
@@ -50,160 +47,99 @@ class TreeSettings:
 
 
 class _Level(NamedTuple):
-    """The contexts of one length. A sequence's key is ``place of its context * alphabet size + its last symbol``.
-
-    The gains are log10 ratios to the parent's probability: one for each sequence, and for each context one that
-    its other continuations share. They are 0 where the context is not retained.
-    """
-
-    keys: np.ndarray
-    listed_gain: np.ndarray
-    other_gain: np.ndarray
-
-
-def _padded_text() -> Column:
-    return F.concat(F.make_valid_utf8(whole_text()), F.lit(" ")).alias("text")
-
-
-def _tokens(padded_texts: pa.Array) -> pa.ListArray:
-    """Each text's tokens; the split leaves the end token after the space that ``_padded_text`` adds."""
-    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(padded_texts)))
-
-
-def _places(values: pa.Array | np.ndarray, table: pa.Array | np.ndarray) -> np.ndarray:
-    return pc.index_in(pa.array(values), pa.array(table)).fill_null(-1).to_numpy()
-
-
-class _Walk:
-    """Follows the frequent sequence that ends at each token of some texts, making it one word longer per step."""
-
-    def __init__(self, tokens: pa.ListArray, alphabet: pa.Array) -> None:
-        self._alphabet_size = len(alphabet)
-        # Each text's end token is the start mark of the next one.
-        self.symbols = _places(tokens.flatten(), alphabet)
-        self._sequences, self.contexts = self.symbols, np.concatenate([[0], self.symbols[:-1]])
-
-    def candidates(self) -> tuple[np.ndarray, np.ndarray]:
-        """The positions at which a longer sequence could be frequent, and its keys there."""
-        at = np.flatnonzero((self.contexts >= 0) & (self._sequences >= 0))
-        return at, self.contexts[at] * self._alphabet_size + self.symbols[at]
+    """The sequences of one length, the number of frequent ones, and the most of those that one bucket has."""
 
-    def lengthen(self, frequent_keys: np.ndarray) -> np.ndarray:
-        """Take a step; gives for each token the place of its longer sequence among the keys, or -1."""
-        at, keys = self.candidates()
-        self._sequences = np.full(len(self.symbols), -1)
-        self._sequences[at] = _places(keys, frequent_keys)
-        self.contexts = np.concatenate([[-1], np.where(self.symbols == 0, -1, self._sequences)[:-1]])
-        return self._sequences
-
-
-def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:
-    return (_tokens(batch["text"][rows]) for batch in batches for rows in text_slices(batch["text"]))
-
-
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _token_slices(batches):
-            yield pa.record_batch(tokens.flatten().value_counts().flatten(), ["word", "n"])
-
-    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _frequent_sequences(texts: DataFrame, alphabet: pa.Array, shorter: list[np.ndarray], min_count: int) -> pa.Table:
-    """The ``key`` and count ``n`` of the frequent sequences that are one word longer than the last known ones."""
-    known = texts.sparkSession.sparkContext.broadcast((alphabet, shorter))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, levels = known.value
-        for tokens in _token_slices(batches):
-            walk = _Walk(tokens, words)
-            for keys in levels:
-                walk.lengthen(keys)
-            yield pa.record_batch(list(np.unique(walk.candidates()[1], return_counts=True)), ["key", "n"])
-
-    counts = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= min_count).toArrow().sort_by("key")
-
-
-def _grow(
-    root: np.ndarray, keys: Sequence[np.ndarray], counts: Sequence[np.ndarray], settings: TreeSettings
-) -> list[_Level]:
-    """Smooth and test the contexts. ``counts`` starts with those of single words, ``keys`` with pairs."""
-    levels, retained, suffixes, parent_level = [], [], [], root
-    for depth, level_keys in enumerate(keys):
-        context, symbol = np.divmod(level_keys, len(root))
-        # Each sequence without its oldest word is frequent too; this is its place one level up.
-        suffix = np.searchsorted(keys[depth - 1], suffixes[-1][context] * len(root) + symbol) if depth else symbol
-        suffixes.append(suffix)
-        parent, seen = parent_level[suffix], counts[depth]
-        smoothed_counts = counts[depth + 1] - settings.discount + settings.prior_weight * parent
-        own = smoothed_counts / (seen[context] + settings.prior_weight)
-
-        listed, own_mass, parent_mass, listed_divergence = (
-            np.bincount(context, weights, len(seen)) for weights in (None, own, parent, own * np.log(own / parent))
-        )
-        other_ratio = (1 - own_mass) / (1 - parent_mass)
-        divergence = listed_divergence + (1 - own_mass) * np.log(other_ratio)
-        retained.append((listed > 0) & (seen * divergence >= settings.min_divergence * listed))
-        levels.append(_Level(level_keys, np.log10(own / parent), np.log10(other_ratio)))
-        parent_level = own
+    table: DataFrame
+    size: int
+    width: int
 
+    @classmethod
+    def measured(cls, table: DataFrame, min_count: int) -> _Level:
+        sizes = table.where(F.col("n") >= min_count).groupBy("bucket").count()
+        return cls(table, *(value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first()))
+
+
+def _smoothed(counts: DataFrame, shorter: _Level, settings: TreeSettings) -> DataFrame:
+    """Add how often a sequence's context was ``seen``, and its last word's ``own`` and ``parent`` probability."""
+    frequent = shorter.table.where("id >= 0")
+    parents = Lookup(frequent.selectExpr("id AS suffix", "own AS parent"), shorter.size)
+    contexts = Lookup(frequent.selectExpr("id AS context", "n AS seen"), shorter.size)
+    smoothed_count = F.col("n") - settings.discount + settings.prior_weight * F.col("parent")
+    joined = contexts.join(parents.join(counts, ["suffix"]), ["context"])
+    return joined.withColumn("own", smoothed_count / (F.col("seen") + settings.prior_weight))
+
+
+def _retained(sequences: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Each retained ``context`` of the sequences, with the ``other_gain`` that its unlisted continuations share."""
+    contexts = sequences.groupBy("context", "seen").agg(
+        F.expr("count(*) AS listed"),
+        F.expr("1 - sum(own) AS own_rest"),
+        F.expr("(1 - sum(own)) / (1 - sum(parent)) AS other_ratio"),
+        F.expr("sum(own * ln(own / parent)) AS listed_divergence"),
+    )
+    saved = F.expr("seen * (listed_divergence + own_rest * ln(other_ratio))")
+    needed = sequences.where("next_gain IS NOT NULL").selectExpr("suffix AS context", "true AS needed").distinct()
+    tested = contexts.join(needed.hint("merge"), "context", "left")
+    retained = tested.where((saved >= settings.min_divergence * F.col("listed")) | F.col("needed"))
+    return retained.selectExpr("context", "log10(other_ratio) AS other_gain")
+
+
+def _with_gains(levels: Sequence[_Level], settings: TreeSettings) -> list[_Level]:
+    """Test the contexts, longest first, and give each sequence the ``gain`` that it adds to a text's log10 probability.
+
+    A retained context adds the ratio to its parent that its unlisted continuations share, and a listed continuation
+    exchanges that for its own. Summed over all lengths, the gains lead from the root to the longest retained suffix.
+    """
+    finished, sequences = [], levels[-1].table.withColumn("next_gain", F.lit(None).cast("double"))
+    gain = "coalesce(next_gain, 0) + coalesce(log10(own / parent) - other_gain, 0) AS gain"
     for depth in reversed(range(1, len(levels))):
-        retained[depth - 1][suffixes[depth - 1][retained[depth]]] = True
-    return [
-        _Level(level.keys, level.listed_gain * kept[level.keys // len(root)], level.other_gain * kept)
-        for level, kept in zip(levels, retained, strict=True)
-        if kept.any()
-    ]
-
-
-def _scored(
-    tokens: pa.ListArray, alphabet: pa.Array, log_counts: np.ndarray, levels: Sequence[tuple]
-) -> pa.StructArray:
-    """All that the broadcast part of the tree says about some texts, and the words that it does not know."""
-    walk, borders = _Walk(tokens, alphabet), tokens.offsets.to_numpy()
-    # Summed over all retained suffixes, the gains lead from the root's probability to that of the longest one.
-    gain = np.zeros(len(walk.symbols))
-    for keys, listed_gain, other_gain in levels:
-        contexts = walk.contexts
-        sequences = walk.lengthen(keys)
-        gain += np.where(sequences >= 0, listed_gain[sequences], other_gain[contexts] * (contexts >= 0))
-
-    is_rare = walk.symbols < 0
-    rare_borders = np.concatenate([[0], np.cumsum(is_rare)])[borders]
-    rare_words = pa.ListArray.from_arrays(rare_borders, tokens.flatten().filter(is_rare))
-    sums = (np.add.reduceat(values, borders[:-1]) for values in (log_counts[walk.symbols] * ~is_rare, gain))
-    names = [field.split()[0] for field in _SCORED.split(", ")]
-    return pa.StructArray.from_arrays([np.diff(borders).astype(np.int64), *sums, rare_words], names)
+        retained = Lookup.measured(_retained(sequences, settings))
+        finished.append(staged(retained.join(sequences, ["context"], "left").selectExpr("bucket", "key", "id", gain)))
+        contexts = retained.table.selectExpr("context AS id", "other_gain AS next_gain")
+        sequences = levels[depth - 1].table.join(contexts.hint("merge"), "id", "left")
+    words = staged(sequences.selectExpr("bucket", "key", "greatest(id, -1) AS id", "n", "nvl(next_gain, 0) AS gain"))
+    finished.append(words.selectExpr("*", "1D AS n_known", "log10(n + 1) AS log_counts"))
+    return [level._replace(table=table) for level, table in zip(levels, reversed(finished), strict=True)]
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A learned tree: the table of all ``word`` counts, the frequent words with theirs, and the contexts by length."""
+    """A learned tree: the table of all words, followed by those of the frequent sequences of each length."""
 
-    vocabulary: Lookup
     train_tokens: int
-    alphabet: pa.Array
-    alphabet_counts: np.ndarray
+    distinct_words: int
+    buckets: int
     levels: list[_Level]
 
     @classmethod
     def learn(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
         """Learn from every row, repeated ones as often as they occur. A null or empty text is one end token."""
-        texts = docs.select(_padded_text())
-        vocabulary = staged(_word_counts(texts))
-        distinct, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        min_count = max(settings.min_count, math.ceil(settings.min_share * tokens))
-        frequent = vocabulary.where((F.col("n") >= min_count) | (F.col("word") == _END)).toArrow().sort_by("word")
-        if not tokens:
-            frequent = pa.table({"word": [_END], "n": [0]})
-
-        alphabet, keys, counts = frequent["word"].combine_chunks(), [], [frequent["n"].to_numpy()]
-        while len(keys) < settings.max_context and (longer := _frequent_sequences(texts, alphabet, keys, min_count)):
-            keys.append(longer["key"].to_numpy())
-            counts.append(longer["n"].to_numpy())
-        levels = _grow((counts[0] + 1) / (tokens + distinct + 1), keys, counts, settings)
-        return cls(Lookup(vocabulary, distinct), tokens, alphabet, counts[0], levels)
+        buckets = bucket_count(docs)
+        with ExitStack() as scratch:
+            with closing(Walk(docs.selectExpr("0 AS doc_id", "text"), buckets)) as walk:
+                words = scratch.enter_context(briefly_staged(walk.counts(1)))
+                distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+                min_count = max(settings.min_count, math.ceil(settings.min_share * tokens))
+                # A rare word is in no frequent sequence, which its negative id tells the walk.
+                ids = F.expr(f"if(n >= {min_count}, id, -1 - id)")
+                root = words.withColumns({"id": ids, "own": (F.col("n") + 1) / (tokens + distinct + 1)})
+                levels = [_Level.measured(root, min_count)]
+                while len(levels) <= settings.max_context:
+                    walk.lengthen(levels[-1].table.where("id >= 0"), levels[-1].width)
+                    with briefly_staged(walk.counts(min_count)) as counts:
+                        if not (level := _Level.measured(counts, min_count)).size:
+                            break
+                        smoothed = scratch.enter_context(briefly_staged(_smoothed(counts, levels[-1], settings)))
+                    levels.append(level._replace(table=smoothed))
+            return cls(tokens, distinct, buckets, _with_gains(levels, settings))
+
+    def _totals(self, docs: DataFrame, salts: int) -> DataFrame:
+        summed = ["n_known", "log_counts", "gain"]
+        with closing(Walk(docs, self.buckets, salts)) as walk:
+            for level in self.levels[:-1]:
+                walk.lengthen(level.table, level.width, summed)
+                summed = ["gain"]
+            return staged(walk.totals(self.levels[-1].table, summed))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row its ``doc_id``, ``n_tokens``, ``n_known``, and log10 probabilities ``base_score`` and ``score``.
@@ -211,23 +147,11 @@ class SuffixTree:
         ``base_score`` uses the root alone. A null or empty text is scored as one end token. A tree that learned
         from no rows knows no token and gives all texts the score 0.
         """
-        frequent_part = self.alphabet, np.log10(self.alphabet_counts + 1), [tuple(level) for level in self.levels]
-        tree = docs.sparkSession.sparkContext.broadcast(frequent_part)
-
-        @F.arrow_udf(_SCORED)
-        def scored(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_scored(_tokens(texts[rows]), *tree.value) for rows in text_slices(texts)])
-
-        # Stored once, the row numbers stay the same when a lost task is run again.
-        found = docs.select("doc_id", scored(_padded_text()).alias("found"))
-        numbered = found.selectExpr("monotonically_increasing_id() AS row", "doc_id", "found.*")
-        rows = staged(numbered.withColumn("n_rare", F.size("rare_words")))
-        known = self.vocabulary.join(rows.selectExpr("row", "explode(rare_words) AS word"), ["word"])
-        sums = F.expr("count(*) AS rare_known"), F.expr("sum(log10(n + 1)) AS rare_log_counts")
-        rare = known.groupBy("row").agg(*sums)
-
-        denominator = math.log10(self.train_tokens + self.vocabulary.max_rows + 1)
-        base = F.expr("frequent_log_counts + coalesce(rare_log_counts, 0)") - F.col("n_tokens") * denominator
-        n_known = F.expr("n_tokens - n_rare + coalesce(rare_known, 0)" if self.train_tokens else "0L")
-        scores = base.alias("base_score"), (base + F.col("context_gain")).alias("score")
-        return rows.join(rare, "row", "left").select("doc_id", "n_tokens", n_known.alias("n_known"), *scores)
+        buckets = bucket_count(docs)
+        portions = _PORTIONS if buckets > task_slots(docs.sparkSession) else 1
+        portion, salts = F.pmod(F.hash("doc_id", "text"), F.lit(portions)), math.ceil(buckets / portions / self.buckets)
+        totals = union_all([self._totals(docs.where(portion == number), salts) for number in range(portions)])
+
+        base = F.col("log_counts") - F.col("n_tokens") * math.log10(self.train_tokens + self.distinct_words + 1)
+        scores = base.alias("base_score"), (base + F.col("gain")).alias("score")
+        return totals.select("doc_id", "n_tokens", F.col("n_known").cast("long"), *scores)

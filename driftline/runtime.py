@@ -78,6 +78,21 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def briefly_staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``staged``, for one of a chain of large steps: the table that it writes is removed at the end of the block."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "staged")
+    try:
+        # Spark frees the shuffle files of finished steps only once their plans have been garbage collected.
+        spark._jvm.System.gc()
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        system, location = locate(spark, path)
+        system.delete(location, True)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, at the end of a block or a decorated function, the tables that ``staged`` itself wrote during it."""

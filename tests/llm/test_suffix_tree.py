@@ -111,6 +111,23 @@ def test_scores_match_the_plain_tree(spark, monkeypatch, settings):
     assert_same_rows(records(tree.score(documents(spark, rows))), [plain.row(*row) for row in rows])
 
 
+def test_a_phrase_seen_four_times_is_learned_among_millions_of_tokens(spark):
+    rows = [(n, "north by northwest") for n in range(4)]
+    filler = spark.range(10, 60).selectExpr("id AS doc_id", "repeat('a b ', 50000) AS text")
+    tree = SuffixTree.learn(documents(spark, rows).union(filler))
+    (scored,) = records(tree.score(documents(spark, rows[:1])))
+    assert tree.train_tokens > 5_000_000
+    assert scored["score"] > scored["base_score"] + 15
+
+
+def test_a_small_tree_scores_a_much_larger_corpus(spark, monkeypatch):
+    monkeypatch.setattr("driftline.llm.sequences.BUCKET_BYTES", 500)
+    rows = [(n, phrases(n)) for n in range(400)]
+    plain = PlainTree([text for _, text in rows[:60]], TreeSettings())
+    tree = SuffixTree.learn(documents(spark, rows[:60]))
+    assert_same_rows(records(tree.score(documents(spark, rows))), [plain.row(*row) for row in rows])
+
+
 def test_odd_rows(spark):
     docs, plain = odd_documents(spark), PlainTree([text for _, text in ODD_ROWS], TreeSettings())
     assert_same_rows(records(SuffixTree.learn(docs).score(docs)), [plain.row(*row) for row in ODD_ROWS])
