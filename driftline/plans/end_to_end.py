@@ -58,7 +58,7 @@ def _rank_zones(predictions: Release, settings: NetworkSettings, risk: RiskSetti
     points = predictions.read("predictions")
     threshold = predictions.read("metrics").first()["hotspot_threshold"]
     network = build_network(grid_cells(points, settings.cell_size), settings)
-    nodes = write_network_results(release, network, risk).nodes
+    nodes = write_network_results(release, network, risk, single_file=False).nodes
     ranked = network.nodes.join(nodes.select(*CELL, "node_id", "spread_risk_score", "risk_tier"), list(CELL))
     zones = ranked.join(predicted_ratios(points, settings.cell_size).drop("point_count"), list(CELL)).select(
         "node_id",

@@ -38,6 +38,17 @@ def create(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
 
 
+def join_parts(spark: SparkSession, folder: str, path: str) -> None:
+    """Stream a folder's part files, in the order of their numbers, into a new file; it is an error if it exists."""
+    parts = [name for name in names_in(spark, folder) if name.startswith("part-")]
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as joined:
+        for name in sorted(parts, key=lambda name: (int(name.split("-")[1]), name)):
+            source, part = locate(spark, f"{folder}/{name}")
+            with closing(source.open(part)) as stream:
+                stream.transferTo(joined)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small file."""
     system, location = locate(spark, path)
