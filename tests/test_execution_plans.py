@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from driftline.models.features import training_features
 from driftline.operators.ranking import with_rank
 from driftline.queries import dashboards, fine_grids, ingest, models, readings, zones
 from driftline.runtime import concurrently, partitions_for, scratch_scope, shared_folder, staged, task_slots
@@ -93,3 +94,13 @@ def test_a_scope_removes_the_tables_staged_in_it_and_no_others(spark):
 
 def test_partitions_grow_with_the_rows_not_only_with_the_cores(spark):
     assert [partitions_for(spark, rows, 1000) for rows in (0, 10**9)] == [task_slots(spark), 10**6]
+
+
+def test_fits_read_their_features_in_tasks_of_bounded_rows_and_other_scans_stay_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr("driftline.models.features.FIT_ROWS_PER_TASK", 20)
+    count = 100 * task_slots(spark)
+    features = training_features(frame(spark, "sensor_readings", [{"reading_id": i} for i in range(count)]))
+    tasks = features.select("reading_id").rdd.glom().collect()
+    assert sorted(row.reading_id for task in tasks for row in task) == list(range(count))
+    assert max(map(len, tasks)) <= 25
+    assert features.sparkSession is spark and spark.conf.get("spark.sql.files.minPartitionNum") is None
