@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from driftline.models.evaluation import predicted_ratios
-from driftline.models.features import model_input, with_features
+from driftline.models.features import FIT_ROWS_PER_TASK, model_input, with_features
 from driftline.models.hotspot import HotspotModel, ModelSettings
 from driftline.models.labels import estimated_threshold
 from driftline.network.cells import CELL, grid_cells
@@ -23,7 +23,7 @@ from driftline.network.risk import RiskSettings
 from driftline.plans.dashboards import publish_network_dashboard, publish_training_dashboard
 from driftline.plans.network_risk import write_network_results
 from driftline.plans.training import write_model_results
-from driftline.runtime import concurrently
+from driftline.runtime import concurrently, scratch_scope, staged
 from driftline.sources.csv_files import read_readings
 from driftline.sources.releases import Output, Release
 from driftline.sources.tables import fingerprint
@@ -44,8 +44,9 @@ def _stage(output: Output, depends_on: tuple, build: Callable[[Release], object]
     return release
 
 
+@scratch_scope()
 def _fit_model(features: Release, settings: ModelSettings, release: Release) -> None:
-    rows = features.read("features")
+    rows = staged(features.read("features"), FIT_ROWS_PER_TASK)
     model = HotspotModel.fit(rows, estimated_threshold(rows, settings.hotspot_quantile), settings)
     model.save(release.spark, release.path("model"))
 

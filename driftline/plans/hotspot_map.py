@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.models.features import ROLLING_CURRENT, with_features
+from driftline.models.features import FIT_ROWS_PER_TASK, ROLLING_CURRENT, with_features
 from driftline.models.hotspot import HotspotModel, ModelSettings, importance_table
 from driftline.models.labels import exact_threshold, exceeds
 from driftline.plans.ingest import RawSources, write_fused
@@ -31,7 +31,7 @@ def map_hotspots(
         located = with_distances(write_fused(release, sources), coast, rivers)
         readings = staged(located.select(F.struct("*").alias("fused"), *CSV_READINGS.names))
         features = staged(with_features(readings, days=settings.window_days))
-        sampled = staged(features.where("fused.sample_count > 0").drop("fused"))
+        sampled = staged(features.where("fused.sample_count > 0").drop("fused"), FIT_ROWS_PER_TASK)
         model = HotspotModel.fit(sampled, exact_threshold(sampled, settings.hotspot_quantile), settings)
 
         label = exceeds(F.col("fused")[CONCENTRATION], model.threshold).alias("hotspot")

@@ -7,9 +7,12 @@ from pathlib import Path
 import pytest
 
 from driftline.models.features import training_features
+from driftline.models.hotspot import HotspotModel, ModelSettings
 from driftline.operators.ranking import with_rank
+from driftline.plans import end_to_end
 from driftline.queries import dashboards, fine_grids, ingest, models, readings, zones
 from driftline.runtime import concurrently, partitions_for, scratch_scope, shared_folder, staged, task_slots
+from driftline.sources.releases import Output
 from driftline.streaming.rolling import RollingCurrent
 from tests.support import executed_plans, frame
 
@@ -104,3 +107,18 @@ def test_fits_read_their_features_in_tasks_of_bounded_rows_and_other_scans_stay_
     assert sorted(row.reading_id for task in tasks for row in task) == list(range(count))
     assert max(map(len, tasks)) <= 25
     assert features.sparkSession is spark and spark.conf.get("spark.sql.files.minPartitionNum") is None
+
+
+def test_the_chained_jobs_fit_in_tasks_of_bounded_rows(spark, monkeypatch, tmp_path):
+    count, sizes = 100 * task_slots(spark), []
+
+    def fit(rows, threshold, _):
+        sizes.extend(map(len, rows.rdd.glom().collect()))
+        return HotspotModel(threshold, {})
+
+    monkeypatch.setattr(end_to_end, "FIT_ROWS_PER_TASK", 20)
+    monkeypatch.setattr(HotspotModel, "fit", fit)
+    with Output(spark, str(tmp_path)).publish() as release:
+        release.write("features", spark.range(count).selectExpr("double(id) AS microplastic_concentration"))
+        end_to_end._fit_model(release, ModelSettings(), release)
+    assert sum(sizes) == count and max(sizes) <= 25
