@@ -41,7 +41,7 @@ def hops_from(network: Network, is_origin: Column, *, tile_cells: int = 2 * TILE
     across its border, so the number of shuffles follows the borders that a path crosses, not its hops.
     """
     side = tile_cells * network.settings.cell_size
-    tiled = network.nodes.withColumns(tile_of("lat", "lon", side))
+    tiled = network.nodes.withColumn("bundle", network.bundle).withColumns(tile_of("lat", "lon", side))
     state = tiled.selectExpr(
         *TILE,
         "id",
@@ -57,7 +57,7 @@ def hops_from(network: Network, is_origin: Column, *, tile_cells: int = 2 * TILE
         informed = state.unionByName(offers, allowMissingColumns=True)
         state = checkpointed(per_tile(informed, _settle_tile, informed.schema, network.partitions))
         news = state.where("changed").selectExpr(
-            "network",
+            "bundle",
             "struct(tile_row, tile_col) AS home",
             "hops + 1 AS hops",
             "origin",
