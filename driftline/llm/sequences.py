@@ -40,6 +40,11 @@ def bucket_count(docs: DataFrame) -> int:
     return partitions_for(docs.sparkSession, size or 0, BUCKET_BYTES)
 
 
+def with_keys(sequences: DataFrame, buckets: int, width: int) -> DataFrame:
+    """Add the ``bucket`` and ``key`` that follow from the ids of sequences and the ``width`` of the shorter ones."""
+    return sequences.selectExpr("*", f"id % {buckets} AS bucket", f"context * {width} + suffix div {buckets} AS key")
+
+
 def _compressed(content: bytes) -> bytes:
     return len(content).to_bytes(8) + pa.compress(content, "zstd", asbytes=True)
 

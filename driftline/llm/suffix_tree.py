@@ -24,7 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.llm.sequences import Walk, bucket_count
+from driftline.llm.sequences import Walk, bucket_count, with_keys
 from driftline.operators.lookup import Lookup
 from driftline.runtime import briefly_staged, staged, task_slots, union_all
 
@@ -60,12 +60,17 @@ class _Level(NamedTuple):
 
 
 def _smoothed(counts: DataFrame, shorter: _Level, settings: TreeSettings) -> DataFrame:
-    """Add how often a sequence's context was ``seen``, and its last word's ``own`` and ``parent`` probability."""
+    """Add how often a sequence's context was ``seen``, and its last word's ``own`` and ``parent`` probability.
+
+    A sequence has one context and one suffix, so neither join adds rows. The count of either part bounds the
+    sequences that share it, which tells the hot keys. Buckets and keys follow from the ids and are not carried along.
+    """
     frequent = shorter.table.where("id >= 0")
-    parents = Lookup(frequent.selectExpr("id AS suffix", "own AS parent"), shorter.size)
+    parents = Lookup(frequent.selectExpr("id AS suffix", "own AS parent", "n AS suffix_count"), shorter.size)
     contexts = Lookup(frequent.selectExpr("id AS context", "n AS seen"), shorter.size)
     smoothed_count = F.col("n") - settings.discount + settings.prior_weight * F.col("parent")
-    joined = contexts.join(parents.join(counts, ["suffix"]), ["context"])
+    with_parent = parents.join_salted(counts.drop("bucket", "key"), ["suffix"], counted_in="suffix_count")
+    joined = contexts.join_salted(with_parent.drop("suffix_count"), ["context"], counted_in="seen")
     return joined.withColumn("own", smoothed_count / (F.col("seen") + settings.prior_weight))
 
 
@@ -84,17 +89,19 @@ def _retained(sequences: DataFrame, settings: TreeSettings) -> DataFrame:
     return retained.selectExpr("context", "log10(other_ratio) AS other_gain")
 
 
-def _with_gains(levels: Sequence[_Level], settings: TreeSettings) -> list[_Level]:
+def _with_gains(levels: Sequence[_Level], buckets: int, settings: TreeSettings) -> list[_Level]:
     """Test the contexts, longest first, and give each sequence the ``gain`` that it adds to a text's log10 probability.
 
     A retained context adds the ratio to its parent that its unlisted continuations share, and a listed continuation
     exchanges that for its own. Summed over all lengths, the gains lead from the root to the longest retained suffix.
     """
     finished, sequences = [], levels[-1].table.withColumn("next_gain", F.lit(None).cast("double"))
-    gain = "coalesce(next_gain, 0) + coalesce(log10(own / parent) - other_gain, 0) AS gain"
+    gain = "coalesce(next_gain, 0) + coalesce(own_gain - other_gain, 0) AS gain"
     for depth in reversed(range(1, len(levels))):
         retained = Lookup.measured(_retained(sequences, settings))
-        finished.append(staged(retained.join(sequences, ["context"], "left").selectExpr("bucket", "key", "id", gain)))
+        narrow = sequences.selectExpr("id", "context", "suffix", "next_gain", "log10(own / parent) AS own_gain")
+        tested = with_keys(retained.join(narrow, ["context"], "left"), buckets, levels[depth - 1].width)
+        finished.append(staged(tested.selectExpr("bucket", "key", "id", gain)))
         contexts = retained.table.selectExpr("context AS id", "other_gain AS next_gain")
         sequences = levels[depth - 1].table.join(contexts.hint("merge"), "id", "left")
     words = staged(sequences.selectExpr("bucket", "key", "greatest(id, -1) AS id", "n", "nvl(next_gain, 0) AS gain"))
@@ -130,8 +137,8 @@ class SuffixTree:
                         if not (level := _Level.measured(counts, min_count)).size:
                             break
                         smoothed = scratch.enter_context(briefly_staged(_smoothed(counts, levels[-1], settings)))
-                    levels.append(level._replace(table=smoothed))
-            return cls(tokens, distinct, buckets, _with_gains(levels, settings))
+                    levels.append(level._replace(table=with_keys(smoothed, buckets, levels[-1].width)))
+            return cls(tokens, distinct, buckets, _with_gains(levels, buckets, settings))
 
     def _totals(self, docs: DataFrame, salts: int) -> DataFrame:
         summed = ["n_known", "log_counts", "gain"]

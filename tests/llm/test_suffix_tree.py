@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -12,7 +13,7 @@ from driftline.llm.specifications import UNIGRAM_SCORES_SQL
 from driftline.llm.suffix_tree import SuffixTree, TreeSettings
 from driftline.operators import lookup
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
-from tests.support import assert_same_rows, only, records
+from tests.support import assert_same_rows, executed_plans, only, records
 
 END = b""
 
@@ -128,6 +129,18 @@ def test_a_small_tree_scores_a_much_larger_corpus(spark, monkeypatch):
     assert_same_rows(records(tree.score(documents(spark, rows))), [plain.row(*row) for row in rows])
 
 
+def test_smoothing_needs_no_count_of_hot_keys_and_carries_no_columns_that_ids_imply(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 10)
+    rows, settings, scores = [(n, phrases(n)) for n in range(100)], TreeSettings(max_context=1), []
+    docs, plain = documents(spark, rows), PlainTree([text for _, text in rows], settings)
+    plans = executed_plans(spark, lambda: scores.append(SuffixTree.learn(docs, settings).score(docs)) or scores[0])
+    smoothing = next(plan for plan in plans if re.search(r"Join \[suffix#\w+, salt#", plan))
+    assert not re.search(r"bucket#|key#", re.search(r"Project \[.*", smoothing)[0])
+    assert not re.search(r"keys=\[suffix#\w+\], functions=\[count", "".join(plans))
+    assert_same_rows(records(scores[0]), [plain.row(*row) for row in rows])
+
+
 def test_odd_rows(spark):
     docs, plain = odd_documents(spark), PlainTree([text for _, text in ODD_ROWS], TreeSettings())
     assert_same_rows(records(SuffixTree.learn(docs).score(docs)), [plain.row(*row) for row in ODD_ROWS])
